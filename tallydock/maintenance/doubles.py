@@ -1,0 +1,30 @@
+"""Removing the rows that loading the same data twice has doubled."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydock.operators.shaping import project
+from tallydock.schemas import DATA_COLUMNS, LOAD_TIME, RAW, RECORD_ID, ColumnSpec
+from tallydock.sinks.store import Store
+
+CLEANED = RAW.plus(ColumnSpec("removed", "bigint"))
+
+
+def first_copies(raw: DataFrame) -> DataFrame:
+    """Of the rows with equal data values, the one with the least key and how many are ``removed``."""
+    firsts = raw.groupBy(*DATA_COLUMNS).agg(
+        F.min(RECORD_ID).alias(RECORD_ID),
+        F.min_by(LOAD_TIME, RECORD_ID).alias(LOAD_TIME),
+        (F.count("*") - 1).alias("removed"),
+    )
+    return project(firsts, CLEANED)
+
+
+def remove_reloaded_rows(raw: DataFrame, store: Store, cleaned_table: str) -> int:
+    """Make :func:`first_copies` the content of ``cleaned_table``, and return their number."""
+    store.create(cleaned_table, CLEANED)
+    with store.transaction() as transaction:
+        transaction.delete(cleaned_table)
+        return transaction.append(cleaned_table, first_copies(raw))
