@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallydock.functions.keys import FINGERPRINT, fingerprint
 from tallydock.operators.constraints import refused_fields
 from tallydock.operators.groups import with_group_least
-from tallydock.operators.validation import doubtful
 from tallydock.schemas import CSV_HEADER, UNITS
 from tallydock.scratch import materialize
 from tallydock.sources.deliveries import CsvSource, LandingFolder
@@ -87,5 +86,5 @@ def duplicate_files(source: CsvSource, listing: DataFrame) -> DataFrame:
 
 def unloadable_fields(source: CsvSource) -> DataFrame:
     """Every field of a well-formed record that the raw table's types and lengths would refuse."""
-    records = with_fields(doubtful(split_records(source.blocks()).texts, UNITS), UNITS.names)
+    records = with_fields(split_records(source.blocks(), UNITS).others, UNITS.names)
     return refused_fields(records.select("file_id", "record_no", *UNITS.names), UNITS)

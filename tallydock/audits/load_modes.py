@@ -5,33 +5,28 @@ These apply each load's own rules to the files, but write no table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.values import bare_integer
 from tallydock.loads.staging import storable_rows
-from tallydock.operators.validation import check_records, good_records
-from tallydock.schemas import CSV_LAYOUT, DATA_COLUMNS, UNITS, ColumnSpec, TableSpec
+from tallydock.operators.validation import check_files
+from tallydock.schemas import COUNTS, CSV_LAYOUT, DATA_COLUMNS, UNITS, text_layout
 from tallydock.sources.deliveries import CsvSource
-from tallydock.sources.records import split_records
 
 _CONTROLS = ("rows", "geographic", "economic")
 
 
 def load_reconciliation(source: CsvSource) -> DataFrame:
     """Per file, the rows and the sums of both counts that each load stores, and if they agree."""
-    records = split_records(source.blocks())
-    file_passes = F.count("reason") == 0
-    raw = check_records(records.texts, UNITS).groupBy("file_id").agg(
-        *[F.when(file_passes, total).alias(f"raw_{name}") for name, total in _control_totals()]
-    )
-    staging = storable_rows(source.read_permissive()).groupBy("file_id").agg(
-        *[total.alias(f"staging_{name}") for name, total in _control_totals()]
-    )
+    checked = check_files(source.blocks(), UNITS)
+    # The raw load stores the good records only of files with no bad one.
+    raw = _control_totals(checked.good, "raw").withColumn("bad_count", F.lit(0))
+    staging = _control_totals(storable_rows(source.read_permissive()), "staging")
     totals = [f"{load}_{name}" for name in _CONTROLS for load in ("raw", "staging")]
     balanced = F.array(*totals[0::2]) == F.array(*totals[1::2])
     return (
-        records.files.join(raw, "file_id", "left")
+        checked.files.join(raw, ["file_id", "bad_count"], "left")
         .join(staging, "file_id", "left")
         .fillna(0, totals)
         .select("file_id", "line_count", *totals, balanced.alias("balanced"))
@@ -44,7 +39,7 @@ def load_mode_diff(source: CsvSource) -> DataFrame:
     The strict rules are applied record by record, so one bad record does not hide its whole file.
     """
     row, is_strict = ["file_id", *DATA_COLUMNS], F.col("is_strict")
-    strict = good_records(split_records(source.blocks()).texts, UNITS)
+    strict = check_files(source.blocks(), UNITS).good
     permissive = storable_rows(source.read_permissive())
     return (
         strict.select(*row, F.lit(True).alias("is_strict"))
@@ -57,11 +52,10 @@ def load_mode_diff(source: CsvSource) -> DataFrame:
 
 def silent_null_audit(source: CsvSource) -> DataFrame:
     """The texts in integer fields that the permissive load turns into null, and how often."""
-    as_text = TableSpec(tuple(ColumnSpec(name, "string") for name in CSV_LAYOUT.names))
     integers = [column.name for column in CSV_LAYOUT.columns if column.is_integer]
     text = F.col("field_text")
     return (
-        source.read_permissive(as_text)
+        source.read_permissive(text_layout(CSV_LAYOUT.names))
         .unpivot("file_id", integers, "column_name", "field_text")
         .where(text.isNotNull() & bare_integer(text).isNull())
         .groupBy("column_name", "field_text")
@@ -73,5 +67,6 @@ def silent_null_audit(source: CsvSource) -> DataFrame:
     )
 
 
-def _control_totals() -> list[tuple[str, Column]]:
-    return list(zip(_CONTROLS, (F.count("*"), F.sum("geographic_count"), F.sum("economic_count"))))
+def _control_totals(rows: DataFrame, load: str) -> DataFrame:
+    totals = rows.groupBy("file_id").agg(F.count("*"), *map(F.sum, COUNTS))
+    return totals.toDF("file_id", *(f"{load}_{name}" for name in _CONTROLS))

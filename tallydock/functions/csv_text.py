@@ -28,15 +28,14 @@ def toggles_quoting(line: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record with balanced quotes, each still as written."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    """The fields of a record with balanced quotes. An empty one is null, and ``""`` is empty text."""
 
+    def unquote(field: Column) -> Column:
+        opened = F.regexp_replace(F.nullif(field, F.lit("")), _QUOTED_SECTION, "$1")
+        return F.replace(opened, F.lit('""'), F.lit('"'))
 
-def unquote(field: Column) -> Column:
-    """The text of a field. An empty field is null, while ``""`` is the empty string."""
-    opened = F.replace(F.regexp_replace(field, _QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), opened).when(field != "", field)
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.transform(written, unquote)
 
 
 def format_record(layout: TableSpec) -> Column:
@@ -44,12 +43,25 @@ def format_record(layout: TableSpec) -> Column:
     return F.concat_ws(",", *[F.coalesce(_format_field(c), F.lit("")) for c in layout.columns])
 
 
-def is_plain_record(record: Column, layout: TableSpec) -> Column:
-    """Whether one cheap match shows a record to be unquoted, complete and valid throughout.
+def is_plain_record(line: Column, layout: TableSpec) -> Column:
+    """Whether one match shows a line to be a complete, valid record that splits at every comma.
 
-    Nearly all records are, so only the rest need field-by-field treatment.
+    Nearly all lines are, and the strict and the permissive rules agree on them. Only the rest need
+    field-by-field treatment.
     """
-    return record.rlike(r"\A" + ",".join(map(_plain_field, layout.columns)) + r"\z")
+    return line.rlike(r"\A" + ",".join(map(_plain_field, layout.columns)) + r"\z")
+
+
+def split_plain(line: Column) -> Column:
+    return F.split(F.replace(line, F.lit('"')), ",")
+
+
+def plain_values(fields: Column, layout: TableSpec) -> list[Column]:
+    """The typed columns of a plain record, from the result of :func:`split_plain`."""
+    return [
+        F.nullif(fields[i], F.lit("")).cast(column.type).alias(column.name)
+        for i, column in enumerate(layout.columns)
+    ]
 
 
 def _format_field(column: ColumnSpec) -> Column:
@@ -62,5 +74,6 @@ def _format_field(column: ColumnSpec) -> Column:
 
 def _plain_field(column: ColumnSpec) -> str:
     if column.type == "string":
-        return f'[^",]{{0,{column.max_length or ""}}}+'
-    return "[0-9]{0,9}+" if column.is_integer else ""
+        most = column.max_length or ""
+        return rf'(?:[^",]{{0,{most}}}+|"[^",\\]{{1,{most}}}+")'
+    return '(?:[0-9]{0,9}+|"[0-9]{1,9}+")' if column.is_integer else ""

@@ -7,12 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.validation import bad_records, check_records, good_records, judge_files
+from tallydock.operators.validation import check_files, check_records
 from tallydock.schemas import COUNTS, UNITS, ColumnSpec, TableSpec
 from tallydock.scratch import lookup_table, materialize, scratch_scope
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import CsvSource, as_source
-from tallydock.sources.records import split_records
 
 # What publishers print instead of a count that is withheld for confidentiality.
 SUPPRESSION_MARKS = ("..", "S")
@@ -30,9 +29,9 @@ def load_with_quarantine(source: CsvSource | str, store: Store, table: str) -> t
     source = as_source(store.spark, source)
     _create_tables(store, table, source.id_type)
     with scratch_scope(), store.transaction() as transaction:
-        texts = split_records(source.blocks(), keep_open_text=True).texts
-        accepted = transaction.append(table, good_records(texts, UNITS))
-        return accepted, transaction.append(quarantine_of(table), bad_records(texts, UNITS))
+        checked = check_files(source.blocks(), UNITS, keep_open_text=True)
+        accepted = transaction.append(table, checked.good)
+        return accepted, transaction.append(quarantine_of(table), checked.bad)
 
 
 def replay_quarantine(
@@ -65,21 +64,19 @@ def load_within_limit(
     """
     source = as_source(store.spark, source)
     _create_tables(store, table, source.id_type)
-    records = split_records(source.blocks(), keep_open_text=True)
-    bad = materialize(bad_records(records.texts, UNITS))
+    checked = check_files(source.blocks(), UNITS, keep_open_text=True)
     status = (
         F.when(F.col("bad_count") == 0, "clean")
         .when(F.col("bad_count") * 100 <= F.col("record_count") * max_bad_percent, "tolerated")
         .otherwise("rejected")
     )
     verdicts = lookup_table(
-        judge_files(records, bad).select("file_id", "record_count", "bad_count", status.alias("status"))
+        checked.files.select("file_id", "record_count", "bad_count", status.alias("status"))
     )
     admitted = verdicts.where(F.col("status") != "rejected")
     with store.transaction() as transaction:
-        good = good_records(records.texts.join(admitted, "file_id", "left_semi"), UNITS)
-        transaction.append(table, good)
-        transaction.append(quarantine_of(table), bad.join(admitted, "file_id", "left_semi"))
+        transaction.append(table, checked.good.join(admitted, "file_id", "left_semi"))
+        transaction.append(quarantine_of(table), checked.bad.join(admitted, "file_id", "left_semi"))
     return verdicts
 
 

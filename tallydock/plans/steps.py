@@ -10,11 +10,10 @@ from tallydock.loads.raw import load_raw
 from tallydock.loads.staging import staging_from_raw, to_staging
 from tallydock.operators import shaping
 from tallydock.operators.numbering import with_surrogate_key
-from tallydock.operators.validation import good_records
+from tallydock.operators.validation import check_files
 from tallydock.plans.rules_sql import DATA, PERMISSIVE_RULES, STAGING_COLUMNS, STAMP, STRICT_RULES
 from tallydock.plans.trial import LOADED_AT, trial_copy, trial_store
 from tallydock.schemas import AREA_YEAR, CELL, COUNTS, DATA_COLUMNS, RECORD_ID, STAGING, UNITS
-from tallydock.sources.records import split_records
 from tallydock.sources.strict import read_strict
 from tallydock.sources.tables import read_archive, read_table
 
@@ -81,7 +80,7 @@ STAMPED_SQL = f"WITH {PERMISSIVE_RULES} SELECT *, {STAMP} FROM scanned"
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record, numbered in file order onward from the raw table's greatest key."""
     greatest = read_table(spark, data_dir, "raw_units").agg(F.max(RECORD_ID)).first()[0]
-    records = good_records(split_records(read_archive(spark, data_dir).blocks()).texts, UNITS)
+    records = check_files(read_archive(spark, data_dir).blocks(), UNITS).good
     return with_surrogate_key(records, RECORD_ID, ["file_id", "record_no"], (greatest or 0) + 1)
 
 

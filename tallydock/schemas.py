@@ -70,6 +70,11 @@ class TableSpec:
         return replace(self, columns=(*origin, *self.columns))
 
 
+def text_layout(names: Iterable[str]) -> TableSpec:
+    """A layout that takes every field as the text it is."""
+    return TableSpec(tuple(ColumnSpec(name, "string") for name in names))
+
+
 UNITS = TableSpec(
     (
         ColumnSpec("anzsic_code", "string", max_length=100),

@@ -20,6 +20,13 @@ from tallydock.filesystem import Folder, literal_path
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+_PARQUET_OPTIONS = {
+    # Small row groups let many tasks share the output of one that had more rows than the others.
+    "parquet.block.size": 8 * 1024 * 1024,
+    # Its delta encoding makes running numbers almost free to store.
+    "parquet.writer.version": "v2",
+}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,7 +65,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet scan, with no lineage behind it."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 

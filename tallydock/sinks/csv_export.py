@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallydock.errors import VerificationError
 from tallydock.filesystem import literal_path
 from tallydock.functions.csv_text import format_record
-from tallydock.functions.keys import fingerprint
+from tallydock.functions.keys import as_text, fingerprint
 from tallydock.schemas import CSV_HEADER, UNITS
 from tallydock.scratch import scratch_scope
 from tallydock.sources.deliveries import LandingFolder
-from tallydock.sources.records import split_records
+from tallydock.sources.strict import read_strict
 
 _STANDARD_CSV = {
     "header": True,
@@ -36,16 +36,17 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def verify_export(rows: DataFrame, folder: str) -> None:
-    """Raise unless a strict scan of ``folder`` finds exactly the records of ``rows``.
+    """Raise unless a strict scan of ``folder`` finds exactly the values of ``rows``.
 
     The one loss allowed is a carriage return before a line feed, which any CSV reader takes for
     part of the line ending.
     """
-    as_read = F.replace(format_record(UNITS), F.lit("\r\n"), F.lit("\n"))
-    expected = rows.select(as_read.alias("record_text")).agg(*fingerprint(["record_text"])).first()
+    as_read = [F.replace(as_text(name), F.lit("\r\n"), F.lit("\n")) for name in UNITS.names]
+    measures = fingerprint(CSV_HEADER)
+    expected = rows.select(*as_read).toDF(*CSV_HEADER).agg(*measures).first()
     with scratch_scope():
-        files = LandingFolder(rows.sparkSession, literal_path(folder))
-        found = split_records(files.blocks()).texts.agg(*fingerprint(["record_text"])).first()
+        records = read_strict(LandingFolder(rows.sparkSession, literal_path(folder)))
+        found = records.agg(*measures).first()
     if found != expected:
         raise VerificationError(
             f"the {found.row_count} records in {folder} differ from the {expected.row_count} rows"

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallydock.filesystem import literal_path
-from tallydock.functions.csv_text import is_blank, is_plain_record, without_carriage_return
+from tallydock.functions.csv_text import (
+    is_blank,
+    is_plain_record,
+    plain_values,
+    split_plain,
+    without_carriage_return,
+)
 from tallydock.functions.positions import position_in_task
 from tallydock.schemas import CSV_LAYOUT, TableSpec
 from tallydock.scratch import lookup_table
@@ -159,15 +165,11 @@ class LineArchive(CsvSource):
         data = filled.join(headers, ["file_id", "line_no"], "left_anti").select(
             "file_id", without_carriage_return(F.col("line_text")).alias("text")
         )
-        text, fields = F.col("text"), F.col("fields")
-        plain = [
-            F.nullif(fields[i], F.lit("")).cast(column.type).alias(column.name)
-            for i, column in enumerate(layout.columns)
-        ]
-        row = F.when(is_plain_record(text, layout), F.struct(*plain))
+        text = F.col("text")
+        plain = F.when(is_plain_record(text, layout), F.struct(*plain_values(F.col("fields"), layout)))
         # A generator stops later filters from being pushed down, where each would parse again.
-        parsed = F.inline(F.array(row.otherwise(F.from_csv(text, layout.ddl))))
-        return data.withColumn("fields", F.split(text, ",")).select("file_id", parsed)
+        parsed = F.inline(F.array(plain.otherwise(F.from_csv(text, layout.ddl))))
+        return data.withColumn("fields", split_plain(text)).select("file_id", parsed)
 
     def lines(self) -> DataFrame:
         return self._lines

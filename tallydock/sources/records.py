@@ -6,8 +6,8 @@ a line starts a record exactly if an even number of quotes comes before it:
 1. Each task counts lines and quotes as they pass, not knowing whether its blocks began inside
    quoting.
 2. A running sum over one summary row per block settles that, and the block's first record number.
-3. Lines that are whole records take their number from the summary and go on without a shuffle.
-   Only the lines of records that span several are grouped.
+3. Lines that are plain records take their number from the summary and go on without a shuffle.
+   Only the few others are grouped into records.
 """
 
 from __future__ import annotations
@@ -17,8 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.functions.csv_text import toggles_quoting, without_carriage_return
+from tallydock.functions.csv_text import (
+    is_plain_record,
+    plain_values,
+    split_plain,
+    toggles_quoting,
+    without_carriage_return,
+)
 from tallydock.functions.positions import earlier_matches, position_in_task
+from tallydock.schemas import TableSpec
 from tallydock.scratch import lookup_table, materialize
 
 MAX_RECORD_BYTES = 256 * 1024 * 1024
@@ -26,56 +33,62 @@ MAX_RECORD_BYTES = 256 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Records:
-    """The records of a set of files. Both DataFrames can be used again without a new scan.
+    """The records of a set of files, each with ``file_id`` and a ``record_no`` from 1.
 
-    ``texts`` has ``file_id``, ``record_no`` (from 1 after the header), ``record_text`` and a
-    ``fault``: ``open_quote`` if the file ends inside the record, ``oversized`` or null.
-    ``files`` has ``file_id``, ``line_count`` and ``record_count`` of each file with any line.
+    ``plain`` has those that are plainly valid, as typed columns. ``others`` has the rest, as
+    ``record_text`` and a ``fault``: ``open_quote`` if the file ends inside the record, ``oversized``
+    or null. ``files`` has ``line_count`` and ``record_count`` of each file with any line. All can be
+    used repeatedly without reading the files again.
     """
 
-    texts: DataFrame
+    plain: DataFrame
+    others: DataFrame
     files: DataFrame
 
 
 def split_records(
-    blocks: DataFrame, *, keep_open_text: bool = False, max_record_bytes: int = MAX_RECORD_BYTES
+    blocks: DataFrame,
+    layout: TableSpec,
+    *,
+    keep_open_text: bool = False,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> Records:
-    """Find the records in the ``blocks()`` of a source.
+    """Find the records after each header in the ``blocks()`` of a source.
 
     One stray quote turns the rest of a file into a single record. Such a record is always
     reported, but its text is put together only if ``keep_open_text`` asks for it. A record that
     covers more than ``max_record_bytes`` of whole blocks is too large for one value, and is
     reported with a fault and without text.
     """
-    lines = materialize(_count_along(blocks))
+    lines = materialize(_count_along(blocks, layout))
     summary = lookup_table(_settle(_summarize(lines), max_record_bytes))
     placed = _place(lines, summary).where(F.col("record_no") > 0)
-    spans_lines = F.col("continues") | F.col("toggles")
-    single = placed.where(~spans_lines).select(
-        "file_id",
-        "record_no",
-        F.col("text").alias("record_text"),
-        F.lit(None).cast("string").alias("fault"),
+    is_plain = F.col("looks_plain") & ~F.col("continues")
+    plain = (
+        placed.where(is_plain)
+        .withColumn("fields", split_plain(F.col("text")))
+        .select("file_id", "record_no", *plain_values(F.col("fields"), layout))
     )
     files = summary.groupBy("file_id").agg(
         F.sum("line_count").alias("line_count"), (F.sum("starts") - 1).alias("record_count")
     )
-    return Records(single.unionByName(_stitch(placed.where(spans_lines), keep_open_text)), files)
-
-
-def _count_along(blocks: DataFrame) -> DataFrame:
-    """Give each line a phase: whether it starts in the other quote state than its task did."""
-    text, position = F.col("line_text"), F.col("position")
-    lines = blocks.select(
-        "file_id",
-        "block",
-        position_in_task().alias("position"),
-        without_carriage_return(text).alias("text"),
-        toggles_quoting(text).alias("toggles"),
-    )
-    flipped = earlier_matches(F.col("toggles"), position).bitwiseAND(1) == 1
-    return lines.withColumn("flipped", flipped).withColumn(
-        "flipped_before", earlier_matches(F.col("flipped"), position)
+    return Records(plain, _stitch(placed.where(~is_plain), keep_open_text), files)
+
+
+def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
+    """Mark as ``flipped`` the lines that start in the other quote state than their task did."""
+    text, position = F.col("text"), F.col("position")
+    return (
+        blocks.select(
+            "file_id",
+            "block",
+            position_in_task().alias("position"),
+            without_carriage_return(F.col("line_text")).alias("text"),
+        )
+        .withColumns({"looks_plain": is_plain_record(text, layout), "size": F.octet_length(text) + 1})
+        .withColumn("toggles", ~F.col("looks_plain") & toggles_quoting(text))
+        .withColumn("flipped", earlier_matches(F.col("toggles"), position).bitwiseAND(1) == 1)
+        .withColumn("flipped_before", earlier_matches(F.col("flipped"), position))
     )
 
 
@@ -84,7 +97,7 @@ def _summarize(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if("flipped").alias("flipped_count"),
         F.count_if("toggles").alias("toggle_count"),
-        F.sum(F.octet_length("text")).alias("text_bytes"),
+        F.sum("size").alias("size"),
         F.min("position").alias("first_position"),
         F.min("flipped_before").alias("first_flipped_before"),
         F.min_by("flipped", "position").alias("first_flipped"),
@@ -103,9 +116,8 @@ def _settle(summary: DataFrame, max_record_bytes: int) -> DataFrame:
     ends_inside = F.sum("toggle_count").over(whole_file).bitwiseAND(1) == 1
     # Blocks in which no record starts lie inside one record, and share their records_before.
     swallowed = F.col("starts") == 0
-    swallowed_bytes = F.sum(F.when(swallowed, F.col("text_bytes") + F.col("line_count"))).over(
-        Window.partitionBy("file_id", "records_before")
-    )
+    same_record = Window.partitionBy("file_id", "records_before")
+    swallowed_bytes = F.sum(F.when(swallowed, F.col("size"))).over(same_record)
     return (
         summary.withColumn("starts_flipped", F.col("first_flipped") != began_inside)
         .withColumn("starts", _starts_among("line_count", "flipped_count"))

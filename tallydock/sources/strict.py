@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.errors import MalformedCsvError
-from tallydock.functions.csv_text import split_fields, unquote
-from tallydock.schemas import CSV_HEADER
+from tallydock.functions.csv_text import split_fields
+from tallydock.schemas import CSV_HEADER, text_layout
 from tallydock.sources.deliveries import CsvSource
 from tallydock.sources.records import split_records
 
@@ -25,21 +25,21 @@ def read_strict(source: CsvSource, names: Sequence[str] = CSV_HEADER) -> DataFra
     ``open_quote`` if the file ends inside it and ``field_count`` if it has too few or too many
     fields. The fields of a faulty record are null.
     """
-    records = with_fields(split_records(source.blocks()).texts, names)
-    return records.select("file_id", "record_no", *names, "fault")
+    records = split_records(source.blocks(), text_layout(names))
+    others = with_fields(records.others, names).drop("record_text")
+    return records.plain.unionByName(others, allowMissingColumns=True)
 
 
 def with_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Split ``record_text`` into one text column per name, and extend ``fault`` to a wrong count."""
     fields, fault = F.col("_fields"), F.col("fault")
-    wrong_count = F.when(F.size(fields) != len(names), "field_count")
-    values = {name: F.when(fault.isNull(), unquote(fields[i])) for i, name in enumerate(names)}
     # A generator stops later filters from being pushed down, where each would split again.
     split = F.explode(F.array(split_fields(F.col("record_text"))))
     return (
         texts.withColumn("_fields", split)
-        .withColumn("fault", F.coalesce(fault, wrong_count))
-        .withColumns(values)
+        .withColumn("fault", F.coalesce(fault, F.when(F.size(fields) != len(names), "field_count")))
+        .withColumn("_fields", F.when(fault.isNull(), fields))
+        .withColumns({name: fields[i] for i, name in enumerate(names)})
         .drop("_fields")
     )
 
