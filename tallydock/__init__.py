@@ -1,7 +1,14 @@
-"""Load CSV deliveries of business-unit counts into tables with Spark, then audit and report on them."""
+"""Load CSV deliveries of business-unit counts into tables, then audit and report on them."""
 
 from tallydock.session import build_session
 from tallydock.sinks import DatabaseStore, FolderStore, Period
 from tallydock.sources import LandingFolder, LineArchive
 
-__all__ = ["DatabaseStore", "FolderStore", "LandingFolder", "LineArchive", "Period", "build_session"]
+__all__ = [
+    "DatabaseStore",
+    "FolderStore",
+    "LandingFolder",
+    "LineArchive",
+    "Period",
+    "build_session",
+]

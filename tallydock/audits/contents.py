@@ -60,7 +60,7 @@ def cell_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def unknown_codes(raw: DataFrame, industries: DataFrame, areas: DataFrame) -> DataFrame:
-    """The codes that the code lists lack, with a ``suggested_code`` if only case or padding is off."""
+    """The codes that the lists lack, with a ``suggested_code`` if only case or padding is off."""
     listed = _codes(industries, ["anzsic_code"]).unionByName(_codes(areas, ["area_code"]))
     used = (
         _codes(raw, list(CODES), RECORD_ID)
@@ -68,7 +68,7 @@ def unknown_codes(raw: DataFrame, industries: DataFrame, areas: DataFrame) -> Da
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("row_count"), F.min(RECORD_ID).alias("first_record_id"))
     )
-    repairs = listed.select("column_name", F.col("code").alias("tidied"), F.col("code").alias("suggested_code"))
+    repairs = listed.withColumn("tidied", F.col("code")).withColumnRenamed("code", "suggested_code")
     return (
         used.join(listed, ["column_name", "code"], "left_anti")
         .withColumn("tidied", ascii_upper(F.trim("code")))
@@ -112,11 +112,11 @@ def review_sample(raw: DataFrame, per_year: int = 20, seed: int = 0) -> DataFram
     largest = int(raw.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if per_year > largest:
         raise ValueError(f"at most {largest} rows per year can be drawn")
-    draw = Window.partitionBy("observation_year").orderBy(F.xxhash64(F.lit(seed), RECORD_ID), RECORD_ID)
+    year = F.col("observation_year")
+    draw = Window.partitionBy(year).orderBy(F.xxhash64(F.lit(seed), RECORD_ID), RECORD_ID)
     drawn = raw.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_year)
-    sizes = raw.groupBy(F.col("observation_year").alias("year")).agg(F.count("*").alias("year_rows"))
-    same_year = F.col("observation_year").eqNullSafe(F.col("year"))
-    return drawn.join(sizes, same_year).select(*raw.columns, "year_rows")
+    sizes = raw.groupBy(year.alias("year")).agg(F.count("*").alias("year_rows"))
+    return drawn.join(sizes, year.eqNullSafe(F.col("year"))).select(*raw.columns, "year_rows")
 
 
 def _codes(table: DataFrame, columns: list[str], *kept: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.csv_text import is_blank, toggles_quoting
 from tallydock.functions.keys import FINGERPRINT, fingerprint
 from tallydock.operators.constraints import refused_fields
 from tallydock.operators.groups import with_group_least
@@ -19,6 +20,9 @@ from tallydock.sources.headers import loose_names, read_headers
 from tallydock.sources.records import split_records
 from tallydock.sources.strict import with_fields
 
+# The usual field separators. A tie goes to the first.
+DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -31,14 +35,45 @@ def file_inventory(landing: LandingFolder, listing: DataFrame) -> DataFrame:
     unaccounted = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
     has_mark = unaccounted.between(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
     first_line = F.min_by(length, in_first_block) + has_mark.cast("int")
-    contents = landing.lines().groupBy("file_id").agg(
-        F.count("*").alias("line_count"),
-        F.max("file_size").alias("byte_count"),
-        F.greatest(F.max(length), first_line).alias("longest_line"),
+    contents = (
+        landing.lines()
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.max("file_size").alias("byte_count"),
+            F.greatest(F.max(length), first_line).alias("longest_line"),
+        )
     )
     return listing.join(contents, "file_id", "left").fillna(0, ["line_count", "byte_count"])
 
 
+def file_dialects(source: CsvSource, listing: DataFrame) -> DataFrame:
+    """How each file is written, which explains most of the files that fail from top to bottom.
+
+    ``delimiter`` names the one that the most lines hold, and is null if none holds any.
+    ``line_ending`` is ``lf``, ``crlf`` or ``mixed``. ``ends_in_quotes`` marks a file cut off in a
+    quoted field, or one with a stray quote.
+    """
+    line, crlf = F.col("line_text"), F.col("line_text").endswith("\r")
+    lines_with = {name: F.count_if(line.contains(mark)) for name, mark in DELIMITERS.items()}
+    most = F.greatest(F.lit(1), *lines_with.values())
+    delimiter = F.coalesce(*[F.when(count == most, name) for name, count in lines_with.items()])
+    line_ending = F.when(F.bool_and(crlf), "crlf").when(F.bool_or(crlf), "mixed").otherwise("lf")
+    dialects = (
+        source.lines()
+        .groupBy("file_id")
+        .agg(
+            delimiter.alias("delimiter"),
+            line_ending.alias("line_ending"),
+            F.count_if(is_blank(line)).alias("blank_lines"),
+            F.count_if(line.startswith("#")).alias("comment_lines"),
+            (F.count_if(toggles_quoting(line)).bitwiseAND(1) == 1).alias("ends_in_quotes"),
+        )
+    )
+    without_lines = {"blank_lines": 0, "comment_lines": 0, "ends_in_quotes": False}
+    return listing.select("file_id").join(dialects, "file_id", "left").fillna(without_lines)
+
+
 def header_check(source: CsvSource, listing: DataFrame) -> DataFrame:
     """Compare each header with the expected one. The loads bind by position and would not notice.
 
@@ -75,8 +110,9 @@ def duplicate_files(source: CsvSource, listing: DataFrame) -> DataFrame:
     """
     contents = source.lines().groupBy("file_id").agg(*fingerprint(["line_text"]))
     files = listing.select("file_id", "arrived_at").join(contents, "file_id", "left")
+    files = materialize(files.fillna(0, FINGERPRINT))
     arrival, original = F.struct("arrived_at", "file_id"), F.col("group_least.file_id")
-    return with_group_least(materialize(files.fillna(0, FINGERPRINT)), FINGERPRINT, arrival, ["file_id"]).select(
+    return with_group_least(files, FINGERPRINT, arrival, spread_by=["file_id"]).select(
         "file_id",
         original.alias("original_file_id"),
         F.col("group_size").alias("copies"),

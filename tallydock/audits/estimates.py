@@ -19,7 +19,7 @@ _PERCENTS = (50, 90, 99)
 
 
 def approx_distinct_keys(raw: DataFrame) -> DataFrame:
-    """Distinct areas, area-years and rows per ``load_month`` and for ``all``, to within a few percent.
+    """Distinct areas, area-years and rows per ``load_month`` and for ``all``, within a few percent.
 
     Far fewer distinct rows than rows means that much was loaded twice. The monthly sketches are
     merged for the overall figures, so the table is read once.
@@ -44,11 +44,12 @@ def approx_distinct_keys(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *[F.hll_union_agg(name).alias(name) for name in hashes],
     )
-    return monthly.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in hashes})
+    estimates = {name: F.hll_sketch_estimate(name) for name in hashes}
+    return monthly.unionByName(overall).withColumns(estimates)
 
 
 def approx_count_quantiles(raw: DataFrame) -> DataFrame:
-    """The median, p90 and p99 of each industry's economic counts, as plausible ranges for new loads."""
+    """The median, p90 and p99 of each industry's economic counts, to check new loads against."""
     fractions = [percent / 100 for percent in _PERCENTS]
     quantiles = F.percentile_approx("economic_count", fractions, _QUANTILE_ACCURACY)
     return (
@@ -65,7 +66,7 @@ def frequent_area_years(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The area-year keys that hold at least ``min_share`` of the rows that have a key."""
     keyed = raw.select("area_code", "observation_year").dropna()
     total = keyed.agg(F.count("*")).scalar()
-    counts = keyed.groupBy("area_code", "observation_year").agg(F.count("*").alias("estimated_rows"))
+    counts = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("estimated_rows"))
     frequent = counts.where(F.col("estimated_rows") / total >= min_share)
     return frequent.select(area_year_key().alias(AREA_YEAR), "estimated_rows")
 
@@ -73,9 +74,8 @@ def frequent_area_years(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
 def save_cell_summary(raw: DataFrame, store: Store, table: str) -> None:
     """Store a Bloom filter of the raw table's cells as ``table``. It takes a few bytes per row."""
     store.create(table, BLOOM_FILTER)
-    with store.transaction() as transaction:
-        transaction.delete(table)
-        transaction.append(table, build_bloom_filter(raw.where(has_whole_cell()), CELL, raw.count()))
+    summary = build_bloom_filter(raw.where(has_whole_cell()), CELL, capacity=raw.count())
+    store.replace(table, summary)
 
 
 def screen_cells(updates: DataFrame, store: Store, table: str) -> DataFrame:

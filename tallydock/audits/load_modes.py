@@ -45,7 +45,10 @@ def load_mode_diff(source: CsvSource) -> DataFrame:
         strict.select(*row, F.lit(True).alias("is_strict"))
         .unionByName(permissive.select(*row, F.lit(False).alias("is_strict")))
         .groupBy(*row)
-        .agg(F.count_if(is_strict).alias("strict_rows"), F.count_if(~is_strict).alias("permissive_rows"))
+        .agg(
+            F.count_if(is_strict).alias("strict_rows"),
+            F.count_if(~is_strict).alias("permissive_rows"),
+        )
         .where(F.col("strict_rows") != F.col("permissive_rows"))
     )
 

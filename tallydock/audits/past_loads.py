@@ -37,7 +37,8 @@ def load_history(raw: DataFrame) -> DataFrame:
 def repeated_loads(raw: DataFrame) -> DataFrame:
     """For each load, when the very same rows were ``first_loaded_at``, and if that was earlier."""
     loads = raw.where(F.isnotnull(LOAD_TIME)).groupBy(LOAD_TIME).agg(*fingerprint(DATA_COLUMNS))
-    return with_group_least(materialize(loads), FINGERPRINT, F.col(LOAD_TIME), [LOAD_TIME]).select(
+    loads = materialize(loads)
+    return with_group_least(loads, FINGERPRINT, F.col(LOAD_TIME), spread_by=[LOAD_TIME]).select(
         LOAD_TIME,
         "row_count",
         F.col("group_least").alias("first_loaded_at"),

@@ -28,7 +28,7 @@ def toggles_quoting(line: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record with balanced quotes. An empty one is null, and ``""`` is empty text."""
+    """The fields of a record with balanced quotes. An empty one is null; ``""`` is empty text."""
 
     def unquote(field: Column) -> Column:
         opened = F.regexp_replace(F.nullif(field, F.lit("")), _QUOTED_SECTION, "$1")
@@ -39,20 +39,20 @@ def split_fields(record: Column) -> Column:
 
 
 def format_record(layout: TableSpec) -> Column:
-    """The columns of ``layout`` as one record, quoted only where reading it back requires that."""
+    """The columns of ``layout`` as one record, quoted only where reading it back requires it."""
     return F.concat_ws(",", *[F.coalesce(_format_field(c), F.lit("")) for c in layout.columns])
 
 
 def is_plain_record(line: Column, layout: TableSpec) -> Column:
     """Whether one match shows a line to be a complete, valid record that splits at every comma.
 
-    Nearly all lines are, and the strict and the permissive rules agree on them. Only the rest need
-    field-by-field treatment.
+    Nearly all lines are, and only the rest need field-by-field treatment.
     """
     return line.rlike(r"\A" + ",".join(map(_plain_field, layout.columns)) + r"\z")
 
 
 def split_plain(line: Column) -> Column:
+    """The fields of a line for which :func:`is_plain_record` holds."""
     return F.split(F.replace(line, F.lit('"')), ",")
 
 
@@ -75,5 +75,5 @@ def _format_field(column: ColumnSpec) -> Column:
 def _plain_field(column: ColumnSpec) -> str:
     if column.type == "string":
         most = column.max_length or ""
-        return rf'(?:[^",]{{0,{most}}}+|"[^",\\]{{1,{most}}}+")'
+        return rf'(?:[^",]{{0,{most}}}+|"[^",]{{1,{most}}}+")'
     return '(?:[0-9]{0,9}+|"[0-9]{1,9}+")' if column.is_integer else ""

@@ -12,7 +12,7 @@ from tallydock.loads.staging import storable_rows
 from tallydock.operators.cells import has_whole_cell, is_withdrawal, latest_updates
 from tallydock.operators.shaping import project, with_area_year, with_load_time
 from tallydock.schemas import AREA_YEAR, CELL, DATA_COLUMNS, STAGING, UPDATES, ColumnSpec
-from tallydock.scratch import lookup_table, materialize, scratch_scope
+from tallydock.scratch import lookup_table, scratch_scope
 from tallydock.sinks.folder import FolderStore
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import CsvSource, as_source
@@ -63,7 +63,7 @@ def append_new_rows(
     with scratch_scope(), store.transaction() as transaction:
         incoming = storable_rows(as_source(store.spark, source).read_permissive())
         stored = transaction.read(table).select(*DATA_COLUMNS, F.lit(True).alias("is_stored"))
-        # One aggregation over both sides deduplicates and compares, nulls included, in one shuffle.
+        # One aggregation over both sides deduplicates and compares, nulls included.
         new = (
             incoming.select(*DATA_COLUMNS, AREA_YEAR, F.lit(False).alias("is_stored"))
             .unionByName(stored, allowMissingColumns=True)
@@ -87,29 +87,37 @@ def replace_area_years(
     to the staging columns, so an old file that turns up in a later run displaces nothing newer.
     Rows without a key are appended and never replaced.
     """
-    spec = STAGING.plus(ColumnSpec("file_id", source.id_type), ColumnSpec("arrived_at", "timestamp_ntz"))
+    origin = (ColumnSpec("file_id", source.id_type), ColumnSpec("arrived_at", "timestamp_ntz"))
+    spec = STAGING.plus(*origin)
     store.create(table, spec)
     with scratch_scope(), store.transaction() as transaction:
         files = lookup_table(listing.select("file_id", "arrived_at"))
-        rows = storable_rows(source.only(files).read_permissive(), load_time)
-        incoming = materialize(project(rows.join(files, "file_id"), spec))
-        last_files = lookup_table(_last_file_per_key(incoming))
-        touched = transaction.take_out(table, lambda old: old.join(last_files, AREA_YEAR, "left_semi"))
-
-        # Between a stored file and the same file offered again, the offer wins.
-        contenders = _last_file_per_key(touched).withColumn("is_new", F.lit(False)).unionByName(
-            last_files.withColumn("is_new", F.lit(True))
-        )
-        winners = lookup_table(_last_file_per_key(contenders, "is_new"))
-        new_winners = winners.where("is_new")
-        transaction.append(
-            table,
-            touched.join(new_winners, AREA_YEAR, "left_anti")
-            .unionByName(incoming.join(new_winners, [AREA_YEAR, "file_id"], "left_semi"))
-            .unionByName(incoming.where(F.isnull(AREA_YEAR))),
+        incoming = storable_rows(source.only(files).read_permissive(), load_time)
+        winners = lookup_table(_winning_files(incoming, files, transaction.read(table)))
+        touched = transaction.take_out(table, lambda old: old.join(winners, AREA_YEAR, "left_semi"))
+        added = (
+            incoming.join(winners, AREA_YEAR, "left")
+            .where(F.isnull(AREA_YEAR) | (F.col("file_id") == F.col("winner")))
+            .join(files, "file_id")
         )
+        kept = touched.join(winners, AREA_YEAR, "left_anti")
+        transaction.append(table, project(kept, spec).unionByName(project(added, spec)))
+
 
+def _winning_files(incoming: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The area-year keys that an incoming file is the last to bring, and that ``winner``.
 
-def _last_file_per_key(rows: DataFrame, *tie_breakers: str) -> DataFrame:
-    last = F.max(F.struct("arrived_at", "file_id", *tie_breakers)).alias("last")
-    return rows.where(F.isnotnull(AREA_YEAR)).groupBy(AREA_YEAR).agg(last).select(AREA_YEAR, "last.*")
+    Between a stored file and the same file offered again, the offer wins.
+    """
+    offers = incoming.select(AREA_YEAR, "file_id").join(files, "file_id")
+    claims = offers.withColumn("is_new", F.lit(True)).unionByName(
+        stored.select(*offers.columns, F.lit(False).alias("is_new"))
+    )
+    return (
+        claims.where(F.isnotnull(AREA_YEAR))
+        .distinct()
+        .groupBy(AREA_YEAR)
+        .agg(F.max(F.struct("arrived_at", "file_id", "is_new")).alias("last"))
+        .where("last.is_new")
+        .select(AREA_YEAR, F.col("last.file_id").alias("winner"))
+    )

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.validation import check_files, check_records
-from tallydock.schemas import COUNTS, UNITS, ColumnSpec, TableSpec
+from tallydock.schemas import COUNTS, UNITS, TableSpec
 from tallydock.scratch import lookup_table, materialize, scratch_scope
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import CsvSource, as_source
 
 # What publishers print instead of a count that is withheld for confidentiality.
 SUPPRESSION_MARKS = ("..", "S")
+MAX_BAD_PERCENT = 1
 
-_BAD_RECORDS = TableSpec((ColumnSpec("reason", "string"), ColumnSpec("record_text", "string")))
+_BAD_RECORDS = TableSpec.of(reason="string", record_text="string")
 
 
 def quarantine_of(table: str) -> str:
@@ -55,7 +56,7 @@ def replay_quarantine(
 
 
 def load_within_limit(
-    source: CsvSource | str, store: Store, table: str, max_bad_percent: float = 1
+    source: CsvSource | str, store: Store, table: str, max_bad_percent: float = MAX_BAD_PERCENT
 ) -> DataFrame:
     """Load the good records of the files in which at most ``max_bad_percent`` of records are bad.
 

@@ -7,7 +7,6 @@ that is one scan and one write, with no shuffle.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +17,7 @@ from tallydock.functions.values import resolve_load_time
 from tallydock.operators.constraints import limit_lengths
 from tallydock.operators.numbering import with_surrogate_key
 from tallydock.operators.shaping import (
+    PREVIEW_ROWS,
     describe_preview,
     project,
     rename_columns,
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StagingReport:
-    """What a run did. ``refused`` lists the rows that were too long; using it reads the files again."""
+    """What a run did. ``refused`` is :func:`refused_rows`; using it reads the files again."""
 
     load_time: datetime
     rows_stored: int
@@ -52,7 +52,7 @@ def load_staging(
 
     Nothing is deduplicated: loading the same files again doubles their rows.
     """
-    return _run(job_name, source, store, table, load_time, make_room=lambda transaction: None)
+    return _run(job_name, source, store, table, load_time)
 
 
 def refresh_staging(
@@ -62,16 +62,23 @@ def refresh_staging(
     table: str,
     load_time: datetime | None = None,
 ) -> StagingReport:
-    """Like :func:`load_staging`, but replace the table's content. A failed run leaves the old one."""
-    return _run(job_name, source, store, table, load_time, lambda transaction: transaction.delete(table))
+    """Like :func:`load_staging`, but replace the table's content. A failed run leaves the old."""
+    return _run(job_name, source, store, table, load_time, replace=True)
 
 
 def retry_staging(
     job_name: str, source: CsvSource | str, store: Store, table: str, load_time: datetime
 ) -> StagingReport:
     """Repeat the run that had ``load_time``, replacing whatever it managed to store."""
-    run = Period.at(load_time)
-    return _run(job_name, source, store, table, load_time, lambda transaction: transaction.delete(table, run))
+    own_rows = Period.at(load_time)
+    return _run(job_name, source, store, table, load_time, replace=True, period=own_rows)
+
+
+def preview_staging(
+    source: CsvSource, load_time: datetime | None = None, count: int = PREVIEW_ROWS
+) -> DataFrame:
+    """A few of the rows that a load would offer to the table, before any length limit."""
+    return project(to_staging(source.peek(count), load_time), STAGING)
 
 
 def to_staging(parsed: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -85,6 +92,12 @@ def storable_rows(parsed: DataFrame, load_time: datetime | None = None) -> DataF
     return _accepted(limit_lengths(to_staging(parsed, load_time), STAGING))
 
 
+def refused_rows(parsed: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """The rows that are too long for the table, whole, with the first ``refused_column``."""
+    checked = limit_lengths(to_staging(parsed, load_time), STAGING)
+    return checked.where(F.col("refused_column").isNotNull())
+
+
 def store_rows(
     transaction: Transaction, table: str, parsed: DataFrame, load_time: datetime
 ) -> StagingReport:
@@ -95,12 +108,11 @@ def store_rows(
     rows_stored = transaction.append(table, project(_accepted(counted), STAGING))
     if rows_refused := seen.get["refused"]:
         log.warning("%d rows were refused as too long for %s", rows_refused, table)
-    refused = checked.where(F.col("refused_column").isNotNull())
-    return StagingReport(load_time, rows_stored, rows_refused, refused)
+    return StagingReport(load_time, rows_stored, rows_refused, refused_rows(parsed, load_time))
 
 
 def staging_from_raw(raw: DataFrame) -> DataFrame:
-    """Rebuild staging rows from the raw table, for when the files are gone. Load times are kept."""
+    """Rebuild staging rows from the raw table, for when the files are gone. Load times stay."""
     return project(with_area_year(raw), STAGING)
 
 
@@ -115,18 +127,21 @@ def _run(
     store: Store,
     table: str,
     load_time: datetime | None,
-    make_room: Callable[[Transaction], None],
+    *,
+    replace: bool = False,
+    period: Period | None = None,
 ) -> StagingReport:
+    """With ``replace``, the new rows take the place of those of ``period``, or else of all."""
     if not job_name:
         raise ValueError("a job name is required")
     source, load_time = as_source(store.spark, source), resolve_load_time(load_time)
     store.create(table, STAGING)
-    parsed = source.read_permissive()
-    sample = describe_preview(project(to_staging(parsed, load_time), STAGING))
+    sample = describe_preview(preview_staging(source, load_time))
     log.info("%s: loading into %s\n%s", job_name, table, sample)
     with store.transaction() as transaction:
-        make_room(transaction)
-        report = store_rows(transaction, table, parsed, load_time)
+        if replace:
+            transaction.delete(table, period)
+        report = store_rows(transaction, table, source.read_permissive(), load_time)
     log.info("%s: stored %d rows with load time %s", job_name, report.rows_stored, load_time)
     return report
 

@@ -1,8 +1,15 @@
-"""Jobs that put stored tables right: removing doubles, undoing loads, compacting and publishing."""
+"""Jobs on stored tables: cleaning, undoing loads, compacting and publishing."""
 
+from tallydock.maintenance.cleaning import remove_reloaded_rows, repair_codes
 from tallydock.maintenance.compaction import compact_table
-from tallydock.maintenance.doubles import remove_reloaded_rows
 from tallydock.maintenance.publishing import publish_by_year
 from tallydock.maintenance.undo import restore_loads, undo_loads
 
-__all__ = ["compact_table", "publish_by_year", "remove_reloaded_rows", "restore_loads", "undo_loads"]
+__all__ = [
+    "compact_table",
+    "publish_by_year",
+    "remove_reloaded_rows",
+    "repair_codes",
+    "restore_loads",
+    "undo_loads",
+]

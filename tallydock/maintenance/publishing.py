@@ -23,7 +23,8 @@ PUBLISHED = replace(
 def labelled_cells(raw: DataFrame, industries: DataFrame, areas: DataFrame) -> DataFrame:
     """The current cells with the names of their industry and area. Unlisted codes get null."""
     cells = with_area_year(current_cells(raw))
-    return project(cells.join(industries, "anzsic_code", "left").join(areas, "area_code", "left"), PUBLISHED)
+    labelled = cells.join(industries, "anzsic_code", "left").join(areas, "area_code", "left")
+    return project(labelled, PUBLISHED)
 
 
 def publish_by_year(
@@ -44,9 +45,8 @@ def publish_by_year(
         if years is None:
             transaction.delete(table)
         else:
-            chosen = F.col("observation_year").isin(*years)
-            raw = raw.where(chosen)
-            transaction.take_out(table, lambda rows: rows.where(chosen))
+            raw = raw.where(F.col("observation_year").isin(*years))
+            transaction.delete_partitions(table, years)
         # Rebalancing gives each year few files, yet shares a large year between tasks.
         cells = labelled_cells(raw, industries, areas).hint("rebalance", "observation_year")
         return transaction.append(table, cells)

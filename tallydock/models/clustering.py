@@ -1,29 +1,27 @@
-"""Grouping areas by their mix of industries, to find the peers that an area can be compared with.
-
-K-means depends on where it starts, and every fresh start over all areas costs many passes. So the
-starts are tried on a sample of fixed size, and Spark refines only the best one, on all areas
-(after Bradley and Fayyad, "Refining Initial Points for K-Means Clustering", 1998).
-"""
+"""Grouping areas by their mix of industries, to find the peers that an area compares with."""
 
 from __future__ import annotations
 
-import numpy as np
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.literals import array_literal
 from tallydock.operators.cells import current_cells
-from tallydock.scratch import materialize
-
-SEEDING_SAMPLE = 1000
+from tallydock.scratch import materialize_measured
+from tallydock.session import run_together
 
-_STARTS = 40
-_MAX_PASSES = 50
-_MIN_IMPROVEMENT = 0.005
+STARTS = 8
 
 
 def area_profiles(raw: DataFrame, areas: DataFrame, industries: DataFrame) -> DataFrame:
-    """Each listed area's ``geographic_total`` and ``profile``: the share of each industry division."""
+    """Each listed area's ``geographic_total`` and ``profile``: the share of each division.
+
+    A division is the first character of an industry code, so there are only a few.
+    """
     divisions = industries.select("anzsic_code", F.substring("anzsic_code", 1, 1).alias("division"))
     letters = divisions.agg(F.sort_array(F.collect_set("division"))).first()[0]
     units = (
@@ -40,81 +38,30 @@ def area_profiles(raw: DataFrame, areas: DataFrame, industries: DataFrame) -> Da
     )
 
     def share(letter: Column) -> Column:
-        return F.coalesce(F.try_element_at("by_division", letter), F.lit(0)) / F.col("geographic_total")
+        in_division = F.coalesce(F.try_element_at("by_division", letter), F.lit(0))
+        return in_division / F.col("geographic_total")
 
-    profile = F.transform(array_literal(letters, "string"), share)
+    profile = array_to_vector(F.transform(array_literal(letters, "string"), share))
     listed = units.join(areas.select("area_code"), "area_code")
     return listed.select("area_code", "geographic_total", profile.alias("profile"))
 
 
 def cluster_areas(
-    raw: DataFrame, areas: DataFrame, industries: DataFrame, clusters: int = 6, seed: int = 0
+    raw: DataFrame, areas: DataFrame, industries: DataFrame, clusters: int = 6, starts: int = STARTS
 ) -> DataFrame:
     """Each area's ``geographic_total`` and a ``cluster_id`` below ``clusters``."""
-    profiles = materialize(area_profiles(raw, areas, industries))
-    nearest = _nearest(fit_centres(profiles, clusters, seed))
-    return profiles.select("area_code", "geographic_total", nearest["cluster_id"].alias("cluster_id"))
-
-
-def fit_centres(
-    profiles: DataFrame, clusters: int, seed: int = 0, sample_size: int = SEEDING_SAMPLE
-) -> np.ndarray:
-    """K-means centres of the profiles. Passes end once they no longer lower the cost noticeably."""
-    shuffled = profiles.orderBy(F.xxhash64(F.lit(seed), "area_code"), "area_code")
-    sample = np.array([row.profile for row in shuffled.select("profile").take(sample_size)])
-    if not len(sample):
-        return np.empty((0, 0))
-    random = np.random.default_rng(seed)
-    _, centres = min((_fit_sample(sample, clusters, random) for _ in range(_STARTS)), key=lambda fit: fit[0])
-    previous_cost = np.inf
-    for _ in range(_MAX_PASSES):
-        cost, moved = _lloyd_pass(profiles, centres)
-        if np.allclose(moved, centres) or cost > previous_cost * (1 - _MIN_IMPROVEMENT):
-            return moved
-        previous_cost, centres = cost, moved
-    return centres
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The squared ``distance`` from ``profile`` to the closest centre, and its ``cluster_id``."""
-
-    def candidate(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), index.alias("cluster_id"))
-
-    return F.array_min(F.transform(array_literal(centres.tolist(), "array<double>"), candidate))
-
-
-def _lloyd_pass(profiles: DataFrame, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """The cost of ``centres`` over all profiles, and the mean of the profiles nearest to each."""
-    means = (
-        profiles.select(F.inline(F.array(_nearest(centres))), "profile")
-        .select("cluster_id", "distance", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("cluster_id", "axis")
-        .agg(F.avg("share").alias("mean"), F.sum("distance").alias("cost"))
-        .collect()
-    )
-    moved = centres.copy()
-    for row in means:
-        moved[row.cluster_id, row.axis] = row.mean
-    return sum(row.cost for row in means if row.axis == 0), moved
-
-
-def _fit_sample(points: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """One run of k-means++ on the sample: its cost and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    labels = None
-    for _ in range(_MAX_PASSES):
-        previous, labels = labels, distances(centres).argmin(axis=1)
-        if np.array_equal(labels, previous):
-            break
-        for cluster in np.unique(labels):
-            centres[cluster] = points[labels == cluster].mean(axis=0)
-    return distances(centres).min(axis=1).sum(), centres
+    profiles = area_profiles(raw, areas, industries)
+    profiles, measured = materialize_measured(profiles, areas=F.count("*"))
+    if measured["areas"]:
+        clustered = best_k_means(profiles, clusters, starts).transform(profiles)
+    else:
+        clustered = profiles.withColumn("cluster_id", F.lit(0))
+    return clustered.drop("profile")
+
+
+def best_k_means(profiles: DataFrame, clusters: int, starts: int = STARTS) -> KMeansModel:
+    """The cheapest of several k-means fits, since any one may settle in a poor local optimum."""
+    k_means = KMeans(k=clusters, featuresCol="profile", predictionCol="cluster_id", tol=1e-3)
+    fits = [partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts)]
+    models = run_together(profiles.sparkSession, fits)
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -60,8 +60,9 @@ def fit_ratio_model(training: DataFrame) -> RatioModel:
     residual = F.log(F.greatest(people, F.lit(0.5)) / F.col("predicted_count"))
     effect = _median(residual) * F.count("*") / (F.count("*") + _PRIOR_ROWS)
     for codes in _LEVELS:
-        effects = model.predict(training.dropna(subset=codes)).groupBy(*codes).agg(effect.alias("effect"))
-        model = RatioModel(model.median_ratio, (*model.effects, lookup_table(effects)))
+        fitted = model.predict(training.dropna(subset=codes))
+        effects = lookup_table(fitted.groupBy(*codes).agg(effect.alias("effect")))
+        model = RatioModel(model.median_ratio, (*model.effects, effects))
     return model
 
 
@@ -79,7 +80,8 @@ def impute_economic_count(raw: DataFrame, held_out_year: int = LAST_YEAR) -> Imp
         return _median(F.abs(F.log1p(prediction) - F.log1p(people)))
 
     baseline = F.col("geographic_count") * model.median_ratio
-    errors = estimates.where(people >= 0).agg(error(F.col("predicted_count")), error(baseline)).first()
+    known = estimates.where(people >= 0)
+    errors = known.agg(error(F.col("predicted_count")), error(baseline)).first()
     log.info("median log error on %d: model %s, baseline %s", held_out_year, *errors)
     return Imputation(estimates.select(RECORD_ID, people, "predicted_count"), *errors)
 

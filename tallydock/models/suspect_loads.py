@@ -39,9 +39,10 @@ def suspect_load_scores(raw: DataFrame) -> DataFrame:
     """
     stamped = raw.where(F.isnotnull(LOAD_TIME))
     loads = materialize(_describe_loads(stamped).join(_level_shifts(stamped), LOAD_TIME, "left"))
-    strongest = F.array_max(
-        F.array(*[F.struct(F.col(name).alias("score"), F.lit(name).alias("main_signal")) for name in _SIGNALS])
-    )
+    signals = [
+        F.struct(F.col(name).alias("score"), F.lit(name).alias("main_signal")) for name in _SIGNALS
+    ]
+    strongest = F.array_max(F.array(*signals))
     scored = _signals(loads).select(
         LOAD_TIME,
         "row_count",
@@ -49,9 +50,9 @@ def suspect_load_scores(raw: DataFrame) -> DataFrame:
         strongest["main_signal"].alias("main_signal"),
         (strongest["score"] >= SUSPECT_SCORE).alias("is_suspect"),
         *_SIGNALS,
+        (-strongest["score"]).alias("worst_first"),
     )
-    ranked = with_surrogate_key(scored.withColumn("calm", -F.col("score")), "rank", ["calm", LOAD_TIME])
-    return ranked.drop("calm")
+    return with_surrogate_key(scored, "rank", ["worst_first", LOAD_TIME]).drop("worst_first")
 
 
 def _describe_loads(rows: DataFrame) -> DataFrame:
@@ -82,7 +83,9 @@ def _level_shifts(rows: DataFrame) -> DataFrame:
         .groupBy(*CODES, LOAD_TIME)
         .agg(F.avg(F.log1p(level)).alias("level"))
     )
-    series = per_load.groupBy(*CODES).agg(F.sum("level").alias("level_sum"), F.count("*").alias("loads"))
+    series = per_load.groupBy(*CODES).agg(
+        F.sum("level").alias("level_sum"), F.count("*").alias("loads")
+    )
     elsewhere = (F.col("level_sum") - F.col("level")) / (F.col("loads") - 1)
     return (
         per_load.join(lookup_table(series.where(F.col("loads") > 1)), list(CODES))
@@ -94,7 +97,8 @@ def _level_shifts(rows: DataFrame) -> DataFrame:
 def _signals(loads: DataFrame) -> DataFrame:
     """Replace each load's measures by how far they lie from the normal ones."""
     rows, log_rows = F.col("row_count"), F.log("row_count")
-    normal = loads.agg(*[_norm(F.col(name)).alias(name) for name in (*_SHARES, "level_shift")]).first()
+    measures = (*_SHARES, "level_shift")
+    normal = loads.agg(*[_norm(F.col(name)).alias(name) for name in measures]).first()
     spans = lookup_table(
         loads.groupBy(*_SPAN)
         .agg(F.count("*").alias("span_loads"), _norm(log_rows).alias("size"))
@@ -108,10 +112,12 @@ def _signals(loads: DataFrame) -> DataFrame:
         return (F.col(name) - usual.centre) / F.hypot(by_chance, F.lit(usual.scatter))
 
     shift = normal["level_shift"]
+    shift_scatter = max(shift.scatter, _LEAST_LOG_SCATTER)
+    size_scatter = F.greatest("scatter", F.lit(_LEAST_LOG_SCATTER))
     signals = {
         **{name: excess_share(name) for name in _SHARES},
-        "shifted_values": F.abs(F.col("level_shift") - shift.centre) / max(shift.scatter, _LEAST_LOG_SCATTER),
-        "truncated": (F.col("centre") - log_rows) / F.greatest("scatter", F.lit(_LEAST_LOG_SCATTER)),
+        "shifted_values": F.abs(F.col("level_shift") - shift.centre) / shift_scatter,
+        "truncated": (F.col("centre") - log_rows) / size_scatter,
         "unusual_years": F.log2(commonest / F.col("span_loads")),
     }
     return loads.join(spans, _SPAN).withColumns(

@@ -2,7 +2,7 @@
 
 A batch fails if an earlier one that was stored took one of its keys, and whether that one was
 stored may depend on a still earlier one. Grouping and joins settle everything but such chains.
-What is left, one row per batch and set of rivals, is walked in order, one range of batches per task.
+What is left, a row per batch and set of rivals, is walked in order, one range of batches per task.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ def failed_batches(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame
     ``already_stored`` and ``taken_by_earlier_batch``. The keys of a failed batch block nothing.
     """
     unsound = lookup_table(_unsound_batches(offered, stored, key))
-    claims = offered.select("batch_id", F.col(key).alias("key")).join(unsound, "batch_id", "left_anti")
-    outbid = _outbid_batches(_contested(claims))
+    claims = offered.select("batch_id", F.col(key).alias("key"))
+    outbid = _outbid_batches(_contested(claims.join(unsound, "batch_id", "left_anti")))
     return unsound.unionByName(outbid.withColumn("cause", F.lit("taken_by_earlier_batch")))
 
 
@@ -55,17 +55,17 @@ def _contested(claims: DataFrame) -> DataFrame:
     huge copies of one batch thus come down to two rows.
     """
     rivals = claims.groupBy("key").agg(*fingerprint(["batch_id"])).where(F.col("row_count") > 1)
-    deciding = lookup_table(rivals.groupBy(*FINGERPRINT).agg(F.min("key").alias("key")).select("key"))
-    return claims.join(deciding, "key", "left_semi")
+    deciding = rivals.groupBy(*FINGERPRINT).agg(F.min("key").alias("key"))
+    return claims.join(lookup_table(deciding.select("key")), "key", "left_semi")
 
 
 def _outbid_batches(claims: DataFrame) -> DataFrame:
-    """Each pass settles the whole first range, and in the others all that waits on no earlier one."""
+    """Each pass settles the first range, and in the others all that waits on no earlier one."""
     losers = []
     while True:
         claims = materialize(claims)
         ranges = (
-            with_group_least(claims, ["key"], F.col("batch_id"), ["batch_id"])
+            with_group_least(claims, ["key"], F.col("batch_id"), spread_by=["batch_id"])
             .select("batch_id", "key", "group_least")
             .repartitionByRange("batch_id")
             .sortWithinPartitions("batch_id")
@@ -84,7 +84,7 @@ def _outbid_batches(claims: DataFrame) -> DataFrame:
 
 
 def _walk_ranges(ranges: DataFrame) -> DataFrame:
-    """Per batch, whether it is ``admitted``: null if that depends on a batch in an earlier range."""
+    """Per batch, whether it is ``admitted``: null if that depends on an earlier range."""
 
     # Nested, so that it travels to the executors by value and they need not import this package.
     def walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

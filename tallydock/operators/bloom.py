@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.schemas import ColumnSpec, TableSpec
+from tallydock.schemas import TableSpec
 
-BLOOM_FILTER = TableSpec(tuple(ColumnSpec(name, "bigint") for name in ("word_count", "word", "bits")))
+BLOOM_FILTER = TableSpec.of(word_count="bigint", word="bigint", bits="bigint")
 
 # Three keys of six bits each per word let about 0.15% of absent keys pass as present.
 _KEYS_PER_WORD = 3
@@ -24,8 +24,11 @@ _BITS_PER_KEY = 6
 def build_bloom_filter(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
     """A filter over the keys of ``rows``, sized for ``capacity`` distinct ones."""
     word_count = capacity // _KEYS_PER_WORD + 1
-    words = rows.groupBy(_word(keys, word_count).alias("word")).agg(F.bit_or(_bits(keys)).alias("bits"))
-    return words.withColumn("word_count", F.lit(word_count).cast("long"))
+    return (
+        rows.groupBy(_word(keys, word_count).alias("word"))
+        .agg(F.bit_or(_bits(keys)).alias("bits"))
+        .withColumn("word_count", F.lit(word_count).cast("long"))
+    )
 
 
 def with_maybe_present(
@@ -50,5 +53,5 @@ def _word(keys: Sequence[str], word_count: int) -> Column:
 def _bits(keys: Sequence[str]) -> Column:
     hashed = F.xxhash64(F.lit(2), *keys)
     places = [F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY)]
-    one = F.lit(1).cast("long")
-    return reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -55,7 +55,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
-    """Pair each ``node`` with itself and with every ``ancestor``, once, even if parents form a loop.
+    """Pair each ``node`` with itself and with every ``ancestor``, once, even within a loop.
 
     The input has one row per ``node``. A line ends at a ``parent`` that is null or is not a node.
     """
@@ -70,7 +70,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         )
         if measured["depth"] != reach:
             return pairs.drop("distance")
-        farthest = pairs.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("via"))
+        farthest = pairs.where(F.col("distance") == reach).drop("distance").toDF("node", "via")
         beyond = farthest.join(pairs.withColumnRenamed("node", "via"), "via").select(
             "node", "ancestor", (F.col("distance") + reach).alias("distance")
         )
@@ -107,12 +107,12 @@ def _store_edges(edges: DataFrame) -> tuple[DataFrame, dict]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of each node to the least of the node and its neighbours."""
     ends = edges.union(edges.select("low", "high")).toDF("node", "neighbour")
-    ends = with_group_least(ends, ["node"], F.least("node", "neighbour"), ["neighbour"])
+    ends = with_group_least(ends, ["node"], F.least("node", "neighbour"), spread_by=["neighbour"])
     return ends.where(F.col("neighbour") > F.col("node")).select("neighbour", "group_least")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those neighbours."""
-    edges = with_group_least(edges, ["high"], F.col("low"), ["low"])
+    edges = with_group_least(edges, ["high"], F.col("low"), spread_by=["low"])
     moved = F.when(F.col("low") == F.col("group_least"), F.col("high")).otherwise(F.col("low"))
     return edges.select(moved, "group_least")

@@ -11,9 +11,9 @@ SALT_BUCKETS = 4096
 
 
 def with_group_least(
-    rows: DataFrame, keys: Sequence[str], value: Column, spread_by: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], value: Column, *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add ``group_least``, the least ``value`` among the rows with equal ``keys``, and ``group_size``.
+    """Add ``group_least``, the least ``value`` among rows with equal ``keys``, and ``group_size``.
 
     A window would put a whole group into one task. Here a hash of ``spread_by`` cuts it into
     buckets, and only one row per bucket meets the others. ``rows`` is read twice, so it should be

@@ -17,15 +17,18 @@ from tallydock.functions.positions import position_in_task
 from tallydock.scratch import materialize
 
 
-def with_surrogate_key(rows: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:
+def with_surrogate_key(
+    rows: DataFrame, name: str, order: Sequence[str], start: int = 1
+) -> DataFrame:
     """Number the rows from ``start`` without gaps, in ascending ``order`` with nulls first."""
     # The input partition breaks ties, so that copies of one row can fill several ranges. Unlike a
     # random number, it is the same when a task runs again.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     ranked = materialize(
-        ranges.sortWithinPartitions(*order).select(
-            *rows.columns, F.spark_partition_id().alias("_range"), position_in_task().alias("_rank")
-        )
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_rank": position_in_task()})
     )
     offset, _ = _range_offsets(ranked, F.count("*"))
     return ranked.select((offset + F.col("_rank") + start).alias(name), *rows.columns)
@@ -38,7 +41,8 @@ def with_total_before(
 
     ``order`` must tell any two rows apart, and ``amount`` must not be null.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     offset, total = _range_offsets(ranged, F.sum(amount))
     within = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order)) - F.col(amount)
     return ranged.withColumn(name, offset + within).drop("_range"), total

@@ -12,7 +12,9 @@ MAX_CUTS = 20_000
 _SAMPLES_PER_CUT = 16
 
 
-def state_periods(events: DataFrame, keys: Sequence[str], cut_count: int | None = None) -> DataFrame:
+def state_periods(
+    events: DataFrame, keys: Sequence[str], cut_count: int | None = None
+) -> DataFrame:
     """Keep the events that change their key's ``state``, and add when that next happens.
 
     ``events`` has the keys, a ``state`` that is not null and a ``valid_from`` that is unique within
@@ -24,10 +26,10 @@ def state_periods(events: DataFrame, keys: Sequence[str], cut_count: int | None
     """
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(cut_count or 4 * partitions, MAX_CUTS)
-    cuts = F.col("_cuts")
+    cuts_passed = _count_up_to(F.col("_cuts"), F.col("valid_from"), cut_count)
     sliced = events.join(F.broadcast(_cuts(events, keys, cut_count)), list(keys), "left").select(
         *events.columns,
-        F.when(cuts.isNotNull(), _count_up_to(cuts, F.col("valid_from"), cut_count)).alias("_slice"),
+        F.when(F.isnotnull("_cuts"), cuts_passed).alias("_slice"),
         F.lit(None).cast(events.schema["valid_from"].dataType).alias("valid_to"),
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
@@ -38,7 +40,7 @@ def state_periods(events: DataFrame, keys: Sequence[str], cut_count: int | None
 
 
 def _cuts(events: DataFrame, keys: Sequence[str], cut_count: int) -> DataFrame:
-    """For the busy keys only, instants that share out their events evenly: ``cut_count`` at most."""
+    """For busy keys only, instants that share out their events evenly: ``cut_count`` at most."""
     identity = [*keys, "valid_from"]
     sample = events.select(*identity).orderBy(F.xxhash64(*identity), *identity)
     instants = F.sort_array(F.collect_list("valid_from"))

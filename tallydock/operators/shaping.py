@@ -37,6 +37,7 @@ def with_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataFr
 
 
 def with_area_year(rows: DataFrame) -> DataFrame:
+    """Add the area-year key, which is null if either part is."""
     return rows.withColumn(AREA_YEAR, area_year_key())
 
 

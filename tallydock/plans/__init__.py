@@ -3,3 +3,24 @@
 The data folder is only read: a plan that writes does so in a scratch store, which makes it a safe
 trial of the job. Next to most plans stands a DuckDB statement of the same result, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallydock.plans import audits, deliveries, loads, maintenance, models, reports, steps
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by name: the public functions of this package's plan modules."""
+    return {
+        name: function
+        for module in (deliveries, loads, maintenance, audits, reports, models, steps)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

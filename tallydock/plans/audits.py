@@ -33,7 +33,8 @@ def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_LOADS_SQL = f"""
 WITH loads AS (
-    SELECT ingestion_timestamp, count(*) AS row_count, list_sort(list(struct_pack({DATA}))) AS content
+    SELECT ingestion_timestamp, count(*) AS row_count,
+           list_sort(list(struct_pack({DATA}))) AS content
     FROM raw_units WHERE ingestion_timestamp IS NOT NULL GROUP BY ALL
 )
 SELECT ingestion_timestamp, row_count,
@@ -78,7 +79,8 @@ def cell_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CELL_CONFLICTS_SQL = f"""
-SELECT {CELL}, count(*) AS row_count, count(DISTINCT [geographic_count, economic_count]) AS variants,
+SELECT {CELL}, count(*) AS row_count,
+       count(DISTINCT [geographic_count, economic_count]) AS variants,
        max(geographic_count)::BIGINT - min(geographic_count) AS geographic_spread,
        max(economic_count)::BIGINT - min(economic_count) AS economic_spread
 FROM raw_units WHERE {WHOLE_CELL} GROUP BY ALL HAVING variants > 1
@@ -93,7 +95,8 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNKNOWN_CODES_SQL = """
 WITH listed(column_name, code) AS (
-    SELECT 'anzsic_code', anzsic_code FROM industries UNION ALL SELECT 'area_code', area_code FROM areas
+    SELECT 'anzsic_code', anzsic_code FROM industries
+    UNION ALL SELECT 'area_code', area_code FROM areas
 ), used(column_name, code, record_id) AS (
     SELECT 'anzsic_code', anzsic_code, record_id FROM raw_units
     UNION ALL SELECT 'area_code', area_code, record_id FROM raw_units
@@ -114,9 +117,9 @@ def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_YEARS_SQL = f"""
 SELECT anzsic_code, area_code, observation_year + 1 AS first_missing,
-       lead(observation_year) OVER (PARTITION BY anzsic_code, area_code ORDER BY observation_year) - 1
-           AS last_missing
+       lead(observation_year) OVER series - 1 AS last_missing
 FROM raw_units WHERE {WHOLE_CELL} AND observation_year BETWEEN 2000 AND 2024
+WINDOW series AS (PARTITION BY anzsic_code, area_code ORDER BY observation_year)
 QUALIFY first_missing <= last_missing
 """
 
@@ -152,4 +155,5 @@ def approx_cell_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which corrected cells are surely new, judged by a saved summary of the raw table."""
     store = trial_store(spark)
     estimates.save_cell_summary(read_table(spark, data_dir, "raw_units"), store, "cell_summary")
-    return estimates.screen_cells(read_table(spark, data_dir, "unit_updates"), store, "cell_summary")
+    updates = read_table(spark, data_dir, "unit_updates")
+    return estimates.screen_cells(updates, store, "cell_summary")

@@ -1,23 +1,92 @@
-"""Plans that inspect the archived deliveries, ``csv_lines`` and ``csv_files``, without loading them."""
+"""Plans that inspect the archived deliveries, ``csv_lines`` and ``csv_files``, and load nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydock.audits import deliveries, load_modes
-from tallydock.loads.staging import to_staging
-from tallydock.operators.shaping import preview, project
-from tallydock.plans.rules_sql import DATA, PERMISSIVE_RULES, STRICT_RULES, plain_integer
+from tallydock.audits import deliveries, impact, load_modes
+from tallydock.loads.staging import preview_staging, refused_rows
+from tallydock.plans.rules_sql import (
+    CELL,
+    CURRENT_CELLS,
+    DATA,
+    PERMISSIVE_RULES,
+    STRICT_RULES,
+    WHOLE_CELL,
+    plain_integer,
+)
 from tallydock.plans.trial import LOADED_AT
-from tallydock.schemas import STAGING
 from tallydock.sources.headers import read_by_header
 from tallydock.sources.tables import read_archive, read_table
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five untruncated rows of what the staging load would write, with the table's schema."""
-    parsed = read_archive(spark, data_dir).read_permissive()
-    return preview(project(to_staging(parsed, LOADED_AT), STAGING))
+    return preview_staging(read_archive(spark, data_dir), LOADED_AT)
+
+
+def staging_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the staging load leaves out as too long, with the column at fault."""
+    return refused_rows(read_archive(spark, data_dir).read_permissive(), LOADED_AT)
+
+
+STAGING_REFUSALS_SQL = f"""
+WITH {PERMISSIVE_RULES}
+SELECT *, CASE WHEN trim(anzsic_code[101:], ' ') <> '' THEN 'anzsic_code'
+               WHEN trim(area_code[101:], ' ') <> '' THEN 'area_code'
+               WHEN length(area_year_combined) > 255 THEN 'area_year_combined' END AS refused_column
+FROM shaped WHERE refused_column IS NOT NULL
+"""
+
+
+def file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's delimiter and line ending, its stray lines and whether it ends inside quotes."""
+    listing = read_table(spark, data_dir, "csv_files")
+    return deliveries.file_dialects(read_archive(spark, data_dir), listing)
+
+
+FILE_DIALECTS_SQL = """
+WITH marks(place, name, mark) AS (
+    VALUES (1, 'comma', ','), (2, 'semicolon', ';'), (3, 'tab', chr(9)), (4, 'pipe', '|')
+), delimiters AS (
+    SELECT file_id, name AS "delimiter" FROM csv_lines JOIN marks ON contains(line_text, mark)
+    GROUP BY file_id, place, name
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY count(*) DESC, place) = 1
+)
+SELECT file_id, "delimiter",
+       CASE WHEN bool_and(ends_with(line_text, chr(13))) THEN 'crlf'
+            WHEN bool_and(NOT ends_with(line_text, chr(13))) THEN 'lf'
+            WHEN count(line_text) > 0 THEN 'mixed' END AS line_ending,
+       count(*) FILTER (trim(rtrim(line_text, chr(13)), ' ') = '') AS blank_lines,
+       count(*) FILTER (line_text LIKE '#%') AS comment_lines,
+       coalesce(sum(len(split(line_text, '"')) - 1), 0) & 1 = 1 AS ends_in_quotes
+FROM csv_files LEFT JOIN delimiters USING (file_id) LEFT JOIN csv_lines USING (file_id) GROUP BY ALL
+"""
+
+
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells of the raw table each file would add, revise or leave as they are."""
+    raw = read_table(spark, data_dir, "raw_units")
+    return impact.delivery_impact(read_archive(spark, data_dir), raw)
+
+
+DELIVERY_IMPACT_SQL = f"""
+WITH {STRICT_RULES}, {CURRENT_CELLS}, offered AS (
+    SELECT * FROM checked WHERE {WHOLE_CELL}
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY file_id, {CELL})
+), outcomes AS (
+    SELECT file_id, CASE WHEN c.record_id IS NULL THEN 'new'
+                         WHEN o.geographic_count IS DISTINCT FROM c.geographic_count
+                           OR o.economic_count IS DISTINCT FROM c.economic_count THEN 'revised'
+                         ELSE 'unchanged' END AS outcome
+    FROM offered o LEFT JOIN cells c USING ({CELL})
+)
+SELECT file_id, file_id NOT IN (SELECT file_id FROM checked WHERE reason IS NOT NULL) AS loadable,
+       count(*) FILTER (outcome = 'new') AS new_cells,
+       count(*) FILTER (outcome = 'revised') AS revised_cells,
+       count(*) FILTER (outcome = 'unchanged') AS unchanged_cells
+FROM (SELECT DISTINCT file_id FROM csv_lines) LEFT JOIN outcomes USING (file_id) GROUP BY file_id
+"""
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +110,8 @@ WITH headers AS (
 SELECT file_id,
        CASE WHEN len(names) = 0 THEN 'empty' WHEN names = expected THEN 'exact'
             WHEN loose = [lower(e) FOR e IN expected] THEN 'restyled'
-            WHEN len(names) = 5 AND len(missing) = 0 THEN 'reordered' ELSE 'mismatch' END AS verdict,
+            WHEN len(names) = 5 AND len(missing) = 0 THEN 'reordered'
+            ELSE 'mismatch' END AS verdict,
        len(names)::INT AS field_count, coalesce(array_to_string(missing, ','), '') AS missing_names
 FROM named
 """
@@ -91,7 +161,8 @@ def enforce_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFUSED_FIELDS_SQL = f"""
 WITH {STRICT_RULES}
-SELECT file_id, record_no, split('{DATA}', ', ')[place] AS column_name, field_fault AS fault, field_text
+SELECT file_id, record_no, split('{DATA}', ', ')[place] AS column_name,
+       field_fault AS fault, field_text
 FROM field_faults
 """
 
@@ -103,7 +174,8 @@ def silent_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SILENT_NULLS_SQL = f"""
 WITH {PERMISSIVE_RULES}, fields AS (
-    SELECT file_id, unnest(['year', 'geo_count', 'ec_count']) AS column_name, unnest(f[3:5]) AS field_text
+    SELECT file_id, unnest(['year', 'geo_count', 'ec_count']) AS column_name,
+           unnest(f[3:5]) AS field_text
     FROM split_lines WHERE NOT is_header
 )
 SELECT column_name, field_text, count(*) AS occurrences, count(DISTINCT file_id) AS file_count,
@@ -124,7 +196,8 @@ WITH {PERMISSIVE_RULES}, {STRICT_RULES}, tagged AS (
     UNION ALL SELECT file_id, 'staging', geographic_count, economic_count FROM staged
 )
 SELECT file_id, count(*) FILTER (kind = 'line') AS line_count,
-       count(*) FILTER (kind = 'raw') AS raw_rows, count(*) FILTER (kind = 'staging') AS staging_rows,
+       count(*) FILTER (kind = 'raw') AS raw_rows,
+       count(*) FILTER (kind = 'staging') AS staging_rows,
        (sum(g) FILTER (kind <> 'staging'))::BIGINT AS raw_geographic,
        (sum(g) FILTER (kind <> 'raw'))::BIGINT AS staging_geographic,
        (sum(e) FILTER (kind <> 'staging'))::BIGINT AS raw_economic,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from tallydock import loads
+from tallydock.functions.values import timestamp_literal
 from tallydock.loads import staging
 from tallydock.loads.quarantine import quarantine_of
 from tallydock.loads.raw import FILES_PER_STEP, ledger_of
@@ -26,14 +26,14 @@ from tallydock.plans.rules_sql import (
     STRICT_RULES,
 )
 from tallydock.plans.trial import LOADED_AT, MID_YEAR, trial_copy, trial_store
-from tallydock.functions.values import timestamp_literal
-from tallydock.schemas import DATA_COLUMNS, LOAD_TIME, RAW, STAGING, UNITS
+from tallydock.schemas import DATA_COLUMNS, LOAD_TIME, RAW, STAGING
+from tallydock.session import run_together
 from tallydock.sources.deliveries import LineArchive
 from tallydock.sources.tables import read_archive, read_table
 
 
 def raw_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of a backlog that is stopped halfway, resumed and then run once more to no effect."""
+    """The ledger of a backlog that is stopped halfway, resumed and run once more to no effect."""
     listing, store = read_table(spark, data_dir, "csv_files"), trial_store(spark)
     backlog = (read_archive(spark, data_dir), listing, store, "raw", LOADED_AT)
     half = min(max(listing.count() // 2, 1), FILES_PER_STEP)
@@ -49,9 +49,8 @@ WITH {STRICT_RULES}, files AS (
            CASE WHEN first_bad_record IS NULL THEN count(record_no) ELSE 0 END AS rows_stored
     FROM csv_files LEFT JOIN checked USING (file_id) GROUP BY file_id, arrived_at
 ), keyed AS (
-    SELECT *, CASE WHEN rows_stored > 0
-                   THEN (sum(rows_stored) OVER (ORDER BY arrived_at, file_id))::BIGINT END AS last_key
-    FROM files
+    SELECT *, CASE WHEN rows_stored > 0 THEN (sum(rows_stored) OVER turns)::BIGINT END AS last_key
+    FROM files WINDOW turns AS (ORDER BY arrived_at, file_id)
 )
 SELECT file_id, CASE WHEN first_bad_record IS NULL THEN 'loaded' ELSE 'failed' END AS status,
        rows_stored, last_key - rows_stored + 1 AS first_record_id, last_key AS last_record_id,
@@ -65,15 +64,13 @@ def concurrent_raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_copy(read_table(spark, data_dir, "raw_units"), "raw", RAW)
     lines, goes_first = read_table(spark, data_dir, "csv_lines"), F.xxhash64("file_id") < 0
 
-    def load(share: DataFrame) -> None:
-        loads.load_raw(
-            LineArchive(share), store, "raw", load_time=LOADED_AT, shared=True, raise_on_failure=False
+    def load(share: Column) -> DataFrame:
+        files = LineArchive(lines.where(share))
+        return loads.load_raw(
+            files, store, "raw", load_time=LOADED_AT, shared=True, raise_on_failure=False
         )
 
-    with ThreadPoolExecutor(2) as pool:
-        shares = (lines.where(goes_first), lines.where(~goes_first))
-        for running in [pool.submit(inheritable_thread_target(spark)(load), share) for share in shares]:
-            running.result()
+    run_together(spark, [partial(load, goes_first), partial(load, ~goes_first)])
     return store.read("raw")
 
 
@@ -99,7 +96,8 @@ WITH RECURSIVE sound AS (
 )
 SELECT * FROM raw_units
 UNION ALL
-SELECT * EXCLUDE (batch_id) FROM backfill_rows WHERE batch_id IN (SELECT batch_id FROM offers WHERE fits)
+SELECT * EXCLUDE (batch_id) FROM backfill_rows
+WHERE batch_id IN (SELECT batch_id FROM offers WHERE fits)
 """
 
 
@@ -114,22 +112,23 @@ SELECT record_id,
        CASE WHEN record_id IS NULL THEN 'null_key'
             WHEN count(r.record_id) > 0 THEN 'already_stored'
             WHEN count(*) > 1 THEN 'repeated' END AS fault,
-       count(*) AS row_count, count(DISTINCT batch_id) AS batch_count, min(batch_id) AS first_batch_id
+       count(*) AS row_count, count(DISTINCT batch_id) AS batch_count,
+       min(batch_id) AS first_batch_id
 FROM backfill_rows LEFT JOIN raw_units r USING (record_id)
 GROUP BY record_id HAVING fault IS NOT NULL
 """
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restored rows keep their load time, even a null one; corrections have none and get the default."""
+    """Restored rows keep their load time, even a null one; corrections get the default."""
     target = RAW.pick([*DATA_COLUMNS, LOAD_TIME])
 
     def shaped(name: str, rows: DataFrame) -> DataFrame:
         filled = with_defaults(rows, target, LOADED_AT)
         return filled.select(F.lit(name).alias("source_table"), *target.names)
 
-    restored = project(read_table(spark, data_dir, "backfill_rows"), target)
-    corrections = project(read_table(spark, data_dir, "unit_updates").where(~is_withdrawal()), UNITS)
+    restored = read_table(spark, data_dir, "backfill_rows")
+    corrections = read_table(spark, data_dir, "unit_updates").where(~is_withdrawal())
     return shaped("backfill_rows", restored).unionByName(shaped("unit_updates", corrections))
 
 
@@ -249,7 +248,7 @@ GROUP BY ALL
 
 
 def replace_area_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after two half-yearly runs in which newer files replace their area-years."""
+    """The staging table after two half-yearly runs in which newer files replace area-years."""
     archive, store = read_archive(spark, data_dir), trial_store(spark)
     listing = read_table(spark, data_dir, "csv_files")
     early = F.col("arrived_at") < timestamp_literal(MID_YEAR)

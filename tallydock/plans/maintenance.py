@@ -13,9 +13,10 @@ from tallydock.plans.rules_sql import CURRENT_CELLS, DATA
 from tallydock.plans.trial import MID_YEAR, trial_copy, trial_store
 from tallydock.schemas import RAW, RECORD_ID
 from tallydock.scratch import scratch_folder
-from tallydock.sinks import Period, csv_export
+from tallydock.sinks import Period, Store, csv_export
 from tallydock.sources.tables import read_table
 
+JULY = Period(MID_YEAR, datetime(2024, 8, 1))
 JULY_AND_AUGUST = Period(MID_YEAR, datetime(2024, 9, 1))
 
 
@@ -32,12 +33,36 @@ QUALIFY record_id = min(record_id) OVER (PARTITION BY {DATA})
 """
 
 
+def repair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, with its codes put right where only case or padding was wrong."""
+    inputs = [read_table(spark, data_dir, name) for name in ("raw_units", "industries", "areas")]
+    return maintenance.repair_codes(*inputs)
+
+
+REPAIRED_CODES_SQL = """
+WITH tidied AS (
+    SELECT *, 'abcdefghijklmnopqrstuvwxyz' AS letters,
+           translate(trim(anzsic_code, ' '), letters, upper(letters)) AS tidy_industry,
+           translate(trim(area_code, ' '), letters, upper(letters)) AS tidy_area,
+           anzsic_code IN (SELECT anzsic_code FROM industries) AS industry_listed,
+           area_code IN (SELECT area_code FROM areas) AS area_listed
+    FROM raw_units
+)
+SELECT record_id, coalesce(i.anzsic_code, t.anzsic_code) AS anzsic_code,
+       coalesce(a.area_code, t.area_code) AS area_code, observation_year, geographic_count,
+       economic_count, ingestion_timestamp,
+       coalesce(i.anzsic_code, a.area_code) IS NOT NULL AS repaired
+FROM tidied t
+LEFT JOIN industries i ON i.anzsic_code = CASE WHEN NOT industry_listed THEN tidy_industry END
+LEFT JOIN areas a ON a.area_code = CASE WHEN NOT area_listed THEN tidy_area END
+"""
+
+
 def undo_loads(spark: SparkSession, data_dir: str, period: Period = JULY_AND_AUGUST) -> DataFrame:
     """Every raw row, and the table it is ``kept_in`` after the loads of ``period`` were undone."""
     store = trial_copy(read_table(spark, data_dir, "raw_units"), "raw", RAW)
     maintenance.undo_loads(store, "raw", period)
-    kept = store.read("raw").withColumn("kept_in", F.lit("raw"))
-    return kept.unionByName(store.read(archive_of("raw")).withColumn("kept_in", F.lit("archive")))
+    return _raw_and_archive(store)
 
 
 UNDONE_LOADS_SQL = """
@@ -47,6 +72,21 @@ FROM raw_units
 """
 
 
+def restore_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each raw row is ``kept_in`` after July and August were undone and July brought back."""
+    store = trial_copy(read_table(spark, data_dir, "raw_units"), "raw", RAW)
+    maintenance.undo_loads(store, "raw", JULY_AND_AUGUST)
+    maintenance.restore_loads(store, "raw", JULY)
+    return _raw_and_archive(store)
+
+
+RESTORED_LOADS_SQL = """
+SELECT *, CASE WHEN date_trunc('month', ingestion_timestamp) = '2024-08-01'
+               THEN 'archive' ELSE 'raw' END AS kept_in
+FROM raw_units
+"""
+
+
 def publish_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells with their labels, as read back from a table with a folder per year."""
     store = trial_store(spark)
@@ -66,15 +106,22 @@ FROM cells LEFT JOIN industries USING (anzsic_code) LEFT JOIN areas USING (area_
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that each raw row became in an export which was checked to read back unchanged."""
     raw = read_table(spark, data_dir, "raw_units")
-    return csv_export.export_csv(raw, f"{scratch_folder(spark)}/export").select(RECORD_ID, "record_text")
+    exported = csv_export.export_csv(raw, f"{scratch_folder(spark)}/export")
+    return exported.select(RECORD_ID, "record_text")
 
 
 EXPORTED_RECORDS_SQL = r"""
 SELECT record_id, array_to_string([
            CASE WHEN v IS NULL THEN ''
-                WHEN v = '' OR regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
+                WHEN v = '' OR regexp_matches(v, '[,"\r\n]')
+                    THEN '"' || replace(v, '"', '""') || '"'
                 ELSE v END
            FOR v IN [anzsic_code, area_code, observation_year::TEXT, geographic_count::TEXT,
                      economic_count::TEXT]], ',') AS record_text
 FROM raw_units
 """
+
+
+def _raw_and_archive(store: Store) -> DataFrame:
+    kept = store.read("raw").withColumn("kept_in", F.lit("raw"))
+    return kept.unionByName(store.read(archive_of("raw")).withColumn("kept_in", F.lit("archive")))

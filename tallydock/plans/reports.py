@@ -49,9 +49,11 @@ def region_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 REGION_YEAR_TOTALS_SQL = f"""
 WITH {CURRENT_CELLS}
 SELECT observation_year,
-       ['region_industry', 'region', 'industry', 'all'][grouping(region_code, anzsic_code) + 1] AS grain,
+       ['region_industry', 'region', 'industry', 'all'][grouping(region_code, anzsic_code) + 1]
+           AS grain,
        region_code, anzsic_code, count(*) AS cell_count, {_TOTALS}
-FROM cells LEFT JOIN areas USING (area_code) GROUP BY observation_year, CUBE (region_code, anzsic_code)
+FROM cells LEFT JOIN areas USING (area_code)
+GROUP BY observation_year, CUBE (region_code, anzsic_code)
 """
 
 
@@ -142,7 +144,8 @@ WITH RECURSIVE successors AS (
     FROM area_changes WHERE old_code IS NOT NULL AND new_code IS NOT NULL
     GROUP BY ALL HAVING successor <> old_code
 ), endings(code, ending, steps) AS (
-    SELECT old_code, successor, 1 FROM successors WHERE successor NOT IN (SELECT old_code FROM successors)
+    SELECT old_code, successor, 1 FROM successors
+    WHERE successor NOT IN (SELECT old_code FROM successors)
     UNION ALL
     SELECT old_code, ending, steps + 1 FROM endings JOIN successors ON successor = code
 )
@@ -164,7 +167,8 @@ COMPARABLE_AREAS_SQL = """
 WITH RECURSIVE links(one, other) AS (
     SELECT old_code, new_code FROM area_changes UNION SELECT new_code, old_code FROM area_changes
 ), reach(area_code, reached) AS (
-    SELECT one, one FROM (SELECT one FROM links UNION SELECT area_code FROM areas) WHERE one IS NOT NULL
+    SELECT one, one FROM (SELECT one FROM links UNION SELECT area_code FROM areas)
+    WHERE one IS NOT NULL
     UNION
     SELECT area_code, other FROM reach JOIN links ON one = reached WHERE other IS NOT NULL
 )

@@ -1,4 +1,4 @@
-"""The reading and loading rules in DuckDB SQL, as ``WITH`` clauses that the plans' statements share."""
+"""The reading and loading rules in DuckDB SQL, as ``WITH`` clauses for the plans' statements."""
 
 DATA = "anzsic_code, area_code, observation_year, geographic_count, economic_count"
 CELL = "anzsic_code, area_code, observation_year"
@@ -30,7 +30,8 @@ def plain_integer(text: str) -> str:
 PERMISSIVE_RULES = rf"""
 split_lines AS (
     SELECT file_id, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
-           [nullif(CASE WHEN regexp_full_match(f, '"[^"]*"?') THEN replace(f, '"', '') ELSE f END, '')
+           [nullif(CASE WHEN regexp_full_match(f, '"[^"]*"?') THEN replace(f, '"', '')
+                        ELSE f END, '')
             FOR f IN regexp_extract_all(rtrim(line_text, chr(13)) || chr(10),
                                         '("[^"\n]*"|"[^"\n]*\n|[^,\n]*)(?:[,\n]|$)', 1)
                      .list_transform(lambda f: rtrim(f, chr(10)))] AS f
@@ -67,7 +68,8 @@ quoted_lines AS (
     WHERE record_no > 0 GROUP BY ALL
 ), records AS (
     SELECT file_id, record_no, record_text,
-           CASE WHEN is_open THEN 'open_quote' WHEN len(written) <> 5 THEN 'field_count' END AS fault,
+           CASE WHEN is_open THEN 'open_quote'
+                WHEN len(written) <> 5 THEN 'field_count' END AS fault,
            CASE WHEN fault IS NULL THEN [
                replace(regexp_replace(nullif(w, ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"')
                FOR w IN written] END AS f
@@ -83,8 +85,9 @@ quoted_lines AS (
     FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS place FROM records) WHERE field_fault IS NOT NULL
 ), checked AS (
     SELECT file_id, record_no, v[1][:100] AS anzsic_code, v[2][:100] AS area_code,
-           v[3]::INT AS observation_year, v[4]::INT AS geographic_count, v[5]::INT AS economic_count,
-           reason, CASE WHEN reason IS NOT NULL THEN record_text END AS record_text
+           v[3]::INT AS observation_year, v[4]::INT AS geographic_count,
+           v[5]::INT AS economic_count, reason,
+           CASE WHEN reason IS NOT NULL THEN record_text END AS record_text
     FROM (SELECT *, coalesce(fault, leftmost) AS reason, CASE WHEN reason IS NULL THEN f END AS v
           FROM records LEFT JOIN (
               SELECT file_id, record_no, arg_min(field_fault, place) AS leftmost

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.keys import area_year_key, as_text
+from tallydock.functions.keys import as_text
 from tallydock.loads.raw import load_raw
 from tallydock.loads.staging import staging_from_raw, to_staging
 from tallydock.operators import shaping
@@ -13,7 +13,7 @@ from tallydock.operators.numbering import with_surrogate_key
 from tallydock.operators.validation import check_files
 from tallydock.plans.rules_sql import DATA, PERMISSIVE_RULES, STAGING_COLUMNS, STAMP, STRICT_RULES
 from tallydock.plans.trial import LOADED_AT, trial_copy, trial_store
-from tallydock.schemas import AREA_YEAR, CELL, COUNTS, DATA_COLUMNS, RECORD_ID, STAGING, UNITS
+from tallydock.schemas import CELL, COUNTS, DATA_COLUMNS, RECORD_ID, STAGING, UNITS
 from tallydock.sources.strict import read_strict
 from tallydock.sources.tables import read_archive, read_table
 
@@ -34,7 +34,8 @@ def map_columns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOUND_BY_POSITION_SQL = f"""
 WITH {STRICT_RULES}
-SELECT * FROM (SELECT file_id, record_no, f[1], f[2], f[3], f[4], f[5] FROM records WHERE fault IS NULL)
+SELECT *
+FROM (SELECT file_id, record_no, f[1], f[2], f[3], f[4], f[5] FROM records WHERE fault IS NULL)
     AS bound(file_id, record_no, {DATA})
 """
 
@@ -54,17 +55,20 @@ def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(RECORD_ID, "observation_year", as_text("observation_year").alias("year_text"))
 
 
-YEAR_TEXT_SQL = "SELECT record_id, observation_year, observation_year::TEXT AS year_text FROM raw_units"
+YEAR_TEXT_SQL = """
+SELECT record_id, observation_year, observation_year::TEXT AS year_text FROM raw_units
+"""
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area-year key that each correction bears on, null if it lacks either part."""
     updates = read_table(spark, data_dir, "unit_updates")
-    return updates.select("update_id", "area_code", "observation_year", area_year_key().alias(AREA_YEAR))
+    return shaping.with_area_year(updates.select("update_id", "area_code", "observation_year"))
 
 
 COMPOSITE_KEY_SQL = """
-SELECT update_id, area_code, observation_year, area_code || '_' || observation_year AS area_year_combined
+SELECT update_id, area_code, observation_year,
+       area_code || '_' || observation_year AS area_year_combined
 FROM unit_updates
 """
 
@@ -87,7 +91,8 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 NUMBERED_RECORDS_SQL = f"""
 WITH {STRICT_RULES}
 SELECT (SELECT coalesce(max(record_id), 0) FROM raw_units)
-           + row_number() OVER (ORDER BY file_id, record_no) AS record_id, file_id, record_no, {DATA}
+           + row_number() OVER (ORDER BY file_id, record_no) AS record_id,
+       file_id, record_no, {DATA}
 FROM checked WHERE reason IS NULL
 """
 
@@ -99,7 +104,8 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table of the raw rows, after the restored rows were appended without any check."""
-    store = trial_copy(staging_from_raw(read_table(spark, data_dir, "raw_units")), "staging", STAGING)
+    staged = staging_from_raw(read_table(spark, data_dir, "raw_units"))
+    store = trial_copy(staged, "staging", STAGING)
     store.append("staging", staging_from_raw(read_table(spark, data_dir, "backfill_rows")))
     return store.read("staging")
 
@@ -112,8 +118,8 @@ FROM (FROM raw_units UNION ALL BY NAME FROM backfill_rows)
 
 def atomic_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table, loaded file by file through a column list that has the counts reversed."""
-    store, columns = trial_store(spark), [*CELL, *reversed(COUNTS)]
-    load_raw(read_archive(spark, data_dir), store, "raw", columns, LOADED_AT, raise_on_failure=False)
+    archive, store = read_archive(spark, data_dir), trial_store(spark)
+    load_raw(archive, store, "raw", [*CELL, *reversed(COUNTS)], LOADED_AT, raise_on_failure=False)
     return store.read("raw")
 
 

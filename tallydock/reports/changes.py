@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.values import timestamp_literal
@@ -12,26 +12,37 @@ from tallydock.operators.cells import current_cells, has_whole_cell, is_withdraw
 from tallydock.operators.runs import state_periods
 from tallydock.schemas import CELL, CODES, COUNTS, DATA_COLUMNS, LOAD_TIME, RECORD_ID
 
+_ERA_BITS = 10
+
 
 def yearly_change(raw: DataFrame) -> DataFrame:
     """Each current cell against the same industry and area exactly one year before.
 
     ``economic_growth`` is a fraction, and null unless the earlier count is above zero.
     """
-    cells = current_cells(raw)
-    previous = cells.select(
-        *CODES,
-        F.try_add("observation_year", F.lit(1)).alias("observation_year"),
-        F.col("geographic_count").cast("long").alias("geographic_before"),
-        F.col("economic_count").cast("long").alias("economic_before"),
-    )
-    before = F.col("economic_before")
-    change = F.col("economic_count") - before
-    return cells.join(previous, list(CELL), "left").select(
-        *DATA_COLUMNS,
-        (F.col("geographic_count") - F.col("geographic_before")).alias("geographic_change"),
-        change.alias("economic_change"),
-        F.when(before > 0, change / before).alias("economic_growth"),
+    year = F.col("observation_year").cast("long")
+    # A window holds one era of a series, so it stays small whatever was loaded as a year. The
+    # last year of an era also goes to the next one, to precede its first.
+    own_era, next_years_era = (F.shiftright(y, _ERA_BITS) for y in (year, year + 1))
+    in_order = Window.partitionBy(*CODES, "era").orderBy("observation_year")
+
+    def year_before(count: str) -> Column:
+        follows = F.lag("observation_year").over(in_order) == year - 1
+        return F.when(follows, F.lag(count).over(in_order).cast("long"))
+
+    geographic_before, economic_before = map(year_before, COUNTS)
+    economic_change = F.col("economic_count") - economic_before
+    changes = {
+        "geographic_change": F.col("geographic_count") - geographic_before,
+        "economic_change": economic_change,
+        "economic_growth": F.when(economic_before > 0, economic_change / economic_before),
+    }
+    return (
+        current_cells(raw)
+        .withColumn("era", F.explode(F.sequence(own_era, next_years_era)))
+        .withColumns(changes)
+        .where(F.col("era") == own_era)
+        .select(*DATA_COLUMNS, *changes)
     )
 
 
@@ -41,16 +52,20 @@ def snapshot_diff(raw: DataFrame, as_of: datetime) -> DataFrame:
     One aggregation finds both states, so the table is read and shuffled once.
     """
     key_if_old = F.when(F.col(LOAD_TIME) <= timestamp_literal(as_of), F.col(RECORD_ID))
-    states = raw.where(has_whole_cell()).groupBy(*CELL).agg(
-        F.max(key_if_old).isNull().alias("is_added"),
-        F.max_by("geographic_count", key_if_old).alias("old_geographic"),
-        F.max_by("economic_count", key_if_old).alias("old_economic"),
-        F.max_by("geographic_count", RECORD_ID).alias("new_geographic"),
-        F.max_by("economic_count", RECORD_ID).alias("new_economic"),
-    )
     old, new = ("old_geographic", "old_economic"), ("new_geographic", "new_economic")
-    change_type = F.when(F.col("is_added"), "added").when(F.struct(*old) != F.struct(*new), "revised")
-    return states.select(*CELL, change_type.alias("change_type"), *old, *new).where(F.isnotnull("change_type"))
+    differs = F.struct(*old) != F.struct(*new)
+    return (
+        raw.where(has_whole_cell())
+        .groupBy(*CELL)
+        .agg(
+            F.max(key_if_old).isNull().alias("is_added"),
+            *[F.max_by(count, key_if_old).alias(name) for count, name in zip(COUNTS, old)],
+            *[F.max_by(count, RECORD_ID).alias(name) for count, name in zip(COUNTS, new)],
+        )
+        .withColumn("change_type", F.when(F.col("is_added"), "added").when(differs, "revised"))
+        .where(F.isnotnull("change_type"))
+        .select(*CELL, "change_type", *old, *new)
+    )
 
 
 def revision_history(updates: DataFrame) -> DataFrame:
@@ -60,8 +75,9 @@ def revision_history(updates: DataFrame) -> DataFrame:
     ``update_id``. A withdrawal ends a version without starting one.
     """
     # The counts of a withdrawal mean nothing, so all withdrawals are made the same state.
-    counts = [F.max_by(F.when(~is_withdrawal(), F.col(name)), "update_id").alias(name) for name in COUNTS]
-    state = F.struct(F.max_by(is_withdrawal(), "update_id").alias("absent"), *counts)
+    absent = is_withdrawal()
+    parts = {"absent": absent, **{name: F.when(~absent, F.col(name)) for name in COUNTS}}
+    state = F.struct(*[F.max_by(part, "update_id").alias(name) for name, part in parts.items()])
     events = (
         updates.where(has_whole_cell() & F.isnotnull("issued_at"))
         .groupBy(*CELL, F.col("issued_at").alias("valid_from"))

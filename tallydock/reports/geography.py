@@ -16,7 +16,7 @@ from tallydock.scratch import lookup_table
 
 
 def area_successors(changes: DataFrame) -> DataFrame:
-    """Each retired code as ``node`` and its ``successor``: by its latest change, the least new code."""
+    """Each retired code as ``node``. Its ``successor`` is the least new code of its last change."""
     year = F.col("change_year").cast("long")
     choice = F.min(F.struct(year.isNull(), -year, "new_code"))["new_code"]
     return (
@@ -53,8 +53,9 @@ def comparable_areas(areas: DataFrame, changes: DataFrame) -> DataFrame:
 
     ``zone_code`` is the zone's least code and ``zone_size`` its number of codes.
     """
-    linked = connected_components(changes.select("old_code", "new_code")).toDF("area_code", "zone_code")
-    codes = areas.select("area_code").union(changes.select(F.explode(F.array("old_code", "new_code"))))
+    links = changes.select("old_code", "new_code")
+    linked = connected_components(links).toDF("area_code", "zone_code")
+    codes = areas.select("area_code").union(links.select(F.explode(F.array(*links.columns))))
     zones = (
         codes.dropna()
         .withColumn("zone_code", F.col("area_code"))
@@ -62,5 +63,5 @@ def comparable_areas(areas: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("area_code")
         .agg(F.min("zone_code").alias("zone_code"))
     )
-    sized = with_group_least(zones, ["zone_code"], F.col("area_code"), ["area_code"])
+    sized = with_group_least(zones, ["zone_code"], F.col("area_code"), spread_by=["area_code"])
     return sized.select("area_code", "zone_code", F.col("group_size").alias("zone_size"))

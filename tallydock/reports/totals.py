@@ -37,7 +37,8 @@ def region_year_totals(raw: DataFrame, areas: DataFrame) -> DataFrame:
     Areas that are unlisted or have no region form a null region, so every grain has the same sum.
     """
     year, region, industry = "observation_year", "region_code", "anzsic_code"
-    finest = _cell_totals(current_cells(raw).join(areas, "area_code", "left"), year, region, industry)
+    cells = current_cells(raw).join(areas, "area_code", "left")
+    finest = _cell_totals(cells, year, region, industry)
     by_region, by_industry = F.grouping(region) == 0, F.grouping(industry) == 0
     grain = (
         F.when(by_region & by_industry, "region_industry")

@@ -44,6 +44,11 @@ class TableSpec:
     key: str | None = None
     partition_by: str | None = None
 
+    @classmethod
+    def of(cls, **types: str) -> TableSpec:
+        """A keyless table of columns that have no limit and no default."""
+        return cls(tuple(ColumnSpec(name, kind) for name, kind in types.items()))
+
     @property
     def names(self) -> list[str]:
         return [column.name for column in self.columns]

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tallydock.filesystem import Folder, literal_path
 
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _PARQUET_OPTIONS = {
     # Small row groups let many tasks share the output of one that had more rows than the others.
     "parquet.block.size": 8 * 1024 * 1024,
     # Its delta encoding makes running numbers almost free to store.
     "parquet.writer.version": "v2",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -69,7 +70,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate aggregates during the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -88,4 +91,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(stored) if allowed and (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+    fits = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if allowed and fits else stored

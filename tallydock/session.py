@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+T = TypeVar("T")
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,3 +30,27 @@ def build_session(
     """Start or reuse a session. The master and sizes normally come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to a session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few Spark jobs at the same time, under the caller's job group, and wait for all."""
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(len(targets) or 1) as pool:
+        running = [pool.submit(target) for target in targets]
+    return [job.result() for job in running]

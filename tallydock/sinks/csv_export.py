@@ -26,7 +26,7 @@ _STANDARD_CSV = {
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write the data columns to headered files in a new folder, and check what they read back as.
+    """Write the data columns to headered files in a new folder, and check how they read back.
 
     Returns ``rows`` with ``record_text``, the record that each was written as.
     """

@@ -2,7 +2,7 @@
 
 Each write goes to a folder of its own, ``<table>/batch=<id>``, or to
 ``<table>/<column>=<value>/batch=<id>`` if the table is split by a column. The newest manifest under
-``_commits`` lists the batches that count. Batches are never changed or removed, so a reader keeps a
+``_commits`` lists the batches that count. These are never changed or removed, so a reader keeps a
 consistent view and a writer may die at any point.
 
 A manifest appears by a rename. Several writers at once therefore need a file system that renames
@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class FolderStore(Store):
         A running job may still be reading or writing them, so allow for the longest job.
         """
         entry = self._latest().table(table)
-        found = self.folder.find(_batch_pattern(table, entry, "*"))
+        found = self.folder.find(f"{table}/*/batch=*" if entry.partition_by else f"{table}/batch=*")
         return [self.folder.uri(batch) for batch in found if batch not in entry.batches]
 
     def _latest(self) -> _Manifest:
@@ -155,6 +156,12 @@ class FolderTransaction(Transaction):
             around = self.take_out(table, lambda rows: rows.where(period.covers_row()))
             self.append(table, around.where(~period.covers_row()))
 
+    def delete_partitions(self, table: str, values: Collection[int]) -> None:
+        """Remove the rows that have one of ``values`` in the column that splits the table."""
+        column = self._manifest.table(table).partition_by
+        folders = tuple(f"{table}/{column}={value}/" for value in values)
+        self.withdraw(table, [batch for batch in self.batches(table) if batch.startswith(folders)])
+
     def withdraw(self, table: str, batches: Collection[str]) -> None:
         """Drop some of :meth:`batches` from a table."""
         if batches:
@@ -184,18 +191,18 @@ class FolderTransaction(Transaction):
         return reader.parquet(*paths).select(*columns)
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
-        folder, entry = self._store.folder, self._manifest.table(table)
-        batch_id = uuid.uuid4().hex
-        pattern = _batch_pattern(table, entry, batch_id)
-        try:
-            if entry.partition_by:
-                writer = rows.withColumn("batch", F.lit(batch_id)).write.mode("append")
-                writer.partitionBy(entry.partition_by, "batch").parquet(folder.uri(table))
-            else:
-                rows.write.parquet(folder.uri(pattern))
-        finally:
-            batches = folder.find(pattern)
-            self._uncommitted.update(batches)
+        folder, column = self._store.folder, self._manifest.table(table).partition_by
+        output = _new_batch("_drafts" if column else table)
+        self._uncommitted.add(output)
+        rows.write.parquet(folder.uri(output), partitionBy=column)
+        if not column:
+            return [output]
+        partitions = folder.find(f"{output}/{column}=*")
+        batches = [_new_batch(f"{table}/{basename(partition)}") for partition in partitions]
+        self._uncommitted.update(batches)
+        for partition, batch in zip(partitions, batches):
+            if not folder.rename(partition, batch):
+                raise TableError(f"could not move {folder.uri(partition)} into {table}")
         return batches
 
     def _commit(self) -> None:
@@ -221,6 +228,5 @@ class FolderTransaction(Transaction):
             self._store.folder.discard(batch)
 
 
-def _batch_pattern(table: str, entry: _Table, batch_id: str) -> str:
-    split = f"{entry.partition_by}=*/" if entry.partition_by else ""
-    return f"{table}/{split}batch={batch_id}"
+def _new_batch(parent: str) -> str:
+    return f"{parent}/batch={uuid.uuid4().hex}"

@@ -60,6 +60,12 @@ class Store(ABC):
         with self.transaction() as transaction:
             return transaction.append(table, rows)
 
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """Make ``rows`` the table's whole content, and return their number."""
+        with self.transaction() as transaction:
+            transaction.delete(table)
+            return transaction.append(table, rows)
+
 
 class Transaction(ABC):
     """Used in a ``with`` block, which commits at its end and stores nothing after an error.
@@ -120,7 +126,7 @@ class Transaction(ABC):
         self._relied_on.add(_version_counter(table))
 
     def _counter_updates(self, current: Mapping[str, int]) -> dict[str, int]:
-        """The counters to commit on top of ``current``, unless one that was relied on has moved."""
+        """The counters to commit on top of ``current``, unless one relied on has moved."""
         for name in sorted(self._relied_on):
             if current.get(name) != self._counters_at_start.get(name):
                 raise WriteConflictError(f"another writer changed the {name}; nothing was stored")

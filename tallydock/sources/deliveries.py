@@ -8,21 +8,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallydock.filesystem import literal_path
-from tallydock.functions.csv_text import (
-    is_blank,
-    is_plain_record,
-    plain_values,
-    split_plain,
-    without_carriage_return,
-)
+from tallydock.functions.csv_text import is_blank, without_carriage_return
 from tallydock.functions.positions import position_in_task
 from tallydock.schemas import CSV_LAYOUT, TableSpec
-from tallydock.scratch import lookup_table
+from tallydock.scratch import lookup_table, materialize_measured
+
+_LINES_PER_PEEKED_ROW = 100
 
 
 class CsvSource(ABC):
@@ -43,6 +39,10 @@ class CsvSource(ABC):
         a field that is empty, missing or unreadable is null, and extra fields are dropped.
         """
 
+    def peek(self, count: int) -> DataFrame:
+        """Any ``count`` rows of :meth:`read_permissive`, found with as little reading as may be."""
+        return self.read_permissive().limit(count)
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """``file_id``, ``line_no`` and ``line_text``. ``line_no`` only orders a file's lines."""
@@ -160,16 +160,18 @@ class LineArchive(CsvSource):
         return self._lines.dtypes[0][1]
 
     def read_permissive(self, layout: TableSpec = CSV_LAYOUT) -> DataFrame:
-        filled = self._lines.where(~is_blank(F.col("line_text")))
+        filled = self._filled_lines()
         headers = lookup_table(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-        data = filled.join(headers, ["file_id", "line_no"], "left_anti").select(
-            "file_id", without_carriage_return(F.col("line_text")).alias("text")
-        )
-        text = F.col("text")
-        plain = F.when(is_plain_record(text, layout), F.struct(*plain_values(F.col("fields"), layout)))
-        # A generator stops later filters from being pushed down, where each would parse again.
-        parsed = F.inline(F.array(plain.otherwise(F.from_csv(text, layout.ddl))))
-        return data.withColumn("fields", split_plain(text)).select("file_id", parsed)
+        return self._parse(filled.join(headers, ["file_id", "line_no"], "left_anti"), layout)
+
+    def peek(self, count: int) -> DataFrame:
+        # Finding the headers takes a full scan, but a line that follows another is surely none.
+        first_seen = F.min("line_no").over(Window.partitionBy("file_id"))
+        some = self._filled_lines().limit(count * _LINES_PER_PEEKED_ROW)
+        data = some.withColumn("is_data", F.col("line_no") > first_seen).where("is_data")
+        parsed = self._parse(data.limit(count), CSV_LAYOUT)
+        rows, measured = materialize_measured(parsed, rows=F.count("*"))
+        return rows if measured["rows"] == count else super().peek(count)
 
     def lines(self) -> DataFrame:
         return self._lines
@@ -180,8 +182,16 @@ class LineArchive(CsvSource):
         return ranges.select("file_id", F.spark_partition_id().alias("block"), "line_text")
 
     def only(self, files: DataFrame) -> LineArchive:
-        chosen = lookup_table(files.select("file_id"))
-        return LineArchive(self._lines.join(chosen, "file_id", "left_semi"))
+        return LineArchive(self._lines.join(files, "file_id", "left_semi"))
+
+    def _filled_lines(self) -> DataFrame:
+        return self._lines.where(~is_blank(F.col("line_text")))
+
+    @staticmethod
+    def _parse(lines: DataFrame, layout: TableSpec) -> DataFrame:
+        fields = F.from_csv(without_carriage_return(F.col("line_text")), layout.ddl)
+        # A generator stops later filters from being pushed down, where each would parse again.
+        return lines.select("file_id", F.inline(F.array(fields)))
 
 
 def as_source(spark: SparkSession, source: CsvSource | str) -> CsvSource:
@@ -190,7 +200,7 @@ def as_source(spark: SparkSession, source: CsvSource | str) -> CsvSource:
 
 
 def stream_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
-    """A reader that takes files however old. By default Spark skips those a week behind the newest."""
+    """A reader that takes files however old. Spark would skip those a week behind the newest."""
     return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
 
 

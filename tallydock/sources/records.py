@@ -36,9 +36,9 @@ class Records:
     """The records of a set of files, each with ``file_id`` and a ``record_no`` from 1.
 
     ``plain`` has those that are plainly valid, as typed columns. ``others`` has the rest, as
-    ``record_text`` and a ``fault``: ``open_quote`` if the file ends inside the record, ``oversized``
-    or null. ``files`` has ``line_count`` and ``record_count`` of each file with any line. All can be
-    used repeatedly without reading the files again.
+    ``record_text`` and a ``fault``: ``open_quote`` if the file ends inside the record,
+    ``oversized`` or null. ``files`` has ``line_count`` and ``record_count`` of each file with any
+    line. All can be used repeatedly without reading the files again.
     """
 
     plain: DataFrame
@@ -85,7 +85,8 @@ def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
             position_in_task().alias("position"),
             without_carriage_return(F.col("line_text")).alias("text"),
         )
-        .withColumns({"looks_plain": is_plain_record(text, layout), "size": F.octet_length(text) + 1})
+        .withColumn("size", F.octet_length(text) + 1)
+        .withColumn("looks_plain", is_plain_record(text, layout))
         .withColumn("toggles", ~F.col("looks_plain") & toggles_quoting(text))
         .withColumn("flipped", earlier_matches(F.col("toggles"), position).bitwiseAND(1) == 1)
         .withColumn("flipped_before", earlier_matches(F.col("flipped"), position))

@@ -31,7 +31,7 @@ def read_strict(source: CsvSource, names: Sequence[str] = CSV_HEADER) -> DataFra
 
 
 def with_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Split ``record_text`` into one text column per name, and extend ``fault`` to a wrong count."""
+    """Split ``record_text`` into a text column per name, and extend ``fault`` to a wrong count."""
     fields, fault = F.col("_fields"), F.col("fault")
     # A generator stops later filters from being pushed down, where each would split again.
     split = F.explode(F.array(split_fields(F.col("record_text"))))
@@ -47,7 +47,7 @@ def with_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:
 def require_well_formed(records: DataFrame) -> DataFrame:
     """Return the result of :func:`read_strict` without ``fault``, or raise if any record has one.
 
-    The check runs now and over all records, so no later projection, filter or limit can hide one.
+    The check runs now and over all records, so no later projection, filter or limit hides one.
     """
     faulty = records.where(F.col("fault").isNotNull())
     first = faulty.select("file_id", "record_no", "fault").orderBy("file_id", "record_no").first()

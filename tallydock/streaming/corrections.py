@@ -30,8 +30,13 @@ LATE_AFTER = timedelta(hours=24)
 
 _ISSUED = UPDATES.pick(["update_id", *DATA_COLUMNS, "withdrawn", "issued_at"])
 _HELD = _ISSUED.plus(ColumnSpec("hold_reason", "string"))
-_DAY_FIGURES = ("deliveries", "updates", "late_updates", "max_delay_seconds")
-_DAYS = TableSpec((ColumnSpec("issue_day", "date"), *(ColumnSpec(n, "bigint") for n in _DAY_FIGURES)))
+_DAYS = TableSpec.of(
+    issue_day="date",
+    deliveries="bigint",
+    updates="bigint",
+    late_updates="bigint",
+    max_delay_seconds="bigint",
+)
 
 
 def stream_updates(
@@ -88,7 +93,7 @@ def screen_updates(
 ) -> None:
     """Pass each correction on to ``table`` exactly once, or hold it back with a ``hold_reason``.
 
-    The reason is the first that applies of ``incomplete``, ``unknown_industry`` and ``unknown_area``.
+    That is the first to apply of ``incomplete``, ``unknown_industry`` and ``unknown_area``.
     """
     store.create(table, _ISSUED)
     store.create(held_of(table), _HELD)
@@ -110,15 +115,21 @@ def with_hold_reason(updates: DataFrame, industries: DataFrame, areas: DataFrame
         .when(F.isnull("industry_listed"), "unknown_industry")
         .when(F.isnull("area_listed"), "unknown_area")
     )
+    listed_industries = industries.select("anzsic_code", F.lit(True).alias("industry_listed"))
+    listed_areas = areas.select("area_code", F.lit(True).alias("area_listed"))
     return (
-        updates.join(industries.select("anzsic_code", F.lit(True).alias("industry_listed")), "anzsic_code", "left")
-        .join(areas.select("area_code", F.lit(True).alias("area_listed")), "area_code", "left")
+        updates.join(listed_industries, "anzsic_code", "left")
+        .join(listed_areas, "area_code", "left")
         .select(*updates.columns, reason.alias("hold_reason"))
     )
 
 
 def keep_daily_lateness(
-    updates: DataFrame, store: Store, table: str, checkpoint: str, late_after: timedelta = LATE_AFTER
+    updates: DataFrame,
+    store: Store,
+    table: str,
+    checkpoint: str,
+    late_after: timedelta = LATE_AFTER,
 ) -> None:
     """Keep one row per ``issue_day`` in ``table``.
 
@@ -127,31 +138,43 @@ def keep_daily_lateness(
     """
     store.create(table, _DAYS)
     delay = (F.col("received_at") - F.col("issued_at")).cast("decimal(18,6)")
-    dated = _with_batch_time(updates).where(F.isnotnull("issued_at")).withColumn("issue_day", F.to_date("issued_at"))
     # The state has a row per correction, to know its repeats, and one per day, to count them all.
-    seen = dated.groupingSets([["issue_day", "update_id"], ["issue_day"]], "issue_day", "update_id").agg(
-        F.count("*").alias("deliveries"), F.max(delay).alias("delay"), _is_new()
+    seen = (
+        _with_batch_time(updates.where(F.isnotnull("issued_at")))
+        .withColumn("issue_day", F.to_date("issued_at"))
+        .groupingSets([["issue_day", "update_id"], ["issue_day"]], "issue_day", "update_id")
+        .agg(F.count("*").alias("deliveries"), F.max(delay).alias("delay"), _is_new())
     )
 
     def add_up(transaction: Transaction, changed: DataFrame) -> None:
-        first_delivery = F.col("is_new") & F.isnotnull("update_id")
-        figures = changed.select(
-            "issue_day",
-            "deliveries",
-            first_delivery.cast("long").alias("updates"),
-            (first_delivery & (F.col("delay") > late_after.total_seconds())).cast("long").alias("late_updates"),
-            F.floor("delay").cast("long").alias("max_delay_seconds"),
-        )
-        days = figures.unionByName(transaction.read(table)).groupBy("issue_day").agg(
+        days = _updated_days(transaction.read(table), changed, late_after)
+        transaction.delete(table)
+        transaction.append(table, days)
+
+    run_available(seen, checkpoint, store, add_up, stateful=True)
+
+
+def _updated_days(days: DataFrame, changed: DataFrame, late_after: timedelta) -> DataFrame:
+    """Fold the state rows that a micro-batch changed into the daily figures."""
+    first_delivery = F.col("is_new") & F.isnotnull("update_id")
+    is_late = F.col("delay") > late_after.total_seconds()
+    figures = changed.select(
+        "issue_day",
+        "deliveries",
+        first_delivery.cast("long").alias("updates"),
+        (first_delivery & is_late).cast("long").alias("late_updates"),
+        F.floor("delay").cast("long").alias("max_delay_seconds"),
+    )
+    return (
+        days.unionByName(figures)
+        .groupBy("issue_day")
+        .agg(
             F.max("deliveries").alias("deliveries"),
             F.sum("updates").alias("updates"),
             F.sum("late_updates").alias("late_updates"),
             F.max("max_delay_seconds").alias("max_delay_seconds"),
         )
-        transaction.delete(table)
-        transaction.append(table, days)
-
-    run_available(seen, checkpoint, store, add_up, stateful=True)
+    )
 
 
 def _with_batch_time(updates: DataFrame) -> DataFrame:

@@ -14,15 +14,15 @@ from tallydock.functions.values import resolve_load_time
 from tallydock.loads.raw import RawLoader, report_failures
 from tallydock.loads.staging import storable_rows, store_rows
 from tallydock.reports.totals import count_totals
-from tallydock.schemas import AREA_YEAR, RAW, STAGING, UNITS, ColumnSpec, TableSpec
+from tallydock.schemas import AREA_YEAR, RAW, STAGING, UNITS, TableSpec
 from tallydock.sinks.folder import FolderStore
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import LandingFolder
 from tallydock.streaming.runner import MAX_BYTES_PER_BATCH, add_changes, run_available
 
 _SUMS = ("geographic_total", "economic_total")
-_LOAD_TOTALS = TableSpec(
-    (ColumnSpec(AREA_YEAR, "string"), *(ColumnSpec(name, "bigint") for name in ("row_count", *_SUMS)))
+_LOAD_TOTALS = TableSpec.of(
+    area_year_combined="string", row_count="bigint", **dict.fromkeys(_SUMS, "bigint")
 )
 
 
@@ -58,7 +58,8 @@ def load_new_files_raw(
     Rows also carry their ``file_id`` and ``record_no``. A failed file is logged and entered in the
     ledger with its cause, and the stream goes on.
     """
-    loader = RawLoader(store, table, RAW.traced(landing.id_type), UNITS, resolve_load_time(load_time))
+    spec = RAW.traced(landing.id_type)
+    loader = RawLoader(store, table, spec, UNITS, resolve_load_time(load_time))
     loader.create_tables(landing.id_type)
     run_available(
         landing.stream_blocks(max_bytes_per_batch),

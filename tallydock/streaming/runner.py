@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallydock.scratch import scratch_scope
+from tallydock.session import overridden
 from tallydock.sinks.folder import FolderTransaction
 from tallydock.sinks.store import Store, Transaction
 
@@ -21,6 +21,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stateful stream turns this off for its own plan. The joins on a batch need it for hot keys.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def run_available(
@@ -33,24 +35,27 @@ def run_available(
 ) -> None:
     """Hand what has arrived to ``apply_batch``, one transaction per micro-batch, and return.
 
-    Spark runs a micro-batch again if it stopped before noting it in ``checkpoint``. The batch number
-    is therefore committed together with the rows, and a batch that the store has seen is skipped.
-    A ``stateful`` stream is an aggregation, and its batches hold the groups that changed.
+    Spark runs a micro-batch again if it stopped before noting it in ``checkpoint``. The batch
+    number is therefore committed together with the rows, and a batch that the store has seen is
+    skipped. A ``stateful`` stream is an aggregation, and its batches hold the groups that changed.
     """
+    spark = stream.sparkSession
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"batches done by stream {query_id}"
         with scratch_scope(), store.transaction() as transaction:
             if batch_id >= (transaction.counter(progress) or 0):
-                apply_batch(transaction, batch)
+                with overridden(batch.sparkSession, _ADAPTIVE):
+                    apply_batch(transaction, batch)
                 transaction.set_counter(progress, batch_id + 1)
             elif stateful:
                 # The state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.foreachBatch(commit_once).trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK if stateful else {}):
+    defaults = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with overridden(spark, defaults if stateful else {}):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
@@ -74,16 +79,3 @@ def add_changes(
         changes = resolve(transaction.read(table).unionByName(changes))
         transaction.delete(table)
     transaction.append(table, changes)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block only, those settings that the session has not made itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
