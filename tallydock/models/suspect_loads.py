@@ -61,11 +61,12 @@ def _describe_loads(rows: DataFrame) -> DataFrame:
 
     null_fields = sum(F.isnull(name).cast("int") for name in DATA_COLUMNS)
     plausible_year = F.when(~has_odd_year(), F.col("observation_year"))
+    understaffed = F.col("economic_count") < F.col("geographic_count")
     return rows.groupBy(LOAD_TIME).agg(
         F.count("*").alias("row_count"),
         F.coalesce(F.min(plausible_year), F.lit(0)).alias("first_year"),
         F.coalesce(F.max(plausible_year), F.lit(0)).alias("last_year"),
-        share(F.col("economic_count") < F.col("geographic_count")).alias("swapped_counts"),
+        share(understaffed & ~has_negative_count()).alias("swapped_counts"),
         (F.avg(null_fields) / len(DATA_COLUMNS)).alias("missing_values"),
         share(has_odd_year() | has_negative_count()).alias("invalid_values"),
     )

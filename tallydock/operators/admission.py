@@ -19,8 +19,13 @@ from tallydock.functions.keys import FINGERPRINT, fingerprint
 from tallydock.operators.groups import with_group_least
 from tallydock.scratch import lookup_table, materialize, materialize_measured
 
+# What a task holds at ease. Smaller ranges would cut a long chain more often, at one pass per cut.
+CLAIMS_PER_TASK = 1_000_000
 
-def failed_batches(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+
+def failed_batches(
+    offered: DataFrame, stored: DataFrame, key: str, claims_per_task: int = CLAIMS_PER_TASK
+) -> DataFrame:
     """``batch_id`` and ``cause`` of the batches that fail when offered in ascending ``batch_id``.
 
     The cause is the first that applies of ``null_key``, ``repeated_key`` (within the batch),
@@ -28,7 +33,8 @@ def failed_batches(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame
     """
     unsound = lookup_table(_unsound_batches(offered, stored, key))
     claims = offered.select("batch_id", F.col(key).alias("key"))
-    outbid = _outbid_batches(_contested(claims.join(unsound, "batch_id", "left_anti")))
+    contested = _contested(claims.join(unsound, "batch_id", "left_anti"))
+    outbid = _outbid_batches(contested, claims_per_task)
     return unsound.unionByName(outbid.withColumn("cause", F.lit("taken_by_earlier_batch")))
 
 
@@ -59,25 +65,24 @@ def _contested(claims: DataFrame) -> DataFrame:
     return claims.join(lookup_table(deciding.select("key")), "key", "left_semi")
 
 
-def _outbid_batches(claims: DataFrame) -> DataFrame:
+def _outbid_batches(claims: DataFrame, claims_per_task: int) -> DataFrame:
     """Each pass settles the first range, and in the others all that waits on no earlier one."""
     losers = []
     while True:
-        claims = materialize(claims)
+        claims, size = materialize_measured(claims, claims=F.count("*"))
         ranges = (
             with_group_least(claims, ["key"], F.col("batch_id"), spread_by=["batch_id"])
             .select("batch_id", "key", "group_least")
-            .repartitionByRange("batch_id")
+            .repartitionByRange(size["claims"] // claims_per_task + 1, "batch_id")
             .sortWithinPartitions("batch_id")
         )
-        verdicts, measured = materialize_measured(
-            _walk_ranges(ranges), waiting=F.count_if(F.col("admitted").isNull())
-        )
+        is_waiting = F.isnull("admitted")
+        verdicts, left = materialize_measured(_walk_ranges(ranges), waiting=F.count_if(is_waiting))
         losers.append(verdicts.where(~F.col("admitted")).select("batch_id"))
-        if not measured["waiting"]:
+        if not left["waiting"]:
             return reduce(DataFrame.unionByName, losers)
         taken = claims.join(verdicts.where("admitted"), "batch_id", "left_semi")
-        waiting = claims.join(verdicts.where(F.col("admitted").isNull()), "batch_id", "left_semi")
+        waiting = claims.join(verdicts.where(is_waiting), "batch_id", "left_semi")
         blocked = materialize(waiting.join(taken, "key", "left_semi").select("batch_id").distinct())
         losers.append(blocked)
         claims = waiting.join(blocked, "batch_id", "left_anti")

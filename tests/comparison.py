@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -14,9 +15,15 @@ from tallydock.sources.tables import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def rows_of(frame: DataFrame, *columns: str) -> Counter:
-    """The rows, or some of their columns, as a multiset of tuples."""
-    return Counter(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples."""
+    values = frame.select(*(columns or frame.columns)).toArrow().columns
+    return list(zip(*(column.to_pylist() for column in values)))
+
+
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows, each as often, in any order."""
+    assert Counter(rows_of(frame)) == Counter(expected)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -34,13 +41,13 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows. Only floating-point numbers may differ, and only slightly."""
+    """The same column names, types and rows. Floating-point numbers may differ slightly."""
     with connect(data_dir) as database:
         result = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
         expected = Counter(result.fetchall())
-    found = rows_of(frame)
+    found = Counter(rows_of(frame))
     extra = sorted((found - expected).elements(), key=_exact_part)
     missing = sorted((expected - found).elements(), key=_exact_part)
     assert len(extra) == len(missing), f"unexpected: {extra[:3]}, missing: {missing[:3]}"
