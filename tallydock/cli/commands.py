@@ -11,6 +11,7 @@ from tallydock.cli.options import STORE, Run
 from tallydock.loads.staging import preview_staging, refused_rows
 from tallydock.plans import all_plans
 from tallydock.sinks.csv_export import export_csv
+from tallydock.sinks.folder import FolderStore
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,11 @@ def command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@command("--job-name", "--input", STORE, "--table", "--load-time")
+@command("--job-name", "--input", STORE, "--table", "--load-time", "--by-header")
 def staging_load(run: Run) -> None:
     """Append CSV files to a staging table, with null for whatever cannot be read."""
-    loads.load_staging(run.args.job_name, run.landing, run.store, run.table, run.load_time)
+    name, by_header = run.args.job_name, run.args.by_header
+    loads.load_staging(name, run.landing, run.store, run.table, run.load_time, by_header=by_header)
 
 
 @command("--job-name", "--input", STORE, "--table", "--load-time")
@@ -54,17 +56,17 @@ def append_new(run: Run) -> None:
     log.info("%d rows were new", added)
 
 
-@command("--input", "--folder", "--table", "--load-time")
+@command("--input", STORE, "--table", "--load-time")
 def replace_area_years(run: Run) -> None:
     """Load CSV files so that the newest file of each area and year replaces the older ones."""
     listing = run.landing.listing()
-    loads.replace_area_years(run.landing, listing, run.folder, run.table, run.load_time)
+    loads.replace_area_years(run.landing, listing, run.store, run.table, run.load_time)
 
 
-@command("--data", "--folder", "--table", "--load-time")
+@command("--data", STORE, "--table", "--load-time")
 def merge_updates(run: Run) -> None:
     """Merge the corrections in unit_updates into a staging table."""
-    loads.merge_updates(run.data("unit_updates"), run.folder, run.table, run.load_time)
+    loads.merge_updates(run.data("unit_updates"), run.store, run.table, run.load_time)
 
 
 @command("--input", STORE, "--table", "--columns", "--load-time", "--shared")
@@ -126,18 +128,18 @@ def stream_raw(run: Run) -> None:
     streaming.load_new_files_raw(run.landing, run.store, run.table, run.checkpoint, run.load_time)
 
 
-@command("--input", "--folder", "--table", "--checkpoint", "--output")
+@command("--input", STORE, "--table", "--checkpoint", "--output")
 def stream_totals(run: Run) -> None:
     """Add new files to the control totals per area and year, and list the totals."""
-    streaming.keep_load_totals(run.landing, run.folder, run.table, run.checkpoint)
-    run.deliver(streaming.read_load_totals(run.folder, run.table))
+    streaming.keep_load_totals(run.landing, run.store, run.table, run.checkpoint)
+    run.deliver(streaming.read_load_totals(run.store, run.table))
 
 
-@command("--feed", "--folder", "--table", "--checkpoint", "--output")
+@command("--feed", STORE, "--table", "--checkpoint", "--output")
 def stream_cells(run: Run) -> None:
     """Apply new corrections to the latest counts per cell, and list the cells."""
-    streaming.keep_latest_cells(run.feed, run.folder, run.table, run.checkpoint)
-    run.deliver(streaming.read_latest_cells(run.folder, run.table))
+    streaming.keep_latest_cells(run.feed, run.store, run.table, run.checkpoint)
+    run.deliver(streaming.read_latest_cells(run.store, run.table))
 
 
 @command("--feed", "--data", STORE, "--table", "--checkpoint")
@@ -177,11 +179,12 @@ def compact(run: Run) -> None:
     maintenance.compact_table(run.folder, run.table, run.args.file_bytes)
 
 
-@command("--folder", "--table", "--data", "--target", "--years")
+@command(STORE, "--table", "--data", "--to", "--target", "--years")
 def publish(run: Run) -> None:
     """Publish the current cells of a raw table, with their labels, in a subfolder per year."""
-    raw, args = run.folder.read(run.table), run.args
-    cells = maintenance.publish_by_year(raw, *run.code_lists, run.folder, args.target, args.years)
+    raw, folder = run.store.read(run.table), FolderStore(run.spark, run.args.to)
+    target, years = run.args.target, run.args.years
+    cells = maintenance.publish_by_year(raw, *run.code_lists, folder, target, years)
     log.info("%d cells were published", cells)
 
 

@@ -17,6 +17,7 @@ from tallydock.maintenance.compaction import TARGET_FILE_BYTES
 from tallydock.plans import all_plans
 from tallydock.schemas import DATA_COLUMNS
 from tallydock.sinks import DatabaseStore, FolderStore, Period, Store
+from tallydock.sinks.database import MAX_CONNECTIONS
 from tallydock.sources import LandingFolder
 from tallydock.sources.tables import read_table
 from tallydock.streaming import stream_updates
@@ -35,7 +36,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "the folder that holds the Parquet tables"},
     "--table": {"required": True, "help": "the table to work on"},
     "--target": {"required": True, "help": "the table to write the result to"},
-    "--to": {"required": True, "help": "a new folder for the files"},
+    "--to": {"required": True, "help": "the folder to write into"},
     "--checkpoint": {"required": True, "help": "a shared folder for the progress between runs"},
     "--output": {"help": "a new folder for the result as Parquet (default: show its first rows)"},
     "--load-time": {**_TIME, "help": "the time to stamp rows with, in UTC (default: now)"},
@@ -43,6 +44,7 @@ _OPTIONS = {
     "--start": {**_TIME, "required": True, "help": "the first load time of the period"},
     "--end": {**_TIME, "required": True, "help": "the first load time after the period"},
     "--columns": {"nargs": "+", "default": DATA_COLUMNS, "help": "the column for each CSV field"},
+    "--by-header": {"action": "store_true", "help": "bind fields by header name, not by position"},
     "--shared": {"action": "store_true", "help": "allow other loads into the table meanwhile"},
     "--files-per-step": {"type": int, "default": FILES_PER_STEP, "help": "the files in one commit"},
     "--max-bad-percent": {"type": float, "default": MAX_BAD_PERCENT, "help": "the limit per file"},
@@ -59,6 +61,9 @@ def add_options(parser: argparse.ArgumentParser, names: Iterable[str]) -> None:
             choice.add_argument("--folder", help=_OPTIONS["--folder"]["help"])
             choice.add_argument("--database", help="the JDBC URL of the database with the tables")
             parser.add_argument("--connection", type=Path, help="a JSON file of JDBC properties")
+            parser.add_argument(
+                "--max-connections", type=int, default=MAX_CONNECTIONS, help="to the database"
+            )
         else:
             parser.add_argument(name, **_OPTIONS[name])
 
@@ -88,7 +93,7 @@ class Run:
             return self.folder
         # A file keeps the password out of process lists and scheduler logs.
         connection = json.loads(self.args.connection.read_text()) if self.args.connection else {}
-        return DatabaseStore(self.spark, self.args.database, connection)
+        return DatabaseStore(self.spark, self.args.database, connection, self.args.max_connections)
 
     @property
     def table(self) -> str:

@@ -13,7 +13,6 @@ from tallydock.operators.cells import has_whole_cell, is_withdrawal, latest_upda
 from tallydock.operators.shaping import project, with_area_year, with_load_time
 from tallydock.schemas import AREA_YEAR, CELL, DATA_COLUMNS, STAGING, UPDATES, ColumnSpec
 from tallydock.scratch import lookup_table, scratch_scope
-from tallydock.sinks.folder import FolderStore
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import CsvSource, as_source
 
@@ -26,23 +25,21 @@ def set_aside_of(table: str) -> str:
 
 
 def merge_updates(
-    updates: DataFrame, store: FolderStore, table: str, load_time: datetime | None = None
+    updates: DataFrame, store: Store, table: str, load_time: datetime | None = None
 ) -> int:
     """Apply each cell's latest correction to a staging table that has one row per cell.
 
-    A withdrawal removes the cell and any other correction inserts or replaces it. Only the batches
-    of the table that hold a corrected cell are rewritten. Corrections with an incomplete cell are
-    set aside, once each; returns how many were.
+    A withdrawal removes the cell and any other correction inserts or replaces it. Corrections with
+    an incomplete cell are set aside, once each; returns how many were.
     """
     set_aside = set_aside_of(table)
     store.create(table, STAGING)
     store.create(set_aside, UPDATES)
     with scratch_scope(), store.transaction() as transaction:
-        latest, cell = lookup_table(latest_updates(updates)), list(CELL)
-        touched = transaction.take_out(table, lambda rows: rows.join(latest, cell, "left_semi"))
+        latest = lookup_table(latest_updates(updates))
         corrected = with_area_year(with_load_time(latest.where(~is_withdrawal()), load_time))
-        merged = touched.join(latest, cell, "left_anti").unionByName(project(corrected, STAGING))
-        transaction.append(table, merged)
+        transaction.delete_matching(table, latest.select(*CELL))
+        transaction.append(table, project(corrected, STAGING))
 
         incomplete = project(updates.where(~has_whole_cell()), UPDATES).distinct()
         unseen = incomplete.join(transaction.read(set_aside), "update_id", "left_anti")
@@ -77,7 +74,7 @@ def append_new_rows(
 def replace_area_years(
     source: CsvSource,
     listing: DataFrame,
-    store: FolderStore,
+    store: Store,
     table: str,
     load_time: datetime | None = None,
 ) -> None:
@@ -94,14 +91,13 @@ def replace_area_years(
         files = lookup_table(listing.select("file_id", "arrived_at"))
         incoming = storable_rows(source.only(files).read_permissive(), load_time)
         winners = lookup_table(_winning_files(incoming, files, transaction.read(table)))
-        touched = transaction.take_out(table, lambda old: old.join(winners, AREA_YEAR, "left_semi"))
         added = (
             incoming.join(winners, AREA_YEAR, "left")
             .where(F.isnull(AREA_YEAR) | (F.col("file_id") == F.col("winner")))
             .join(files, "file_id")
         )
-        kept = touched.join(winners, AREA_YEAR, "left_anti")
-        transaction.append(table, project(kept, spec).unionByName(project(added, spec)))
+        transaction.delete_matching(table, winners.select(AREA_YEAR))
+        transaction.append(table, project(added, spec))
 
 
 def _winning_files(incoming: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ from tallydock.operators.shaping import (
     with_load_time,
 )
 from tallydock.schemas import AREA_YEAR, DATA_COLUMNS, LOAD_TIME, RECORD_ID, STAGING
+from tallydock.session import SMALL_FILES, preferring
 from tallydock.sinks.store import Period, Store, Transaction
 from tallydock.sources.deliveries import CsvSource, as_source
+from tallydock.sources.headers import read_by_header
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +49,15 @@ def load_staging(
     store: Store,
     table: str,
     load_time: datetime | None = None,
+    *,
+    by_header: bool = False,
 ) -> StagingReport:
     """Append the files at ``source`` to a staging table, which is created if it is absent.
 
-    Nothing is deduplicated: loading the same files again doubles their rows.
+    Fields bind by position, or with ``by_header`` by the names in each file's header. Nothing is
+    deduplicated: loading the same files again doubles their rows.
     """
-    return _run(job_name, source, store, table, load_time)
+    return _run(job_name, source, store, table, load_time, by_header=by_header)
 
 
 def refresh_staging(
@@ -94,8 +99,7 @@ def storable_rows(parsed: DataFrame, load_time: datetime | None = None) -> DataF
 
 def refused_rows(parsed: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """The rows that are too long for the table, whole, with the first ``refused_column``."""
-    checked = limit_lengths(to_staging(parsed, load_time), STAGING)
-    return checked.where(F.col("refused_column").isNotNull())
+    return _refused(limit_lengths(to_staging(parsed, load_time), STAGING))
 
 
 def store_rows(
@@ -108,7 +112,7 @@ def store_rows(
     rows_stored = transaction.append(table, project(_accepted(counted), STAGING))
     if rows_refused := seen.get["refused"]:
         log.warning("%d rows were refused as too long for %s", rows_refused, table)
-    return StagingReport(load_time, rows_stored, rows_refused, refused_rows(parsed, load_time))
+    return StagingReport(load_time, rows_stored, rows_refused, _refused(checked))
 
 
 def staging_from_raw(raw: DataFrame) -> DataFrame:
@@ -128,6 +132,7 @@ def _run(
     table: str,
     load_time: datetime | None,
     *,
+    by_header: bool = False,
     replace: bool = False,
     period: Period | None = None,
 ) -> StagingReport:
@@ -136,15 +141,20 @@ def _run(
         raise ValueError("a job name is required")
     source, load_time = as_source(store.spark, source), resolve_load_time(load_time)
     store.create(table, STAGING)
-    sample = describe_preview(preview_staging(source, load_time))
+    parsed = read_by_header(source) if by_header else source.read_permissive()
+    sample = describe_preview(project(to_staging(parsed, load_time), STAGING))
     log.info("%s: loading into %s\n%s", job_name, table, sample)
-    with store.transaction() as transaction:
+    with preferring(store.spark, SMALL_FILES), store.transaction() as transaction:
         if replace:
             transaction.delete(table, period)
-        report = store_rows(transaction, table, source.read_permissive(), load_time)
+        report = store_rows(transaction, table, parsed, load_time)
     log.info("%s: stored %d rows with load time %s", job_name, report.rows_stored, load_time)
     return report
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("refused_column").isNull()).drop("refused_column")
+
+
+def _refused(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("refused_column").isNotNull())

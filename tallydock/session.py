@@ -1,10 +1,10 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark session, and the settings that the jobs are tuned for."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -12,12 +12,19 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+# Spark counts every file as 4 MB when it shares out a scan. Among many small deliveries that makes
+# tiny tasks and tiny output files, and leaves a large delivery in a few very long splits.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": str(32 * 1024)}
+
 SETTINGS = {
+    **SMALL_FILES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A strict load generates more classes than the default of 100, and each step would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -48,9 +55,14 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`overridden`, but whatever the session has set itself stays in force."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    return overridden(spark, {name: settings[name] for name in unset})
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few Spark jobs at the same time, under the caller's job group, and wait for all."""
-    targets = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(len(targets) or 1) as pool:
-        running = [pool.submit(target) for target in targets]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -26,6 +26,8 @@ from tallydock.filesystem import Folder, literal_path
 from tallydock.schemas import TableSpec
 from tallydock.sinks.store import Period, Store, Transaction
 
+_Filter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class _Table:
@@ -153,8 +155,18 @@ class FolderTransaction(Transaction):
         if period is None:
             self.withdraw(table, self.batches(table))
         else:
-            around = self.take_out(table, lambda rows: rows.where(period.covers_row()))
-            self.append(table, around.where(~period.covers_row()))
+            self._rewrite(
+                table,
+                removed=lambda rows: rows.where(period.covers_row()),
+                kept=lambda rows: rows.where(~period.covers_row()),
+            )
+
+    def delete_matching(self, table: str, keys: DataFrame) -> None:
+        self._rewrite(
+            table,
+            removed=lambda rows: rows.join(keys, keys.columns, "left_semi"),
+            kept=lambda rows: rows.join(keys, keys.columns, "left_anti").select(*rows.columns),
+        )
 
     def delete_partitions(self, table: str, values: Collection[int]) -> None:
         """Remove the rows that have one of ``values`` in the column that splits the table."""
@@ -168,18 +180,18 @@ class FolderTransaction(Transaction):
             self._changed_tables.add(table)
             self._withdrawn.update(batches)
 
-    def take_out(self, table: str, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Withdraw the batches in which the filter ``affected`` keeps a row.
-
-        All their rows are returned, for the caller to append those that should stay.
-        """
+    def _rewrite(self, table: str, removed: _Filter, kept: _Filter) -> None:
+        """Replace the batches that hold a row to be removed. The others are not rewritten."""
         batches = self.batches(table)
-        if batches:
-            hits = affected(self._scan(table, batches)).select("batch").distinct().collect()
-            ids = {hit.batch for hit in hits}
-            batches = [batch for batch in batches if batch.rpartition("=")[2] in ids]
-        self.withdraw(table, batches)
-        return self.read(table, batches)
+        if not self._withdrawn.isdisjoint(batches):
+            raise TableError(f"a transaction can delete from {table} only once")
+        if not batches:
+            return
+        hits = removed(self._scan(table, batches)).select("batch").distinct().collect()
+        names = {f"batch={hit.batch}" for hit in hits}
+        if touched := [batch for batch in batches if basename(batch) in names]:
+            self.withdraw(table, touched)
+            self.append(table, kept(self.read(table, touched)))
 
     def _scan(self, table: str, batches: Collection[str]) -> DataFrame:
         spark, folder = self._store.spark, self._store.folder

@@ -104,6 +104,13 @@ class Transaction(ABC):
     def delete(self, table: str, period: Period | None = None) -> None:
         """Remove the committed rows of a period, or all of them."""
 
+    @abstractmethod
+    def delete_matching(self, table: str, keys: DataFrame) -> None:
+        """Remove the committed rows that equal a row of ``keys`` in all of its columns.
+
+        Null matches nothing. ``keys`` may be read more than once, so it should be materialized.
+        """
+
     @abstractmethod
     def _commit(self) -> None:
         """Show the changes."""

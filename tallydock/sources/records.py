@@ -27,6 +27,7 @@ from tallydock.functions.csv_text import (
 from tallydock.functions.positions import earlier_matches, position_in_task
 from tallydock.schemas import TableSpec
 from tallydock.scratch import lookup_table, materialize
+from tallydock.session import SMALL_FILES, preferring
 
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
@@ -60,7 +61,8 @@ def split_records(
     covers more than ``max_record_bytes`` of whole blocks is too large for one value, and is
     reported with a fault and without text.
     """
-    lines = materialize(_count_along(blocks, layout))
+    with preferring(blocks.sparkSession, SMALL_FILES):
+        lines = materialize(_count_along(blocks, layout))
     summary = lookup_table(_settle(_summarize(lines), max_record_bytes))
     placed = _place(lines, summary).where(F.col("record_no") > 0)
     is_plain = F.col("looks_plain") & ~F.col("continues")

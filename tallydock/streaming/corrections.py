@@ -16,7 +16,6 @@ from tallydock.operators.cells import has_whole_cell, is_withdrawal, latest_upda
 from tallydock.operators.shaping import project, with_area_year
 from tallydock.schemas import AREA_YEAR, DATA_COLUMNS, UPDATES, ColumnSpec, TableSpec
 from tallydock.scratch import materialize
-from tallydock.sinks.folder import FolderStore
 from tallydock.sinks.store import Store, Transaction
 from tallydock.sources.deliveries import stream_reader
 from tallydock.streaming.runner import (
@@ -52,7 +51,7 @@ def stream_updates(
 
 def keep_latest_cells(
     updates: DataFrame,
-    store: FolderStore,
+    store: Store,
     table: str,
     checkpoint: str,
     fold_after: int = FOLD_AFTER_BATCHES,
@@ -72,7 +71,7 @@ def keep_latest_cells(
     )
 
 
-def read_latest_cells(store: FolderStore, table: str) -> DataFrame:
+def read_latest_cells(store: Store, table: str) -> DataFrame:
     """The counts of each cell that is not withdrawn, and the correction that set them."""
     standing = latest_updates(store.read(table)).where(~is_withdrawal())
     return with_area_year(standing).select(*DATA_COLUMNS, AREA_YEAR, "update_id", "issued_at")

@@ -15,7 +15,6 @@ from tallydock.loads.raw import RawLoader, report_failures
 from tallydock.loads.staging import storable_rows, store_rows
 from tallydock.reports.totals import count_totals
 from tallydock.schemas import AREA_YEAR, RAW, STAGING, UNITS, TableSpec
-from tallydock.sinks.folder import FolderStore
 from tallydock.sinks.store import Store
 from tallydock.sources.deliveries import LandingFolder
 from tallydock.streaming.runner import MAX_BYTES_PER_BATCH, add_changes, run_available
@@ -71,7 +70,7 @@ def load_new_files_raw(
 
 def keep_load_totals(
     landing: LandingFolder,
-    store: FolderStore,
+    store: Store,
     table: str,
     checkpoint: str,
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
@@ -91,7 +90,7 @@ def keep_load_totals(
     )
 
 
-def read_load_totals(store: FolderStore, table: str) -> DataFrame:
+def read_load_totals(store: Store, table: str) -> DataFrame:
     """``row_count`` and the totals of both counts per area-year key, null being one key."""
     return _newest_totals(store.read(table))
 

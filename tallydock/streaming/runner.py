@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallydock.scratch import scratch_scope
-from tallydock.session import overridden
-from tallydock.sinks.folder import FolderTransaction
+from tallydock.session import SMALL_FILES, overridden, preferring
 from tallydock.sinks.store import Store, Transaction
 
 MAX_BYTES_PER_BATCH = 1024**4
@@ -23,6 +22,7 @@ _STATE_ON_DISK = {
 }
 # A stateful stream turns this off for its own plan. The joins on a batch need it for hot keys.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def run_available(
@@ -53,18 +53,23 @@ def run_available(
                 # The state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
+    settings = {
+        **SMALL_FILES,
+        **(_STATE_ON_DISK if stateful else {}),
+        # By default a micro-batch looks up its files with one task for each.
+        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
+    }
     writer = stream.writeStream.foreachBatch(commit_once).trigger(availableNow=True)
-    defaults = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    with overridden(spark, defaults if stateful else {}):
+    with preferring(spark, settings):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def add_changes(
-    transaction: FolderTransaction,
+    transaction: Transaction,
     table: str,
     changes: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
@@ -72,10 +77,13 @@ def add_changes(
 ) -> None:
     """Update a table whose readers apply ``resolve`` to get one row per key.
 
-    Most micro-batches only append, and so cost their own size and not the table's. Once the table
-    has ``fold_after`` batches it is rewritten in resolved form, which keeps reading cheap.
+    Most micro-batches only append, and so cost their own size and not the table's. After every
+    ``fold_after`` of them the table is rewritten in resolved form, which keeps reading cheap.
     """
-    if len(transaction.batches(table)) >= fold_after:
-        changes = resolve(transaction.read(table).unionByName(changes))
+    counter = f"unresolved batches in {table}"
+    unresolved = transaction.counter(counter) or 0
+    if unresolved >= fold_after:
+        changes, unresolved = resolve(transaction.read(table).unionByName(changes)), 0
         transaction.delete(table)
     transaction.append(table, changes)
+    transaction.set_counter(counter, unresolved + 1)

@@ -42,6 +42,12 @@ def test_every_run_appends_and_only_overlong_rows_are_refused(landing, store, ca
     assert "area_year_combined: string" in caplog.text and overlong in caplog.text
 
 
+def test_a_load_by_header_puts_swapped_columns_right(landing, folder_store):
+    files = landing({1: "Area,anzsic06,year,ec_count,geo_count\nX,A,2024,2,1\n"})
+    loads.load_staging("nightly", files, folder_store, "staging", MONDAY, by_header=True)
+    assert_rows(folder_store.read("staging"), [staged(MONDAY)])
+
+
 @pytest.mark.parametrize("missing", ["job_name", "source", "table"])
 def test_a_missing_argument_fails(folder_store, missing):
     arguments = {"job_name": "nightly", "source": "landing", "table": "staging", missing: ""}
@@ -88,7 +94,7 @@ def test_appending_new_rows_twice_adds_nothing(landing, store):
     assert loads.append_new_rows(files, store, "staging", TUESDAY) == 0
 
 
-def test_the_newest_file_keeps_an_area_year_whatever_the_order_of_the_runs(landing, folder_store):
+def test_the_newest_file_keeps_an_area_year_whatever_the_order_of_the_runs(landing, store):
     files = landing(
         {
             1: csv_text("old,X,2024,1,1", "old,Y,2024,1,1"),
@@ -97,14 +103,14 @@ def test_the_newest_file_keeps_an_area_year_whatever_the_order_of_the_runs(landi
         }
     )
     for run in ({2: TUESDAY}, {3: WEDNESDAY}, {1: MONDAY}):
-        loads.replace_area_years(files, listing(run), folder_store, "staging")
+        loads.replace_area_years(files, listing(run), store, "staging")
     assert_rows(
-        folder_store.read("staging").select("anzsic_code", "area_year_combined"),
+        store.read("staging").select("anzsic_code", "area_year_combined"),
         [*[("new", "X_2024")] * 2, ("middle", "X_2023"), ("middle", None), ("old", "Y_2024")],
     )
 
 
-def test_merging_updates_inserts_and_deletes_and_can_fail_or_be_repeated(folder_store):
+def test_merging_updates_inserts_and_deletes_and_can_fail_or_be_repeated(store):
     def cell(area, count, load_time):
         return ("A", area, 2024, count, None, load_time, f"{area}_2024")
 
@@ -112,9 +118,9 @@ def test_merging_updates_inserts_and_deletes_and_can_fail_or_be_repeated(folder_
         return (update_id, "A", area, 2024, update_id, None, withdrawn, issued_at, WEDNESDAY)
 
     before = [cell(area, 0, MONDAY) for area in ("kept", "revised", "withdrawn")]
-    folder_store.create("staging", STAGING)
+    store.create("staging", STAGING)
     for batch in (before[:1], before[1:]):
-        folder_store.append("staging", frame(STAGING.ddl, batch))
+        store.append("staging", frame(STAGING.ddl, batch))
     updates = table(
         "unit_updates",
         [
@@ -125,14 +131,12 @@ def test_merging_updates_inserts_and_deletes_and_can_fail_or_be_repeated(folder_
             *[update(5, None, False, MONDAY)] * 2,
         ],
     )
-    with dying(folder_store):
-        loads.merge_updates(updates, folder_store, "staging", TUESDAY)
-    assert_rows(folder_store.read("staging"), before)
+    with dying(store):
+        loads.merge_updates(updates, store, "staging", TUESDAY)
+    assert_rows(store.read("staging"), before)
 
     after = [before[0], cell("revised", 1, TUESDAY), cell("new", 4, TUESDAY)]
-    untouched_batch = folder_store.transaction().batches("staging")[0]
     for set_aside in (1, 0):
-        assert loads.merge_updates(updates, folder_store, "staging", TUESDAY) == set_aside
-        assert_rows(folder_store.read("staging"), after)
-    assert rows_of(folder_store.read(set_aside_of("staging")), "update_id") == [(5,)]
-    assert untouched_batch in folder_store.transaction().batches("staging")
+        assert loads.merge_updates(updates, store, "staging", TUESDAY) == set_aside
+        assert_rows(store.read("staging"), after)
+    assert rows_of(store.read(set_aside_of("staging")), "update_id") == [(5,)]

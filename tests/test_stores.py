@@ -73,6 +73,14 @@ def test_deleting_a_period_keeps_its_end_and_rows_without_a_time(store):
     assert_rows(store.read("raw"), ROWS[1:])
 
 
+def test_deleting_by_key_compares_text_exactly_and_never_matches_null(store):
+    start(store)
+    keys = [("", " padded"), ("", " padded  "), (None, None), (ROWS[2][1], "Ōtaki")]
+    with store.transaction() as transaction:
+        transaction.delete_matching("raw", frame("anzsic_code string, area_code string", keys))
+    assert_rows(store.read("raw"), ROWS[:2] + ROWS[3:])
+
+
 def test_a_writer_that_relied_on_a_table_conflicts_with_a_change_to_it(store):
     start(store, ROWS[:1])
     with pytest.raises(WriteConflictError), store.transaction() as slower:
@@ -127,6 +135,18 @@ def test_a_folder_reader_keeps_its_view_and_replaced_files_are_listed(folder_sto
     assert len(folder_store.unlisted_batches("raw")) == 1
 
 
+def test_a_folder_rewrites_only_the_batches_that_lose_a_row(folder_store):
+    start(folder_store, ROWS[2:])
+    untouched = set(folder_store.read("raw").inputFiles())
+    start(folder_store, ROWS[:2])
+    with folder_store.transaction() as transaction:
+        transaction.delete("raw", Period.at(MONDAY))
+        with pytest.raises(TableError, match="only once"):
+            transaction.delete("raw", Period.at(TUESDAY))
+    assert_rows(folder_store.read("raw"), ROWS[1:])
+    assert untouched < set(folder_store.read("raw").inputFiles())
+
+
 def test_a_folder_store_refuses_foreign_files_bad_names_and_other_columns(folder_store):
     folder_store.folder.write_text("notes/keep.txt", "not a table")
     with pytest.raises(TableError, match="not a table's"):

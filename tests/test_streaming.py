@@ -96,18 +96,18 @@ def test_totals_count_no_file_twice(landing, folder_store, checkpoint, after_com
     )
 
 
-@pytest.mark.parametrize("fold_after", [1, 16])
-def test_older_corrections_overwrite_and_revive_nothing(feed, folder_store, checkpoint, fold_after):
+@pytest.mark.parametrize(("fold_after", "size"), [(1, 3), (16, 7)])
+def test_older_corrections_overwrite_and_revive_nothing(feed, store, checkpoint, fold_after, size):
     def run(*updates):
-        streaming.keep_latest_cells(feed(*updates), folder_store, "cells", checkpoint, fold_after)
+        streaming.keep_latest_cells(feed(*updates), store, "cells", checkpoint, fold_after)
 
     run(update(1, "X", TUESDAY), update(2, "gone", TUESDAY, withdrawn=True), update(3, "Y", None))
-    with dying(folder_store, after_commit=True):
+    with dying(store, after_commit=True):
         run(update(4, "Y", MONDAY), update(5, None))
     run(update(6, "X", MONDAY), update(7, "gone", MONDAY), update(3, "Y", None))
-    cells = streaming.read_latest_cells(folder_store, "cells")
+    cells = streaming.read_latest_cells(store, "cells")
     assert_rows(cells.select("area_year_combined", "update_id"), [("X_2024", 1), ("Y_2024", 4)])
-    assert len(folder_store.transaction().batches("cells")) <= fold_after
+    assert store.read("cells").count() == size
 
 
 @either_side_of_the_commit
