@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from tallydock.cli.commands import COMMANDS
 from tallydock.cli.options import Run, add_options
 from tallydock.errors import LoadError
+from tallydock.scratch import scratch_scope
 from tallydock.session import build_session
 
 log = logging.getLogger(__name__)
@@ -36,8 +37,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
+    run = Run(build_session(args.job_name), args)
     try:
-        args.job(Run(build_session(args.job_name), args))
+        with scratch_scope():
+            args.job(run)
     except LoadError as error:
         log.error("%s failed: %s", args.job_name, error)
         return 1

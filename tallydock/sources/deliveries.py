@@ -8,7 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -109,30 +109,39 @@ class LandingFolder(CsvSource):
         return self._text(stream_reader(self.spark, max_bytes_per_batch)).drop("file_size")
 
     def listing(self) -> DataFrame:
-        """``file_id``, ``object_key`` and ``arrived_at`` of each file that has any bytes.
+        """``file_id``, ``object_key`` and ``arrived_at`` of each file. None is opened.
 
-        It comes from the file system's own listing, so no file is opened.
+        Spark's scans pass over a file of no bytes, so its time of arrival is not known.
         """
-        files = self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        files = self._binary_files()
         arrived_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-        return files.select(
-            self._file_id(), _file_path().alias("object_key"), arrived_at.alias("arrived_at")
+        times = files.select(_file_path().alias("object_key"), arrived_at.alias("arrived_at"))
+        uris = self.spark.createDataFrame(files.inputFiles(), "string")
+        path = _unescaped(F.regexp_replace("value", "^([^:]+):///", "$1:/"))
+        return (
+            uris.select(self._identify(path).alias("file_id"), path.alias("object_key"))
+            .join(times, "object_key", "left")
+            .select("file_id", "object_key", "arrived_at")
         )
 
     def only(self, files: DataFrame) -> CsvSource:
         # Spark's reader takes paths, not a table of them. Naming them keeps other files unopened.
-        chosen = self.listing().join(files, "file_id", "left_semi").select("object_key").collect()
+        present = self._binary_files().select(self._file_id(), _file_path().alias("object_key"))
+        chosen = present.join(files, "file_id", "left_semi").select("object_key").collect()
         if not chosen:
             columns = f"file_id {self.id_type}, line_no bigint, line_text string"
             return LineArchive(self.spark.createDataFrame([], columns))
         paths = [literal_path(file.object_key) for file in chosen]
         return LandingFolder(self.spark, paths, self._identify)
 
-    def _csv(self, reader, layout: TableSpec) -> DataFrame:
+    def _binary_files(self) -> DataFrame:
+        return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+
+    def _csv(self, reader: DataFrameReader | DataStreamReader, layout: TableSpec) -> DataFrame:
         rows = reader.csv(self.location, layout.ddl, header=True, recursiveFileLookup=True)
         return rows.select(self._file_id(), *layout.names)
 
-    def _text(self, reader) -> DataFrame:
+    def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.location, lineSep="\n", recursiveFileLookup=True).select(
             self._file_id(),
             F.col("_metadata.file_block_start").alias("block"),
@@ -205,7 +214,10 @@ def stream_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamRe
 
 
 def _file_path() -> Column:
-    """The path of a row's file, without the percent escapes that Spark reports it with."""
-    uri = F.col("_metadata.file_path")
+    return _unescaped(F.col("_metadata.file_path"))
+
+
+def _unescaped(uri: Column) -> Column:
+    """A path without the percent escapes that Spark reports it with."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri)

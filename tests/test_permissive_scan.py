@@ -1,6 +1,8 @@
 """The permissive scan and the checks of whole files. The broken CSV text is made up."""
 
 import gzip
+import os
+from datetime import datetime
 
 from tallydock import LandingFolder
 from tallydock.audits.deliveries import file_dialects, file_inventory, header_check
@@ -94,6 +96,12 @@ def test_files_are_found_by_uri_in_subfolders_and_known_by_their_path(spark, tmp
     path = tmp_path / "2024-01" / "units [final] 100%+.csv.gz"
     path.parent.mkdir()
     path.write_bytes(gzip.compress(csv_text("A,X,2024,1,2").encode()))
+    (tmp_path / "empty ā.csv").touch()
+    os.utime(path, (86_400, 86_400))
     landing = LandingFolder(spark, f"file://{tmp_path}")
+    assert_rows(
+        landing.listing().drop("object_key"),
+        [(f"file:{path}", datetime(1970, 1, 2)), (f"file:{tmp_path}/empty ā.csv", None)],
+    )
     for source in (landing, landing.only(landing.listing())):
         assert_rows(source.read_permissive(), [(f"file:{path}", "A", "X", 2024, 1, 2)])

@@ -47,6 +47,11 @@ def test_values_come_back_as_they_went_in_and_creating_again_changes_nothing(sto
     assert_rows(store.read("raw"), ROWS)
 
 
+def test_a_missing_table_is_an_error(store):
+    with pytest.raises(TableError, match="no table raw"):
+        store.read("raw")
+
+
 def test_a_transaction_shows_all_of_its_changes_or_none(store):
     start(store, ROWS[:1])
     store.create("other", RAW)
@@ -153,8 +158,6 @@ def test_a_folder_store_refuses_foreign_files_bad_names_and_other_columns(folder
         folder_store.create("notes", RAW)
     with pytest.raises(ValueError, match="not a table name"):
         folder_store.create("../raw", RAW)
-    with pytest.raises(TableError, match="no table"):
-        folder_store.read("units")
     folder_store.create("units", UNITS)
     with pytest.raises(TableError, match="record_id"):
         folder_store.append("units", raw(ROWS))
