@@ -25,7 +25,7 @@ from tallydock.operators.shaping import (
     with_load_time,
 )
 from tallydock.schemas import AREA_YEAR, DATA_COLUMNS, LOAD_TIME, RECORD_ID, STAGING
-from tallydock.session import SMALL_FILES, preferring
+from tallydock.session import TUNING, preferring
 from tallydock.sinks.store import Period, Store, Transaction
 from tallydock.sources.deliveries import CsvSource, as_source
 from tallydock.sources.headers import read_by_header
@@ -144,7 +144,7 @@ def _run(
     parsed = read_by_header(source) if by_header else source.read_permissive()
     sample = describe_preview(project(to_staging(parsed, load_time), STAGING))
     log.info("%s: loading into %s\n%s", job_name, table, sample)
-    with preferring(store.spark, SMALL_FILES), store.transaction() as transaction:
+    with preferring(store.spark, TUNING), store.transaction() as transaction:
         if replace:
             transaction.delete(table, period)
         report = store_rows(transaction, table, parsed, load_time)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LEVEL_SHIFTS = (16, 32, 48)
+_LEVEL_SHIFTS = (13, 30, 47)
 
 
 def key_gaps(rows: DataFrame, key: str, label: str) -> DataFrame:
@@ -15,9 +15,9 @@ def key_gaps(rows: DataFrame, key: str, label: str) -> DataFrame:
 
     ``label_before`` and ``label_after`` are the ``label`` of the rows on either side.
 
-    Holes are first sought among keys that share all but their last 16 bits. Each such stretch then
-    shrinks to one span, and the search repeats among spans 16 bits further up. No window ever holds
-    more than 65,536 rows, however dense or sparse the keys are.
+    Holes are first sought among keys that share all but their last 13 bits. Each such stretch then
+    shrinks to one span, and the search repeats among spans 17 bits further up. No window ever holds
+    more than 131,072 rows, however dense or sparse the keys are.
     """
     spans = rows.select(key, key, label, label).toDF("low", "high", "low_label", "high_label")
     found = []

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.scratch import materialize
+
 MAX_CUTS = 20_000
 
 _SAMPLES_PER_CUT = 16
 
 
 def state_periods(
-    events: DataFrame, keys: Sequence[str], cut_count: int | None = None
+    events: DataFrame, keys: Sequence[str], max_events: int, cut_count: int | None = None
 ) -> DataFrame:
     """Keep the events that change their key's ``state``, and add when that next happens.
 
@@ -21,13 +23,15 @@ def state_periods(
     a key. ``valid_to`` is null for a key's last state.
 
     The history of a busy key is cut into slices of time that are worked on in parallel; then only
-    the first and last period of each slice meet, to be joined up. ``cut_count`` is about the number
-    of cuts over all keys, by default a few per shuffle partition. It never affects the result.
+    the first and last period of each slice meet, to be joined up. A slice has about ``max_events``
+    divided by ``cut_count`` events, by default a part of a shuffle partition's share. Neither
+    number affects the result.
     """
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(cut_count or 4 * partitions, MAX_CUTS)
-    cuts_passed = _count_up_to(F.col("_cuts"), F.col("valid_from"), cut_count)
-    sliced = events.join(F.broadcast(_cuts(events, keys, cut_count)), list(keys), "left").select(
+    cuts = F.broadcast(_cuts(events, keys, max_events, cut_count))
+    cuts_passed = _count_up_to(F.col("_cuts"), F.col("valid_from"), 2 * cut_count)
+    sliced = events.join(cuts, list(keys), "left").select(
         *events.columns,
         F.when(F.isnotnull("_cuts"), cuts_passed).alias("_slice"),
         F.lit(None).cast(events.schema["valid_from"].dataType).alias("valid_to"),
@@ -39,18 +43,19 @@ def state_periods(
     return periods.where(~F.col("_loose")).unionByName(joined_up).drop("_slice", "_loose")
 
 
-def _cuts(events: DataFrame, keys: Sequence[str], cut_count: int) -> DataFrame:
-    """For busy keys only, instants that share out their events evenly: ``cut_count`` at most."""
-    identity = [*keys, "valid_from"]
-    sample = events.select(*identity).orderBy(F.xxhash64(*identity), *identity)
+def _cuts(events: DataFrame, keys: Sequence[str], max_events: int, cut_count: int) -> DataFrame:
+    """For busy keys only, instants that share out their events: twice ``cut_count`` at most.
+
+    They are found in a sample, as for any range partitioning, and stored so that every use of them
+    sees the same ones.
+    """
+    identity, sample_size = [*keys, "valid_from"], cut_count * _SAMPLES_PER_CUT
+    uniform = F.xxhash64(*identity) / 2.0**64 + 0.5
+    sample = events.select(*identity).where(uniform * max_events < sample_size)
     instants = F.sort_array(F.collect_list("valid_from"))
     cuts = F.filter(instants, lambda _, index: (index + 1) % _SAMPLES_PER_CUT == 0)
-    return (
-        sample.limit(cut_count * _SAMPLES_PER_CUT)
-        .groupBy(*keys)
-        .agg(cuts.alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-    )
+    by_key = sample.limit(2 * sample_size).groupBy(*keys).agg(cuts.alias("_cuts"))
+    return materialize(by_key.where(F.size("_cuts") > 0))
 
 
 def _count_up_to(ascending: Column, value: Column, max_size: int) -> Column:

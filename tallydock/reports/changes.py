@@ -83,5 +83,6 @@ def revision_history(updates: DataFrame) -> DataFrame:
         .groupBy(*CELL, F.col("issued_at").alias("valid_from"))
         .agg(F.max("update_id").alias("update_id"), state.alias("state"))
     )
-    versions = state_periods(events, CELL).select("*", "state.*").where(~F.col("absent"))
+    periods = state_periods(events, CELL, max_events=updates.count())
+    versions = periods.select("*", "state.*").where(~F.col("absent"))
     return versions.select(*DATA_COLUMNS, "valid_from", "valid_to", "update_id")

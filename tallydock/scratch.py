@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.filesystem import Folder, literal_path
+from tallydock.session import TUNING, preferring
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -65,9 +66,11 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet scan, with no lineage behind it."""
-    path = scratch_folder(rows.sparkSession)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    with preferring(spark, TUNING):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize_measured(

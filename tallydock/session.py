@@ -12,17 +12,19 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
-# Spark counts every file as 4 MB when it shares out a scan. Among many small deliveries that makes
-# tiny tasks and tiny output files, and leaves a large delivery in a few very long splits.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": str(32 * 1024)}
+# The jobs apply these while they run, in any session that has not set them otherwise.
+TUNING = {
+    # Spark counts every file as 4 MB when it shares out a scan. Among many small deliveries that
+    # makes tiny tasks and tiny output files, and leaves a large delivery in a few long splits.
+    "spark.sql.files.openCostInBytes": str(32 * 1024),
+    # Split a hot join key even when an aggregation on the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 SETTINGS = {
-    **SMALL_FILES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when an aggregation on the same key follows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A strict load generates more classes than the default of 100, and each step would recompile.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every column expression costs more than planning it.
@@ -36,7 +38,10 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. The master and sizes normally come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallydock.scratch import scratch_scope
-from tallydock.session import SMALL_FILES, overridden, preferring
+from tallydock.session import TUNING, overridden, preferring
 from tallydock.sinks.store import Store, Transaction
 
 MAX_BYTES_PER_BATCH = 1024**4
@@ -54,7 +54,7 @@ def run_available(
                 batch.write.format("noop").mode("append").save()
 
     settings = {
-        **SMALL_FILES,
+        **TUNING,
         **(_STATE_ON_DISK if stateful else {}),
         # By default a micro-batch looks up its files with one task for each.
         _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),

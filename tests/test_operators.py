@@ -81,7 +81,7 @@ def test_periods_do_not_depend_on_how_a_history_is_cut(cut_count):
         starts = [next(run)[0] for _, run in groupby(enumerate(states), lambda event: event[1])]
         expected += [(key, start, states[start], end) for start, end in pairwise([*starts, None])]
     rows = frame("key string, valid_from int, state string", events)
-    assert_rows(state_periods(rows, ["key"], cut_count), expected)
+    assert_rows(state_periods(rows, ["key"], len(events), cut_count), expected)
 
 
 def test_chains_end_or_run_into_loops():
