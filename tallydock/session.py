@@ -12,6 +12,8 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+MAX_JOBS_AT_ONCE = 64
+
 # The jobs apply these while they run, in any session that has not set them otherwise.
 TUNING = {
     # Spark counts every file as 4 MB when it shares out a scan. Among many small deliveries that
@@ -68,6 +70,6 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few Spark jobs at the same time, under the caller's job group, and wait for all."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

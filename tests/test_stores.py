@@ -1,6 +1,7 @@
 """What both kinds of store promise, and what is particular to each."""
 
 from datetime import datetime
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallydock import Period
-from tallydock.errors import TableError, WriteConflictError
+from tallydock.errors import TableError, VerificationError, WriteConflictError
 from tallydock.schemas import RAW, STAGING, UNITS
 from tallydock.session import run_together
 from tallydock.sinks.database import COUNTERS_TABLE
@@ -116,20 +117,29 @@ def test_the_database_table_has_a_default_load_time_and_any_name(database_store)
     assert rows_of(database_store.read(name), "ingestion_timestamp") != [(None,)]
 
 
-def test_rows_that_reach_the_database_twice_are_written_afresh(database_store):
-    write, attempts = DataFrameWriter.jdbc, []
+def test_only_the_share_that_reaches_the_database_twice_is_written_afresh(database_store):
+    write, turns = DataFrameWriter.jdbc, count()
 
     def doubling_the_first(writer, url, table, properties):
-        attempts.append(table)
-        for _ in range(2 if len(attempts) == 1 else 1):
+        for _ in range(1 if next(turns) else 2):
             write(writer, url, table, "append", properties)
 
+    database_store.create("raw", RAW)
     with patch.object(DataFrameWriter, "jdbc", doubling_the_first):
-        start(database_store)
-    assert len(attempts) == 2
+        database_store.append("raw", raw(ROWS).repartition(4))
+    assert next(turns) == database_store.max_connections + 1
     assert_rows(database_store.read("raw"), ROWS)
 
 
+def test_rows_that_reach_a_work_table_late_fail_the_commit(database_store):
+    database_store.create("raw", RAW)
+    with pytest.raises(VerificationError), database_store.transaction() as transaction:
+        transaction.append("raw", raw(ROWS[:1]))
+        (work_table,) = user_tables(database_store) - {"raw", COUNTERS_TABLE}
+        raw(ROWS[1:]).write.jdbc(database_store.url, f'"{work_table}"', "append")
+    assert_rows(database_store.read("raw"), [])
+
+
 def test_a_folder_reader_keeps_its_view_and_replaced_files_are_listed(folder_store):
     start(folder_store)
     before = folder_store.read("raw")
