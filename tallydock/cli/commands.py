@@ -8,7 +8,7 @@ from collections.abc import Callable
 from tallydock import loads, maintenance, streaming
 from tallydock.audits import deliveries, load_modes
 from tallydock.cli.options import STORE, Run
-from tallydock.loads.staging import preview_staging, refused_rows
+from tallydock.loads.staging import StagingReport, preview_staging, refused_rows
 from tallydock.plans import all_plans
 from tallydock.sinks.csv_export import export_csv
 from tallydock.sinks.folder import FolderStore
@@ -30,23 +30,28 @@ def command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@command("--job-name", "--input", STORE, "--table", "--load-time", "--by-header")
+@command("--job-name", "--input", STORE, "--table", "--load-time", "--by-header", "--output")
 def staging_load(run: Run) -> None:
-    """Append CSV files to a staging table, with null for whatever cannot be read."""
-    name, by_header = run.args.job_name, run.args.by_header
-    loads.load_staging(name, run.landing, run.store, run.table, run.load_time, by_header=by_header)
+    """Append CSV files to a staging table, with null for whatever cannot be read.
+
+    Rows that are too long for the table are left out and listed.
+    """
+    job = (run.args.job_name, run.landing, run.store, run.table)
+    _list_refusals(run, loads.load_staging(*job, run.load_time, by_header=run.args.by_header))
 
 
-@command("--job-name", "--input", STORE, "--table", "--load-time")
+@command("--job-name", "--input", STORE, "--table", "--load-time", "--output")
 def staging_refresh(run: Run) -> None:
     """Replace the content of a staging table by CSV files."""
-    loads.refresh_staging(run.args.job_name, run.landing, run.store, run.table, run.load_time)
+    job = (run.args.job_name, run.landing, run.store, run.table)
+    _list_refusals(run, loads.refresh_staging(*job, run.load_time))
 
 
-@command("--job-name", "--input", STORE, "--table", "--run-time")
+@command("--job-name", "--input", STORE, "--table", "--run-time", "--output")
 def staging_retry(run: Run) -> None:
     """Repeat a staging run, replacing whatever it had stored."""
-    loads.retry_staging(run.args.job_name, run.landing, run.store, run.table, run.args.run_time)
+    job = (run.args.job_name, run.landing, run.store, run.table)
+    _list_refusals(run, loads.retry_staging(*job, run.args.run_time))
 
 
 @command("--input", STORE, "--table", "--load-time")
@@ -238,3 +243,8 @@ def reconcile(run: Run) -> None:
 def report(run: Run) -> None:
     """Run a ready-made audit, report, model or trial load over a data folder."""
     run.deliver(all_plans()[run.args.plan](run.spark, run.args.data))
+
+
+def _list_refusals(run: Run, outcome: StagingReport) -> None:
+    if outcome.rows_refused:
+        run.deliver(outcome.refused)

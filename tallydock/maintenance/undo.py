@@ -5,6 +5,7 @@ Rows move between the table and its archive in one commit, so each is always in
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.loads.raw import announce_own_keys
@@ -38,6 +39,12 @@ def restore_loads(store: Store, table: str, period: Period) -> int:
         return moved
 
 
+def read_with_archive(store: Store, table: str) -> DataFrame:
+    """Every row ever loaded, and whether it is ``kept_in`` the ``raw`` table or its ``archive``."""
+    kept = store.read(table).withColumn("kept_in", F.lit("raw"))
+    return kept.unionByName(store.read(archive_of(table)).withColumn("kept_in", F.lit("archive")))
+
+
 def _move(transaction: Transaction, origin: str, destination: str, period: Period) -> int:
     moved = transaction.append(destination, transaction.read(origin).where(period.covers_row()))
     if moved:

@@ -5,18 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallydock import maintenance
-from tallydock.maintenance.undo import archive_of
+from tallydock.maintenance.undo import read_with_archive
 from tallydock.plans.rules_sql import CURRENT_CELLS, DATA
 from tallydock.plans.trial import MID_YEAR, trial_copy, trial_store
 from tallydock.schemas import RAW, RECORD_ID
 from tallydock.scratch import scratch_folder
-from tallydock.sinks import Period, Store, csv_export
+from tallydock.sinks import Period, csv_export
 from tallydock.sources.tables import read_table
 
-JULY = Period(MID_YEAR, datetime(2024, 8, 1))
 JULY_AND_AUGUST = Period(MID_YEAR, datetime(2024, 9, 1))
 
 
@@ -62,7 +60,7 @@ def undo_loads(spark: SparkSession, data_dir: str, period: Period = JULY_AND_AUG
     """Every raw row, and the table it is ``kept_in`` after the loads of ``period`` were undone."""
     store = trial_copy(read_table(spark, data_dir, "raw_units"), "raw", RAW)
     maintenance.undo_loads(store, "raw", period)
-    return _raw_and_archive(store)
+    return read_with_archive(store, "raw")
 
 
 UNDONE_LOADS_SQL = """
@@ -72,21 +70,6 @@ FROM raw_units
 """
 
 
-def restore_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each raw row is ``kept_in`` after July and August were undone and July brought back."""
-    store = trial_copy(read_table(spark, data_dir, "raw_units"), "raw", RAW)
-    maintenance.undo_loads(store, "raw", JULY_AND_AUGUST)
-    maintenance.restore_loads(store, "raw", JULY)
-    return _raw_and_archive(store)
-
-
-RESTORED_LOADS_SQL = """
-SELECT *, CASE WHEN date_trunc('month', ingestion_timestamp) = '2024-08-01'
-               THEN 'archive' ELSE 'raw' END AS kept_in
-FROM raw_units
-"""
-
-
 def publish_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells with their labels, as read back from a table with a folder per year."""
     store = trial_store(spark)
@@ -120,8 +103,3 @@ SELECT record_id, array_to_string([
                      economic_count::TEXT]], ',') AS record_text
 FROM raw_units
 """
-
-
-def _raw_and_archive(store: Store) -> DataFrame:
-    kept = store.read("raw").withColumn("kept_in", F.lit("raw"))
-    return kept.unionByName(store.read(archive_of("raw")).withColumn("kept_in", F.lit("archive")))

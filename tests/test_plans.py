@@ -52,7 +52,6 @@ STATEMENTS = {
     maintenance.publish_by_year: maintenance.PUBLISHED_CELLS_SQL,
     maintenance.remove_reloaded_rows: maintenance.FIRST_COPIES_SQL,
     maintenance.repair_codes: maintenance.REPAIRED_CODES_SQL,
-    maintenance.restore_loads: maintenance.RESTORED_LOADS_SQL,
     maintenance.undo_loads: maintenance.UNDONE_LOADS_SQL,
     models.forecast_unit_counts: models.FORECAST_SQL,
     reports.area_recode: reports.AREA_RECODE_SQL,
