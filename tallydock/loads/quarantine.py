@@ -7,10 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.validation import check_files, check_records
+from tallydock.operators.validation import CheckedFiles, check_files, check_records
 from tallydock.schemas import COUNTS, UNITS, TableSpec
 from tallydock.scratch import lookup_table, materialize, scratch_scope
-from tallydock.sinks.store import Store
+from tallydock.sinks.store import Store, Transaction
 from tallydock.sources.deliveries import CsvSource, as_source
 
 # What publishers print instead of a count that is withheld for confidentiality.
@@ -18,6 +18,7 @@ SUPPRESSION_MARKS = ("..", "S")
 MAX_BAD_PERCENT = 1
 
 _BAD_RECORDS = TableSpec.of(reason="string", record_text="string")
+_OVERFLOW = TableSpec.of(block="bigint", position="bigint", text="string")
 
 
 def quarantine_of(table: str) -> str:
@@ -25,14 +26,18 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def overflow_of(table: str) -> str:
+    """The name of the table that holds, line by line, quarantined texts too large for one value."""
+    return f"{table}_quarantine_overflow"
+
+
 def load_with_quarantine(source: CsvSource | str, store: Store, table: str) -> tuple[int, int]:
     """Put each record into ``table`` or into its quarantine. Returns how many went to either."""
     source = as_source(store.spark, source)
     _create_tables(store, table, source.id_type)
     with scratch_scope(), store.transaction() as transaction:
         checked = check_files(source.blocks(), UNITS, keep_open_text=True)
-        accepted = transaction.append(table, checked.good)
-        return accepted, transaction.append(quarantine_of(table), checked.bad)
+        return _store_records(transaction, table, checked)
 
 
 def replay_quarantine(
@@ -74,13 +79,21 @@ def load_within_limit(
     verdicts = lookup_table(
         checked.files.select("file_id", "record_count", "bad_count", status.alias("status"))
     )
-    admitted = verdicts.where(F.col("status") != "rejected")
+    admitted = checked.only(verdicts.where(F.col("status") != "rejected"))
     with store.transaction() as transaction:
-        transaction.append(table, checked.good.join(admitted, "file_id", "left_semi"))
-        transaction.append(quarantine_of(table), checked.bad.join(admitted, "file_id", "left_semi"))
+        _store_records(transaction, table, admitted)
     return verdicts
 
 
 def _create_tables(store: Store, table: str, file_id_type: str) -> None:
     store.create(table, UNITS.traced(file_id_type))
     store.create(quarantine_of(table), _BAD_RECORDS.traced(file_id_type))
+    store.create(overflow_of(table), _OVERFLOW.traced(file_id_type))
+
+
+def _store_records(transaction: Transaction, table: str, checked: CheckedFiles) -> tuple[int, int]:
+    accepted = transaction.append(table, checked.good)
+    quarantined = transaction.append(quarantine_of(table), checked.bad)
+    if not checked.bad.where(F.isnull("record_text")).isEmpty():
+        transaction.append(overflow_of(table), checked.overflow)
+    return accepted, quarantined

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -62,10 +62,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Like :func:`overridden`, but whatever the session has set itself stays in force."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
-    return overridden(spark, {name: settings[name] for name in unset})
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

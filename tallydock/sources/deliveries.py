@@ -96,6 +96,7 @@ class LandingFolder(CsvSource):
 
     def lines(self) -> DataFrame:
         """As for any source, with the ``file_size``. Spark drops a leading byte-order mark."""
+        # Positions run on through all the blocks of a task, so they order lines within one only.
         line_no = F.struct(F.col("block"), position_in_task().alias("position"))
         return self._text(self.spark.read).select(
             "file_id", line_no.alias("line_no"), "line_text", "file_size"
@@ -188,7 +189,8 @@ class LineArchive(CsvSource):
     def blocks(self) -> DataFrame:
         order = ("file_id", "line_no")
         ranges = self._lines.repartitionByRange(*order).sortWithinPartitions(*order)
-        return ranges.select("file_id", F.spark_partition_id().alias("block"), "line_text")
+        block = F.spark_partition_id().cast("long")
+        return ranges.select("file_id", block.alias("block"), "line_text")
 
     def only(self, files: DataFrame) -> LineArchive:
         return LineArchive(self._lines.join(files, "file_id", "left_semi"))

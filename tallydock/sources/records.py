@@ -37,31 +37,27 @@ class Records:
 
     ``plain`` has those that are plainly valid, as typed columns. ``others`` has the rest, as
     ``record_text`` and a ``fault``: ``open_quote`` if the file ends inside the record,
-    ``oversized`` or null. ``files`` has ``line_count`` and ``record_count`` of each file with any
-    line. All can be used repeatedly without reading the files again.
+    ``oversized`` or null. ``overflow`` has the lines of records too large for one value, ordered by
+    ``block`` and ``position``. ``files`` has ``line_count`` and ``record_count`` of each file with
+    any line. All can be used repeatedly without reading the files again.
     """
 
     plain: DataFrame
     others: DataFrame
+    overflow: DataFrame
     files: DataFrame
 
 
-def split_records(
-    blocks: DataFrame,
-    layout: TableSpec,
-    *,
-    keep_open_text: bool = False,
-    max_record_bytes: int = MAX_RECORD_BYTES,
-) -> Records:
+def split_records(blocks: DataFrame, layout: TableSpec, *, keep_open_text: bool = False) -> Records:
     """Find the records after each header in the ``blocks()`` of a source.
 
     One stray quote turns the rest of a file into a single record. Such a record is always
     reported, but its text is put together only if ``keep_open_text`` asks for it. A record that
-    covers more than ``max_record_bytes`` of whole blocks is too large for one value, and is
-    reported with a fault and without text.
+    covers more than ``MAX_RECORD_BYTES`` of whole blocks is too large for one value. It is reported
+    with a fault, and its text stays in lines.
     """
     lines = materialize(_count_along(blocks, layout))
-    summary = lookup_table(_settle(_summarize(lines), max_record_bytes))
+    summary = lookup_table(_settle(_summarize(lines)))
     placed = _place(lines, summary).where(F.col("record_no") > 0)
     is_plain = F.col("looks_plain") & ~F.col("continues")
     plain = (
@@ -72,7 +68,8 @@ def split_records(
     files = summary.groupBy("file_id").agg(
         F.sum("line_count").alias("line_count"), (F.sum("starts") - 1).alias("record_count")
     )
-    return Records(plain, _stitch(placed.where(~is_plain), keep_open_text), files)
+    others = _stitch(placed.where(~is_plain), keep_open_text)
+    return Records(plain, others, _overflow(placed), files)
 
 
 def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
@@ -94,6 +91,7 @@ def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
 
 
 def _summarize(lines: DataFrame) -> DataFrame:
+    """One row per block: its totals, and where its task's counters stood when it began."""
     return lines.groupBy("file_id", "block").agg(
         F.count("*").alias("line_count"),
         F.count_if("flipped").alias("flipped_count"),
@@ -105,7 +103,7 @@ def _summarize(lines: DataFrame) -> DataFrame:
     )
 
 
-def _settle(summary: DataFrame, max_record_bytes: int) -> DataFrame:
+def _settle(summary: DataFrame) -> DataFrame:
     """Decide which phase starts records in each block, and what to add to get their numbers."""
     whole_file = Window.partitionBy("file_id")
     so_far = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -133,7 +131,7 @@ def _settle(summary: DataFrame, max_record_bytes: int) -> DataFrame:
                 F.col("records_before") - _starts_among("first_position", "first_flipped_before")
             ).alias("offset"),
             F.when(ends_inside, F.sum("starts").over(whole_file) - 1).alias("open_record"),
-            (swallowed & (swallowed_bytes > max_record_bytes)).alias("oversized"),
+            (swallowed & (swallowed_bytes > MAX_RECORD_BYTES)).alias("oversized"),
         )
     )
 
@@ -154,6 +152,7 @@ def _place(lines: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def _stitch(lines: DataFrame, keep_open_text: bool) -> DataFrame:
+    """Join the lines of each record. Text that is left out never reaches the shuffle."""
     is_open = F.col("record_no").eqNullSafe(F.col("open_record"))
     left_out = F.col("oversized") if keep_open_text else F.col("oversized") | is_open
     pieces = F.collect_list(F.when(~left_out, F.struct("block", "position", "text")))
@@ -162,3 +161,9 @@ def _stitch(lines: DataFrame, keep_open_text: bool) -> DataFrame:
     return lines.groupBy("file_id", "record_no").agg(
         F.when(~F.bool_or(left_out), text).alias("record_text"), fault.alias("fault")
     )
+
+
+def _overflow(lines: DataFrame) -> DataFrame:
+    record = ["file_id", "record_no"]
+    oversized = lines.where("oversized").select(*record).distinct()
+    return lines.join(oversized, record, "left_semi").select(*record, "block", "position", "text")

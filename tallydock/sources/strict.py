@@ -34,7 +34,7 @@ def with_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:
     """Split ``record_text`` into a text column per name, and extend ``fault`` to a wrong count."""
     fields, fault = F.col("_fields"), F.col("fault")
     # A generator stops later filters from being pushed down, where each would split again.
-    split = F.explode(F.array(split_fields(F.col("record_text"))))
+    split = F.explode(F.array(split_fields(F.when(fault.isNull(), F.col("record_text")))))
     return (
         texts.withColumn("_fields", split)
         .withColumn("fault", F.coalesce(fault, F.when(F.size(fields) != len(names), "field_count")))

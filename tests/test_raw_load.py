@@ -8,12 +8,13 @@ import pytest
 
 from tallydock import LineArchive, loads
 from tallydock.errors import FailedFilesError, WriteConflictError
-from tallydock.loads.quarantine import quarantine_of
+from tallydock.loads.quarantine import overflow_of, quarantine_of
 from tallydock.loads.raw import RawLoader, ledger_of
 from tallydock.plans.loads import concurrent_raw_loads
 from tallydock.plans.trial import LOADED_AT
 from tallydock.schemas import RAW
 from tallydock.session import run_together
+from tallydock.sources import records
 from tests.building import MONDAY, TUESDAY, archive, csv_text, frame, listing, table
 from tests.comparison import assert_rows, rows_of
 from tests.csv_model import raw_rows
@@ -135,6 +136,16 @@ def test_a_replay_recovers_marked_counts_once_and_leaves_other_faults(landing, s
     )
 
 
+def test_a_record_too_large_for_one_value_is_kept_line_by_line(landing, folder_store, many_tasks):
+    huge = ['A,"X', *map(str, range(3000)), '",2024,1,2']
+    files = landing({1: csv_text(*huge, "B,Y,2024,3,4")})
+    with patch.object(records, "MAX_RECORD_BYTES", 4000):
+        loads.load_with_quarantine(files, folder_store, "units")
+    assert_rows(folder_store.read("units"), [(1, 2, "B", "Y", 2024, 3, 4)])
+    assert_rows(folder_store.read(quarantine_of("units")), [(1, 1, "oversized", None)])
+    assert [row[-1] for row in sorted(rows_of(folder_store.read(overflow_of("units"))))] == huge
+
+
 def test_the_reject_limit_is_inclusive(landing, folder_store):
     files = {1: good_file("A", 99) + "bad\n", 2: good_file("B", 98) + "bad\n", 3: csv_text()}
     verdicts = loads.load_within_limit(landing(files), folder_store, "units", max_bad_percent=1)

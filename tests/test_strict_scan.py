@@ -10,7 +10,6 @@ from tallydock.operators.constraints import refused_fields, require_valid_fields
 from tallydock.operators.validation import check_files
 from tallydock.schemas import DATA_COLUMNS, UNITS, text_layout
 from tallydock.sources import read_strict, require_well_formed
-from tallydock.sources.records import split_records
 from tests.building import HEADER, csv_text, frame
 from tests.comparison import assert_rows, rows_of
 from tests.csv_model import refusal, stored_values, strict_records
@@ -83,13 +82,6 @@ def test_a_very_long_field_comes_back_whole(source):
     assert rows_of(records, "Area") == [(code,)]
 
 
-def test_a_record_too_large_for_one_value_is_reported_and_later_ones_are_read(landing, many_tasks):
-    text = csv_text('A,"X', *["filler"] * 2000, '",2024,1,2', "B,Y,2024,3,4")
-    records = split_records(landing({1: text}).blocks(), UNITS, max_record_bytes=4000)
-    assert_rows(records.others, [(1, 1, None, "oversized")])
-    assert_rows(records.plain, [(1, 2, "B", "Y", 2024, 3, 4)])
-
-
 def test_the_failing_form_names_the_first_fault(landing):
     sound = require_well_formed(read_strict(landing({1: csv_text("A,X,2024,1,2")})))
     assert_rows(sound, [(1, 1, "A", "X", "2024", "1", "2")])
