@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from tallydock.cli.commands import COMMANDS
 from tallydock.cli.options import Run, add_options
 from tallydock.errors import LoadError
+from tallydock.filesystem import sees_all_local_names
 from tallydock.scratch import scratch_scope
 from tallydock.session import build_session
 
@@ -38,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
     run = Run(build_session(args.job_name), args)
+    if not sees_all_local_names(run.spark):
+        log.warning("local files with non-ASCII names will be missed; set LANG=C.UTF-8")
     try:
         with scratch_scope():
             args.job(run)

@@ -72,6 +72,11 @@ class Folder:
         return self._fs.globStatus(glob) or []
 
 
+def sees_all_local_names(spark: SparkSession) -> bool:
+    """Outside a UTF-8 locale, Java silently leaves non-ASCII names out of a local listing."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)

@@ -21,6 +21,8 @@ from tallydock.session import TUNING, preferring
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Spark broadcasts so small a table unasked, and would warn of a hint wherever it is not joined.
+_UNAIDED_BROADCAST_BYTES = 1024 * 1024
 _PARQUET_OPTIONS = {
     # Small row groups let many tasks share the output of one that had more rows than the others.
     "parquet.block.size": 8 * 1024 * 1024,
@@ -94,5 +96,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    fits = (measured["size"] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if allowed and fits else stored
+    needs_hint = _UNAIDED_BROADCAST_BYTES < (measured["size"] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if allowed and needs_hint else stored

@@ -196,10 +196,11 @@ class FolderTransaction(Transaction):
     def _scan(self, table: str, batches: Collection[str]) -> DataFrame:
         spark, folder = self._store.spark, self._store.folder
         columns = {**self._manifest.table(table).columns, "batch": "string"}
-        reader = spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-        if batches:
-            reader.option("basePath", folder.uri(table))
+        schema = TableSpec.of(**columns).ddl
+        if not batches:
+            return spark.createDataFrame([], schema).limit(0)
         paths = [literal_path(folder.uri(batch)) for batch in batches]
+        reader = spark.read.schema(schema).option("basePath", folder.uri(table))
         return reader.parquet(*paths).select(*columns)
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:

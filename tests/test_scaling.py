@@ -60,9 +60,9 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_tasks):
 
 
 def test_only_a_lookup_table_of_proven_size_is_broadcast(spark, plan_of):
-    keys = frame("key string", [("a" * 1000,), (None,)])
+    keys = frame("key string", [("a" * 2_000_000,), (None,)])
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        for limit, is_broadcast in [(2000, True), (500, False)]:
+        for limit, is_broadcast in [(2_100_000, True), (1_900_000, False)]:
             with patch.object(scratch, "MAX_BROADCAST_BYTES", limit):
                 plan = plan_of(keys.join(scratch.lookup_table(keys), "key", "left"))
             assert ("BroadcastExchange" in plan) == is_broadcast
