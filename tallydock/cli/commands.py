@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from tallydock import loads, maintenance, streaming
 from tallydock.audits import deliveries, load_modes
-from tallydock.cli.options import STORE, Run
+from tallydock.cli.options import PLAN, STORE, Run
 from tallydock.loads.staging import StagingReport, preview_staging, refused_rows
 from tallydock.plans import all_plans
 from tallydock.sinks.csv_export import export_csv
@@ -239,7 +239,7 @@ def reconcile(run: Run) -> None:
     run.deliver(load_modes.load_reconciliation(run.landing))
 
 
-@command("plan", "--data", "--output")
+@command(PLAN, "--data", "--output")
 def report(run: Run) -> None:
     """Run a ready-made audit, report, model or trial load over a data folder."""
     run.deliver(all_plans()[run.args.plan](run.spark, run.args.data))

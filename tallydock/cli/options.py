@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -24,11 +25,11 @@ from tallydock.streaming import stream_updates
 
 # Stands for the choice between --folder and --database, in commands that work with either.
 STORE = "store"
+PLAN = "plan"
 
 _ROWS_SHOWN = 50
 _TIME = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
 _OPTIONS = {
-    "plan": {"choices": sorted(all_plans()), "metavar": "PLAN", "help": "one of %(choices)s"},
     "--job-name": {"required": True, "help": "the name of the run in Spark and in the log"},
     "--input": {"required": True, "help": "a CSV file, a folder of them or a glob"},
     "--feed": {"required": True, "help": "the folder in which corrections land as Parquet files"},
@@ -57,17 +58,31 @@ _OPTIONS = {
 def add_options(parser: argparse.ArgumentParser, names: Iterable[str]) -> None:
     for name in names:
         if name == STORE:
-            choice = parser.add_mutually_exclusive_group(required=True)
-            choice.add_argument("--folder", help=_OPTIONS["--folder"]["help"])
-            choice.add_argument("--database", help="the JDBC URL of the database with the tables")
-            parser.add_argument("--connection", type=Path, help="a JSON file of JDBC properties")
-            parser.add_argument(
-                "--max-connections", type=int, default=MAX_CONNECTIONS, help="to the database"
-            )
+            _add_store(parser)
+        elif name == PLAN:
+            _add_plan(parser)
         else:
             parser.add_argument(name, **_OPTIONS[name])
 
 
+def _add_store(parser: argparse.ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--folder", help=_OPTIONS["--folder"]["help"])
+    choice.add_argument("--database", help="the JDBC URL of the database that holds the tables")
+    parser.add_argument("--connection", type=Path, help="a JSON file of JDBC properties")
+    parser.add_argument(
+        "--max-connections", type=int, default=MAX_CONNECTIONS, help="how many tasks may connect"
+    )
+
+
+def _add_plan(parser: argparse.ArgumentParser) -> None:
+    plans = all_plans()
+    parser.add_argument(PLAN, choices=plans, metavar="PLAN", help="one of the plans below")
+    entries = [f"  {name}\n      {inspect.getdoc(plan)}" for name, plan in plans.items()]
+    parser.epilog = "\n".join(["plans:", *entries])
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 @dataclass(frozen=True)
 class Run:
     """A session and a parsed command line."""

@@ -84,8 +84,8 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, marked for broadcast if it proves small enough.
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize the smaller side of a join, to be broadcast if it proves to fit ``max_bytes``.
 
     A larger one is joined by shuffle. Being a plain scan, it lets adaptive execution split the hot
     keys of the other side, which it cannot do against an aggregate. Columns must not be nested.
@@ -96,5 +96,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    needs_hint = _UNAIDED_BROADCAST_BYTES < (measured["size"] or 0) <= MAX_BROADCAST_BYTES
+    needs_hint = _UNAIDED_BROADCAST_BYTES < (measured["size"] or 0) <= max_bytes
     return F.broadcast(stored) if allowed and needs_hint else stored

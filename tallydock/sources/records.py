@@ -30,6 +30,9 @@ from tallydock.scratch import lookup_table, materialize
 
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+# Room for the 128 MB blocks of some 200 TB. Beyond it, lines are shuffled to meet their summary.
+_MAX_SUMMARY_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Records:
@@ -57,7 +60,7 @@ def split_records(blocks: DataFrame, layout: TableSpec, *, keep_open_text: bool
     with a fault, and its text stays in lines.
     """
     lines = materialize(_count_along(blocks, layout))
-    summary = lookup_table(_settle(_summarize(lines)))
+    summary = lookup_table(_settle(_summarize(lines)), _MAX_SUMMARY_BYTES)
     placed = _place(lines, summary).where(F.col("record_no") > 0)
     is_plain = F.col("looks_plain") & ~F.col("continues")
     plain = (

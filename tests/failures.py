@@ -1,14 +1,15 @@
-"""Ways to make a job die at a chosen point."""
+"""Ways to make a job die, or lose work, at a chosen point."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.sinks import Store
 
@@ -37,3 +38,28 @@ def losing_first_attempts(rows: DataFrame) -> DataFrame:
             raise OSError("the executor was lost")
 
     return rows.mapInArrow(flaky, rows.schema)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle output partway through each job, as Spark does when executors are lost."""
+    status = spark.sparkContext.statusTracker()
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done, struck = Event(), set()
+
+    def strike():
+        while not done.wait(0.005):
+            for job in filter(None, map(status.getJobInfo, status.getActiveJobsIds())):
+                stage = status.getStageInfo(max(job.stageIds, default=-1))
+                if stage and stage.stageId not in struck:
+                    struck.add(stage.stageId)
+                    outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    striker = Thread(target=strike)
+    striker.start()
+    try:
+        yield
+    finally:
+        done.set()
+        striker.join()
+    assert any(status.getStageInfo(stage).currentAttemptId for stage in struck), "nothing was lost"

@@ -14,8 +14,9 @@ from tallydock.plans import reports
 from tallydock.schemas import UNITS
 from tallydock.session import overridden
 from tallydock.sources.tables import read_table
-from tests.building import csv_text, frame
-from tests.comparison import rows_of
+from tests.building import archive, csv_text, frame
+from tests.comparison import assert_rows, rows_of
+from tests.failures import losing_shuffle_output
 
 
 @pytest.fixture
@@ -59,12 +60,20 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_tasks):
     assert max(rows_of(per_task, "count")) <= (1500,)
 
 
+def test_records_and_keys_survive_the_loss_of_shuffle_output(spark, many_tasks):
+    lines = [f'A,"{number}\nX",2024,1,2' if number % 7 else "A,X,2024,1,2" for number in range(600)]
+    files = archive({1: csv_text(*lines), 2: csv_text(*lines)})
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32"}), losing_shuffle_output(spark):
+        records = check_files(files.blocks(), UNITS).good.select("file_id", "record_no")
+        keyed = with_surrogate_key(records, "key", records.columns)
+    assert_rows(keyed, [(key + 1, key // 600 + 1, key % 600 + 1) for key in range(1200)])
+
+
 def test_only_a_lookup_table_of_proven_size_is_broadcast(spark, plan_of):
     keys = frame("key string", [("a" * 2_000_000,), (None,)])
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         for limit, is_broadcast in [(2_100_000, True), (1_900_000, False)]:
-            with patch.object(scratch, "MAX_BROADCAST_BYTES", limit):
-                plan = plan_of(keys.join(scratch.lookup_table(keys), "key", "left"))
+            plan = plan_of(keys.join(scratch.lookup_table(keys, limit), "key", "left"))
             assert ("BroadcastExchange" in plan) == is_broadcast
 
 
