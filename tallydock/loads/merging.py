@@ -81,16 +81,17 @@ def replace_area_years(
     """Load the listed files so that each area-year key has the rows of the last file to bring it.
 
     ``listing`` has ``file_id`` and ``arrived_at``, which order the files. The table keeps both next
-    to the staging columns, so an old file that turns up in a later run displaces nothing newer.
-    Rows without a key are appended and never replaced.
+    to the staging columns, so an old file that turns up in a later run displaces nothing newer, and
+    a file that is listed again is passed over. Rows without a key are appended and never replaced.
     """
     origin = (ColumnSpec("file_id", source.id_type), ColumnSpec("arrived_at", "timestamp_ntz"))
     spec = STAGING.plus(*origin)
     store.create(table, spec)
     with scratch_scope(), store.transaction() as transaction:
-        files = lookup_table(listing.select("file_id", "arrived_at"))
+        stored, arrival = transaction.read(table), [column.name for column in origin]
+        files = lookup_table(listing.select(arrival).subtract(stored.select(arrival).distinct()))
         incoming = storable_rows(source.only(files).read_permissive(), load_time)
-        winners = lookup_table(_winning_files(incoming, files, transaction.read(table)))
+        winners = lookup_table(_winning_files(incoming, files, stored))
         added = (
             incoming.join(winners, AREA_YEAR, "left")
             .where(F.isnull(AREA_YEAR) | (F.col("file_id") == F.col("winner")))
@@ -101,10 +102,7 @@ def replace_area_years(
 
 
 def _winning_files(incoming: DataFrame, files: DataFrame, stored: DataFrame) -> DataFrame:
-    """The area-year keys that an incoming file is the last to bring, and that ``winner``.
-
-    Between a stored file and the same file offered again, the offer wins.
-    """
+    """The area-year keys that an incoming file is the last to bring, and that ``winner``."""
     offers = incoming.select(AREA_YEAR, "file_id").join(files, "file_id")
     claims = offers.withColumn("is_new", F.lit(True)).unionByName(
         stored.select(*offers.columns, F.lit(False).alias("is_new"))

@@ -23,7 +23,10 @@ def archive_of(table: str) -> str:
 
 
 def undo_loads(store: Store, table: str, period: Period) -> int:
-    """Move the rows loaded in ``period`` to the archive, unchanged, and return their number."""
+    """Move the rows loaded in ``period`` to the archive, unchanged, and return their number.
+
+    The ledger stays as it is, so a backlog does not load the files of these rows again.
+    """
     store.create(archive_of(table), _ARCHIVE)
     with store.transaction() as transaction:
         return _move(transaction, table, archive_of(table), period)

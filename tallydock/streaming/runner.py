@@ -19,6 +19,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # That statistic costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A stateful stream turns this off for its own plan. The joins on a batch need it for hot keys.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
