@@ -45,10 +45,13 @@ class Folder:
             stream.close()
 
     def write_text(self, relative: str, text: str) -> None:
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         """Write a new file. An existing one is an error."""
         stream = self._fs.create(self._path(relative), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
