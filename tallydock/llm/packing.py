@@ -75,7 +75,10 @@ class OpenWindows:
         level = self.best_level(piece.length)
         window = self._take(level) if level else []
         window.append(piece)
-        level += piece.length
+        return self.put_back(window, level + piece.length)
+
+    def put_back(self, window: Window, level: int) -> Window | None:
+        """Keep a window open, unless it is full. Then it is returned."""
         if level == self.capacity:
             return window
         self._windows[level].append(window)
@@ -104,8 +107,8 @@ def pack_documents(
     """Cut documents into :data:`PIECES` and give each its place in a sequence.
 
     A document is its ids and then ``end_id``. It first fills as many sequences of its own as it
-    can, and the rest is placed whole. Windows still open at the end of a task, or when there are
-    ``max_open_windows``, are topped up with cuts from the emptiest, so that all but one are full.
+    can, and the rest is placed whole. Windows still open at the end of a task, or beyond
+    ``max_open_windows``, are topped up with cuts from the emptiest, so a task leaves one unfilled.
     Without ``top_up`` they are left to be padded. Sequence ids are unique but not consecutive.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also a repeated one and one with
@@ -131,8 +134,9 @@ def pack_documents(
                 for start in range(0, document.length, capacity):
                     if full := windows.place(document.part(start, start + capacity)):
                         closed.append(full)
-                if windows.counts.sum() >= max_open_windows:
-                    closed.extend(close_all())
+                if windows.counts.sum() > max_open_windows:
+                    *fuller, emptiest = close_all()
+                    closed += filter(None, [*fuller, windows.put_back(emptiest, _level(emptiest))])
             yield zip(*_piece_rows(closed, sequence_ids))
         if sequence_ids:
             yield zip(*_piece_rows(close_all(), sequence_ids))
@@ -156,11 +160,15 @@ def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int =
     )
 
 
+def _level(window: Window) -> int:
+    return sum(piece.length for piece in window)
+
+
 def _topped_up(fullest_first: list[Window], capacity: int) -> Iterator[Window]:
     waiting = deque(fullest_first)
     while waiting:
         window = waiting.popleft()
-        room = capacity - sum(piece.length for piece in window)
+        room = capacity - _level(window)
         while room and waiting:
             piece = waiting[-1].pop()
             if piece.length > room:
