@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import read_corpus_table
 from tallydock.llm.exact_dedup import exact_duplicates
 from tallydock.llm.packing import pack_documents
+from tallydock.llm.pieces import encode_pieces
+from tallydock.llm.quality import classify_quality
+from tallydock.llm.secret_scan import PATTERNS, RANDOM_KIND, secret_spans
 from tallydock.llm.simhash import near_duplicates
+from tallydock.llm.substring_dedup import remove_repeated_passages
 from tallydock.llm.tokenizing import tokenizer_path
+from tallydock.llm.top_k import quantized, top_inner_products
+from tallydock.llm.warc import read_archives, resolve_revisits, write_archives
+from tallydock.scratch import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+CRAWLED_AT = datetime(2025, 1, 1)
 
 EXACT_COPIES_SQL = r"""
     SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -21,6 +32,30 @@ EXACT_COPIES_SQL = r"""
         FROM documents)
     WINDOW same AS (PARTITION BY content)"""
 
+BEST_MATCHES_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scored AS (
+        SELECT query.vec_id AS query_id, other.vec_id,
+            list_inner_product(query.vector, other.vector)::BIGINT AS score
+        FROM vectors query JOIN vectors other ON other.vec_id <> query.vec_id
+        WHERE query.vec_id % 20 = 0)
+    SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scored
+    WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id)
+    QUALIFY rank <= 20"""
+
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+            min(page_id) OVER (PARTITION BY payload) AS first_id,
+            payload_bytes >= 100 AND page_id <> first_id AS revisits
+        FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))
+    SELECT page_id, payload_bytes, payload_digest,
+        if(revisits, 'revisit', 'response') AS record_type,
+        if(revisits, first_id, NULL) AS refers_to
+    FROM payloads"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
@@ -29,6 +64,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its matches of each pattern, a digest of those, and all of its secrets."""
+    found = secret_spans(read_corpus_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(named, ",")
+
+    by_pattern = F.filter("spans", lambda span: span["kind"] != RANDOM_KIND)
+    return found.select(
+        "doc_id",
+        *(count(pattern.kind).alias(f"n_{pattern.kind}") for pattern in PATTERNS),
+        _sha256(listed(by_pattern)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that the corpus itself has trained."""
+    return classify_quality(read_corpus_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -41,5 +101,45 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 greatest inner products, in 64ths, of every twentieth vector with all others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
+    return top_inner_products(queries, vectors, 20, exclude_own=True)
+
+
+def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the scratch folder, and describe what those hold."""
+    location = scratch_folder(spark)
+    write_archives(read_corpus_table(spark, data_dir, "pages"), location, CRAWLED_AT)
+    records = read_archives(spark, location).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        _sha256(F.col("payload")).alias("payload_digest"),
+    )
+    return resolve_revisits(records, "page_id", "payload_bytes", "payload_digest").select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that an earlier one has, and how much went."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _sha256(content: Column) -> Column:
     return F.sha2(content, 256)
