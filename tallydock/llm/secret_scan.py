@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import text_or_empty, texts_of
 from tallydock.llm.randomness import battery, combined_p_value, infer_encoding
-from tallydock.llm.spans import matches, replace_spans, using
+from tallydock.llm.spans import keep_stretches, matches, uncovered, using
 
 MIN_TOKEN_LENGTH = 20
 
@@ -70,7 +70,7 @@ def redact_secrets(
     """
 
     def masked(spans: Column) -> Column:
-        return replace_spans(F.col("text"), spans["secret_start"], spans["end"], mask)
+        return keep_stretches(F.col("text"), uncovered(spans["secret_start"], spans["end"]), mask)
 
     cut_offs = clearing_cut_offs(docs, false_discovery_rate)
     return docs.withColumn("text", using(_spans(text_or_empty(), cut_offs), masked))
@@ -96,7 +96,7 @@ def clearing_cut_offs(docs: DataFrame, false_discovery_rate: float) -> dict[str,
         .withColumn("allowed", false_discovery_rate * rank / F.sum("count").over(stratum))
         .where(p_value <= F.col("allowed"))
         .groupBy("stratum")
-        .agg(F.min("evidence"))
+        .agg(F.least(F.min("evidence"), F.ceil(-F.log10(F.max("allowed")) * _STEPS_PER_DECADE)))
     )
     return dict(cut_offs.collect())
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MATCHES = "array<struct<start: int, end: int, found: string>>"
-_ORDER_MARK = codecs.BOM_UTF32_BE
 _SUM_BLOCK = 128
 
 
@@ -35,24 +34,34 @@ def matches(text: Column, regex: str) -> Column:
     return using(F.regexp_extract_all(text, F.lit(regex), 0), locate)
 
 
-def replace_spans(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
-    """Replace the stretches that some spans cover. They may overlap and come in any order.
+def uncovered(starts: Column, ends: Column) -> Column:
+    """The stretches before, between and after some spans, which may overlap and come in any order.
 
     With starts and ends sorted apart, text is uncovered just where an end precedes the next start.
+    The ``end`` of the last stretch is null.
     """
-    kept_from = F.array_prepend(F.sort_array(ends), 0)
-    kept_to = F.array_append(F.sort_array(starts), F.length(text))
+    stretches = F.zip_with(
+        F.array_prepend(F.sort_array(ends), 0),
+        F.sort_array(starts),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+    return F.filter(stretches, lambda it: it["end"].isNull() | (it["start"] <= it["end"]))
+
+
+def keep_stretches(text: Column, stretches: Column, separator: str) -> Column:
+    """The :func:`uncovered` parts of a text, joined. With null for them, the text is unchanged."""
 
     def kept(wide: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            part = wide.substr(4 * start + 1, 4 * (end - start))
+        def part(stretch: Column) -> Column:
+            start, end = 4 * stretch["start"], F.coalesce(4 * stretch["end"], F.length(wide))
             # The decoder takes a leading byte-order mark for its own, so it is given one.
-            return F.when(start <= end, F.decode(F.concat(F.lit(_ORDER_MARK), part), "UTF-32"))
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(start + 1, end - start))
+            return F.decode(marked, "UTF-32")
 
-        return F.array_join(F.zip_with(kept_from, kept_to, between), replacement)
+        return F.array_join(F.transform(stretches, part), separator)
 
     # At four bytes for every character, a place is found without reading the text up to it.
-    return F.when(F.size(starts) > 0, using(F.encode(text, "UTF-32"), kept)).otherwise(text)
+    return F.when(F.size(stretches) > 1, using(F.encode(text, "UTF-32"), kept)).otherwise(text)
 
 
 def _running_sums(values: Column) -> Column:

@@ -13,7 +13,7 @@ from tallydock.llm.corpus import identified, texts_of
 from tallydock.llm.jaccard import similar_components
 from tallydock.llm.joins import Groups, smaller_side, stored
 from tallydock.llm.paragraphs import Similarity, split_paragraphs
-from tallydock.llm.spans import replace_spans
+from tallydock.llm.spans import keep_stretches, uncovered
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
@@ -72,10 +72,11 @@ def remove_repeated_passages(
     are left out, other columns are ignored, and no rows give none.
     """
     repeats = repeated_paragraphs(docs, similarity, tile_size=tile_size)
-    spans = repeats.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = _hashed(docs).join(smaller_side(spans, F.size("spans") * 32), _DOCUMENT, "left")
-    kept = replace_spans(F.col("text"), F.col("spans.start"), F.col("spans.end"), "")
-    return marked.withColumn("kept", kept).select(
+    # A passage is many overlapping paragraphs, so what they leave is far less to carry to the text.
+    left = uncovered(F.collect_list("start"), F.collect_list("end"))
+    gaps = repeats.groupBy(*_DOCUMENT).agg(left.alias("gaps"))
+    marked = _hashed(docs).join(smaller_side(gaps, F.size("gaps") * 32), _DOCUMENT, "left")
+    return marked.withColumn("kept", keep_stretches(F.col("text"), F.col("gaps"), "")).select(
         "doc_id",
         F.col("kept").alias("text"),
         (F.length("text") - F.length("kept")).cast("long").alias("removed_chars"),
