@@ -9,23 +9,31 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydock.llm.spans import using
 
+# The characters of keys, from the commonest in prose and code to the rarest. Ranked so, ordinary
+# text crowds at one end of an alphabet, which gives the tests their power.
+_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+_BY_FREQUENCY = f"{_LETTERS}-_/{_LETTERS.upper()}{digits}+"
+
 # The alphabets in which keys are commonly written, from the smallest to the largest.
+_ALPHABETS = {
+    "hex": "0-9a-f",
+    "hex_upper": "0-9A-F",
+    "base32": "A-Z2-7",
+    "base36": "0-9a-z",
+    "base36_upper": "0-9A-Z",
+    "base62": "A-Za-z0-9",
+    "base64": "A-Za-z0-9+/",
+    "base64url": "A-Za-z0-9_-",
+}
 ENCODINGS = {
-    "hex": digits + "abcdef",
-    "hex_upper": digits + "ABCDEF",
-    "base32": "234567" + ascii_uppercase,
-    "base36": digits + ascii_lowercase,
-    "base36_upper": digits + ascii_uppercase,
-    "base62": digits + ascii_uppercase + ascii_lowercase,
-    "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
-    "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
+    name: "".join(re.findall(f"[{symbols}]", _BY_FREQUENCY)) for name, symbols in _ALPHABETS.items()
 }
 
 _EXPECTED_PER_CELL = 4

@@ -39,8 +39,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  spaces   at both\tends \n",
-    "It's İstanbul's ΟΔΟΣ, café and café: 3.14!  x  ​y",
-    "﻿\U0001f600 中文没有空格 \x00 ▁mark \U00020bb7",
+    "It's İstanbul's ΟΔΟΣ, café and café: 3.14!  x  \u200by",
+    "\ufeff\U0001f600 中文没有空格 \x00 ▁mark \U00020bb7",
     "ends<|endoftext|> and <s>starts</s> a|b",
     "x" * 3000,
 ]

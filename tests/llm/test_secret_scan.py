@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tallydock.llm.queries import secret_findings
 from tallydock.llm.randomness import ENCODINGS, battery, infer_encoding
 from tallydock.llm.secret_scan import clearing_cut_offs, redact_secrets, secret_spans
-from tallydock.llm.spans import replace_spans
+from tallydock.llm.spans import keep_stretches, uncovered
 from tests.building import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, odd_rows, plan_of, prose, words
 
 ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
 RULES = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-HEX, KEY = "3f9a1c07be52d846a0f3c9e17b5d2840", "q7Xw2LmZ9aKe4RtY0bNs6VhD1uJc8PfG"
+HEX = "3f9a1c07be52d846a0f3c9e17b5d2840"
+KEY = "".join(random.Random(0).choices(ENCODINGS["base62"], k=32))
 PARTS = [*"= :\"'\né\U0001f600", "Token", "api_key", "paſſword", "AKIA", "ABCD1234", "x.y", HEX[:13]]
 
 
@@ -66,7 +67,8 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
     ordinary = [
         *(word[: 20 + len(word) % 9] for word in long_words),
         *("-" * 40, "internationalization_and_localization", "12345678901234567890123"),
-        *("abababababab1ababababababX", "org/apache/spark/sql/functions", "A" * 20_000),
+        *("xyxyxyxyxyxy1xyxyxyxyxyxyX", "org/apache/spark/sql/functions", "A" * 20_000),
+        *("AbstractSingletonProxyFactoryBean", "how-to-train-your-model-in-2024"),
     ]
     rows = [(number, f"é {token}.") for number, token in enumerate([*secrets, *ordinary])]
     spans = dict(rows_of(secret_spans(documents(rows))))
@@ -104,7 +106,7 @@ def test_cut_offs_tighten_where_most_tokens_of_a_length_are_random(spark):
 
 def test_redaction_masks_secrets_and_nothing_else(spark):
     cases = {
-        f'﻿\U0001f600 token = "{HEX}" and {KEY}': '﻿\U0001f600 token = "#" and #',
+        f'\ufeff\U0001f600 token = "{HEX}" and {KEY}': '\ufeff\U0001f600 token = "#" and #',
         f"{HEX}\nPassword: hunter22 AKIA{'Z7' * 8}.": "#\nPassword: # #.",
         prose(200, seed=1): prose(200, seed=1),
     }
@@ -115,8 +117,9 @@ def test_redaction_masks_secrets_and_nothing_else(spark):
 
 
 def test_overlapping_spans_are_replaced_once(spark):
-    replaced = replace_spans(F.lit("0123456789"), F.lit([8, 1, 2]), F.lit([10, 6, 3]), "#")
-    assert_rows(spark.range(1).select(replaced), [("0#67#",)])
+    stretches = uncovered(F.lit([8, 1, 2]), F.lit([10, 6, 3]))
+    replaced = keep_stretches(F.lit("0123456789"), stretches, "#")
+    assert_rows(spark.range(1).select(replaced.alias("text")), [("0#67#",)])
 
 
 def test_no_documents_give_no_rows(spark):

@@ -12,7 +12,7 @@ from tallydock.llm.tokenizing import SegmentMemo, TextEncoder, tokenizer_path
 from tallydock.llm.workers import utf8_bytes
 from tests.llm.samples import ODD_TEXTS, prose
 
-PARTS = [*"aB7é'.,!<|s \n\t  ́\x1c", "'ll", "  ", "<|endoftext|>"]
+PARTS = [*"aB7é'.,!<|s \n\t  \u0301\x1c", "'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), max_size=5)
 
 
