@@ -81,7 +81,7 @@ class TextEncoder:
         self._memo = SegmentMemo(self._encode_whole)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._classes = _byte_classes(unbreakable="'" + "".join(added))
-        parts = ["a", "The", "é", "7", ".", ",", "'s", " ", "  ", "\n", " "]
+        parts = ["a", "The", "é", "7", ".", ",", "'s", " ", "  ", "\n", "\u00a0"]
         trials = pa.array(["x".join(map("".join, product(parts, repeat=3))), *added])
         self._allows_cuts = self._encode_cut(trials).equals(self._encode_whole(trials))
 

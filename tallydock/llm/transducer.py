@@ -32,7 +32,7 @@ _CODE_POINTS = 0x110000
 _NO_PIECE = -1
 _FALLBACK_PENALTY = 10.0
 _REMEMBERED_STEPS = 300_000
-_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 class Transducer:
