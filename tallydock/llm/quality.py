@@ -31,6 +31,7 @@ from tallydock.llm.workers import map_batches, text_function, text_slices, trans
 _MEASURE_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 _MEASURE_WEIGHT = 0.3
 _SHAPES = 8**4
+_SHORT_WORDS = 20
 _DRAWS = 2**62
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
@@ -122,7 +123,8 @@ def _features(words: Words, dimensions: int) -> tuple[np.ndarray, np.ndarray, np
     """Sparse vectors as text, hashed feature and value.
 
     The features are each word and each word shape, by their share of the text, and each step that
-    one of the labellers' measures has reached.
+    one of the labellers' measures has reached. All mean little in a short text, so there words
+    count for less and steps have weights of their own.
     """
     classes = translated(words.data, BYTE_CLASSES)
     head, tail = words.starts, words.ends - 1
@@ -130,9 +132,11 @@ def _features(words: Words, dimensions: int) -> tuple[np.ndarray, np.ndarray, np
     for places in (head, np.minimum(head + 1, tail), np.maximum(tail - 1, head), tail):
         shapes = shapes * np.uint64(8) + classes[places]
     measured = measures(words)
-    share = 1 / measured.pop("words")[words.owner]
+    count = measured.pop("words")
+    share = 1 / np.maximum(count, _SHORT_WORDS)[words.owner]
     reached = np.hstack([figure[:, None] >= _MEASURE_STEPS for figure in measured.values()])
     step_owner, steps = np.nonzero(reached)
+    steps = 2 * steps + (count[step_owner] < _SHORT_WORDS)
 
     names = np.concatenate([words.hashes, shapes, (steps + _SHAPES).astype(np.uint64)])
     return (

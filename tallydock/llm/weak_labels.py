@@ -54,7 +54,7 @@ class Labeller:
 
 
 LABELLERS = (
-    Labeller("letters", good=0.88, junk=0.75),
+    Labeller("alphanumerics", good=0.88, junk=0.75, min_words=10),
     Labeller("symbols", good=0.02, junk=0.06),
     Labeller("capitals", good=0.2, junk=0.5, min_words=5),
     Labeller("plain_words", good=0.85, junk=0.65, min_words=5),
@@ -88,11 +88,11 @@ def measures(words: Words) -> dict[str, np.ndarray]:
     phrases, _ = _variety(np.where(place >= 2, np.roll(words.shingles(3), 2), words.hashes), words)
     return {
         "words": count,
-        "letters": of_bytes(letter, classes != SPACE),
+        "alphanumerics": of_bytes(wordlike, classes != SPACE),
         "symbols": of_bytes(classes == SYMBOL, classes != SPACE),
         "capitals": of_bytes(classes == UPPER, letter),
         "plain_words": of_words(wordlike[inner_head] & wordlike[inner_tail]),
-        "uncapitalized_words": of_words(letter[head] & (classes[head] != UPPER)),
+        "uncapitalized_words": of_words(wordlike[head] & (classes[head] != UPPER)),
         "commonest_word": commonest / np.maximum(count, 1),
         "vocabulary": np.log1p(distinct) / np.log1p(np.maximum(count, 1)),
         "echoed_words": of_words(echoes[0] | echoes[1]),
