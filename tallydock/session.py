@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_preferences_lock = Lock()
+_wanted_by: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -64,15 +69,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`overridden`, but whatever the session has set itself stays in force."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Like :func:`overridden`, but whatever the session has set itself stays in force.
+
+    Blocks in several threads may overlap. A setting lasts until the last that wants it has ended.
+    """
+    with _preferences_lock:
+        wanted = [n for n in settings if (spark, n) in _wanted_by or not spark.conf.get(n, None)]
+        for name in wanted:
+            if (spark, name) not in _wanted_by:
+                spark.conf.set(name, settings[name])
+            _wanted_by[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _preferences_lock:
+            for name in wanted:
+                _wanted_by[spark, name] -= 1
+                if not _wanted_by[spark, name]:
+                    del _wanted_by[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
