@@ -106,15 +106,16 @@ def review_sample(raw: DataFrame, per_year: int = 20, seed: int = 0) -> DataFram
     """A uniform sample of exactly ``per_year`` rows from each year, or all of a smaller year.
 
     Rows are ranked by a hash of ``seed`` and their key, so the draw does not depend on how the
-    table is stored. Each task passes on only its own best rows of a year, which Spark arranges for
-    samples up to ``spark.sql.optimizer.windowGroupLimitThreshold``; larger ones are refused.
+    table is stored. The best rows of a year are first found among those of each input task, so
+    only these meet, whatever the size of the sample.
     """
-    largest = int(raw.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if per_year > largest:
-        raise ValueError(f"at most {largest} rows per year can be drawn")
-    year = F.col("observation_year")
-    draw = Window.partitionBy(year).orderBy(F.xxhash64(F.lit(seed), RECORD_ID), RECORD_ID)
-    drawn = raw.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_year)
+    year, rank = F.col("observation_year"), F.xxhash64(F.lit(seed), RECORD_ID)
+
+    def best(rows: DataFrame, *group: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(rank, RECORD_ID))
+        return rows.withColumn("place", place).where(F.col("place") <= per_year)
+
+    drawn = best(best(raw.withColumn("task", F.spark_partition_id()), year, F.col("task")), year)
     sizes = raw.groupBy(year.alias("year")).agg(F.count("*").alias("year_rows"))
     return drawn.join(sizes, year.eqNullSafe(F.col("year"))).select(*raw.columns, "year_rows")
 

@@ -1,5 +1,6 @@
 """The properties of plans and scratch space that matter only on a large cluster."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,7 +13,7 @@ from tallydock.operators.numbering import with_surrogate_key
 from tallydock.operators.validation import check_files
 from tallydock.plans import reports
 from tallydock.schemas import UNITS
-from tallydock.session import overridden
+from tallydock.session import overridden, preferring
 from tallydock.sources.tables import read_table
 from tests.building import archive, csv_text, frame
 from tests.comparison import assert_rows, rows_of
@@ -53,6 +54,20 @@ def test_a_sample_is_narrowed_in_each_task(spark, odd_dir, plan_of):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
+def test_a_sample_may_be_of_any_size(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_units")
+    assert_rows(review_sample(raw, per_year=5000).drop("year_rows"), rows_of(raw))
+
+
+def test_a_preferred_setting_lasts_until_its_last_user_ends(spark):
+    name = "spark.sql.files.minPartitionNum"
+    with ExitStack() as later:
+        with preferring(spark, {name: "3"}):
+            later.enter_context(preferring(spark, {name: "3"}))
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_tasks):
     copies = spark.range(0, 7000, numPartitions=14).selectExpr("id * 0 AS value")
     keyed = with_surrogate_key(copies, "key", ["value"])
