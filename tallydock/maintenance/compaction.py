@@ -27,7 +27,8 @@ def compact_table(
     """Rewrite the batches whose files average under half the target size. No row changes.
 
     Files are merged without a shuffle, and batches of large files are not even read. The swap is
-    one commit, so a stop at any point loses and doubles nothing.
+    one commit, so a stop at any point loses and doubles nothing. The old files then leave the
+    table's folder, as do any that an earlier job replaced.
     """
     with store.transaction() as transaction:
         files = _file_counts(store, transaction.batches(table))
@@ -40,6 +41,7 @@ def compact_table(
             if wanted < sum(files[batch] for batch in small):
                 transaction.append(table, transaction.read(table, small).coalesce(wanted))
                 transaction.withdraw(table, small)
+    store.retire_replaced(table)
     after = _file_counts(store, store.transaction().batches(table))
     report = CompactionReport(sum(files.values()), sum(after.values()))
     log.info("compacted %s from %d files to %d", table, report.files_before, report.files_after)

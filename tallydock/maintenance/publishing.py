@@ -38,7 +38,7 @@ def publish_by_year(
     """Write :func:`labelled_cells` to one subfolder per year, and return their number.
 
     With ``years``, only those are computed and replaced, and the files of the others stay as
-    they are.
+    they are. Replaced files leave the table's folder, so any Parquet reader can use it.
     """
     store.create(table, PUBLISHED)
     with store.transaction() as transaction:
@@ -49,4 +49,6 @@ def publish_by_year(
             transaction.delete_partitions(table, years)
         # Rebalancing gives each year few files, yet shares a large year between tasks.
         cells = labelled_cells(raw, industries, areas).hint("rebalance", "observation_year")
-        return transaction.append(table, cells)
+        published = transaction.append(table, cells)
+    store.retire_replaced(table)
+    return published

@@ -2,8 +2,8 @@
 
 Each write goes to a folder of its own, ``<table>/batch=<id>``, or to
 ``<table>/<column>=<value>/batch=<id>`` if the table is split by a column. The newest manifest under
-``_commits`` lists the batches that count. These are never changed or removed, so a reader keeps a
-consistent view and a writer may die at any point.
+``_commits`` lists the batches that count. These are never changed or removed, so a writer may die
+at any point, and a reader keeps a consistent view until the batches that were replaced are retired.
 
 A manifest appears by a rename. Several writers at once therefore need a file system that renames
 atomically, such as HDFS or a POSIX mount; on a plain object store, write from one job at a time.
@@ -37,6 +37,7 @@ class _Table:
     key: str | None
     partition_by: str | None
     batches: dict[str, int | None] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -79,13 +80,32 @@ class FolderStore(Store):
     def transaction(self) -> FolderTransaction:
         return FolderTransaction(self, self._latest())
 
+    def retire_replaced(self, table: str) -> None:
+        """Move the batches that commits replaced to ``_retired``, out of the table's folder.
+
+        Any Parquet reader then finds the table's rows there, but one that began before those
+        commits may fail. Nothing is deleted. If this stops midway, another call finishes the work.
+        """
+        replaced = set(self._latest().table(table).replaced)
+        for batch in filter(self.folder.count_children, replaced):
+            if not self.folder.rename(batch, f"_retired/{batch}"):
+                raise TableError(f"could not move {self.folder.uri(batch)} out of {table}")
+
+        def forget(manifest: _Manifest) -> None:
+            entry = manifest.table(table)
+            entry.replaced = [batch for batch in entry.replaced if batch not in replaced]
+
+        if replaced:
+            self._publish(forget)
+
     def unlisted_batches(self, table: str) -> list[str]:
         """Folders that were replaced or never committed, for a retention policy to expire.
 
         A running job may still be reading or writing them, so allow for the longest job.
         """
         entry = self._latest().table(table)
-        found = self.folder.find(f"{table}/*/batch=*" if entry.partition_by else f"{table}/batch=*")
+        pattern = f"{table}/*/batch=*" if entry.partition_by else f"{table}/batch=*"
+        found = self.folder.find(pattern) + self.folder.find(f"_retired/{pattern}")
         return [self.folder.uri(batch) for batch in found if batch not in entry.batches]
 
     def _latest(self) -> _Manifest:
@@ -224,6 +244,7 @@ class FolderTransaction(Transaction):
             for table in self._changed_tables:
                 entry = manifest.table(table)
                 kept = {b: key for b, key in entry.batches.items() if b not in self._withdrawn}
+                entry.replaced += [batch for batch in entry.batches if batch not in kept]
                 entry.batches = kept | self._added.get(table, {})
 
         # Only a conflict proves that the manifest did not appear. After any other error it may

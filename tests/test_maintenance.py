@@ -7,6 +7,7 @@ import pytest
 
 from tallydock import Period, maintenance
 from tallydock.errors import ConstraintError, VerificationError
+from tallydock.filesystem import literal_path
 from tallydock.maintenance.undo import archive_of
 from tallydock.schemas import RAW
 from tallydock.sinks.csv_export import export_csv, verify_export
@@ -30,6 +31,11 @@ def start(store, *batches):
         store.append("raw", table("raw_units", rows))
 
 
+def read_plainly(store, name):
+    rows = store.spark.read.parquet(literal_path(store.folder.uri(name)))
+    return rows.select(store.read(name).columns)
+
+
 def test_undone_loads_are_never_lost_and_can_be_restored(store):
     start(store, ROWS)
     with dying(store):
@@ -61,6 +67,18 @@ def test_compaction_changes_the_files_and_no_row(folder_store):
     report = maintenance.compact_table(folder_store, "raw")
     assert (report.files_before, report.files_after) == (files, 1)
     assert_rows(folder_store.read("raw"), rows)
+    assert_rows(read_plainly(folder_store, "raw"), rows)
+    assert len(read_plainly(folder_store, "raw").inputFiles()) == 1
+
+
+def test_a_compaction_that_stops_after_its_commit_is_finished_by_the_next(folder_store):
+    start(folder_store, ROWS[:1], ROWS[1:])
+    with dying(folder_store, after_commit=True):
+        maintenance.compact_table(folder_store, "raw")
+    assert_rows(folder_store.read("raw"), ROWS)
+    maintenance.compact_table(folder_store, "raw")
+    assert_rows(read_plainly(folder_store, "raw"), ROWS)
+    assert len(folder_store.unlisted_batches("raw")) == 2
 
 
 def test_publishing_a_year_again_leaves_the_files_of_the_others(folder_store):
@@ -76,6 +94,7 @@ def test_publishing_a_year_again_leaves_the_files_of_the_others(folder_store):
     revised = [(4, "A", "X", 2023, 9, 9, None), (5, "A", "", 2024, 9, 9, None)]
     after = publish(revised, years=[2024, -1])
     assert before & after == {file for file in before if "=2023/" in file}
+    assert_rows(read_plainly(folder_store, "cells"), rows_of(folder_store.read("cells")))
     assert_rows(
         folder_store.read("cells"),
         [
