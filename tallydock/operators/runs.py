@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.arrays import count_up_to
 from tallydock.scratch import materialize
 
 MAX_CUTS = 20_000
@@ -30,7 +31,7 @@ def state_periods(
     partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut_count = min(cut_count or 4 * partitions, MAX_CUTS)
     cuts = F.broadcast(_cuts(events, keys, max_events, cut_count))
-    cuts_passed = _count_up_to(F.col("_cuts"), F.col("valid_from"), 2 * cut_count)
+    cuts_passed = count_up_to(F.col("_cuts"), F.col("valid_from"), 2 * cut_count)
     sliced = events.join(cuts, list(keys), "left").select(
         *events.columns,
         F.when(F.isnotnull("_cuts"), cuts_passed).alias("_slice"),
@@ -58,16 +59,6 @@ def _cuts(events: DataFrame, keys: Sequence[str], max_events: int, cut_count: in
     return materialize(by_key.where(F.size("_cuts") > 0))
 
 
-def _count_up_to(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def _merge(periods: DataFrame, timeline: Window) -> DataFrame:
     """Let each open period last until the next one begins, and absorb it if the state is equal."""
     previous_end = F.lag("valid_to").over(timeline)

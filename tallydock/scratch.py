@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -59,11 +60,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the scratch space taken inside the block. DataFrames that rest on it end with it."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch space taken inside the block. DataFrames that rest on it end with it.
+
+    The function that this yields materializes a result outside the scope, so that it lasts.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_scope.reset, _scope.set(cleanup))
-        yield
+        yield partial(outside.run, materialize)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,17 +89,42 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_split(rows: DataFrame, column: str) -> Callable[[int], DataFrame]:
+    """Store ``rows`` apart by an integer column, to read those of one value without the others."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = Folder(spark, scratch_folder(spark))
+    # Rebalancing gives each value few files, yet shares a frequent one between tasks.
+    writer = rows.hint("rebalance", column).write.options(**_PARQUET_OPTIONS)
+    writer.parquet(folder.location, mode="append", partitionBy=column)
+
+    def having(value: int) -> DataFrame:
+        folder.make(f"{column}={value}")
+        return spark.read.schema(schema).parquet(literal_path(folder.uri(f"{column}={value}")))
+
+    return having
+
+
 def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialize the smaller side of a join, to be broadcast if it proves to fit ``max_bytes``.
 
     A larger one is joined by shuffle. Being a plain scan, it lets adaptive execution split the hot
-    keys of the other side, which it cannot do against an aggregate. Columns must not be nested.
+    keys of the other side, which it cannot do against an aggregate. The only nested columns
+    allowed are arrays of ``bigint``.
     """
+    return lookup_table_measured(rows, max_bytes)[0]
+
+
+def lookup_table_measured(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`lookup_table`, and evaluate aggregates during the same pass."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for name, column_type in rows.dtypes:
         if column_type == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    stored, measured = materialize_measured(rows, size=F.sum(row_bytes))
+        elif column_type == "array<bigint>":
+            row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
+    stored, measured = materialize_measured(rows, size=F.sum(row_bytes), **measures)
     allowed = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     needs_hint = _UNAIDED_BROADCAST_BYTES < (measured["size"] or 0) <= max_bytes
-    return F.broadcast(stored) if allowed and needs_hint else stored
+    return F.broadcast(stored) if allowed and needs_hint else stored, measured
