@@ -17,6 +17,14 @@ class ConstraintError(LoadError):
     """A value does not fit its column, or a key is null or repeated."""
 
 
+class GroupsRefusedError(ConstraintError):
+    """A database refused rows, and nothing was stored. ``causes`` has its message by group."""
+
+    def __init__(self, causes: dict[int, str]):
+        super().__init__(f"the database refused rows of {len(causes)} groups")
+        self.causes = causes
+
+
 class TableError(LoadError):
     """A table is missing, or its columns are not the ones a job writes."""
 

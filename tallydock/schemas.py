@@ -24,12 +24,16 @@ LAST_YEAR = 2024
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A nullable column. ``type`` is a Spark type name and ``max_length`` counts code points."""
+    """A nullable column. ``type`` is a Spark type name and ``max_length`` counts code points.
+
+    Long text may be of any size even in a database that limits the text it can compare.
+    """
 
     name: str
     type: str
     max_length: int | None = None
     defaults_to_load_time: bool = False
+    is_long_text: bool = False
 
     @property
     def is_integer(self) -> bool:

@@ -7,10 +7,10 @@ lets Spark write out of sight, in parallel, and then shows everything in one sma
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Self
+from typing import Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from tallydock.errors import WriteConflictError
 from tallydock.functions.values import timestamp_literal
 from tallydock.schemas import LOAD_TIME, TableSpec
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Period:
@@ -55,11 +57,20 @@ class Store(ABC):
     def transaction(self) -> Transaction:
         """Begin changes, to any of the tables, that take effect together or not at all."""
 
+    def commit(self, work: Callable[[Transaction], T]) -> T:
+        """Do ``work`` in a transaction of its own."""
+        with self.transaction() as transaction:
+            return work(transaction)
+
     def append(self, table: str, rows: DataFrame) -> int:
         """Add all of ``rows`` or none, and return their number."""
         with self.transaction() as transaction:
             return transaction.append(table, rows)
 
+    def insert(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` by the shortest way, on which a failure may leave some of them stored."""
+        return self.append(table, rows)
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
         with self.transaction() as transaction:
@@ -88,6 +99,21 @@ class Transaction(ABC):
     def set_counter(self, name: str, value: int) -> None:
         self._new_counters[name] = value
 
+    def version(self, table: str) -> int:
+        """How many transactions have changed a table."""
+        return self.counter(_version_counter(table)) or 0
+
+    def last_used_key(self, table: str, key: str) -> int:
+        """The greatest primary key that is stored or reserved, or 0 if none is."""
+        used = self.greatest_key(table, key), self.counter(reserved_counter(table))
+        return max((value for value in used if value is not None), default=0)
+
+    def reserve_keys(self, table: str, key: str, count: int) -> int:
+        """Keep the next ``count`` keys from all other writers, and return the key before them."""
+        last_used = self.last_used_key(table, key)
+        self.set_counter(reserved_counter(table), last_used + count)
+        return last_used
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The rows of a table, without this transaction's own changes."""
@@ -100,6 +126,13 @@ class Transaction(ABC):
     def append(self, table: str, rows: DataFrame) -> int:
         """Write ``rows`` now, to be shown at the commit, and return their number."""
 
+    def append_groups(self, table: str, rows: DataFrame, group: str) -> int:
+        """Like :meth:`append`, but without the ``bigint`` column ``group``.
+
+        If rules of the table's own refuse rows, the commit raises :class:`GroupsRefusedError`.
+        """
+        return self.append(table, rows.drop(group))
+
     @abstractmethod
     def delete(self, table: str, period: Period | None = None) -> None:
         """Remove the committed rows of a period, or all of them."""
@@ -141,5 +174,9 @@ class Transaction(ABC):
         return {name: current.get(name, 0) + 1 for name in versions} | self._new_counters
 
 
+def reserved_counter(table: str) -> str:
+    return f"last key reserved in {table}"
+
+
 def _version_counter(table: str) -> str:
     return f"version of {table}"

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallydock import Period
-from tallydock.errors import TableError, VerificationError, WriteConflictError
-from tallydock.schemas import RAW, STAGING, UNITS
+from tallydock.errors import ConstraintError, TableError, VerificationError, WriteConflictError
+from tallydock.schemas import RAW, STAGING, UNITS, TableSpec
 from tallydock.session import run_together
 from tallydock.sinks.database import COUNTERS_TABLE
 from tests.building import MONDAY, TUESDAY, frame
@@ -104,12 +104,25 @@ def test_appends_at_the_same_time_all_count(spark, store):
 
 def test_the_database_enforces_the_key_and_no_work_table_is_left(database_store):
     start(database_store, ROWS[3:])
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(ConstraintError, match="duplicate key"):
         database_store.append("raw", raw(ROWS))
     assert_rows(database_store.read("raw"), ROWS[3:])
     assert user_tables(database_store) == {"raw", COUNTERS_TABLE}
 
 
+def test_text_that_the_database_would_cut_is_refused(database_store):
+    database_store.create("notes", TableSpec.of(note="string"))
+    with pytest.raises(ConstraintError, match="would cut"):
+        database_store.append("notes", frame("note string", [("x" * 40_000,)]))
+
+
+def test_only_a_missing_table_counts_as_missing(database_store):
+    with database_store.connect() as database:
+        assert not database.has_table("raw") and not database.has_table("no.raw")
+    with pytest.raises(Py4JJavaError, match="No current connection"):
+        database.has_table("raw")
+
+
 def test_the_database_table_has_a_default_load_time_and_any_name(database_store):
     name = 'raw"; DROP TABLE x'
     database_store.create(name, RAW)
