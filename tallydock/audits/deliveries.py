@@ -18,7 +18,7 @@ from tallydock.scratch import materialize
 from tallydock.sources.deliveries import CsvSource, LandingFolder
 from tallydock.sources.headers import loose_names, read_headers
 from tallydock.sources.records import split_records
-from tallydock.sources.strict import with_fields
+from tallydock.sources.strict import irregular_fields
 
 # The usual field separators. A tie goes to the first.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
@@ -32,16 +32,22 @@ def file_inventory(landing: LandingFolder, listing: DataFrame) -> DataFrame:
     in_first_block = F.when(F.col("line_no.block") == 0, F.col("line_no.position"))
     # Spark hides a byte-order mark, but it shows as bytes that no line accounts for: one fewer if
     # the last line has no line feed.
-    unaccounted = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
+    unaccounted = F.max("part_size") - F.sum(F.octet_length("line_text") + 1)
     has_mark = unaccounted.between(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
     first_line = F.min_by(length, in_first_block) + has_mark.cast("int")
     contents = (
         landing.lines()
+        .groupBy("file_id", "part")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("part_size").alias("bytes"),
+            F.greatest(F.max(length), first_line).alias("longest"),
+        )
         .groupBy("file_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.max("file_size").alias("byte_count"),
-            F.greatest(F.max(length), first_line).alias("longest_line"),
+            F.sum("lines").alias("line_count"),
+            F.sum("bytes").alias("byte_count"),
+            F.max("longest").alias("longest_line"),
         )
     )
     return listing.join(contents, "file_id", "left").fillna(0, ["line_count", "byte_count"])
@@ -122,5 +128,5 @@ def duplicate_files(source: CsvSource, listing: DataFrame) -> DataFrame:
 
 def unloadable_fields(source: CsvSource) -> DataFrame:
     """Every field of a well-formed record that the raw table's types and lengths would refuse."""
-    records = with_fields(split_records(source.blocks(), UNITS).others, UNITS.names)
+    records = irregular_fields(split_records(source.blocks(), UNITS), UNITS.names)
     return refused_fields(records.select("file_id", "record_no", *UNITS.names), UNITS)

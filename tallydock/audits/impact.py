@@ -39,5 +39,5 @@ def delivery_impact(source: CsvSource, raw: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
     )
-    files = checked.files.select("file_id", (F.col("bad_count") == 0).alias("loadable"))
+    files = checked.files.select("file_id", F.isnull("cause").alias("loadable"))
     return files.join(counted, "file_id", "left").fillna(0, list(outcomes))

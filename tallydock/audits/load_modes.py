@@ -20,13 +20,13 @@ _CONTROLS = ("rows", "geographic", "economic")
 def load_reconciliation(source: CsvSource) -> DataFrame:
     """Per file, the rows and the sums of both counts that each load stores, and if they agree."""
     checked = check_files(source.blocks(), UNITS)
-    # The raw load stores the good records only of files with no bad one.
-    raw = _control_totals(checked.good, "raw").withColumn("bad_count", F.lit(0))
+    files = checked.files.withColumn("loadable", F.isnull("cause"))
+    raw = _control_totals(checked.good, "raw").withColumn("loadable", F.lit(True))
     staging = _control_totals(storable_rows(source.read_permissive()), "staging")
     totals = [f"{load}_{name}" for name in _CONTROLS for load in ("raw", "staging")]
     balanced = F.array(*totals[0::2]) == F.array(*totals[1::2])
     return (
-        checked.files.join(raw, ["file_id", "bad_count"], "left")
+        files.join(raw, ["file_id", "loadable"], "left")
         .join(staging, "file_id", "left")
         .fillna(0, totals)
         .select("file_id", "line_count", *totals, balanced.alias("balanced"))

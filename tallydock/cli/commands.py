@@ -40,6 +40,13 @@ def staging_load(run: Run) -> None:
     _list_refusals(run, loads.load_staging(*job, run.load_time, by_header=run.args.by_header))
 
 
+@command("--job-name", "--input", STORE, "--table", "--load-time", "--output")
+def staging_insert(run: Run) -> None:
+    """Append CSV files straight to a staging table, with no work table and no lock."""
+    job = (run.args.job_name, run.landing, run.store, run.table)
+    _list_refusals(run, loads.insert_staging(*job, run.load_time))
+
+
 @command("--job-name", "--input", STORE, "--table", "--load-time", "--output")
 def staging_refresh(run: Run) -> None:
     """Replace the content of a staging table by CSV files."""
@@ -184,6 +191,12 @@ def compact(run: Run) -> None:
     maintenance.compact_table(run.folder, run.table, run.args.file_bytes)
 
 
+@command("--folder", "--table")
+def retire(run: Run) -> None:
+    """Move the files that jobs replaced out of a table's folder, for plain Parquet readers."""
+    run.folder.retire_replaced(run.table)
+
+
 @command(STORE, "--table", "--data", "--to", "--target", "--years")
 def publish(run: Run) -> None:
     """Publish the current cells of a raw table, with their labels, in a subfolder per year."""

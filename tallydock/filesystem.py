@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallydock.functions.literals import array_literal
 
 
 class Folder:
@@ -75,6 +80,31 @@ class Folder:
         return self._fs.globStatus(glob) or []
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file of a scan, as ``value``. The names stay in the JVM, which has them."""
+    jvm, spark = scan.sparkSession._jvm, scan.sparkSession
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+
+
+def hidden_files(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
+    """The ``path`` of each file like ``_late.csv`` that a reader of ``locations`` passes over.
+
+    Markers without an extension, such as ``_SUCCESS``, and work in progress under a name that
+    starts with a dot or in a hidden folder are meant to be passed over, and are not listed.
+    """
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    settings, found = spark._jsparkSession.sessionState().newHadoopConf(), []
+    for level in locations:
+        system = path_class(level).getFileSystem(settings)
+        while system.globStatus(path_class(level)):
+            hidden = system.globStatus(path_class(f"{level}/_*.*")) or []
+            found += [status.getPath().toString() for status in hidden if status.isFile()]
+            level += "/[^_.]*"
+    return spark.range(1).select(F.explode(array_literal(found, "string")).alias("path"))
+
+
 def sees_all_local_names(spark: SparkSession) -> bool:
     """Outside a UTF-8 locale, Java silently leaves non-ASCII names out of a local listing."""
     return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"

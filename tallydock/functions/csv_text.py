@@ -1,4 +1,8 @@
-"""Standard CSV quoting: any double quote opens or closes quoting, and a doubled one is literal."""
+"""CSV text as column expressions.
+
+In standard quoting, any double quote opens or closes quoting, and a doubled one is literal. The
+permissive scan knows only a quote at the start of a field, and never looks beyond a line.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,21 @@ from tallydock.schemas import ColumnSpec, TableSpec
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
 _QUOTED_SECTION = r'"((?:[^"]++|"")*+)"'
+_LOOSE_FIELD = r'\G((?:"[^"]*+"?+)?+[^,]*+),?+'
+_LOOSELY_QUOTED = r'\A"([^"]*+)"?+\z'
+_ENDS_AFTER_INNER_QUOTES = r'(?<![^,])"[^",]*+"" ++[^ ",]"\z'
 
 
 def without_carriage_return(line: Column) -> Column:
     """A physical line less the carriage return of a CRLF ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Cutting bytes, not characters, leaves any invalid ones as they are.
+    shortened = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
+def has_bad_bytes(line: Column) -> Column:
+    """Whether a line holds invalid UTF-8 or a NUL, which no database takes for text."""
+    return ~F.is_valid_utf8(line) | line.contains("\0")
 
 
 def is_blank(line: Column) -> Column:
@@ -38,6 +52,23 @@ def split_fields(record: Column) -> Column:
     return F.transform(written, unquote)
 
 
+def split_loosely(line: Column) -> Column:
+    """The fields of a line as written, however many. A quoted one may hold commas."""
+    # Spark's CSV reader adds a quote to a last field like "a"" b", and so have loads with it.
+    closed = F.regexp_replace(line, _ENDS_AFTER_INNER_QUOTES, '$0"')
+    quoted = F.regexp_extract_all(closed, F.lit(_LOOSE_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def loose_text(field: Column) -> Column:
+    """A field of :func:`split_loosely` without the quotes around it, and null if that is empty.
+
+    One with further quotes stays as it is written.
+    """
+    unquoted = F.when(field.startswith('"'), F.regexp_replace(field, _LOOSELY_QUOTED, "$1"))
+    return F.when(~field.isin("", '"', '""'), unquoted.otherwise(field))
+
+
 def format_record(layout: TableSpec) -> Column:
     """The columns of ``layout`` as one record, quoted only where reading it back requires it."""
     return F.concat_ws(",", *[F.coalesce(_format_field(c), F.lit("")) for c in layout.columns])

@@ -1,16 +1,27 @@
 """Positions of rows within the task that reads them, known without a sort or a shuffle.
 
-They depend on how the input was split, so materialize them before using them more than once.
+They depend on how the input was split. To use them twice, materialize them or fix the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COUNTER_BITS = 33
 
 
+def with_fixed_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, shared out between tasks in the same way each time they are used.
+
+    Spark plans every use afresh, by the cores and settings of that moment and by a new sample for
+    ranges. This plans once. Nothing is stored, and a lost task is computed again from its input.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def position_in_task() -> Column:
     """0, 1, 2, ... over the rows for which this expression is evaluated, afresh in each task."""
     return F.monotonically_increasing_id().bitwiseAND((1 << _COUNTER_BITS) - 1)
@@ -22,6 +33,7 @@ def earlier_matches(condition: Column, position: Column) -> Column:
     ``position`` is a column that holds :func:`position_in_task`. Each branch has a counter of its
     own, which advances only on the rows that take it: a matching row reads the matches so far, and
     any other row subtracts the non-matches so far from its position. A window would give the same
-    numbers, at the price of shuffling and sorting every row.
+    numbers, at the price of shuffling and sorting every row. Spark does not promise this of its
+    counters, so callers compare them with totals.
     """
     return F.when(condition, position_in_task()).otherwise(position - position_in_task())

@@ -1,4 +1,7 @@
-"""Strict loads that keep the good records of a file with bad ones, and set the bad ones aside."""
+"""Strict loads that keep the good records of a file with bad ones, and set the bad ones aside.
+
+The quarantine has a row for each line of a bad record, so it takes records of any size.
+"""
 
 from __future__ import annotations
 
@@ -8,36 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.validation import CheckedFiles, check_files, check_records
-from tallydock.schemas import COUNTS, UNITS, TableSpec
+from tallydock.schemas import COUNTS, UNITS, ColumnSpec, TableSpec
 from tallydock.scratch import lookup_table, materialize, scratch_scope
 from tallydock.sinks.store import Store, Transaction
 from tallydock.sources.deliveries import CsvSource, as_source
+from tallydock.sources.record_texts import whole_texts
+from tallydock.sources.records import RECORD
 
 # What publishers print instead of a count that is withheld for confidentiality.
 SUPPRESSION_MARKS = ("..", "S")
 MAX_BAD_PERCENT = 1
 
-_BAD_RECORDS = TableSpec.of(reason="string", record_text="string")
-_OVERFLOW = TableSpec.of(block="bigint", position="bigint", text="string")
+_BAD_LINES = TableSpec.of(reason="string", line_no="bigint", continues="boolean").plus(
+    ColumnSpec("text", "string", is_long_text=True)
+)
+# No other reading of the counts mends these.
+_BEYOND_RECOVERY = ("open_quote", "field_count", "bad_bytes")
 
 
 def quarantine_of(table: str) -> str:
-    """The name of the table that holds the records kept out of ``table``, with reason and text."""
+    """The name of the table that holds the lines of the records kept out of ``table``."""
     return f"{table}_quarantine"
 
 
-def overflow_of(table: str) -> str:
-    """The name of the table that holds, line by line, quarantined texts too large for one value."""
-    return f"{table}_quarantine_overflow"
-
-
 def load_with_quarantine(source: CsvSource | str, store: Store, table: str) -> tuple[int, int]:
-    """Put each record into ``table`` or into its quarantine. Returns how many went to either."""
+    """Put each record into ``table`` or into its quarantine. Returns how many went to either.
+
+    In the quarantine, U+FFFD shows where a line had bytes that are not UTF-8.
+    """
     source = as_source(store.spark, source)
     _create_tables(store, table, source.id_type)
     with scratch_scope(), store.transaction() as transaction:
-        checked = check_files(source.blocks(), UNITS, keep_open_text=True)
-        return _store_records(transaction, table, checked)
+        checked = check_files(source.blocks(), UNITS)
+        (quarantined,) = checked.files.agg(F.sum("bad_count")).first()
+        return _store_records(transaction, table, checked), quarantined or 0
+
+
+def read_quarantine(store: Store, table: str) -> DataFrame:
+    """One row for each record kept out of ``table``, with ``reason`` and whole ``record_text``."""
+    return whole_texts(store.read(quarantine_of(table)), "reason")
 
 
 def replay_quarantine(
@@ -47,16 +59,14 @@ def replay_quarantine(
 
     Those that now pass move to ``table`` in one step, and are returned.
     """
-    quarantine, passes = quarantine_of(table), F.col("reason").isNull()
+    quarantine = quarantine_of(table)
     with store.transaction() as transaction:
-        held = transaction.read(quarantine)
-        unsplittable = F.when(F.col("reason").isin("open_quote", "oversized"), F.col("reason"))
-        texts = held.withColumn("fault", unsplittable).drop("reason")
-        checked = materialize(check_records(texts, UNITS, dict.fromkeys(COUNTS, null_marks)))
-        recovered = checked.where(passes).drop(*_BAD_RECORDS.names)
+        held = transaction.read(quarantine).where(~F.col("reason").isin(*_BEYOND_RECOVERY))
+        marks = dict.fromkeys(COUNTS, null_marks)
+        checked = check_records(held.withColumn("is_open", F.lit(False)), UNITS, marks)
+        recovered = materialize(checked.where(F.isnull("reason")).drop("reason"))
         if transaction.append(table, recovered):
-            transaction.delete(quarantine)
-            transaction.append(quarantine, checked.where(~passes).select(*held.columns))
+            transaction.delete_matching(quarantine, recovered.select(*RECORD))
     return recovered
 
 
@@ -70,30 +80,26 @@ def load_within_limit(
     """
     source = as_source(store.spark, source)
     _create_tables(store, table, source.id_type)
-    checked = check_files(source.blocks(), UNITS, keep_open_text=True)
     status = (
         F.when(F.col("bad_count") == 0, "clean")
         .when(F.col("bad_count") * 100 <= F.col("record_count") * max_bad_percent, "tolerated")
         .otherwise("rejected")
     )
-    verdicts = lookup_table(
-        checked.files.select("file_id", "record_count", "bad_count", status.alias("status"))
-    )
-    admitted = checked.only(verdicts.where(F.col("status") != "rejected"))
-    with store.transaction() as transaction:
-        _store_records(transaction, table, admitted)
-    return verdicts
+    with scratch_scope() as keep, store.transaction() as transaction:
+        checked = check_files(source.blocks(), UNITS)
+        verdicts = lookup_table(
+            checked.files.select("file_id", "record_count", "bad_count", status.alias("status"))
+        )
+        _store_records(transaction, table, checked.only(verdicts.where("status != 'rejected'")))
+        return keep(verdicts)
 
 
 def _create_tables(store: Store, table: str, file_id_type: str) -> None:
     store.create(table, UNITS.traced(file_id_type))
-    store.create(quarantine_of(table), _BAD_RECORDS.traced(file_id_type))
-    store.create(overflow_of(table), _OVERFLOW.traced(file_id_type))
+    store.create(quarantine_of(table), _BAD_LINES.traced(file_id_type))
 
 
-def _store_records(transaction: Transaction, table: str, checked: CheckedFiles) -> tuple[int, int]:
-    accepted = transaction.append(table, checked.good)
-    quarantined = transaction.append(quarantine_of(table), checked.bad)
-    if not checked.bad.where(F.isnull("record_text")).isEmpty():
-        transaction.append(overflow_of(table), checked.overflow)
-    return accepted, quarantined
+def _store_records(transaction: Transaction, table: str, checked: CheckedFiles) -> int:
+    bad_lines = checked.bad.withColumn("text", F.make_valid_utf8("text"))
+    transaction.append(quarantine_of(table), bad_lines)
+    return transaction.append(table, checked.good)

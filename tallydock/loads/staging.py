@@ -7,6 +7,7 @@ that is one scan and one write, with no shuffle.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,7 +27,7 @@ from tallydock.operators.shaping import (
 )
 from tallydock.schemas import AREA_YEAR, DATA_COLUMNS, LOAD_TIME, RECORD_ID, STAGING
 from tallydock.session import TUNING, preferring
-from tallydock.sinks.store import Period, Store, Transaction
+from tallydock.sinks.store import Period, Store
 from tallydock.sources.deliveries import CsvSource, as_source
 from tallydock.sources.headers import read_by_header
 
@@ -60,6 +61,41 @@ def load_staging(
     return _run(job_name, source, store, table, load_time, by_header=by_header)
 
 
+def insert_staging(
+    job_name: str,
+    source: CsvSource | str,
+    store: Store,
+    table: str,
+    load_time: datetime | None = None,
+) -> StagingReport:
+    """Like :func:`load_staging`, but by :meth:`Store.insert`, for a table that others write too.
+
+    A run that fails may leave rows behind, which :func:`retry_staging` replaces.
+    """
+    parsed, load_time = _begin(job_name, source, store, table, load_time)
+    with preferring(store.spark, TUNING):
+        return store_rows(store.insert, table, parsed, load_time)
+
+
+def load_staging_in_steps(
+    job_name: str,
+    source: CsvSource,
+    files: DataFrame,
+    store: Store,
+    table: str,
+    load_time: datetime | None = None,
+    *,
+    files_per_step: int,
+) -> Iterator[StagingReport]:
+    """One run over the ``file_id`` values in ``files`` that commits, and reports, step by step.
+
+    Readers get the first rows of a long run early. If it stops, :func:`retry_staging` repeats it.
+    """
+    _, load_time = _begin(job_name, source, store, table, load_time)
+    for _, part in source.in_steps(files.select("file_id"), files_per_step):
+        yield store_rows(store.append, table, part.read_permissive(), load_time)
+
+
 def refresh_staging(
     job_name: str,
     source: CsvSource | str,
@@ -103,13 +139,13 @@ def refused_rows(parsed: DataFrame, load_time: datetime | None = None) -> DataFr
 
 
 def store_rows(
-    transaction: Transaction, table: str, parsed: DataFrame, load_time: datetime
+    append: Callable[[str, DataFrame], int], table: str, parsed: DataFrame, load_time: datetime
 ) -> StagingReport:
     """Append :func:`storable_rows`, counting the refused ones on the way."""
     checked = limit_lengths(to_staging(parsed, load_time), STAGING)
     seen = Observation()
     counted = checked.observe(seen, F.count("refused_column").alias("refused"))
-    rows_stored = transaction.append(table, project(_accepted(counted), STAGING))
+    rows_stored = append(table, project(_accepted(counted), STAGING))
     if rows_refused := seen.get["refused"]:
         log.warning("%d rows were refused as too long for %s", rows_refused, table)
     return StagingReport(load_time, rows_stored, rows_refused, _refused(checked))
@@ -137,19 +173,32 @@ def _run(
     period: Period | None = None,
 ) -> StagingReport:
     """With ``replace``, the new rows take the place of those of ``period``, or else of all."""
+    parsed, load_time = _begin(job_name, source, store, table, load_time, by_header)
+    with preferring(store.spark, TUNING), store.transaction() as transaction:
+        if replace:
+            transaction.delete(table, period)
+        report = store_rows(transaction.append, table, parsed, load_time)
+    log.info("%s: stored %d rows with load time %s", job_name, report.rows_stored, load_time)
+    return report
+
+
+def _begin(
+    job_name: str,
+    source: CsvSource | str,
+    store: Store,
+    table: str,
+    load_time: datetime | None,
+    by_header: bool = False,
+) -> tuple[DataFrame, datetime]:
+    """Create the table and log a preview. Returns the permissive scan and the run's load time."""
     if not job_name:
         raise ValueError("a job name is required")
     source, load_time = as_source(store.spark, source), resolve_load_time(load_time)
     store.create(table, STAGING)
     parsed = read_by_header(source) if by_header else source.read_permissive()
     sample = describe_preview(project(to_staging(parsed, load_time), STAGING))
-    log.info("%s: loading into %s\n%s", job_name, table, sample)
-    with preferring(store.spark, TUNING), store.transaction() as transaction:
-        if replace:
-            transaction.delete(table, period)
-        report = store_rows(transaction, table, parsed, load_time)
-    log.info("%s: stored %d rows with load time %s", job_name, report.rows_stored, load_time)
-    return report
+    log.info("%s: loading into %s at %s\n%s", job_name, table, load_time, sample)
+    return parsed, load_time
 
 
 def _accepted(checked: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallydock import loads
 from tallydock.functions.values import timestamp_literal
 from tallydock.loads import staging
-from tallydock.loads.quarantine import quarantine_of
 from tallydock.loads.raw import FILES_PER_STEP, ledger_of
 from tallydock.operators.cells import current_cells, is_withdrawal
 from tallydock.operators.constraints import key_violations
@@ -27,6 +26,7 @@ from tallydock.plans.rules_sql import (
 )
 from tallydock.plans.trial import LOADED_AT, MID_YEAR, trial_copy, trial_store
 from tallydock.schemas import DATA_COLUMNS, LOAD_TIME, RAW, STAGING
+from tallydock.scratch import materialize
 from tallydock.session import run_together
 from tallydock.sources.deliveries import LineArchive
 from tallydock.sources.tables import read_archive, read_table
@@ -40,7 +40,7 @@ def raw_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_backlog(*backlog, files_per_step=half, max_steps=1)
     loads.load_backlog(*backlog)
     loads.load_backlog(*backlog)
-    return store.read(ledger_of("raw")).drop("cause", LOAD_TIME)
+    return store.read(ledger_of("raw")).drop("bad_lines", "first_bad_line", "cause", LOAD_TIME)
 
 
 BACKLOG_LEDGER_SQL = f"""
@@ -143,7 +143,7 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, from the accepted table or, with its reason and text, from the quarantine."""
     store = trial_store(spark)
     loads.load_with_quarantine(read_archive(spark, data_dir), store, "units")
-    quarantined = store.read(quarantine_of("units"))
+    quarantined = loads.read_quarantine(store, "units")
     return store.read("units").unionByName(quarantined, allowMissingColumns=True)
 
 
@@ -201,7 +201,7 @@ FROM raw_units
 def staging_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows, numbered from 1 in the order of their values."""
     rows = staging.storable_rows(read_archive(spark, data_dir).read_permissive(), LOADED_AT)
-    return staging.with_staging_keys(project(rows, STAGING))
+    return staging.with_staging_keys(materialize(project(rows, STAGING)))
 
 
 STAGING_KEYS_SQL = f"""

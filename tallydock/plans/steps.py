@@ -14,6 +14,7 @@ from tallydock.operators.validation import check_files
 from tallydock.plans.rules_sql import DATA, PERMISSIVE_RULES, STAGING_COLUMNS, STAMP, STRICT_RULES
 from tallydock.plans.trial import LOADED_AT, trial_copy, trial_store
 from tallydock.schemas import CELL, COUNTS, DATA_COLUMNS, RECORD_ID, STAGING, UNITS
+from tallydock.scratch import materialize
 from tallydock.sources.strict import read_strict
 from tallydock.sources.tables import read_archive, read_table
 
@@ -84,7 +85,7 @@ STAMPED_SQL = f"WITH {PERMISSIVE_RULES} SELECT *, {STAMP} FROM scanned"
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good record, numbered in file order onward from the raw table's greatest key."""
     greatest = read_table(spark, data_dir, "raw_units").agg(F.max(RECORD_ID)).first()[0]
-    records = check_files(read_archive(spark, data_dir).blocks(), UNITS).good
+    records = materialize(check_files(read_archive(spark, data_dir).blocks(), UNITS).good)
     return with_surrogate_key(records, RECORD_ID, ["file_id", "record_no"], (greatest or 0) + 1)
 
 

@@ -6,19 +6,32 @@ Every job takes either. Both read one large file with many tasks.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallydock.filesystem import literal_path
-from tallydock.functions.csv_text import is_blank, without_carriage_return
-from tallydock.functions.positions import position_in_task
+from tallydock.filesystem import hidden_files, input_files, literal_path
+from tallydock.functions.csv_text import (
+    is_blank,
+    loose_text,
+    split_loosely,
+    without_carriage_return,
+)
+from tallydock.functions.positions import position_in_task, with_fixed_tasks
+from tallydock.functions.values import bare_integer
+from tallydock.operators.numbering import with_total_before
 from tallydock.schemas import CSV_LAYOUT, TableSpec
-from tallydock.scratch import lookup_table, materialize_measured
+from tallydock.scratch import lookup_table, materialize_measured, materialize_split
+
+PathFunction = Callable[[Column], Column]
+_NewReader = Callable[[], DataFrameReader | DataStreamReader]
+
+MAX_NAMED_FILES = 200_000
 
 _LINES_PER_PEEKED_ROW = 100
+_MAX_PART_BYTES = 2**40
 
 
 class CsvSource(ABC):
@@ -31,13 +44,13 @@ class CsvSource(ABC):
     def id_type(self) -> str:
         """The Spark type of ``file_id``."""
 
-    @abstractmethod
     def read_permissive(self, layout: TableSpec = CSV_LAYOUT) -> DataFrame:
         """``file_id`` and the fields of every data line, bound to ``layout`` by position.
 
         Blank lines and each file's header are skipped, the header unchecked. No line is refused:
         a field that is empty, missing or unreadable is null, and extra fields are dropped.
         """
+        return _parsed(self.data_lines(), layout)
 
     def peek(self, count: int) -> DataFrame:
         """Any ``count`` rows of :meth:`read_permissive`, found with as little reading as may be."""
@@ -47,6 +60,14 @@ class CsvSource(ABC):
     def lines(self) -> DataFrame:
         """``file_id``, ``line_no`` and ``line_text``. ``line_no`` only orders a file's lines."""
 
+    @abstractmethod
+    def header_lines(self) -> DataFrame:
+        """``file_id`` and ``line_text`` of each file's first line that is not blank."""
+
+    @abstractmethod
+    def data_lines(self) -> DataFrame:
+        """The same of all later lines that are not blank, each without its line ending."""
+
     @abstractmethod
     def blocks(self) -> DataFrame:
         """``file_id``, ``block`` and ``line_text``.
@@ -55,10 +76,38 @@ class CsvSource(ABC):
         Ascending ``block`` is file order.
         """
 
+    def offered_files(self) -> DataFrame | None:
+        """Each ``file_id``, if there may be files that yield no line, and if it ``is_hidden``."""
+        return None
+
     @abstractmethod
     def only(self, files: DataFrame) -> CsvSource:
         """This source, narrowed to the ``file_id`` values in ``files``."""
 
+    def in_steps(
+        self, files: DataFrame, files_per_step: int, max_steps: int | None = None
+    ) -> Iterator[tuple[DataFrame, CsvSource]]:
+        """Yield ``files`` step by step, in the order of their columns, each time with a source.
+
+        The source is gone through once, however many steps there are.
+        """
+        counted = files.withColumn("_one", F.lit(1))
+        numbered, total = with_total_before(counted, "_before", "_one", files.columns)
+        step_count = len(range(0, total, files_per_step)[:max_steps])
+        step = F.floor(F.col("_before") / files_per_step).alias("step")
+        steps = numbered.select(*files.columns, step).where(F.col("step") < step_count)
+        if step_count == 1:
+            chosen = lookup_table(steps.drop("step"))
+            yield chosen, self.only(chosen)
+        elif step_count:
+            files_of = materialize_split(steps, "step")
+            source_of = self._split(lookup_table(steps.select("file_id", "step")))
+            yield from ((files_of(number), source_of(number)) for number in range(step_count))
+
+    @abstractmethod
+    def _split(self, steps: DataFrame) -> Callable[[int], CsvSource]:
+        """For each ``step``, this source narrowed to its ``file_id`` values."""
+
 
 def path_as_id(path: Column) -> Column:
     return path
@@ -69,90 +118,144 @@ class LandingFolder(CsvSource):
 
     ``location`` is a file, a folder (read with its subfolders), a glob or a list of those.
     ``identify`` derives ``file_id`` from a file's full path; by default the path is the id.
+
+    A large delivery may come in parts of up to a terabyte, cut between lines after its header and
+    appearing all at once. They count as one file if ``identify`` gives them one id and
+    ``part_number`` numbers them from 0.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str | Sequence[str],
-        identify: Callable[[Column], Column] = path_as_id,
+        identify: PathFunction = path_as_id,
+        part_number: PathFunction | None = None,
     ):
         if not location:
             raise ValueError("an input path is required")
         self.spark = spark
         self.location = location if isinstance(location, str) else list(location)
         self._identify = identify
+        self._part_number = part_number
 
     @property
     def id_type(self) -> str:
         return self.spark.range(0).select(self._identify(F.lit(""))).dtypes[0][1]
 
-    def read_permissive(self, layout: TableSpec = CSV_LAYOUT) -> DataFrame:
-        return self._csv(self.spark.read, layout)
-
     def stream_permissive(self, max_bytes_per_batch: int) -> DataFrame:
         """:meth:`read_permissive` as a stream that takes each file once, whole."""
-        return self._csv(stream_reader(self.spark, max_bytes_per_batch), CSV_LAYOUT)
+        return _parsed(self._data_lines(self._stream_reader(max_bytes_per_batch)), CSV_LAYOUT)
 
     def lines(self) -> DataFrame:
-        """As for any source, with the ``file_size``. Spark drops a leading byte-order mark."""
+        """As for any source, with the ``part`` and its size. A leading byte-order mark is lost."""
         # Positions run on through all the blocks of a task, so they order lines within one only.
         line_no = F.struct(F.col("block"), position_in_task().alias("position"))
         return self._text(self.spark.read).select(
-            "file_id", line_no.alias("line_no"), "line_text", "file_size"
+            "file_id", line_no.alias("line_no"), "line_text", "part", "part_size"
+        )
+
+    def header_lines(self) -> DataFrame:
+        lines = with_fixed_tasks(self.blocks()).withColumn("position", position_in_task())
+        firsts = (
+            lines.where(~is_blank(F.col("line_text")))
+            .groupBy("file_id", "block")
+            .agg(F.min("position").alias("position"))
+            .groupBy("file_id")
+            .agg(F.min("block").alias("block"), F.min_by("position", "block").alias("position"))
         )
+        return lines.join(lookup_table(firsts), firsts.columns).select("file_id", "line_text")
+
+    def data_lines(self) -> DataFrame:
+        return self._data_lines(lambda: self.spark.read)
 
     def blocks(self) -> DataFrame:
-        return self._text(self.spark.read).drop("file_size")
+        return self._text(self.spark.read).drop("part", "part_size")
 
     def stream_blocks(self, max_bytes_per_batch: int) -> DataFrame:
         """:meth:`blocks` as a stream that takes each file once, whole."""
-        return self._text(stream_reader(self.spark, max_bytes_per_batch)).drop("file_size")
+        return self._text(self._stream_reader(max_bytes_per_batch)()).drop("part", "part_size")
+
+    def offered_files(self) -> DataFrame:
+        """Spark's scans pass over files of no bytes, and its readers cannot open hidden ones."""
+        locations = [self.location] if isinstance(self.location, str) else self.location
+        hidden = hidden_files(self.spark, locations).withColumn("is_hidden", F.lit(True))
+        paths = self._paths().withColumn("is_hidden", F.lit(False)).union(hidden)
+        return paths.select(self._identify(F.col("path")).alias("file_id"), "is_hidden").distinct()
 
     def listing(self) -> DataFrame:
         """``file_id``, ``object_key`` and ``arrived_at`` of each file. None is opened.
 
         Spark's scans pass over a file of no bytes, so its time of arrival is not known.
         """
-        files = self._binary_files()
         arrived_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-        times = files.select(_file_path().alias("object_key"), arrived_at.alias("arrived_at"))
-        uris = self.spark.createDataFrame(files.inputFiles(), "string")
-        path = _unescaped(F.regexp_replace("value", "^([^:]+):///", "$1:/"))
+        times = self._binary_files().select(_file_path().alias("path"), arrived_at.alias("time"))
         return (
-            uris.select(self._identify(path).alias("file_id"), path.alias("object_key"))
-            .join(times, "object_key", "left")
-            .select("file_id", "object_key", "arrived_at")
+            self._paths()
+            .join(times, "path", "left")
+            .groupBy(self._identify(F.col("path")).alias("file_id"))
+            .agg(F.min("path").alias("object_key"), F.max("time").alias("arrived_at"))
         )
 
     def only(self, files: DataFrame) -> CsvSource:
-        # Spark's reader takes paths, not a table of them. Naming them keeps other files unopened.
-        present = self._binary_files().select(self._file_id(), _file_path().alias("object_key"))
-        chosen = present.join(files, "file_id", "left_semi").select("object_key").collect()
-        if not chosen:
-            columns = f"file_id {self.id_type}, line_no bigint, line_text string"
-            return LineArchive(self.spark.createDataFrame([], columns))
-        paths = [literal_path(file.object_key) for file in chosen]
-        return LandingFolder(self.spark, paths, self._identify)
+        return self._at(self._identified_paths().join(files, "file_id", "left_semi"))
+
+    def _split(self, steps: DataFrame) -> Callable[[int], CsvSource]:
+        paths_of = materialize_split(self._identified_paths().join(steps, "file_id"), "step")
+        return lambda step: self._at(paths_of(step))
+
+    def _at(self, paths: DataFrame) -> CsvSource:
+        """Spark's reader takes paths, not a table of them. Naming them keeps other files unopened.
+
+        If there are too many to name, all files are read and the lines of the others dropped.
+        """
+        named = [literal_path(path) for (path,) in paths.select("path").take(MAX_NAMED_FILES + 1)]
+        if 0 < len(named) <= MAX_NAMED_FILES:
+            return LandingFolder(self.spark, named, self._identify, self._part_number)
+        if named:
+            return LineArchive(with_fixed_tasks(self.lines())).only(paths)
+        columns = f"file_id {self.id_type}, line_no bigint, line_text string"
+        return LineArchive(self.spark.createDataFrame([], columns))
+
+    def _paths(self) -> DataFrame:
+        uri = F.regexp_replace("value", "^([^:]+):///", "$1:/")
+        return input_files(self._binary_files()).select(_unescaped(uri).alias("path"))
+
+    def _identified_paths(self) -> DataFrame:
+        return self._paths().withColumn("file_id", self._identify(F.col("path")))
 
     def _binary_files(self) -> DataFrame:
         return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
 
-    def _csv(self, reader: DataFrameReader | DataStreamReader, layout: TableSpec) -> DataFrame:
-        rows = reader.csv(self.location, layout.ddl, header=True, recursiveFileLookup=True)
-        return rows.select(self._file_id(), *layout.names)
+    def _stream_reader(self, max_bytes_per_batch: int) -> _NewReader:
+        # A limit could put the parts of one delivery into different batches.
+        return lambda: stream_reader(self.spark, None if self._part_number else max_bytes_per_batch)
+
+    def _data_lines(self, reader: _NewReader) -> DataFrame:
+        # With a separator that no line holds, the CSV reader only skips headers and blank lines.
+        whole_lines = {"sep": "\r", "quote": "", "header": True, "recursiveFileLookup": True}
+        columns = self._file_id(), F.col("value").alias("line_text")
+        headed = reader().csv(self.location, "value string", **whole_lines)
+        if not self._part_number:
+            return headed.select(*columns)
+        later = reader().text(self.location, recursiveFileLookup=True).where(self._part() > 0)
+        filled = later.where(~is_blank(F.col("value"))).select(*columns)
+        return headed.where(self._part() == 0).select(*columns).union(filled)
 
     def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.location, lineSep="\n", recursiveFileLookup=True).select(
             self._file_id(),
-            F.col("_metadata.file_block_start").alias("block"),
+            (self._part() * _MAX_PART_BYTES + F.col("_metadata.file_block_start")).alias("block"),
             F.col("value").alias("line_text"),
-            F.col("_metadata.file_size").alias("file_size"),
+            self._part().alias("part"),
+            F.col("_metadata.file_size").alias("part_size"),
         )
 
     def _file_id(self) -> Column:
         return self._identify(_file_path()).alias("file_id")
 
+    def _part(self) -> Column:
+        return (self._part_number(_file_path()) if self._part_number else F.lit(0)).cast("long")
+
 
 class LineArchive(CsvSource):
     """Files kept as a table of ``file_id``, ``line_no`` and ``line_text``, one row per line.
@@ -169,23 +272,24 @@ class LineArchive(CsvSource):
     def id_type(self) -> str:
         return self._lines.dtypes[0][1]
 
-    def read_permissive(self, layout: TableSpec = CSV_LAYOUT) -> DataFrame:
-        filled = self._filled_lines()
-        headers = lookup_table(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-        return self._parse(filled.join(headers, ["file_id", "line_no"], "left_anti"), layout)
-
     def peek(self, count: int) -> DataFrame:
         # Finding the headers takes a full scan, but a line that follows another is surely none.
         first_seen = F.min("line_no").over(Window.partitionBy("file_id"))
         some = self._filled_lines().limit(count * _LINES_PER_PEEKED_ROW)
         data = some.withColumn("is_data", F.col("line_no") > first_seen).where("is_data")
-        parsed = self._parse(data.limit(count), CSV_LAYOUT)
+        parsed = _parsed(data.limit(count), CSV_LAYOUT)
         rows, measured = materialize_measured(parsed, rows=F.count("*"))
         return rows if measured["rows"] == count else super().peek(count)
 
     def lines(self) -> DataFrame:
         return self._lines
 
+    def header_lines(self) -> DataFrame:
+        return self._against_headers("left_semi")
+
+    def data_lines(self) -> DataFrame:
+        return self._against_headers("left_anti")
+
     def blocks(self) -> DataFrame:
         order = ("file_id", "line_no")
         ranges = self._lines.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -195,14 +299,18 @@ class LineArchive(CsvSource):
     def only(self, files: DataFrame) -> LineArchive:
         return LineArchive(self._lines.join(files, "file_id", "left_semi"))
 
+    def _split(self, steps: DataFrame) -> Callable[[int], CsvSource]:
+        lines_of = materialize_split(self._lines.join(steps, "file_id"), "step")
+        return lambda step: LineArchive(lines_of(step))
+
     def _filled_lines(self) -> DataFrame:
-        return self._lines.where(~is_blank(F.col("line_text")))
+        filled = self._lines.where(~is_blank(F.col("line_text")))
+        return filled.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
-    @staticmethod
-    def _parse(lines: DataFrame, layout: TableSpec) -> DataFrame:
-        fields = F.from_csv(without_carriage_return(F.col("line_text")), layout.ddl)
-        # A generator stops later filters from being pushed down, where each would parse again.
-        return lines.select("file_id", F.inline(F.array(fields)))
+    def _against_headers(self, how: str) -> DataFrame:
+        filled = self._filled_lines()
+        headers = lookup_table(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+        return filled.join(headers, ["file_id", "line_no"], how).drop("line_no")
 
 
 def as_source(spark: SparkSession, source: CsvSource | str) -> CsvSource:
@@ -210,9 +318,21 @@ def as_source(spark: SparkSession, source: CsvSource | str) -> CsvSource:
     return source if isinstance(source, CsvSource) else LandingFolder(spark, source)
 
 
-def stream_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+def stream_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
     """A reader that takes files however old. Spark would skip those a week behind the newest."""
-    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
+def _parsed(lines: DataFrame, layout: TableSpec) -> DataFrame:
+    texts = [loose_text(F.get("fields", i)).alias(name) for i, name in enumerate(layout.names)]
+    values = [
+        (bare_integer(F.col(c.name)) if c.is_integer else F.col(c.name)).alias(c.name)
+        for c in layout.columns
+    ]
+    split = lines.select("file_id", split_loosely(F.col("line_text")).alias("fields"))
+    # A generator stops later filters from being pushed down, where each would parse again.
+    return split.select("file_id", *texts).select("file_id", F.inline(F.array(F.struct(*values))))
 
 
 def _file_path() -> Column:

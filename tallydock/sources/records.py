@@ -3,11 +3,11 @@
 Spark's ``multiLine`` option gives each file to a single task. Here files stay splittable, because
 a line starts a record exactly if an even number of quotes comes before it:
 
-1. Each task counts lines and quotes as they pass, not knowing whether its blocks began inside
-   quoting.
-2. A running sum over one summary row per block settles that, and the block's first record number.
-3. Lines that are plain records take their number from the summary and go on without a shuffle.
-   Only the few others are grouped into records.
+1. In a first scan each task counts lines and quotes as they pass, not knowing whether its blocks
+   began inside quoting. It keeps one summary per block, and the few lines that are no plain record.
+2. A running sum over the summaries settles each block's state and its first record number.
+3. Plain records are read again where they lie, by the same tasks, and take their number from the
+   summary. They are neither copied nor shuffled.
 """
 
 from __future__ import annotations
@@ -17,62 +17,84 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.errors import VerificationError
 from tallydock.functions.csv_text import (
+    has_bad_bytes,
     is_plain_record,
     plain_values,
     split_plain,
     toggles_quoting,
     without_carriage_return,
 )
-from tallydock.functions.positions import earlier_matches, position_in_task
+from tallydock.functions.positions import earlier_matches, position_in_task, with_fixed_tasks
 from tallydock.schemas import TableSpec
-from tallydock.scratch import lookup_table, materialize
+from tallydock.scratch import lookup_table_measured, materialize
 
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+RECORD = ["file_id", "record_no"]
 
 # Room for the 128 MB blocks of some 200 TB. Beyond it, lines are shuffled to meet their summary.
 _MAX_SUMMARY_BYTES = 256 * 1024 * 1024
+_BLOCK = ["file_id", "block"]
 
 
 @dataclass(frozen=True)
 class Records:
     """The records of a set of files, each with ``file_id`` and a ``record_no`` from 1.
 
-    ``plain`` has those that are plainly valid, as typed columns. ``others`` has the rest, as
-    ``record_text`` and a ``fault``: ``open_quote`` if the file ends inside the record,
-    ``oversized`` or null. ``overflow`` has the lines of records too large for one value, ordered by
-    ``block`` and ``position``. ``files`` has ``line_count`` and ``record_count`` of each file with
-    any line. All can be used repeatedly without reading the files again.
+    ``plain`` has those that are plainly valid, as typed columns; using it reads the files again.
+    ``lines`` has the others line by line: the ``line_no`` in the file, the ``text``, whether it
+    ``continues`` a record, and whether that record ``is_open`` at the end of the file.
+    ``closed_lines`` may leave out the inner lines of open records, and is often cheaper.
+    ``files`` has ``line_count`` and ``record_count`` of each file with any line, and how many
+    ``bad_lines`` hold invalid UTF-8 or a NUL, with the ``first_bad_line``.
     """
 
     plain: DataFrame
-    others: DataFrame
-    overflow: DataFrame
+    lines: DataFrame
+    closed_lines: DataFrame
     files: DataFrame
 
 
-def split_records(blocks: DataFrame, layout: TableSpec, *, keep_open_text: bool = False) -> Records:
-    """Find the records after each header in the ``blocks()`` of a source.
+def split_records(blocks: DataFrame, layout: TableSpec) -> Records:
+    """Find the records after each header in the ``blocks()`` of a source, which must not change."""
+    lines = _count_along(with_fixed_tasks(blocks), layout)
+    survey = materialize(_survey(lines))
+    swallows = F.col("swallowed") > 0
+    summary, found = lookup_table_measured(
+        _settle(_summarize(survey)),
+        _MAX_SUMMARY_BYTES,
+        miscounted=F.bool_or(~F.col("counted_right")),
+        swallowing=F.bool_or(swallows),
+        swallowing_closed=F.bool_or(swallows & (F.col("file_toggles") > 1)),
+    )
+    if found["miscounted"]:
+        raise VerificationError("this version of Spark miscounts lines in the strict scan")
 
-    One stray quote turns the rest of a file into a single record. Such a record is always
-    reported, but its text is put together only if ``keep_open_text`` asks for it. A record that
-    covers more than ``MAX_RECORD_BYTES`` of whole blocks is too large for one value. It is reported
-    with a fault, and its text stays in lines.
-    """
-    lines = materialize(_count_along(blocks, layout))
-    summary = lookup_table(_settle(_summarize(lines)), _MAX_SUMMARY_BYTES)
-    placed = _place(lines, summary).where(F.col("record_no") > 0)
-    is_plain = F.col("looks_plain") & ~F.col("continues")
+    irregular = _place(survey.where(F.col("text").isNotNull()).join(summary, _BLOCK))
+    looking_plain = _place(_as_before(lines.where("looks_plain").join(summary, _BLOCK, "left")))
+    in_record = F.col("record_no") > 0
     plain = (
-        placed.where(is_plain)
+        looking_plain.where(in_record & ~F.col("continues"))
         .withColumn("fields", split_plain(F.col("text")))
-        .select("file_id", "record_no", *plain_values(F.col("fields"), layout))
+        .select(*RECORD, *plain_values(F.col("fields"), layout))
     )
-    files = summary.groupBy("file_id").agg(
-        F.sum("line_count").alias("line_count"), (F.sum("starts") - 1).alias("record_count")
+
+    # A line inside quoting may look like a plain record. Only then must it be read again.
+    stored, swallowed = (
+        some.where(in_record).select(*RECORD, "line_no", "text", "continues", "is_open")
+        for some in (irregular, looking_plain.where("continues"))
+    )
+    return Records(
+        plain,
+        stored.union(swallowed) if found["swallowing"] else stored,
+        stored.union(swallowed) if found["swallowing_closed"] else stored,
+        summary.groupBy("file_id").agg(
+            F.sum("line_count").alias("line_count"),
+            (F.sum("starts") - 1).alias("record_count"),
+            F.sum("bad_lines").alias("bad_lines"),
+            F.min("first_bad_line").alias("first_bad_line"),
+        ),
     )
-    others = _stitch(placed.where(~is_plain), keep_open_text)
-    return Records(plain, others, _overflow(placed), files)
 
 
 def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
@@ -80,29 +102,62 @@ def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
     text, position = F.col("text"), F.col("position")
     return (
         blocks.select(
-            "file_id",
-            "block",
+            *_BLOCK,
             position_in_task().alias("position"),
             without_carriage_return(F.col("line_text")).alias("text"),
         )
-        .withColumn("size", F.octet_length(text) + 1)
-        .withColumn("looks_plain", is_plain_record(text, layout))
+        .withColumn("looks_plain", is_plain_record(text, layout) & ~has_bad_bytes(text))
         .withColumn("toggles", ~F.col("looks_plain") & toggles_quoting(text))
-        .withColumn("flipped", earlier_matches(F.col("toggles"), position).bitwiseAND(1) == 1)
+        .withColumn("toggles_before", earlier_matches(F.col("toggles"), position))
+        .withColumn("flipped", F.col("toggles_before").bitwiseAND(1) == 1)
         .withColumn("flipped_before", earlier_matches(F.col("flipped"), position))
     )
 
 
-def _summarize(lines: DataFrame) -> DataFrame:
+def _survey(lines: DataFrame) -> DataFrame:
+    """A row for each irregular line, and one without text for a block's plain ones, by phase."""
+    own = [F.when(~F.col("looks_plain"), F.col(name)) for name in ("position", "text")]
+    counters = ("position", "toggles_before", "flipped_before")
+    return (
+        lines.groupBy(*_BLOCK, "flipped", "toggles", own[0].alias("own"), own[1].alias("text"))
+        .agg(
+            F.count("*").alias("line_count"),
+            *(F.min(name).alias(name) for name in counters),
+            *(F.max(name).alias(f"last_{name}") for name in counters),
+        )
+        .drop("own")
+    )
+
+
+def _summarize(survey: DataFrame) -> DataFrame:
     """One row per block: its totals, and where its task's counters stood when it began."""
-    return lines.groupBy("file_id", "block").agg(
-        F.count("*").alias("line_count"),
-        F.count_if("flipped").alias("flipped_count"),
-        F.count_if("toggles").alias("toggle_count"),
-        F.sum("size").alias("size"),
+    flipped, toggles = F.col("flipped"), F.col("toggles")
+    looks_plain, is_bad = F.isnull("text"), has_bad_bytes(F.col("text"))
+
+    def lines(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("line_count")).otherwise(0))
+
+    def advanced_once_for(counter: str, condition: Column) -> Column:
+        after = F.max(F.col(f"last_{counter}") + condition.cast("long"))
+        return after - F.min(counter) == lines(condition)
+
+    counted_right = (
+        advanced_once_for("position", F.lit(True))
+        & advanced_once_for("toggles_before", toggles)
+        & advanced_once_for("flipped_before", flipped)
+    )
+    return survey.groupBy(*_BLOCK).agg(
+        F.sum("line_count").alias("line_count"),
+        lines(flipped).alias("flipped_count"),
+        lines(toggles).alias("toggle_count"),
+        lines(looks_plain).alias("plain_count"),
+        lines(looks_plain & flipped).alias("flipped_plain_count"),
+        lines(is_bad).alias("bad_lines"),
+        F.min(F.when(is_bad, F.col("position"))).alias("first_bad_position"),
         F.min("position").alias("first_position"),
         F.min("flipped_before").alias("first_flipped_before"),
         F.min_by("flipped", "position").alias("first_flipped"),
+        counted_right.alias("counted_right"),
     )
 
 
@@ -115,26 +170,23 @@ def _settle(summary: DataFrame) -> DataFrame:
         return F.sum(name).over(so_far) - F.col(name)
 
     began_inside = in_earlier_blocks("toggle_count").bitwiseAND(1) == 1
-    ends_inside = F.sum("toggle_count").over(whole_file).bitwiseAND(1) == 1
-    # Blocks in which no record starts lie inside one record, and share their records_before.
-    swallowed = F.col("starts") == 0
-    same_record = Window.partitionBy("file_id", "records_before")
-    swallowed_bytes = F.sum(F.when(swallowed, F.col("size"))).over(same_record)
+    file_toggles = F.sum("toggle_count").over(whole_file)
+    last_record = F.sum("starts").over(whole_file) - 1
+    starts_in_task = _starts_among("first_position", "first_flipped_before")
+    plain_starts = _starts_among("plain_count", "flipped_plain_count")
     return (
         summary.withColumn("starts_flipped", F.col("first_flipped") != began_inside)
+        .withColumn("line_offset", in_earlier_blocks("line_count") - F.col("first_position") + 1)
         .withColumn("starts", _starts_among("line_count", "flipped_count"))
-        .withColumn("records_before", in_earlier_blocks("starts"))
         .select(
-            "file_id",
-            "block",
-            "line_count",
-            "starts",
-            "starts_flipped",
-            (
-                F.col("records_before") - _starts_among("first_position", "first_flipped_before")
-            ).alias("offset"),
-            F.when(ends_inside, F.sum("starts").over(whole_file) - 1).alias("open_record"),
-            (swallowed & (swallowed_bytes > MAX_RECORD_BYTES)).alias("oversized"),
+            *_BLOCK,
+            *("first_position", "line_count", "line_offset", "starts", "starts_flipped"),
+            *("bad_lines", "counted_right"),
+            (in_earlier_blocks("starts") - starts_in_task).alias("offset"),
+            (F.col("plain_count") - plain_starts).alias("swallowed"),
+            (F.col("first_bad_position") + F.col("line_offset")).alias("first_bad_line"),
+            file_toggles.alias("file_toggles"),
+            F.when(file_toggles.bitwiseAND(1) == 1, last_record).alias("open_record"),
         )
     )
 
@@ -145,28 +197,23 @@ def _starts_among(line_count: str, flipped_count: str) -> Column:
     return F.when(F.col("starts_flipped"), flipped).otherwise(F.col(line_count) - flipped)
 
 
-def _place(lines: DataFrame, summary: DataFrame) -> DataFrame:
-    """Give every line the number of its record. The header is record 0."""
-    continues = F.col("flipped") != F.col("starts_flipped")
-    starts_before = F.col("offset") + _starts_among("position", "flipped_before")
-    return lines.join(summary, ["file_id", "block"]).withColumns(
-        {"continues": continues, "record_no": starts_before - continues.cast("long")}
-    )
+def _as_before(lines: DataFrame) -> DataFrame:
+    """Fail on a line that lies outside the block in which the first scan counted it."""
+    in_block = (F.col("position") - F.col("first_position")).between(0, F.col("line_count") - 1)
+    message = F.format_string("file %s changed while it was being read", "file_id")
+    return lines.where(F.assert_true(in_block, message).isNull())
 
 
-def _stitch(lines: DataFrame, keep_open_text: bool) -> DataFrame:
-    """Join the lines of each record. Text that is left out never reaches the shuffle."""
-    is_open = F.col("record_no").eqNullSafe(F.col("open_record"))
-    left_out = F.col("oversized") if keep_open_text else F.col("oversized") | is_open
-    pieces = F.collect_list(F.when(~left_out, F.struct("block", "position", "text")))
-    text = F.concat_ws("\n", F.sort_array(pieces)["text"])
-    fault = F.when(F.bool_or(is_open), "open_quote").when(F.bool_or("oversized"), "oversized")
-    return lines.groupBy("file_id", "record_no").agg(
-        F.when(~F.bool_or(left_out), text).alias("record_text"), fault.alias("fault")
+def _place(lines: DataFrame) -> DataFrame:
+    """Number lines that have met their summary, and their records. The header is record 0."""
+    continues = F.col("flipped") != F.col("starts_flipped")
+    starts_before = F.col("offset") + _starts_among("position", "flipped_before")
+    record_no = starts_before - continues.cast("long")
+    return lines.withColumns(
+        {
+            "record_no": record_no,
+            "line_no": F.col("position") + F.col("line_offset"),
+            "continues": continues,
+            "is_open": record_no.eqNullSafe(F.col("open_record")),
+        }
     )
-
-
-def _overflow(lines: DataFrame) -> DataFrame:
-    record = ["file_id", "record_no"]
-    oversized = lines.where("oversized").select(*record).distinct()
-    return lines.join(oversized, record, "left_semi").select(*record, "block", "position", "text")

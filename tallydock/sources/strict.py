@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tallydock.errors import MalformedCsvError
 from tallydock.functions.csv_text import split_fields
 from tallydock.schemas import CSV_HEADER, text_layout
+from tallydock.scratch import lookup_table, materialize, materialize_measured
 from tallydock.sources.deliveries import CsvSource
-from tallydock.sources.records import split_records
+from tallydock.sources.record_texts import deciding_texts, whole_texts
+from tallydock.sources.records import RECORD, Records, split_records
 
 
 def read_strict(source: CsvSource, names: Sequence[str] = CSV_HEADER) -> DataFrame:
@@ -26,8 +28,23 @@ def read_strict(source: CsvSource, names: Sequence[str] = CSV_HEADER) -> DataFra
     fields. The fields of a faulty record are null.
     """
     records = split_records(source.blocks(), text_layout(names))
-    others = with_fields(records.others, names).drop("record_text")
-    return records.plain.unionByName(others, allowMissingColumns=True)
+    return records.plain.unionByName(irregular_fields(records, names), allowMissingColumns=True)
+
+
+def irregular_fields(records: Records, names: Sequence[str]) -> DataFrame:
+    """The whole fields, or the ``fault``, of the records that are not plain.
+
+    All lines of a long record are gathered only once it is known to have no fault.
+    """
+    lines, incomplete = records.closed_lines, F.col("abridged") & F.isnull("fault")
+    decided = with_fields(deciding_texts(lines, text_layout(names)), names).drop("record_text")
+    decided, found = materialize_measured(decided, incomplete=F.bool_or(incomplete))
+    complete = decided.where(~incomplete).drop("abridged")
+    if not found["incomplete"]:
+        return complete
+    wanted = lookup_table(decided.where(incomplete).select(*RECORD, "fault"))
+    long = whole_texts(materialize(lines.join(wanted, RECORD)), "fault")
+    return complete.unionByName(with_fields(long, names).drop("record_text"))
 
 
 def with_fields(texts: DataFrame, names: Sequence[str]) -> DataFrame:

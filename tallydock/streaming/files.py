@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.values import resolve_load_time
 from tallydock.loads.raw import RawLoader, report_failures
 from tallydock.loads.staging import storable_rows, store_rows
+from tallydock.operators.validation import check_files
 from tallydock.reports.totals import count_totals
 from tallydock.schemas import AREA_YEAR, RAW, STAGING, UNITS, TableSpec
 from tallydock.sinks.store import Store
@@ -40,7 +41,7 @@ def load_new_files(
         landing.stream_permissive(max_bytes_per_batch),
         checkpoint,
         store,
-        lambda transaction, parsed: store_rows(transaction, table, parsed, load_time),
+        lambda transaction, parsed: store_rows(transaction.append, table, parsed, load_time),
     )
 
 
@@ -60,12 +61,12 @@ def load_new_files_raw(
     spec = RAW.traced(landing.id_type)
     loader = RawLoader(store, table, spec, UNITS, resolve_load_time(load_time))
     loader.create_tables(landing.id_type)
-    run_available(
-        landing.stream_blocks(max_bytes_per_batch),
-        checkpoint,
-        store,
-        lambda transaction, blocks: report_failures(loader.store_files(transaction, blocks)),
-    )
+
+    def load(transaction: Transaction, blocks: DataFrame) -> None:
+        report_failures(loader.store_files(check_files(blocks, UNITS), ["file_id"], transaction))
+
+    stream = landing.stream_blocks(max_bytes_per_batch)
+    run_available(stream, checkpoint, store, load, commit=loader.commit)
 
 
 def keep_load_totals(

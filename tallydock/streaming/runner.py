@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -34,26 +35,31 @@ def run_available(
     apply_batch: Callable[[Transaction, DataFrame], object],
     *,
     stateful: bool = False,
+    commit: Callable[[Callable[[Transaction], None]], None] | None = None,
 ) -> None:
     """Hand what has arrived to ``apply_batch``, one transaction per micro-batch, and return.
 
     Spark runs a micro-batch again if it stopped before noting it in ``checkpoint``. The batch
     number is therefore committed together with the rows, and a batch that the store has seen is
     skipped. A ``stateful`` stream is an aggregation, and its batches hold the groups that changed.
+    ``commit`` takes the place of :meth:`Store.commit`.
     """
     spark = stream.sparkSession
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch: DataFrame, batch_id: int, transaction: Transaction) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"batches done by stream {query_id}"
-        with scratch_scope(), store.transaction() as transaction:
-            if batch_id >= (transaction.counter(progress) or 0):
-                with overridden(batch.sparkSession, _ADAPTIVE):
-                    apply_batch(transaction, batch)
-                transaction.set_counter(progress, batch_id + 1)
-            elif stateful:
-                # The state advances only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+        if batch_id >= (transaction.counter(progress) or 0):
+            with overridden(batch.sparkSession, _ADAPTIVE):
+                apply_batch(transaction, batch)
+            transaction.set_counter(progress, batch_id + 1)
+        elif stateful:
+            # The state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            (commit or store.commit)(partial(apply_once, batch, batch_id))
 
     settings = {
         **TUNING,

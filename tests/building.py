@@ -60,7 +60,7 @@ def land(folder: Path, files: Mapping[int, str]) -> LandingFolder:
     """Add files to a folder, named so that their ids can be read from their paths."""
     folder.mkdir(exist_ok=True)
     for file_id, text in files.items():
-        (folder / f"units (ā+b) {file_id}.csv").write_bytes(text.encode())
+        (folder / f"units (ā+b) {file_id}.csv").write_bytes(text.encode(errors="surrogateescape"))
     return LandingFolder(
         SparkSession.active(),
         str(folder),
@@ -68,6 +68,22 @@ def land(folder: Path, files: Mapping[int, str]) -> LandingFolder:
     )
 
 
+def land_in_parts(folder: Path, files: Mapping[int, str], lines_per_part: int) -> LandingFolder:
+    """Like :func:`land`, with each file cut into parts."""
+    folder.mkdir(exist_ok=True)
+    for file_id, text in files.items():
+        lines = [f"{line}\n" for line in text.split("\n")[:-1]]
+        for part, start in enumerate(range(0, len(lines), lines_per_part)):
+            content = "".join(lines[start : start + lines_per_part])
+            (folder / f"{file_id}.csv.{part}").write_bytes(content.encode())
+    return LandingFolder(
+        SparkSession.active(),
+        str(folder),
+        identify=lambda path: F.regexp_extract(path, r"(-?\d+)\.csv", 1).try_cast("long"),
+        part_number=lambda path: F.substring_index(path, ".", -1),
+    )
+
+
 def write_data_folder(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """Write every input table. Those not given are empty."""
     for name, ddl in SCHEMAS.items():

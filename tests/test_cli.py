@@ -2,7 +2,7 @@
 
 import shlex
 import uuid
-from unittest.mock import create_autospec, patch
+from unittest.mock import DEFAULT, create_autospec, patch
 
 import pytest
 
@@ -78,5 +78,6 @@ def test_every_command_has_the_options_that_its_job_needs(spark, landing, odd_di
     jobs = ("loads", "maintenance", "streaming", "deliveries", "load_modes", "export_csv")
     stand_ins = {job: create_autospec(getattr(commands, job)) for job in (*jobs, "log")}
     _, options = commands.COMMANDS[name]
-    with patch.multiple(commands, **stand_ins), patch.object(FolderStore, "read"):
+    any_table = patch.multiple(FolderStore, read=DEFAULT, retire_replaced=DEFAULT)
+    with patch.multiple(commands, **stand_ins), any_table:
         assert run(" ".join([name, *(values.get(option, "") for option in options)])) == 0

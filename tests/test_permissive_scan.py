@@ -6,6 +6,7 @@ from datetime import datetime
 
 from tallydock import LandingFolder
 from tallydock.audits.deliveries import file_dialects, file_inventory, header_check
+from tallydock.audits.load_modes import silent_null_audit
 from tallydock.sources import read_by_header
 from tests.building import HEADER, MONDAY, archive, csv_text, listing
 from tests.comparison import assert_rows, rows_of
@@ -23,12 +24,34 @@ def test_no_line_is_refused(source):
         'A,"X,2024,1,2': ("A", "X,2024,1,2", None, None, None),
         "# a note\r": ("# a note", None, None, None, None),
         ",,,,": (None,) * 5,
+        "A,X,2024,1,2" + ",9" * 21_000: ("A", "X", 2024, 1, 2),
+        '"A",X,2024,1,2' + ',"9"' * 21_000: ("A", "X", 2024, 1, 2),
+        'A,"a"" b",1': ("A", '"a"" b"', 1, None, None),
+        'A,"a"" b"': ("A", '"a"" b""', None, None, None),
+        'a"b, "c,d"': ('a"b', ' "c', None, None, None),
         HEADER: ("anzsic06", "Area", None, None, None),
     }
     files = {1: "\n  \n" + csv_text(*cases, "", "  \r"), 2: "any header\n"}
     assert_rows(source(files).read_permissive(), [(1, *row) for row in cases.values()])
 
 
+def test_all_permissive_readers_agree_on_what_an_integer_is(source):
+    kept = {"7": 7, "+7": 7, "-0": 0, '"007"': 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}
+    lost = ["２０２４", "٣", " 7", "7 ", "2147483648", "1.0", "1e3", "+", "--1", "1_0", "0x1"]
+    files = source({1: csv_text(*(f"A,X,{text},1,2" for text in [*kept, *lost]))})
+    years = list(zip([*kept.values(), *[None] * len(lost)]))
+    assert_rows(files.read_permissive().select("year"), years)
+    assert_rows(read_by_header(files).select("observation_year"), years)
+    assert_rows(silent_null_audit(files).select("field_text"), zip(lost))
+
+
+def test_too_many_files_to_name_are_still_chosen_exactly(landing, monkeypatch):
+    monkeypatch.setattr("tallydock.sources.deliveries.MAX_NAMED_FILES", 1)
+    files = landing({number: csv_text(f"A,X,{number},1,2") for number in range(4)})
+    chosen = files.only(listing({1: MONDAY, 3: MONDAY}))
+    assert_rows(chosen.read_permissive().select("file_id", "year"), [(1, 1), (3, 3)])
+
+
 def test_files_and_their_archive_read_alike(landing, many_tasks):
     files = odd_files(seed=3)
     for read in (lambda source: source.read_permissive(), read_by_header):

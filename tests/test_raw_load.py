@@ -6,16 +6,15 @@ from unittest.mock import patch
 
 import pytest
 
-from tallydock import LineArchive, loads
+from tallydock import LineArchive, loads, scratch
 from tallydock.errors import FailedFilesError, WriteConflictError
-from tallydock.loads.quarantine import overflow_of, quarantine_of
+from tallydock.loads.quarantine import quarantine_of
 from tallydock.loads.raw import RawLoader, ledger_of
 from tallydock.plans.loads import concurrent_raw_loads
 from tallydock.plans.trial import LOADED_AT
 from tallydock.schemas import RAW
 from tallydock.session import run_together
-from tallydock.sources import records
-from tests.building import MONDAY, TUESDAY, archive, csv_text, frame, listing, table
+from tests.building import HEADER, MONDAY, TUESDAY, archive, csv_text, frame, listing, table
 from tests.comparison import assert_rows, rows_of
 from tests.csv_model import raw_rows
 from tests.failures import dying, losing_first_attempts
@@ -82,7 +81,7 @@ def test_a_backlog_resumes_after_a_stop_or_a_crash_and_loads_no_file_twice(landi
     assert [backlog(max_steps=1), backlog(), backlog()] == [2, 2, 0]
     assert keys_of(store) == [(1, "C", 1), (2, "A", 1), (3, "A", 2)]
     assert_rows(
-        store.read(ledger_of("raw")).drop("ingestion_timestamp"),
+        store.read(ledger_of("raw")).drop("bad_lines", "first_bad_line", "ingestion_timestamp"),
         [
             (1, "loaded", 2, 2, 3, None, None),
             (2, "failed", 0, None, None, 2, "field_count"),
@@ -131,19 +130,87 @@ def test_a_replay_recovers_marked_counts_once_and_leaves_other_faults(landing, s
     assert_rows(store.read("units"), [(1, 1, "A", "X", 2024, 1, 2), recovered])
     reasons = {3: "not_integer", 4: "not_integer", 5: "open_quote"}
     assert_rows(
-        store.read(quarantine_of("units")),
+        loads.read_quarantine(store, "units"),
         [(1, number, reason, lines[number - 1]) for number, reason in reasons.items()],
     )
 
 
-def test_a_record_too_large_for_one_value_is_kept_line_by_line(landing, folder_store, many_tasks):
-    huge = ['A,"X', *map(str, range(3000)), '",2024,1,2']
-    files = landing({1: csv_text(*huge, "B,Y,2024,3,4")})
-    with patch.object(records, "MAX_RECORD_BYTES", 4000):
-        loads.load_with_quarantine(files, folder_store, "units")
-    assert_rows(folder_store.read("units"), [(1, 2, "B", "Y", 2024, 3, 4)])
-    assert_rows(folder_store.read(quarantine_of("units")), [(1, 1, "oversized", None)])
-    assert [row[-1] for row in sorted(rows_of(folder_store.read(overflow_of("units"))))] == huge
+def test_the_quarantine_keeps_a_record_line_by_line(landing, store):
+    lines = ['A,"X', *["A,X,2024,1,2"] * 300, "é" * 40_000, '",2024,1,2']
+    loads.load_with_quarantine(landing({1: csv_text(*lines, "B,Y,2024,3,4")}), store, "units")
+    assert_rows(store.read("units"), [(1, 2, "B", "Y", 2024, 3, 4)])
+    held = store.read(quarantine_of("units")).select("line_no", "text")
+    assert_rows(held, enumerate(lines, start=2))
+    assert_rows(loads.read_quarantine(store, "units"), [(1, 1, "too_long", "\n".join(lines))])
+
+
+def test_bad_bytes_fail_their_file_and_no_file_goes_unreported(landing, folder_store, tmp_path):
+    # The escape stands for the byte E9, which is no UTF-8.
+    texts = {1: "caf\udce9", 2: "a\0b", 3: "\ufffd"}
+    files = {n: csv_text("A,X,2024,1,2", f"A,{text},2024,1,2") for n, text in texts.items()}
+    files = landing(files | {4: "header\udce9\r\nA,X,2024,1,2\r\n", 5: ""})
+    (tmp_path / "landing" / "_late 6.csv").write_text(good_file("A", 1))
+    (tmp_path / "landing" / "_SUCCESS").touch()
+    with pytest.raises(FailedFilesError, match="1: bad_bytes in line 3"):
+        loads.load_raw(files, folder_store, "raw")
+    ledger = folder_store.read(ledger_of("raw"))
+    assert_rows(
+        ledger.select("file_id", "status", "rows_stored", "first_bad_line", "cause"),
+        [
+            *((file, "failed", 0, line, "bad_bytes") for file, line in [(1, 3), (2, 3), (4, 1)]),
+            (3, "loaded", 2, None, None),
+            (5, "loaded", 0, None, None),
+            (6, "failed", 0, None, "hidden_name"),
+        ],
+    )
+
+
+def test_a_load_copies_no_plain_line_and_frees_its_scratch(spark, landing, folder_store, tmp_path):
+    files, shared = landing({1: good_file("A", 500) + 'B,"two\nlines",2024,1,2\n'}), tmp_path / "s"
+
+    def stored_texts():
+        tables = (spark.read.parquet(str(folder)) for folder in shared.iterdir())
+        with_text = (rows.dropna() for rows in tables if "text" in rows.columns)
+        return sorted(text for rows in with_text for text in rows_of(rows, "text"))
+
+    def inspect():
+        assert stored_texts() == [('B,"two',), (HEADER,), ('lines",2024,1,2',)]
+
+    with patch.object(scratch, "shared_folder", lambda _: str(shared)), after_writing(inspect):
+        ledger = loads.load_raw(files, folder_store, "raw")
+    assert len(list(shared.iterdir())) == 1 and rows_of(ledger, "rows_stored") == [(501,)]
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_other_clients_get_keys_and_a_refused_file_fails_alone(landing, database_store, shared):
+    def execute(statement):
+        with database_store.connect() as database:
+            database.execute(statement)
+
+    database_store.create("raw", RAW)
+    execute('ALTER TABLE "raw" ADD CONSTRAINT owners_rule CHECK ("geographic_count" < 3)')
+    execute("""INSERT INTO "raw" ("anzsic_code") VALUES ('before')""")
+    files = landing({n: good_file(code, n % 2 + 2) for n, code in enumerate("ABCD")})
+    with pytest.raises(FailedFilesError, match="(?s)1: [^:]*OWNERS_RULE.*3: [^:]*OWNERS_RULE"):
+        loads.load_raw(files, database_store, "raw", shared=shared)
+    execute("""INSERT INTO "raw" ("anzsic_code") VALUES ('after')""")
+    keys, codes, _ = zip(*keys_of(database_store))
+    assert codes == ("before", "A", "A", "C", "C", "after")
+    assert shared or keys == (1, 2, 3, 4, 5, 6)
+
+
+def test_a_backlog_reads_the_archive_once_however_many_steps_it_takes(spark, folder_store):
+    files, lines_read = {n: good_file("A", 4) for n in range(6)}, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    lines, arrivals = archive(files).lines(), listing(dict.fromkeys(files, MONDAY))
+    source = LineArchive(lines.mapInArrow(counted, lines.schema))
+    assert loads.load_backlog(source, arrivals, folder_store, "raw", files_per_step=1) == 6
+    assert lines_read.value == 30 and len(keys_of(folder_store)) == 24
 
 
 def test_the_reject_limit_is_inclusive(landing, folder_store):
@@ -151,4 +218,4 @@ def test_the_reject_limit_is_inclusive(landing, folder_store):
     verdicts = loads.load_within_limit(landing(files), folder_store, "units", max_bad_percent=1)
     assert_rows(verdicts, [(1, 100, 1, "tolerated"), (2, 99, 1, "rejected"), (3, 0, 0, "clean")])
     assert rows_of(folder_store.read("units"), "file_id") == [(1,)] * 99
-    assert_rows(folder_store.read(quarantine_of("units")), [(1, 100, "field_count", "bad")])
+    assert_rows(loads.read_quarantine(folder_store, "units"), [(1, 100, "field_count", "bad")])

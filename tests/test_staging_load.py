@@ -83,11 +83,32 @@ def test_a_refresh_replaces_everything_unless_it_fails(landing, store):
 
 def test_a_retry_replaces_the_half_written_rows_of_its_own_run(landing, store):
     store.create("staging", STAGING)
-    store.append("staging", frame(STAGING.ddl, map(staged, [MONDAY, None, TUESDAY])))
-    loads.retry_staging("retry", landing({1: csv_text(*[LINE] * 3)}), store, "staging", TUESDAY)
+    store.append("staging", frame(STAGING.ddl, map(staged, [MONDAY, None])))
+    files = landing({number: csv_text(LINE) for number in range(3)})
+    run = ("nightly", files, files.listing(), store, "staging", TUESDAY)
+    commits = loads.load_staging_in_steps(*run, files_per_step=1)
+    next(commits)
+    with dying(store):
+        list(commits)
+    assert_rows(store.read("staging"), map(staged, [MONDAY, None, TUESDAY]))
+    loads.retry_staging("nightly", files, store, "staging", TUESDAY)
     assert_rows(store.read("staging"), map(staged, [MONDAY, None, *[TUESDAY] * 3]))
 
 
+@pytest.mark.parametrize("null_text", [True, False])
+def test_a_direct_insert_makes_no_table_and_waits_for_no_writer(landing, database_store, null_text):
+    store, lines = database_store, [LINE, *[",X,2024,1,2"] * null_text]
+    store.dialect.takes_null_text_from_spark = not null_text
+    store.create("staging", STAGING)
+    with store.connect() as other, other.atomically():
+        other.execute("""INSERT INTO "staging" ("anzsic_code") VALUES ('other')""")
+        report = loads.insert_staging("x", landing({1: csv_text(*lines)}), store, "staging", MONDAY)
+        tables = other.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tables == [("staging",)] and report.rows_stored == len(lines)
+    own_rows = [staged(MONDAY), (None, *staged(MONDAY)[1:])][: len(lines)]
+    assert_rows(store.read("staging"), [("other", *[None] * 6), *own_rows])
+
+
 def test_appending_new_rows_twice_adds_nothing(landing, store):
     files = landing({1: csv_text(LINE, LINE, "A,,,1,"), 2: csv_text(LINE, "A,X,2024,1,3")})
     assert loads.append_new_rows(files, store, "staging", MONDAY) == 3

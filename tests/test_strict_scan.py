@@ -5,13 +5,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallydock.errors import ConstraintError, MalformedCsvError
+from tallydock.audits.deliveries import file_inventory, unloadable_fields
+from tallydock.errors import ConstraintError, MalformedCsvError, VerificationError
 from tallydock.operators.constraints import refused_fields, require_valid_fields
 from tallydock.operators.validation import check_files
 from tallydock.schemas import DATA_COLUMNS, UNITS, text_layout
-from tallydock.sources import read_strict, require_well_formed
-from tests.building import HEADER, csv_text, frame
+from tallydock.session import overridden
+from tallydock.sources import read_by_header, read_strict, record_texts, require_well_formed
+from tallydock.sources.record_texts import whole_texts
+from tallydock.sources.records import split_records
+from tests.building import HEADER, MONDAY, csv_text, frame, land_in_parts, listing
 from tests.comparison import assert_rows, rows_of
+from tests.conftest import MANY_TASKS
 from tests.csv_model import refusal, stored_values, strict_records
 from tests.odd_tables import odd_files
 
@@ -65,9 +70,75 @@ def test_values_and_reasons_match_the_model(source):
         for file_id, content in files.items()
         for number, record in enumerate(strict_records(content), start=1)
     ]
-    checked = check_files(source(files).blocks(), UNITS, keep_open_text=True)
+    checked = check_files(source(files).blocks(), UNITS)
     assert_rows(checked.good, [(*at, *stored_values(r)) for *at, r in records if not refusal(r)])
-    assert_rows(checked.bad, [(*at, refusal(r), r.text) for *at, r in records if refusal(r)])
+    bad = [(*at, refusal(r), r.text) for *at, r in records if refusal(r)]
+    assert_rows(whole_texts(checked.bad, "reason"), bad)
+
+
+def sprawling_records():
+    """Records of hundreds of lines, valid and not, some with inner lines that look like records."""
+    blank, plain = "\n " * 400, "\nA,X,2024,1,2" * 400
+    return [
+        f'A,"X{plain}",2024,1,2',
+        f'A,X,"{blank}2024{blank}",1,"2{blank}"',
+        f'A,X,"{blank}\n20{blank}\n24\n",1,2',
+        f'A,X,"{blank}\n9999999999\n","{plain}",2',
+        'A,"X\nA,X,2024,1,2\n",2024,1,2',
+        f'A,"X{plain}\n",2024,"{plain}",2',
+        f'A,"X{plain}' + '\n"a,b"' * 400 + '\n",2024,1,2',
+        "B,Y,2024,3,4",
+        f'A,"stray{plain}',
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["900", "1000000"])
+def test_long_records_are_read_alike_whatever_the_split_size(spark, source, split_bytes):
+    content = csv_text(*sprawling_records())
+    records = [(1, number, r) for number, r in enumerate(strict_records(content), start=1)]
+    splitting = MANY_TASKS if split_bytes == "900" else {}
+    with overridden(spark, splitting | {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        files = source({1: content})
+        scanned, checked = read_strict(files), check_files(files.blocks(), UNITS)
+        refused = unloadable_fields(files).where("record_no = 1").select("fault", "field_text")
+    assert_rows(scanned, [(*at, *r.fields, r.fault) for *at, r in records])
+    assert_rows(refused, [("too_long", records[0][2].fields[1])])
+    assert_rows(checked.good, [(*at, *stored_values(r)) for *at, r in records if not refusal(r)])
+    bad = [(*at, refusal(r), r.text) for *at, r in records if refusal(r)]
+    assert_rows(whole_texts(checked.bad, "reason"), bad)
+
+
+def test_a_verdict_takes_few_lines_and_a_text_too_large_raises(landing, monkeypatch):
+    swallowed = "\nA,X,2024,1,2" * 5000
+    files = landing({7: csv_text(f'A,"X{swallowed}",2024,1,2')})
+    decided = record_texts.deciding_texts(split_records(files.blocks(), UNITS).lines, UNITS)
+    assert decided.first().record_text.count("\n") < 300
+    monkeypatch.setattr(record_texts, "MAX_VALUE_BYTES", 4000)
+    assert rows_of(check_files(files.blocks(), UNITS).files, "cause") == [("too_long",)]
+    with pytest.raises(MalformedCsvError, match="file 7, record 1"):
+        read_strict(files)
+
+
+def test_a_file_in_parts_reads_as_one(landing, tmp_path):
+    files = odd_files(seed=5) | {50: csv_text(*sprawling_records()[4:5] * 9)}
+    whole, parts = landing(files), land_in_parts(tmp_path / "parts", files, lines_per_part=4)
+    arrivals = listing(dict.fromkeys(files, MONDAY))
+    reads = [read_strict, read_by_header, lambda source: file_inventory(source, arrivals)]
+    for read in (*reads, lambda source: source.read_permissive()):
+        assert_rows(read(parts), rows_of(read(whole)))
+
+
+def test_counters_that_do_not_count_as_expected_are_noticed(landing, monkeypatch):
+    monkeypatch.setattr("tallydock.sources.records.earlier_matches", lambda _, position: position)
+    with pytest.raises(VerificationError):
+        read_strict(landing({1: csv_text('A,"two\nlines",2024,1,2', "B,Y,2024,3,4")}))
+
+
+def test_a_file_that_changes_between_the_scans_is_noticed(landing):
+    records = read_strict(landing({1: csv_text("A,X,2024,1,234")}))
+    landing({1: csv_text(",,,,", ",,,,", ",,,,")})
+    with pytest.raises(Exception, match="file 1 changed"):
+        records.collect()
 
 
 def test_the_last_line_needs_no_line_feed(landing):
