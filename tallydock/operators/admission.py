@@ -2,25 +2,25 @@
 
 A batch fails if an earlier one that was stored took one of its keys, and whether that one was
 stored may depend on a still earlier one. Grouping and joins settle everything but such chains.
-What is left, a row per batch and set of rivals, is walked in order, one range of batches per task.
+Those are walked in order: independent ones side by side, and a long one stretch by stretch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.keys import FINGERPRINT, fingerprint
+from tallydock.operators.graphs import connected_components
 from tallydock.operators.groups import with_group_least
-from tallydock.scratch import lookup_table, materialize, materialize_measured
+from tallydock.operators.numbering import with_total_before
+from tallydock.scratch import lookup_table, materialize, materialize_measured, materialize_split
 
-# What a task holds at ease. Smaller ranges would cut a long chain more often, at one pass per cut.
-CLAIMS_PER_TASK = 1_000_000
+# Walking so many takes about as long as starting the jobs of another turn.
+CLAIMS_PER_TASK = 20_000
 
 
 def failed_batches(
@@ -66,47 +66,73 @@ def _contested(claims: DataFrame) -> DataFrame:
 
 
 def _outbid_batches(claims: DataFrame, claims_per_task: int) -> DataFrame:
-    """Each pass settles the first range, and in the others all that waits on no earlier one."""
-    losers = []
-    while True:
-        claims, size = materialize_measured(claims, claims=F.count("*"))
-        ranges = (
-            with_group_least(claims, ["key"], F.col("batch_id"), spread_by=["batch_id"])
-            .select("batch_id", "key", "group_least")
-            .repartitionByRange(size["claims"] // claims_per_task + 1, "batch_id")
-            .sortWithinPartitions("batch_id")
-        )
-        is_waiting = F.isnull("admitted")
-        verdicts, left = materialize_measured(_walk_ranges(ranges), waiting=F.count_if(is_waiting))
-        losers.append(verdicts.where(~F.col("admitted")).select("batch_id"))
-        if not left["waiting"]:
-            return reduce(DataFrame.unionByName, losers)
-        taken = claims.join(verdicts.where("admitted"), "batch_id", "left_semi")
-        waiting = claims.join(verdicts.where(is_waiting), "batch_id", "left_semi")
-        blocked = materialize(waiting.join(taken, "key", "left_semi").select("batch_id").distinct())
-        losers.append(blocked)
-        claims = waiting.join(blocked, "batch_id", "left_anti")
-
-
-def _walk_ranges(ranges: DataFrame) -> DataFrame:
-    """Per batch, whether it is ``admitted``: null if that depends on an earlier range."""
-
-    # Nested, so that it travels to the executors by value and they need not import this package.
-    def walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        claims = (claim for chunk in chunks for claim in zip(*chunk.to_pydict().values()))
-        taken, perhaps_taken, batch_ids, verdicts = set(), set(), [], []
-        for batch_id, own_claims in groupby(claims, lambda claim: claim[0]):
-            _, keys, first_claimants = zip(*own_claims)
-            batch_ids.append(batch_id)
-            if not taken.isdisjoint(keys):
-                verdicts.append(False)
-            elif min(first_claimants) < batch_ids[0] or not perhaps_taken.isdisjoint(keys):
-                verdicts.append(None)
-                perhaps_taken.update(keys)
-            else:
-                verdicts.append(True)
-                taken.update(keys)
-        columns = [pa.array(batch_ids, pa.int64()), pa.array(verdicts, pa.bool_())]
-        yield pa.record_batch(columns, ["batch_id", "admitted"])
-
-    return ranges.mapInArrow(walk, "batch_id bigint, admitted boolean")
+    """A batch that is the first to want each of its keys is stored, and blocks all its rivals."""
+    claims = materialize(claims)
+    is_first = F.bool_and(F.col("batch_id") == F.col("group_least")).alias("is_first")
+    firsts = _with_first_claimant(claims).groupBy("batch_id").agg(is_first).where("is_first")
+    firsts = lookup_table(firsts.select("batch_id"))
+    others = claims.join(firsts, "batch_id", "left_anti")
+    blocked, undecided = _against(others, taken=claims.join(firsts, "batch_id", "left_semi"))
+    in_chains = _losers_in_chains(_contested(undecided), claims_per_task)
+    return reduce(DataFrame.union, in_chains, blocked)
+
+
+def _losers_in_chains(claims: DataFrame, claims_per_task: int) -> Iterator[DataFrame]:
+    """All chains advance together, by one stretch per turn. A turn reads only its own claims."""
+    claims, size = materialize_measured(claims, claims=F.count("*"))
+    if size["claims"] <= claims_per_task:
+        yield _walk(claims.withColumn("chain", F.lit(0)))
+        return
+    claims, size = materialize_measured(_in_turns(claims, claims_per_task), last=F.max("turn"))
+    claims_of = materialize_split(claims, "turn")
+    taken = claims.select("key", "last_turn").limit(0)
+    for turn in range(size["last"] + 1):
+        blocked, free = _against(claims_of(turn), taken)
+        losers = materialize(_walk(free).union(blocked))
+        won = free.join(losers, "batch_id", "left_anti").select(*taken.columns)
+        taken = materialize(taken.union(won).where(F.col("last_turn") > turn))
+        yield losers
+
+
+def _in_turns(claims: DataFrame, claims_per_task: int) -> DataFrame:
+    """Add each claim's ``chain`` of rivals, its ``turn`` there, and its key's ``last_turn``."""
+    rivalries = _with_first_claimant(claims).select("batch_id", "group_least")
+    chains = connected_components(rivalries).toDF("batch_id", "chain")
+    batches = claims.groupBy("batch_id").count().join(chains, "batch_id")
+    batches, _ = with_total_before(batches, "before", "count", ["chain", "batch_id"])
+    batches = with_group_least(batches, ["chain"], F.col("before"), spread_by=["batch_id"])
+    turn = F.floor((F.col("before") - F.col("group_least")) / claims_per_task).alias("turn")
+    claims = claims.join(lookup_table(batches.select("batch_id", "chain", turn)), "batch_id")
+    return with_group_least(claims, ["key"], -F.col("turn"), spread_by=["batch_id"]).select(
+        *claims.columns, (-F.col("group_least")).alias("last_turn")
+    )
+
+
+def _walk(claims: DataFrame) -> DataFrame:
+    """The batches that lose when those of each ``chain`` are offered in order."""
+
+    def offer(state: Column, batch: Column) -> Column:
+        lost = state.withField("losers", F.array_append(state["losers"], batch["batch_id"]))
+        won = state.withField("taken", F.concat(state["taken"], batch["keys"]))
+        return F.when(F.arrays_overlap(state["taken"], batch["keys"]), lost).otherwise(won)
+
+    nothing = F.array().cast("array<bigint>")
+    in_order = F.sort_array(F.collect_list(F.struct("batch_id", "keys")))
+    end = F.aggregate(in_order, F.struct(nothing.alias("taken"), nothing.alias("losers")), offer)
+    return (
+        claims.groupBy("chain", "batch_id")
+        .agg(F.collect_list(F.col("key").cast("long")).alias("keys"))
+        .groupBy("chain")
+        .agg(end["losers"].alias("losers"))
+        .select(F.explode("losers").alias("batch_id"))
+    )
+
+
+def _with_first_claimant(claims: DataFrame) -> DataFrame:
+    return with_group_least(claims, ["key"], F.col("batch_id"), spread_by=["batch_id"])
+
+
+def _against(claims: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batches that want a key which is taken, and the claims of all others."""
+    blocked = lookup_table(claims.join(taken, "key", "left_semi").select("batch_id").distinct())
+    return blocked, claims.join(blocked, "batch_id", "left_anti")

@@ -1,11 +1,13 @@
 """Batches that bring their own keys, against a model that offers them one by one."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tallydock.errors import ConstraintError
 from tallydock.loads import load_batches
+from tallydock.operators import admission
 from tallydock.operators.admission import failed_batches
 from tallydock.operators.constraints import require_new_keys
 from tests.building import frame, table
@@ -45,6 +47,15 @@ def test_chains_and_crowds_across_many_tasks_match_the_model(many_tasks):
     assert_rows(failed.select("batch_id"), zip(failing_one_by_one(batches, [1000])))
 
 
+@pytest.mark.parametrize(("chains", "length", "turns"), [(1, 101, 4), (12, 20, 1)])
+def test_chains_are_walked_side_by_side_in_the_turns_of_the_longest(spark, chains, length, turns):
+    batches = {batch: [batch, batch + chains] for batch in range(chains * length)}
+    with patch.object(admission, "_walk", wraps=admission._walk) as walk:
+        failed = failed_batches(offer(batches), frame("record_id bigint", []), "record_id", 50)
+    assert_rows(failed.select("batch_id"), zip(failing_one_by_one(batches, [])))
+    assert walk.call_count == turns
+
+
 def test_the_failing_form_of_the_key_check(spark):
     stored = frame("record_id bigint", [(1,)])
     assert require_new_keys(offer({1: [2], 2: [3]}), stored).count() == 2
