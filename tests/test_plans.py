@@ -1,5 +1,6 @@
 """Each plan with a fixed result against the DuckDB statement that stands next to it."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -76,9 +77,10 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir, odd_dir, empty_dir):
+def results(request, spark):
     """The selected plans, run a few at a time because small jobs leave most cores idle."""
-    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
+    names = ["odd_dir", "empty_dir", *["sample_dir"] * ("TEST_DATA_DIR" in os.environ)]
+    folders = {name: request.getfixturevalue(name) for name in names}
     tests = [test for test in request.session.items if test.module is request.module]
     cases = [(test.callspec.params["plan"], test.callspec.params["folder"]) for test in tests]
 
@@ -86,7 +88,7 @@ def results(request, spark, sample_dir, odd_dir, empty_dir):
         return materialize(plan(spark, folders[folder]))
 
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
