@@ -145,7 +145,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces."""
+    """Each sequence's ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))

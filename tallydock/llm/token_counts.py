@@ -59,13 +59,13 @@ class TokenRollup:
         store.create(self._batches, BATCHES)
 
     def totals(self) -> DataFrame:
-        """The :data:`TOTALS` of every group that has documents. Null is a source or language too."""
+        """The :data:`TOTALS` of each group with documents. Null is a source or language too."""
         return self._store.read(self._totals)
 
     def commit(
         self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None
     ) -> bool:
-        """Apply a batch whole or not at all. Returns false, doing nothing, if it was applied before.
+        """Apply a batch whole or not at all. Returns false and does nothing for a known id.
 
         The ids in ``deleted`` are taken out under every tokenizer; unknown ones change nothing.
         Then each row of :data:`COUNTS` inserts its document, or revises its count, source and

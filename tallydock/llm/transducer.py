@@ -121,7 +121,8 @@ class Transducer:
         starts, states = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
         found, length = [np.zeros((3, 0), np.int64)], 1
         while len(starts):
-            states = self._arcs.get_indexer(states * _CODE_POINTS + symbols[starts + length - 1]) + 1
+            steps = states * _CODE_POINTS + symbols[starts + length - 1]
+            states = self._arcs.get_indexer(steps) + 1
             pieces = self._emits[states]
             emitting = (pieces != _NO_PIECE) | (length == 1)
             found.append([starts[emitting], starts[emitting] + length, pieces[emitting]])

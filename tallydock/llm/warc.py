@@ -38,7 +38,9 @@ RECORDS = (
 
 _FIELDS = ("warc-type", "warc-record-id", "warc-refers-to", "warc-target-uri", "page-id")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _DICTIONARY_BYTES = 64 * 1024
 _SAMPLED_CHARACTERS = 4096
 
@@ -105,7 +107,8 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 
     reader = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
     files = reader.load(literal_path(location), "binaryFile").select("path", "content")
-    return map_batches(files, read, RECORDS).withColumn("page_id", F.col("page_id").try_cast("long"))
+    records = map_batches(files, read, RECORDS)
+    return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

@@ -33,7 +33,8 @@ def library(model_file):
 
 def field(tag: int, value: int | float | bytes) -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
+        higher, low = divmod(number, 128)
+        return bytes([low + 128]) + varint(higher) if higher else bytes([low])
 
     if isinstance(value, bytes):
         return varint(tag * 8 + 2) + varint(len(value)) + value
@@ -48,16 +49,21 @@ def handmade_model(model_type: int, prefix: bool, tidy: bool, fallback: bool = T
     scores = random.Random(model_type).sample(range(64, 512), len(texts))
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]
-    pieces += [(text, -score, NORMAL) for text, score in zip(texts, scores)]
-    entries = (field(1, it.encode()) + field(2, score / 64) + field(3, t) for it, score, t in pieces)
-    trainer, normalizer = field(3, model_type) + field(35, fallback), field(3, prefix) + field(4, tidy)
+    pieces += [(text, -score / 64, NORMAL) for text, score in zip(texts, scores)]
+    entries = (
+        field(1, text.encode()) + field(2, float(score)) + field(3, kind)
+        for text, score, kind in pieces
+    )
+    trainer = field(3, model_type) + field(35, fallback)
+    normalizer = field(3, prefix) + field(4, tidy)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normalizer)
 
 
 @pytest.mark.parametrize("options", [None, (1, True, True), (1, False, False), (2, True, False)])
 def test_any_text_gets_the_ids_of_the_library(model_file, options):
     content = handmade_model(*options) if options else model_file.read_bytes()
-    ours, theirs = Transducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+    ours = Transducer(PieceModel.parse(content))
+    theirs = SentencePieceProcessor(model_proto=content)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
@@ -96,5 +102,6 @@ def test_any_ids_decode_as_in_the_library(spark, model_file, library):
 def test_the_sample_is_encoded_without_a_shuffle(spark, sample_dir, library):
     encoded = encoded_pieces(spark, sample_dir)
     texts = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
-    assert sorted(rows_of(encoded)) == [(n, library.encode(text), True) for n, text in sorted(texts)]
+    expected = [(doc_id, library.encode(text), True) for doc_id, text in texts]
+    assert sorted(rows_of(encoded)) == sorted(expected)
     assert "Exchange" not in plan_of(encoded)

@@ -38,7 +38,8 @@ def test_the_measures_of_a_text_do_not_depend_on_its_neighbours():
     for place, text in enumerate(texts):
         alone = measures(Words.of(pa.array([text])))
         assert all(together[name][place] == alone[name][0] for name in alone)
-    assert [together[name][0] for name in ("words", "commonest_word", "symbols")] == [4, 0.75, 1 / 7]
+    of_first = [together[name][0] for name in ("words", "commonest_word", "symbols")]
+    assert of_first == [4, 0.75, 1 / 7]
 
 
 def test_held_out_labels_agree_with_the_scorer(spark, sample_dir):

@@ -21,7 +21,8 @@ ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 RULES = [("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 HEX = "3f9a1c07be52d846a0f3c9e17b5d2840"
 KEY = "".join(random.Random(0).choices(ENCODINGS["base62"], k=32))
-PARTS = [*"= :\"'\né\U0001f600", "Token", "api_key", "paſſword", "AKIA", "ABCD1234", "x.y", HEX[:13]]
+PARTS = [*"= :\"'\né\U0001f600", "Token", "api_key", "paſſword", "x.y"]
+PARTS += ["AKIA", "ABCD1234", HEX[:13]]
 
 
 def by_pattern(text: str | None) -> list[tuple]:
@@ -63,7 +64,7 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
         for length in (24, 40, 90)
         for token in random_tokens(encoding, length, 20)
     ]
-    long_words = ["".join(words(12, seed)).encode("ascii", "ignore").decode() for seed in range(200)]
+    long_words = [re.sub("[^a-z]", "", "".join(words(12, seed))) for seed in range(200)]
     ordinary = [
         *(word[: 20 + len(word) % 9] for word in long_words),
         *("-" * 40, "internationalization_and_localization", "12345678901234567890123"),

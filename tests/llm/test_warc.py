@@ -41,8 +41,8 @@ def test_pages_come_back_from_many_archives(spark, tmp_path):
     ]
     assert_rows(records.select("page_id", "record_type", "payload", "fault"), expected)
     resolved = resolve_revisits(records.drop("payload"), "page_id")
-    moved = resolved.where("page_id != original.page_id")
-    assert_rows(moved.select("page_id", moved.original.page_id.alias("to")), [(401, 400), (404, 400)])
+    holders = resolved.selectExpr("page_id", "original.page_id AS holder")
+    assert_rows(holders.where("page_id != holder"), [(401, 400), (404, 400)])
 
     archives, record_count = [path.read_bytes() for path in folder.glob("[!.]*")], 0
     for archive in archives:
