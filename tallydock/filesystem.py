@@ -25,6 +25,9 @@ class Folder:
     def make(self, relative: str) -> None:
         self._fs.mkdirs(self._path(relative))
 
+    def exists(self, relative: str) -> bool:
+        return self._fs.exists(self._path(relative))
+
     def count_children(self, relative: str) -> int:
         path = self._path(relative)
         return len(self._fs.listStatus(path)) if self._fs.exists(path) else 0

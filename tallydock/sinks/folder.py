@@ -14,8 +14,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,7 +89,7 @@ class FolderStore(Store):
         commits may fail. Nothing is deleted. If this stops midway, another call finishes the work.
         """
         replaced = set(self._latest().table(table).replaced)
-        for batch in filter(self.folder.count_children, replaced):
+        for batch in filter(self.folder.exists, replaced):
             if not self.folder.rename(batch, f"_retired/{batch}"):
                 raise TableError(f"could not move {self.folder.uri(batch)} out of {table}")
 
@@ -109,7 +111,13 @@ class FolderStore(Store):
         return [self.folder.uri(batch) for batch in found if batch not in entry.batches]
 
     def _latest(self) -> _Manifest:
-        number = self.folder.count_children("_commits")
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(f"_commits/{number}")
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        number = bisect_left(range(1, beyond), True, key=is_missing)
         return self._manifest(number) if number else _Manifest()
 
     def _manifest(self, number: int) -> _Manifest:
