@@ -14,6 +14,8 @@ from tallydock.operators.validation import check_files
 from tallydock.plans import reports
 from tallydock.schemas import UNITS
 from tallydock.session import overridden, preferring
+from tallydock.sources.record_texts import deciding_texts
+from tallydock.sources.records import split_records
 from tallydock.sources.tables import read_table
 from tests.building import archive, csv_text, frame
 from tests.comparison import assert_rows, rows_of
@@ -39,6 +41,12 @@ def test_valid_records_are_numbered_without_a_shuffle(landing, plan_of):
     assert plan.count("Exchange") == plan.count("BroadcastExchange") and "Python" not in plan
 
 
+def test_each_task_passes_on_few_lines_of_a_long_record(landing, plan_of):
+    records = split_records(landing({1: csv_text('A,"X', "Y", '",2024,1,2')}).blocks(), UNITS)
+    before_shuffle = plan_of(deciding_texts(records.lines, UNITS)).rpartition("hashpartitioning")[2]
+    assert "WindowGroupLimit" in before_shuffle
+
+
 @pytest.mark.parametrize(
     ("report", "shuffles"),
     [(reports.current_cells, 1), (reports.snapshot_diff, 1), (reports.yearly_change, 2)],
