@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallydock.llm.components import LINKS, least_reachable
-from tallydock.llm.joins import Groups, stored, stored_measured
+from tallydock.llm.joins import Groups, spread, stored, stored_measured
 from tallydock.llm.paragraphs import Similarity
 from tallydock.llm.workers import map_batches, text_slices
 
@@ -47,6 +47,7 @@ def similar_components(
             distinct.select(tile.alias("tile"), "forms")
             .select("tile", F.explode("forms").alias("form"))
             .join(texts, "form")
+            .transform(spread, "tile")
             .groupBy("tile")
             .agg(F.collect_list(F.struct("form", "text")).alias("paragraphs"))
         )
@@ -88,7 +89,7 @@ def _gathered(members: DataFrame, *keys) -> DataFrame:
 
 
 def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Put a paragraph in the bucket of each shingle that could be the rarest it shares with another.
+    """Put a paragraph in the bucket of each shingle that could be its rarest shared one.
 
     Two paragraphs then have at most that shingle and the commoner ones in common. Those must be
     enough for the threshold even with the smallest paragraph of the bucket.
@@ -99,8 +100,8 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             sets = (shingle_set(text.as_py(), similarity.shingle_words) for text in batch["text"])
             yield batch["form"], [[xxh3_64_intdigest(it) >> 1 for it in some] for some in sets]
 
-    hashed = stored(map_batches(texts, shingles, "form bigint, shingles array<bigint>"))
-    hashed = hashed.select(
+    hashed = map_batches(spread(texts, "form"), shingles, "form bigint, shingles array<bigint>")
+    hashed = stored(hashed).select(
         "form", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
     )
     commonest_first = Window.partitionBy("form").orderBy(F.desc("group_size"), "bucket")

@@ -1,4 +1,4 @@
-"""Stored intermediate results, and joins that neither shuffle texts needlessly nor mind hot keys."""
+"""Stored intermediate results, and joins that spare the texts a shuffle and bear hot keys."""
 
 from __future__ import annotations
 
@@ -40,6 +40,11 @@ def smaller_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     return F.broadcast(result) if _may_broadcast(result, measured["size"]) else result
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys``, and keep Spark from merging tasks that have few bytes but much work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @dataclass(frozen=True)
 class Groups:
     """A stored table with one narrow row per key, among them the ``group_size`` of that key."""

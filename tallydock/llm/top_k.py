@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.literals import array_literal
-from tallydock.llm.joins import smaller_side, stored, stored_measured
+from tallydock.llm.joins import smaller_side, spread, stored, stored_measured
 from tallydock.llm.workers import map_batches
 from tallydock.operators.numbering import with_surrogate_key
 
@@ -140,7 +140,7 @@ def _blocks_by_length(vectors: DataFrame, block_size: int) -> DataFrame:
 
 
 def _reach(blocks: DataFrame, block_count: int) -> Column:
-    """How many blocks may hold a vector long enough for a query, judged by a bounded few of them."""
+    """How many blocks may hold a vector long enough for a query, judged by a bounded few."""
     stride = block_count // _LENGTH_PROFILE + 1
     marks = blocks.where(F.col("block") % stride == 0).select("longest").collect()
     lengths = array_literal([mark.longest * (1 + _ROUNDING) for mark in marks], "double")
@@ -158,10 +158,8 @@ def _further_tiles(query_blocks: DataFrame, blocks: DataFrame) -> DataFrame:
         "block", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("queries.reach") - 1))
     ).withColumn("queries", F.filter("queries", lambda query: query["reach"] > F.col("block")))
     lanes = F.sequence(F.lit(0).cast("long"), F.lit(measured["last_lane"]))
-    # An explicit number keeps Spark from merging tasks that have few bytes but much to compute.
-    tasks, tile = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["block", "lane"]
-    copies = blocks.where("block > 0").withColumn("lane", F.explode(lanes))
-    return visits.repartition(tasks, *tile).join(copies.repartition(tasks, *tile), tile)
+    copies, tile = blocks.where("block > 0").withColumn("lane", F.explode(lanes)), ["block", "lane"]
+    return spread(visits, *tile).join(spread(copies, *tile), tile)
 
 
 def _ranked(hits: DataFrame) -> DataFrame:
@@ -233,7 +231,11 @@ def _survivors(
 
 
 def _keep_best(
-    scores: np.ndarray, ids: np.ndarray, rows: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    rows: np.ndarray,
+    new_scores: np.ndarray,
+    new_ids: np.ndarray,
 ) -> None:
     """Merge new hits into the rows of the best so far, which stay in order."""
     k, touched = scores.shape[1], np.unique(rows)
