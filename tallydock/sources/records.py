@@ -58,10 +58,10 @@ class Records:
 def split_records(blocks: DataFrame, layout: TableSpec) -> Records:
     """Find the records after each header in the ``blocks()`` of a source, which must not change."""
     lines = _count_along(with_fixed_tasks(blocks), layout)
-    survey = materialize(_survey(lines))
+    tally = materialize(_tally(lines))
     swallows = F.col("swallowed") > 0
     summary, found = lookup_table_measured(
-        _settle(_summarize(survey)),
+        _settle(_summarize(tally)),
         _MAX_SUMMARY_BYTES,
         miscounted=F.bool_or(~F.col("counted_right")),
         swallowing=F.bool_or(swallows),
@@ -70,7 +70,7 @@ def split_records(blocks: DataFrame, layout: TableSpec) -> Records:
     if found["miscounted"]:
         raise VerificationError("this version of Spark miscounts lines in the strict scan")
 
-    irregular = _place(survey.where(F.col("text").isNotNull()).join(summary, _BLOCK))
+    irregular = _place(tally.where(F.col("text").isNotNull()).join(summary, _BLOCK))
     looking_plain = _place(_as_before(lines.where("looks_plain").join(summary, _BLOCK, "left")))
     in_record = F.col("record_no") > 0
     plain = (
@@ -114,7 +114,7 @@ def _count_along(blocks: DataFrame, layout: TableSpec) -> DataFrame:
     )
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _tally(lines: DataFrame) -> DataFrame:
     """A row for each irregular line, and one without text for a block's plain ones, by phase."""
     own = [F.when(~F.col("looks_plain"), F.col(name)) for name in ("position", "text")]
     counters = ("position", "toggles_before", "flipped_before")
@@ -129,7 +129,7 @@ def _survey(lines: DataFrame) -> DataFrame:
     )
 
 
-def _summarize(survey: DataFrame) -> DataFrame:
+def _summarize(tally: DataFrame) -> DataFrame:
     """One row per block: its totals, and where its task's counters stood when it began."""
     flipped, toggles = F.col("flipped"), F.col("toggles")
     looks_plain, is_bad = F.isnull("text"), has_bad_bytes(F.col("text"))
@@ -146,7 +146,7 @@ def _summarize(survey: DataFrame) -> DataFrame:
         & advanced_once_for("toggles_before", toggles)
         & advanced_once_for("flipped_before", flipped)
     )
-    return survey.groupBy(*_BLOCK).agg(
+    return tally.groupBy(*_BLOCK).agg(
         F.sum("line_count").alias("line_count"),
         lines(flipped).alias("flipped_count"),
         lines(toggles).alias("toggle_count"),
