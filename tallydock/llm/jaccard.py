@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallydock.llm.components import LINKS, least_reachable
-from tallydock.llm.joins import Groups, spread, stored, stored_measured
+from tallydock.llm.joins import Groups, smaller_side, spread, stored, stored_measured
 from tallydock.llm.paragraphs import Similarity
 from tallydock.llm.workers import map_batches, text_slices
 
@@ -39,7 +39,10 @@ def similar_components(
     ``members`` has distinct rows of ``bucket`` and ``form``, and ``texts`` one ``text`` per form.
     """
 
-    def links(tiles: DataFrame) -> DataFrame:
+    def texts_of(forms: DataFrame) -> DataFrame:
+        return texts.join(smaller_side(forms.toDF("form").distinct()), "form", "left_semi")
+
+    def links(tiles: DataFrame, texts: DataFrame = texts) -> DataFrame:
         # Similar paragraphs collide in most bands, so the same tile comes many times.
         distinct = tiles.select(F.sort_array(F.array_distinct("forms")).alias("forms")).distinct()
         tile = F.unhex(F.md5(F.col("forms").cast("string")))
@@ -60,7 +63,7 @@ def similar_components(
         return least_reachable(links(ordinary))
 
     crowded = sized.where(F.col("group_size") > tile_size)
-    members = _by_rarest_shingles(texts.join(crowded, "form", "left_semi"), similarity)
+    members = _by_rarest_shingles(texts_of(crowded.select("form")), similarity)
     buckets = _counted(members, leader=F.min_by("form", F.struct("rarer", "form")))
     dealt = buckets.attach_to(members).withColumn("tiles", F.ceil(F.col("group_size") / tile_size))
     tiles = _gathered(dealt, "bucket", "tiles", "leader", F.pmod("form", "tiles").alias("tile"))
@@ -74,7 +77,8 @@ def similar_components(
     if not measured["rows"]:
         return components
     visits = tiles.join(strays, "bucket").select(F.concat("forms", "strays").alias("forms"))
-    return least_reachable(components.union(links(visits)))
+    visited = texts_of(tiles.select(F.explode("forms")))
+    return least_reachable(components.union(links(visits, visited)))
 
 
 def _counted(members: DataFrame, **figures) -> Groups:

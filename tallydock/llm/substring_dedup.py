@@ -6,7 +6,7 @@ more comparisons than any other. Text is shuffled only for forms that collide wi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import identified, texts_of
@@ -17,6 +17,7 @@ from tallydock.llm.spans import keep_stretches, uncovered
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
+_FEW_COPIES = 100
 
 
 def repeated_paragraphs(
@@ -40,22 +41,10 @@ def repeated_paragraphs(
         .groupBy("form")
         .agg(F.min("component").alias("component"), F.count("*").alias("group_size"))
     )
-    clustered = stored(
-        Groups.of(forms.where("group_size > 1"), ["form"])
-        .attach_to(paragraphs)
-        .select(
-            F.coalesce("component", "form").alias("form"),
-            F.when(F.col("component").isNull(), F.col("check")).otherwise(0).alias("check"),
-            *_PLACE,
-        )
-    )
-    clusters = clustered.groupBy("form", "check").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("group_size")
-    )
+    placed = _with_first(Groups.of(forms.where("group_size > 1"), ["form"]).attach_to(paragraphs))
     beyond_first = F.struct(*_DOCUMENT, "start") >= F.struct(
         "first.doc_id", "first.text_hash", F.col("first.end").alias("start")
     )
-    placed = Groups.of(clusters, ["form", "check"]).attach_to(clustered)
     return placed.where(beyond_first).select(*_PLACE, "first")
 
 
@@ -88,6 +77,27 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return identified(texts_of(docs)).withColumn("text_hash", F.xxhash64("text"))
 
 
+def _with_first(paragraphs: DataFrame) -> DataFrame:
+    """Add the place of each cluster's ``first`` paragraph.
+
+    The few copies of a form that is linked to no other simply meet. Other clusters may be of any
+    size, so they are reduced to their first, which is then joined back.
+    """
+    unlinked, cluster = F.col("component").isNull(), ["form", "check"]
+    clustered = stored(
+        paragraphs.select(
+            (unlinked & (F.col("group_size") <= _FEW_COPIES)).alias("few"),
+            F.coalesce("component", "form").alias("form"),
+            F.when(unlinked, F.col("check")).otherwise(0).alias("check"),
+            *_PLACE,
+        )
+    )
+    first, others = F.min(F.struct(*_PLACE)), clustered.where("NOT few")
+    firsts = others.groupBy(*cluster).agg(first.alias("first"), F.count("*").alias("group_size"))
+    met = clustered.where("few").withColumn("first", first.over(Window.partitionBy(*cluster)))
+    return met.unionByName(Groups.of(firsts, cluster).attach_to(others).drop("group_size"))
+
+
 def _colliding_forms(lines: DataFrame) -> DataFrame:
     """Each ``form`` with each ``bucket`` that it shares with a different form."""
     entries = lines.select(F.explode("bands").alias("bucket"), "form")

@@ -52,6 +52,12 @@ def test_near_copies_of_a_line_go_whole_even_through_a_chain(spark, many_tasks):
     assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
+    rows = [(n, f"{line(n % 40, n)} {line(80, seed=999)} end{n}") for n in range(400)]
+    cleaned = remove_repeated_passages(documents(rows), tile_size=16)
+    assert_rows(cleaned.where("removed_chars = 0").drop("removed_chars"), rows[:1])
+
+
 def test_odd_rows_are_left_alone_and_endless_repeats_keep_one_copy(spark):
     rows = [*odd_rows(), (50, LONG_TEXT), (51, "la " * 500), (50, "another text under a used id")]
     found = rows_of(remove_repeated_passages(documents(rows)))
