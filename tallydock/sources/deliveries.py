@@ -180,7 +180,8 @@ class LandingFolder(CsvSource):
         locations = [self.location] if isinstance(self.location, str) else self.location
         hidden = hidden_files(self.spark, locations).withColumn("is_hidden", F.lit(True))
         paths = self._paths().withColumn("is_hidden", F.lit(False)).union(hidden)
-        return paths.select(self._identify(F.col("path")).alias("file_id"), "is_hidden").distinct()
+        files = paths.groupBy(self._identify(F.col("path")).alias("file_id"))
+        return files.agg(F.bool_or("is_hidden").alias("is_hidden"))
 
     def listing(self) -> DataFrame:
         """``file_id``, ``object_key`` and ``arrived_at`` of each file. None is opened.
