@@ -38,13 +38,13 @@ def least_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     joins then merge the stars, so neither the graph nor any component has to fit in one.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         if batches := list(batches):
             yield stars(*(ends.to_numpy() for ends in pa.Table.from_batches(batches).columns))
 
     links, measured = stored_measured(links)
     tasks = measured["rows"] // links_per_task + 1
-    contracted = stored(map_batches(links.repartition(tasks), contract, LINKS))
+    shrunk = stored(map_batches(links.repartition(tasks), shrink, LINKS))
     if tasks == 1:
-        return contracted
-    return stored(connected_components(contracted).where("node != component"))
+        return shrunk
+    return stored(connected_components(shrunk).where("node != component"))

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallydock.scratch import materialize_measured
 from tallydock.session import preferring
@@ -31,12 +32,9 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
     return result, {name: value or 0 for name, value in measured.items()}
 
 
-def smaller_side(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Store one side of a join, to be broadcast if it proves small and else joined by shuffle.
-
-    ``extra_bytes`` is what the variable-length values of a row take.
-    """
-    result, measured = stored_measured(rows, size=F.sum(F.lit(_fixed_bytes(rows)) + extra_bytes))
+def smaller_side(rows: DataFrame) -> DataFrame:
+    """Store one side of a join, to be broadcast if it proves small and else joined by shuffle."""
+    result, measured = stored_measured(rows, size=_total_bytes(rows))
     return F.broadcast(result) if _may_broadcast(result, measured["size"]) else result
 
 
@@ -54,13 +52,17 @@ class Groups:
     count: int
     members: int
     largest: int
+    size: int
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
         table, measured = stored_measured(
-            table, members=F.sum("group_size"), largest=F.max("group_size")
+            table,
+            members=F.sum("group_size"),
+            largest=F.max("group_size"),
+            size=_total_bytes(table),
         )
-        return cls(table, list(keys), measured["rows"], measured["members"], measured["largest"])
+        return cls(table, list(keys), measured.pop("rows"), **measured)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the groups back to their rows, which should be cheap to read twice.
@@ -69,16 +71,27 @@ class Groups:
         they are. A key is hot if it has more than one in :data:`MAX_HOT_KEYS` of the members, so
         there are fewer than that many.
         """
-        if _may_broadcast(self.table, self.count * _fixed_bytes(self.table)):
+        if _may_broadcast(self.table, self.size):
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self.table.where(F.col("group_size") > self.members / MAX_HOT_KEYS))
         others = rows.join(hot, self.keys, "left_anti").join(self.table, self.keys, how)
         return rows.join(hot, self.keys).unionByName(others)
 
 
-def _fixed_bytes(rows: DataFrame) -> int:
-    """The size of a row whose binary values are digests and whose structs hold a few numbers."""
-    return 8 + sum(48 if kind.startswith(("binary", "struct")) else 8 for _, kind in rows.dtypes)
+def _total_bytes(rows: DataFrame) -> Column:
+    def size(value: Column, kind: DataType) -> Column:
+        word = F.lit(8).cast("long")
+        if isinstance(kind, StructType):
+            inside = sum((size(value[field.name], field.dataType) for field in kind), word)
+        elif isinstance(kind, ArrayType):
+            inside = F.aggregate(value, word, lambda total, it: total + size(it, kind.elementType))
+        elif isinstance(kind, StringType | BinaryType):
+            inside = F.octet_length(value)
+        else:
+            return word
+        return word + F.coalesce(inside, F.lit(0))
+
+    return F.sum(sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8)))
 
 
 def _may_broadcast(rows: DataFrame, size: int) -> bool:

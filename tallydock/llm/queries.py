@@ -119,7 +119,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the scratch folder, and describe what those hold."""
     location = scratch_folder(spark)
     write_archives(read_corpus_table(spark, data_dir, "pages"), location, CRAWLED_AT)
-    records = read_archives(spark, location).select(
+    damage = F.format_string("%s at byte %d of %s", "fault", "offset", "archive")
+    intact = read_archives(spark, location).where(F.assert_true(F.isnull("fault"), damage).isNull())
+    records = intact.select(
         "page_id",
         "record_type",
         "record_id",

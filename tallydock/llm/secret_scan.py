@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.arrays import count_up_to
 from tallydock.llm.corpus import text_or_empty, texts_of
 from tallydock.llm.randomness import battery, combined_p_value, infer_encoding
 from tallydock.llm.spans import keep_stretches, matches, uncovered, using
@@ -24,6 +25,7 @@ _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 _TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
 _STEPS_PER_DECADE = 20
 _LEAST_P_VALUE = 1e-20
+_MAX_LENGTH = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def secret_spans(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
     A span has a ``kind``, a ``start`` and an excluded ``end`` in code points from 0, and the
     ``secret_start`` after any lead such as ``password=``. Spans are in order of start, and then of
     :data:`PATTERNS`. Each pattern gives its leftmost matches that do not overlap; a ``random`` span
-    is a token that was not cleared and does not lie inside one of those.
+    is a token that was not cleared and does not lie within those.
 
     A null or empty text has no spans. Every row is scanned, also a repeated one and one with a null
     id. Other columns are ignored, and no rows give none.
@@ -122,13 +124,17 @@ def _spans(text: Column, cut_offs: dict[str, int]) -> Column:
         cleared = test["evidence"] >= cut_off[test["stratum"]]
         return test.isNotNull() & ~F.coalesce(cleared, F.lit(False))
 
-    def with_random(known: Column) -> Column:
-        def is_new(token: Column) -> Column:
-            start, end = token["start"], token["end"]
-            inside = F.exists(known, lambda span: (span["start"] <= start) & (end <= span["end"]))
-            return ~inside & using(_tested(token["found"]), looks_random)
+    def unexplained_tokens(gaps: Column) -> Column:
+        def is_secret(token: Column) -> Column:
+            until = F.struct((token["end"] - 1).alias("start"), F.lit(_MAX_LENGTH).alias("end"))
+            last_gap = F.element_at(gaps, count_up_to(gaps, until, _MAX_LENGTH))
+            is_new = F.coalesce(last_gap["end"] > token["start"], F.lit(True))
+            return is_new & using(_tested(token["found"]), looks_random)
+
+        return F.filter(matches(text, _TOKEN), is_secret)
 
-        tokens = F.filter(matches(text, _TOKEN), is_new)
+    def with_random(known: Column) -> Column:
+        tokens = using(uncovered(known["start"], known["end"]), unexplained_tokens)
         added = F.transform(tokens, lambda it: _span(it, len(PATTERNS), RANDOM_KIND, it["start"]))
         return F.sort_array(F.concat(known, added))
 

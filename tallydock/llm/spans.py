@@ -48,20 +48,26 @@ def uncovered(starts: Column, ends: Column) -> Column:
     return F.filter(stretches, lambda it: it["end"].isNull() | (it["start"] <= it["end"]))
 
 
-def keep_stretches(text: Column, stretches: Column, separator: str) -> Column:
-    """The :func:`uncovered` parts of a text, joined. With null for them, the text is unchanged."""
+def cut_stretches(text: Column, stretches: Column) -> Column:
+    """The part of a text from the ``start`` of each stretch to its ``end``, or else the text's."""
 
-    def kept(wide: Column) -> Column:
+    def cut(wide: Column) -> Column:
         def part(stretch: Column) -> Column:
             start, end = 4 * stretch["start"], F.coalesce(4 * stretch["end"], F.length(wide))
             # The decoder takes a leading byte-order mark for its own, so it is given one.
             marked = F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(start + 1, end - start))
             return F.decode(marked, "UTF-32")
 
-        return F.array_join(F.transform(stretches, part), separator)
+        return F.transform(stretches, part)
 
     # At four bytes for every character, a place is found without reading the text up to it.
-    return F.when(F.size(stretches) > 1, using(F.encode(text, "UTF-32"), kept)).otherwise(text)
+    return using(F.encode(text, "UTF-32"), cut)
+
+
+def keep_stretches(text: Column, stretches: Column, separator: str) -> Column:
+    """The :func:`uncovered` parts of a text, joined. With null for them, the text is unchanged."""
+    joined = F.array_join(cut_stretches(text, stretches), separator)
+    return F.when(F.size(stretches) > 1, joined).otherwise(text)
 
 
 def _running_sums(values: Column) -> Column:

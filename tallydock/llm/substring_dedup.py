@@ -13,7 +13,7 @@ from tallydock.llm.corpus import identified, texts_of
 from tallydock.llm.jaccard import similar_components
 from tallydock.llm.joins import Groups, smaller_side, stored
 from tallydock.llm.paragraphs import Similarity, split_paragraphs
-from tallydock.llm.spans import keep_stretches, uncovered
+from tallydock.llm.spans import cut_stretches, keep_stretches, uncovered
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
@@ -64,7 +64,7 @@ def remove_repeated_passages(
     # A passage is many overlapping paragraphs, so what they leave is far less to carry to the text.
     left = uncovered(F.collect_list("start"), F.collect_list("end"))
     gaps = repeats.groupBy(*_DOCUMENT).agg(left.alias("gaps"))
-    marked = _hashed(docs).join(smaller_side(gaps, F.size("gaps") * 32), _DOCUMENT, "left")
+    marked = _hashed(docs).join(smaller_side(gaps), _DOCUMENT, "left")
     return marked.withColumn("kept", keep_stretches(F.col("text"), F.col("gaps"), "")).select(
         "doc_id",
         F.col("kept").alias("text"),
@@ -119,12 +119,6 @@ def _texts(docs: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
     wanted = places.groupBy(*_DOCUMENT).agg(
         F.collect_list(F.struct("form", "start", "end")).alias("lines")
     )
-    cut = F.transform(
-        "lines",
-        lambda line: F.struct(
-            line["form"].alias("form"),
-            F.col("text").substr(line["start"] + 1, line["end"] - line["start"]).alias("text"),
-        ),
-    )
-    holders = docs.join(smaller_side(wanted, F.size("lines") * 40), _DOCUMENT)
+    cut = F.arrays_zip("lines.form", cut_stretches(F.col("text"), F.col("lines")).alias("text"))
+    holders = docs.join(smaller_side(wanted), _DOCUMENT)
     return stored(holders.select(F.inline(cut)).distinct())

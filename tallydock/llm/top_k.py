@@ -30,7 +30,6 @@ from tallydock.operators.numbering import with_surrogate_key
 HITS = "query_id bigint, vec_id bigint, score bigint"
 
 _NO_SCORE, _NO_ID = -(2**63) + 1, 2**63 - 1
-_MAX_LENGTH = 2**31
 _VECTORS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
 _PARTS = 8
@@ -63,8 +62,8 @@ def top_inner_products(
     ``exclude_own``, the vector that has the query's id is no candidate.
 
     Rows with a null id, vector or component take no part, and of rows with one id only that with
-    the greatest vector does. Other columns are ignored, and an empty table gives no rows. Vectors
-    so long that a score might not fit 64 bits are refused with a ``ValueError``.
+    the greatest vector does. Other columns are ignored, and an empty table gives no rows. The
+    search fails rather than rank by a score that does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -80,7 +79,7 @@ def top_inner_products(
         members = F.collect_list(F.struct(*rows.columns)).alias("queries")
         return rows.groupBy(query_block.alias("query_block")).agg(members)
 
-    longest = smaller_side(blocks.where("block = 0"), F.size("vectors").cast("long") * 8 * width)
+    longest = smaller_side(blocks.where("block = 0"))
     unbounded = queries.withColumns({"floor": F.lit(_NO_SCORE), "floor_id": F.lit(_NO_ID)})
     first_tiles = in_blocks(unbounded).withColumn("block", F.explode(F.array(F.lit(0))))
     hits = stored(map_batches(first_tiles.join(longest, "block"), search, HITS))
@@ -97,18 +96,14 @@ def _measured(rows: DataFrame, id_column: str) -> tuple[DataFrame, dict]:
     """The ``id``, ``vector`` and ``length`` of the rows that take part."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     rows = rows.select(F.col(id_column).cast("long"), F.col("vector").cast("array<bigint>"))
-    rows, measured = stored_measured(
+    return stored_measured(
         rows.toDF("id", "vector")
         .where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
         .withColumn("length", F.sqrt(squares)),
         width=F.max(F.size("vector")),
-        longest=F.max("length"),
     )
-    if measured["longest"] > _MAX_LENGTH:
-        raise ValueError(f"a vector is longer than {_MAX_LENGTH}; quantize with a smaller scale")
-    return rows, measured
 
 
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
@@ -210,7 +205,7 @@ def _search_tiles(
                     rows, columns = rows[others], columns[others]
                 for at in range(0, len(rows), _PAIRS_AT_ONCE):
                     row, column = rows[at : at + _PAIRS_AT_ONCE], columns[at : at + _PAIRS_AT_ONCE]
-                    exact = np.einsum("ij,ij->i", queries.exact[row], some.exact[column])
+                    exact = _exact_scores(queries.exact[row], some.exact[column], most.max())
                     _keep_best(scores, ids, row, exact, some.ids[column])
             found = (scores != floor) | (ids != floor_id)
             yield queries.ids[np.nonzero(found)[0]], ids[found], scores[found]
@@ -230,6 +225,13 @@ def _survivors(
     return np.nonzero(possible)
 
 
+def _exact_scores(queries: np.ndarray, vectors: np.ndarray, bound: float) -> np.ndarray:
+    limit = 2**63 * (1 - _ROUNDING)
+    if bound > limit and np.abs(np.einsum("ij,ij->i", queries, vectors, dtype=float)).max() > limit:
+        raise OverflowError("a score does not fit 64 bits; quantize with a smaller scale")
+    return np.einsum("ij,ij->i", queries, vectors)
+
+
 def _keep_best(
     scores: np.ndarray,
     ids: np.ndarray,

@@ -176,8 +176,8 @@ def _record(
     head = _HTTP_HEAD.format(len(payload)).encode()
     if original_id is None:
         return record_bytes(fields, head + payload)
-    reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original_id)}
-    return record_bytes(fields | reference, head)
+    revisit = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original_id)}
+    return record_bytes(fields | revisit, head)
 
 
 def _archives(records: Iterable[bytes], dictionary: bytes, archive_bytes: int) -> Iterator[bytes]:

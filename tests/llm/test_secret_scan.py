@@ -43,7 +43,7 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 def test_findings_are_the_leftmost_matches_of_each_pattern(spark, tmp_path):
     chance = random.Random(5)
     texts = ["".join(chance.choices(PARTS, k=300)) for _ in range(200)]
-    texts += [f'\U0001f600 secret = "{HEX}"', "token=abc", "token=token=x", f"é {HEX} " * 700]
+    texts += [f'\U0001f600 secret = "{HEX}"', "token=abc", "token=token=x", f"é {HEX} " * 20_000]
     rows = [*odd_rows(), *enumerate(texts, start=100)]
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
     findings, expected = secret_findings(spark, str(tmp_path)), []

@@ -44,12 +44,12 @@ def test_the_search_is_exact_with_copies_ties_and_any_lengths(spark, monkeypatch
 
 
 def test_odd_vectors(spark):
-    usable = {1: [2**30, 5], 2: [2**30, 6], 3: [], 4: [-1, -2, -3], 5: [7]}
+    usable = {1: [2**30, 5], 2: [2**30, 6], 3: [], 4: [-1, -2, -3], 5: [7], 8: [0, 2**50]}
     rows = [*usable.items(), (5, [7]), (5, [6]), (6, None), (7, [1, None]), (None, [9])]
     found = top_inner_products(table("query_id", rows), table("vec_id", rows), 9, exclude_own=True)
     assert_rows(found, brute_force(usable, usable, 9))
-    with pytest.raises(ValueError, match="longer than"):
-        top_inner_products(table("query_id", [(1, [2**40])]), table("vec_id", rows), 1)
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(table("query_id", [(1, [2**40])]), table("vec_id", rows), 1).count()
 
 
 @pytest.mark.parametrize(("queries", "vectors"), [([], [(1, [1])]), ([(1, [1])], [])])
