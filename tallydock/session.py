@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -90,6 +90,12 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let readers list their paths with one task for each core, and not one for each path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few Spark jobs at the same time, under the caller's job group, and wait for all."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:

@@ -24,9 +24,10 @@ from tallydock.functions.values import bare_integer
 from tallydock.operators.numbering import with_total_before
 from tallydock.schemas import CSV_LAYOUT, TableSpec
 from tallydock.scratch import lookup_table, materialize_measured, materialize_split
+from tallydock.session import listing_by_core
 
 PathFunction = Callable[[Column], Column]
-_NewReader = Callable[[], DataFrameReader | DataStreamReader]
+_Reader = DataFrameReader | DataStreamReader
 
 MAX_NAMED_FILES = 200_000
 
@@ -225,25 +226,28 @@ class LandingFolder(CsvSource):
         return self._paths().withColumn("file_id", self._identify(F.col("path")))
 
     def _binary_files(self) -> DataFrame:
-        return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True)
+        return self._load(self.spark.read, "binaryFile")
 
-    def _stream_reader(self, max_bytes_per_batch: int) -> _NewReader:
+    def _load(self, reader: _Reader, file_format: str, **options: str | bool) -> DataFrame:
+        with listing_by_core(self.spark):
+            return reader.load(self.location, file_format, recursiveFileLookup=True, **options)
+
+    def _stream_reader(self, max_bytes_per_batch: int) -> Callable[[], _Reader]:
         # A limit could put the parts of one delivery into different batches.
         return lambda: stream_reader(self.spark, None if self._part_number else max_bytes_per_batch)
 
-    def _data_lines(self, reader: _NewReader) -> DataFrame:
-        # With a separator that no line holds, the CSV reader only skips headers and blank lines.
-        whole_lines = {"sep": "\r", "quote": "", "header": True, "recursiveFileLookup": True}
+    def _data_lines(self, reader: Callable[[], _Reader]) -> DataFrame:
         columns = self._file_id(), F.col("value").alias("line_text")
-        headed = reader().csv(self.location, "value string", **whole_lines)
+        # With a separator that no line holds, the CSV reader only skips headers and blank lines.
+        headed = self._load(reader(), "csv", schema="value string", header=True, sep="\r", quote="")
         if not self._part_number:
             return headed.select(*columns)
-        later = reader().text(self.location, recursiveFileLookup=True).where(self._part() > 0)
+        later = self._load(reader(), "text").where(self._part() > 0)
         filled = later.where(~is_blank(F.col("value"))).select(*columns)
         return headed.where(self._part() == 0).select(*columns).union(filled)
 
-    def _text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.text(self.location, lineSep="\n", recursiveFileLookup=True).select(
+    def _text(self, reader: _Reader) -> DataFrame:
+        return self._load(reader, "text", lineSep="\n").select(
             self._file_id(),
             (self._part() * _MAX_PART_BYTES + F.col("_metadata.file_block_start")).alias("block"),
             F.col("value").alias("line_text"),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallydock.scratch import scratch_scope
-from tallydock.session import TUNING, overridden, preferring
+from tallydock.session import TUNING, listing_by_core, overridden, preferring
 from tallydock.sinks.store import Store, Transaction
 
 MAX_BYTES_PER_BATCH = 1024**4
@@ -25,7 +25,6 @@ _STATE_ON_DISK = {
 }
 # A stateful stream turns this off for its own plan. The joins on a batch need it for hot keys.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def run_available(
@@ -61,14 +60,9 @@ def run_available(
         with scratch_scope():
             (commit or store.commit)(partial(apply_once, batch, batch_id))
 
-    settings = {
-        **TUNING,
-        **(_STATE_ON_DISK if stateful else {}),
-        # By default a micro-batch looks up its files with one task for each.
-        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
-    }
+    settings = TUNING | (_STATE_ON_DISK if stateful else {})
     writer = stream.writeStream.foreachBatch(commit_once).trigger(availableNow=True)
-    with preferring(spark, settings):
+    with preferring(spark, settings), listing_by_core(spark):
         query = writer.start(outputMode="update", checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
