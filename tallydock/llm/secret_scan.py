@@ -50,8 +50,8 @@ RANDOM_KIND = "random"
 def secret_spans(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> DataFrame:
     """``doc_id`` and the ``spans`` of the secrets in each row's whole text.
 
-    A span has a ``kind``, a ``start`` and an excluded ``end`` in code points from 0, and the
-    ``secret_start`` after any lead such as ``password=``. Spans are in order of start, and then of
+    A span has a ``kind``, a ``start`` and an excluded ``end`` in code points from 0. It covers the
+    secret itself, without a lead such as ``password=``. Spans are in order of start, and then of
     :data:`PATTERNS`. Each pattern gives its leftmost matches that do not overlap; a ``random`` span
     is a token that was not cleared and does not lie within those.
 
@@ -68,11 +68,11 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` in place of each stretch of :func:`secret_spans`.
 
-    Leads are kept, and a null text stays null.
+    A null text stays null.
     """
 
     def masked(spans: Column) -> Column:
-        return keep_stretches(F.col("text"), uncovered(spans["secret_start"], spans["end"]), mask)
+        return keep_stretches(F.col("text"), uncovered(spans["start"], spans["end"]), mask)
 
     cut_offs = clearing_cut_offs(docs, false_discovery_rate)
     return docs.withColumn("text", using(_spans(text_or_empty(), cut_offs), masked))
@@ -135,7 +135,9 @@ def _spans(text: Column, cut_offs: dict[str, int]) -> Column:
 
     def with_random(known: Column) -> Column:
         tokens = using(uncovered(known["start"], known["end"]), unexplained_tokens)
-        added = F.transform(tokens, lambda it: _span(it, len(PATTERNS), RANDOM_KIND, it["start"]))
+        added = F.transform(
+            tokens, lambda token: _span(token["start"], token["end"], len(PATTERNS), RANDOM_KIND)
+        )
         return F.sort_array(F.concat(known, added))
 
     by_pattern = F.concat(*(_pattern_spans(text, *numbered) for numbered in enumerate(PATTERNS)))
@@ -146,18 +148,17 @@ def _pattern_spans(text: Column, order: int, pattern: Pattern) -> Column:
     regex = f"{pattern.lead}({pattern.secret})"
 
     def span(match: Column) -> Column:
-        secret = F.regexp_extract(match["found"], regex, 1)
-        return _span(match, order, pattern.kind, match["end"] - F.length(secret))
+        length = F.length(F.regexp_extract(match["found"], regex, 1))
+        return _span(match["end"] - length, match["end"], order, pattern.kind)
 
     spans = F.transform(matches(text, regex), span)
-    return F.filter(spans, lambda it: it["end"] - it["secret_start"] >= pattern.min_length)
+    return F.filter(spans, lambda it: it["end"] - it["start"] >= pattern.min_length)
 
 
-def _span(match: Column, order: int, kind: str, secret_start: Column) -> Column:
+def _span(start: Column, end: Column, order: int, kind: str) -> Column:
     return F.struct(
-        match["start"].alias("start"),
+        start.alias("start"),
         F.lit(order).alias("order"),
-        match["end"].alias("end"),
+        end.alias("end"),
         F.lit(kind).alias("kind"),
-        secret_start.alias("secret_start"),
     )

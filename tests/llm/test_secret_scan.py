@@ -27,7 +27,7 @@ PARTS += ["AKIA", "ABCD1234", HEX[:13]]
 
 def by_pattern(text: str | None) -> list[tuple]:
     found = [
-        (match.start(), order, kind, match.end())
+        (match.start(1), order, kind, match.end())
         for order, (kind, regex, least) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= least
@@ -43,7 +43,8 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 def test_findings_are_the_leftmost_matches_of_each_pattern(spark, tmp_path):
     chance = random.Random(5)
     texts = ["".join(chance.choices(PARTS, k=300)) for _ in range(200)]
-    texts += [f'\U0001f600 secret = "{HEX}"', "token=abc", "token=token=x", f"é {HEX} " * 20_000]
+    texts += [f'\U0001f600 secret = "{HEX}"', "token=abc", "token=token: abcdef"]
+    texts += [f"apikey:AKIA{'Z7' * 8}", f"é {HEX} " * 20_000]
     rows = [*odd_rows(), *enumerate(texts, start=100)]
     documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
     findings, expected = secret_findings(spark, str(tmp_path)), []
