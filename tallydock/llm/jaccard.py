@@ -14,7 +14,8 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -24,6 +25,7 @@ from tallydock.llm.paragraphs import Similarity
 from tallydock.llm.workers import map_batches, text_slices
 
 _ROUNDING = 1e-9
+_USUAL_LENGTH = 20_000
 
 
 def shingle_set(text: str, width: int) -> set[bytes]:
@@ -36,7 +38,8 @@ def similar_components(
 ) -> DataFrame:
     """The :func:`least_reachable` form through similar pairs that share a bucket.
 
-    ``members`` has distinct rows of ``bucket`` and ``form``, and ``texts`` one ``text`` per form.
+    ``members`` has a row for each ``bucket`` and ``form``, with the ``length`` of the form's one
+    ``text`` in ``texts``. A tile takes about ``tile_size`` paragraphs, or fewer long ones.
     """
 
     def texts_of(forms: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def similar_components(
         )
         return map_batches(filled.select("paragraphs"), partial(_verify, similarity), LINKS)
 
-    buckets = _counted(members)
+    weight = F.least(F.ceil(F.col("length") / _USUAL_LENGTH), F.lit(max(tile_size // 4, 1)))
+    buckets = _counted(members, weight)
     sized = buckets.attach_to(members)
     ordinary = _gathered(sized.where(F.col("group_size") <= tile_size), "bucket").select("forms")
     if buckets.largest <= tile_size:
@@ -64,7 +68,7 @@ def similar_components(
 
     crowded = sized.where(F.col("group_size") > tile_size)
     members = _by_rarest_shingles(texts_of(crowded.select("form")), similarity)
-    buckets = _counted(members, leader=F.min_by("form", F.struct("rarer", "form")))
+    buckets = _counted(members, weight, leader=F.min_by("form", F.struct("rarer", "form")))
     dealt = buckets.attach_to(members).withColumn("tiles", F.ceil(F.col("group_size") / tile_size))
     tiles = _gathered(dealt, "bucket", "tiles", "leader", F.pmod("form", "tiles").alias("tile"))
     tiles = stored(tiles.withColumn("forms", F.array_append("forms", F.col("leader"))))
@@ -81,14 +85,15 @@ def similar_components(
     return least_reachable(components.union(links(visits, visited)))
 
 
-def _counted(members: DataFrame, **figures) -> Groups:
-    """The buckets with more than one member."""
+def _counted(members: DataFrame, weight: Column | int = 1, **figures: Column) -> Groups:
+    """The buckets with more than one member, and their total ``weight`` as their size."""
     named = (figure.alias(name) for name, figure in figures.items())
-    counted = members.groupBy("bucket").agg(F.count("*").alias("group_size"), *named)
-    return Groups.of(counted.where("group_size > 1"), ["bucket"])
+    size = F.when(F.count("*") > 1, F.sum(F.lit(weight))).alias("group_size")
+    counted = members.groupBy("bucket").agg(size, *named)
+    return Groups.of(counted.where(F.col("group_size").isNotNull()), ["bucket"])
 
 
-def _gathered(members: DataFrame, *keys) -> DataFrame:
+def _gathered(members: DataFrame, *keys: Column | str) -> DataFrame:
     return members.groupBy(*keys).agg(F.collect_list("form").alias("forms"))
 
 
@@ -102,11 +107,12 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in text_slices(batches):
             sets = (shingle_set(text.as_py(), similarity.shingle_words) for text in batch["text"])
-            yield batch["form"], [[xxh3_64_intdigest(it) >> 1 for it in some] for some in sets]
+            hashes = [[xxh3_64_intdigest(shingle) >> 1 for shingle in some] for some in sets]
+            yield batch["form"], pc.utf8_length(batch["text"]), hashes
 
-    hashed = map_batches(spread(texts, "form"), shingles, "form bigint, shingles array<bigint>")
-    hashed = stored(hashed).select(
-        "form", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+    columns = "form bigint, length int, shingles array<bigint>"
+    hashed = stored(map_batches(spread(texts, "form"), shingles, columns)).select(
+        "form", "length", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
     )
     commonest_first = Window.partitionBy("form").orderBy(F.desc("group_size"), "bucket")
     threshold = similarity.threshold - _ROUNDING
@@ -122,7 +128,7 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         _counted(prefixes, smallest=F.min("size"))
         .attach_to(prefixes)
         .where(F.col("shareable") >= needed)
-        .select("bucket", "form", (F.col("size") - F.col("shareable")).alias("rarer"))
+        .select("bucket", "form", "length", (F.col("size") - F.col("shareable")).alias("rarer"))
     )
 
 

@@ -1,7 +1,7 @@
 """Removing repeated passages: paragraphs collide by MinHash bands, are verified, and form clusters.
 
 Equal paragraphs count as one *form* throughout, so a passage in a third of all documents costs no
-more comparisons than any other. Text is shuffled only for forms that collide with different ones.
+more comparisons than any other. Texts are compared only for forms that collide with different ones.
 """
 
 from __future__ import annotations
@@ -100,12 +100,13 @@ def _with_first(paragraphs: DataFrame) -> DataFrame:
 
 def _colliding_forms(lines: DataFrame) -> DataFrame:
     """Each ``form`` with each ``bucket`` that it shares with a different form."""
-    entries = lines.select(F.explode("bands").alias("bucket"), "form")
+    entries = lines.withColumn("bucket", F.explode("bands"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("group_size"), (F.min("form") < F.max("form")).alias("collides")
     )
     colliding = Groups.of(buckets.where("collides").drop("collides"), ["bucket"])
-    return stored(colliding.attach_to(entries).select("bucket", "form").distinct())
+    length = F.max(F.col("end") - F.col("start")).alias("length")
+    return stored(colliding.attach_to(entries).groupBy("bucket", "form").agg(length))
 
 
 def _texts(docs: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_crowded_buckets_lose_no_link(spark, tile_size):
     sets = {form: shingle_set(text, 5) for form, text in texts.items()}
     pairs = combinations(sets.items(), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
-    members = frame("bucket bigint, form bigint", [(7, form) for form in texts])
     table = frame("form bigint, text string", texts.items())
+    members = table.selectExpr("7 AS bucket", "form", "length(text) AS length")
     expected = [pair for pair in least_connected(texts, links).items() if pair[0] != pair[1]]
     assert_rows(similar_components(members, table, Similarity(), tile_size), expected)
