@@ -105,7 +105,8 @@ def _signed_changes(entries: DataFrame, counts: DataFrame, deleted: DataFrame) -
         .select(*document, "latest.*", F.lit(1).cast("long").alias("documents"))
     )
     gone = smaller_side(deleted.select("doc_id"))
-    revised = entries.join(gone, "doc_id", "left_anti").join(inserted, document, "left_semi")
+    counted = smaller_side(inserted.select(*document))
+    revised = entries.join(gone, "doc_id", "left_anti").join(counted, document, "left_semi")
     withdrawn = entries.join(gone, "doc_id", "left_semi").unionByName(revised)
     reversals = withdrawn.withColumns({name: -F.col(name) for name in _AMOUNTS})
     return stored(_netted(inserted.unionByName(reversals)).select(*ENTRIES.names))
