@@ -1,7 +1,8 @@
 """Exact duplicates: group by a 128-bit hash, then compare the bytes inside each group.
 
-Only hashes are shuffled for all documents. Texts are compared only where a hash repeats, and each
-task first reduces its own copies of a text to one, so no group of copies meets in one place.
+Each task first reduces its own copies of a text to one, so no group of copies meets in one place.
+No text is shuffled more than once, and one with a unique hash not at all if the ids of the others
+can be broadcast.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import identified, text_or_empty
-from tallydock.llm.joins import Groups, smaller_side, stored
+from tallydock.llm.joins import Groups, may_broadcast, smaller_side, stored
 
 TextFunction = Callable[[Column], Column]
 
 _EQUAL_BYTES = ["content_hash", "content"]
+_BYTES_PER_ID = 16
 
 
 def single_spaced(text: Column) -> Column:
@@ -57,15 +59,17 @@ def exact_duplicates(
     docs = identified(docs)
     hashes = stored(describe(docs).drop("content"))
     repeated, suspect_ids = _repeated_hashes(hashes)
-    suspects = describe(docs.join(suspect_ids, "doc_id", "left_semi"))
+    suspects = describe(_parted(docs, suspect_ids)[0])
     texts = suspects.groupBy(*_EQUAL_BYTES).agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    groups = Groups.of(texts.drop("content"), ["content_hash"])
-    if groups.count == repeated.count:
+    groups = Groups.of(texts.drop("content").where("group_size > 1"), ["content_hash"])
+    if (groups.count, groups.members) == (repeated.count, repeated.members):
         decided = groups.attach_to(hashes, "left")
     else:
-        collided = smaller_side(_counted_repeats(groups.table).select("content_hash"))
+        # Under these hashes, comparing the bytes has found different texts.
+        collided = repeated.table.join(groups.table, ["content_hash", "group_size"], "left_anti")
+        collided = smaller_side(collided.select("content_hash"))
         by_hash = groups.attach_to(hashes.join(collided, "content_hash", "left_anti"), "left")
         by_bytes = stored(suspects.join(collided, "content_hash", "left_semi")).join(
             stored(texts.join(collided, "content_hash", "left_semi")), _EQUAL_BYTES
@@ -92,21 +96,25 @@ def drop_exact_duplicates(
     rows = identified(docs).select("doc_id", content.alias("content"), F.struct("*").alias("row"))
     rows = rows.withColumn("content_hash", content_hash(F.col("content")))
     _, suspect_ids = _repeated_hashes(stored(rows.select("doc_id", "content_hash")))
-    first_copies = (
-        rows.join(suspect_ids, "doc_id", "left_semi")
-        .groupBy(*_EQUAL_BYTES)
-        .agg(F.min_by("row", "doc_id").alias("row"))
-    )
-    unique = rows.join(suspect_ids, "doc_id", "left_anti")
+    suspects, unique = _parted(rows, suspect_ids)
+    first_copies = suspects.groupBy(*_EQUAL_BYTES).agg(F.min_by("row", "doc_id").alias("row"))
     return unique.select("row.*").union(first_copies.select("row.*"))
 
 
-def _repeated_hashes(hashes: DataFrame) -> tuple[Groups, DataFrame]:
-    """The hashes that several rows have, and the ids of those rows."""
-    repeated = Groups.of(_counted_repeats(hashes), ["content_hash"])
-    return repeated, smaller_side(repeated.attach_to(hashes).select("doc_id"))
+def _repeated_hashes(hashes: DataFrame) -> tuple[Groups, DataFrame | None]:
+    """The hashes that several rows have, and the ids of those rows if they can be broadcast."""
+    counted = hashes.groupBy("content_hash").agg(F.count("*").alias("group_size"))
+    repeated = Groups.of(counted.where("group_size > 1"), ["content_hash"])
+    if not may_broadcast(hashes, repeated.members * _BYTES_PER_ID):
+        return repeated, None
+    return repeated, F.broadcast(stored(repeated.attach_to(hashes).select("doc_id")))
 
 
-def _counted_repeats(hashes: DataFrame) -> DataFrame:
-    counted = hashes.groupBy("content_hash").agg(F.count("*").alias("group_size"))
-    return counted.where(F.col("group_size") > 1)
+def _parted(rows: DataFrame, suspect_ids: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose bytes are compared, and the rest.
+
+    Without the ids at hand all are compared, as picking some out would take a shuffle of its own.
+    """
+    if suspect_ids is None:
+        return rows, rows.limit(0)
+    return tuple(rows.join(suspect_ids, "doc_id", how) for how in ("left_semi", "left_anti"))

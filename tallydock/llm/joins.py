@@ -35,7 +35,7 @@ def stored_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
 def smaller_side(rows: DataFrame) -> DataFrame:
     """Store one side of a join, to be broadcast if it proves small and else joined by shuffle."""
     result, measured = stored_measured(rows, size=_total_bytes(rows))
-    return F.broadcast(result) if _may_broadcast(result, measured["size"]) else result
+    return F.broadcast(result) if may_broadcast(result, measured["size"]) else result
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -71,7 +71,7 @@ class Groups:
         they are. A key is hot if it has more than one in :data:`MAX_HOT_KEYS` of the members, so
         there are fewer than that many.
         """
-        if _may_broadcast(self.table, self.size):
+        if may_broadcast(self.table, self.size):
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = F.broadcast(self.table.where(F.col("group_size") > self.members / MAX_HOT_KEYS))
         others = rows.join(hot, self.keys, "left_anti").join(self.table, self.keys, how)
@@ -94,6 +94,7 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.sum(sum((size(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8)))
 
 
-def _may_broadcast(rows: DataFrame, size: int) -> bool:
+def may_broadcast(rows: DataFrame, size: int) -> bool:
+    """Whether the session of ``rows`` allows broadcasts, and ``size`` bytes are few enough."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     return size <= MAX_BROADCAST_BYTES and not threshold.startswith("-")

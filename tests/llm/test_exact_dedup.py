@@ -52,6 +52,13 @@ def test_the_result_is_the_same_without_broadcasts(spark, many_tasks):
     assert not re.search("Python|Arrow", plan_of(decided))
 
 
+def test_dropping_without_broadcasts_shuffles_the_texts_once(spark, many_tasks, tmp_path):
+    documents(ROWS[-310:]).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    kept = drop_exact_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    kept.collect()
+    assert len(re.findall(r"FileScan.*text#", plan_of(kept).partition("Initial Plan")[0])) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents([])).count() == 0
     assert drop_exact_duplicates(documents([])).count() == 0
