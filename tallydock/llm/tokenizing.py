@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 from tallydock.llm.workers import cut_texts, slices, translated, utf8_bytes
 
 # Each slice looks up the whole memo once, so slices are larger here than elsewhere.
-TOKENIZER_SLICE_BYTES = 8 * 1024 * 1024
-MEMO_BYTES = 24 * 1024 * 1024
+TOKENIZER_SLICE_BYTES = 4 * 1024 * 1024
+MEMO_BYTES = 16 * 1024 * 1024
 
-_ENCODE_BYTES = 256 * 1024
+_ENCODE_BYTES = 64 * 1024
 _OTHER, _LINE_FEED, _SPACE, _SIGN, _MARK, _LETTER = range(6)
 
 
@@ -56,6 +56,8 @@ class SegmentMemo:
         self._remember(segments, ids, uses)
 
         encoded = ids.take(codes)
+        # The allocator would hold on to the hash table, and soon to several.
+        pa.default_memory_pool().release_unused()
         text_bounds = encoded.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_bounds, encoded.values)
 
