@@ -23,8 +23,12 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    """``doc_id`` and ``text`` alone, so that no other column can clash with an operator's own.
+
+    Bytes that are not UTF-8, which Spark lets a string hold, become U+FFFD.
+    """
+    text = F.make_valid_utf8(text_or_empty())
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -41,48 +41,52 @@ def similar_components(
     ``members`` has a row for each ``bucket`` and ``form``, with the ``length`` of the form's one
     ``text`` in ``texts``. A tile takes about ``tile_size`` paragraphs, or fewer long ones.
     """
-
-    def texts_of(forms: DataFrame) -> DataFrame:
-        return texts.join(smaller_side(forms.toDF("form").distinct()), "form", "left_semi")
-
-    def links(tiles: DataFrame, texts: DataFrame = texts) -> DataFrame:
-        # Similar paragraphs collide in most bands, so the same tile comes many times.
-        distinct = tiles.select(F.sort_array(F.array_distinct("forms")).alias("forms")).distinct()
-        tile = F.unhex(F.md5(F.col("forms").cast("string")))
-        filled = (
-            distinct.select(tile.alias("tile"), "forms")
-            .select("tile", F.explode("forms").alias("form"))
-            .join(texts, "form")
-            .transform(spread, "tile")
-            .groupBy("tile")
-            .agg(F.collect_list(F.struct("form", "text")).alias("paragraphs"))
-        )
-        return map_batches(filled.select("paragraphs"), partial(_verify, similarity), LINKS)
-
     weight = F.least(F.ceil(F.col("length") / _USUAL_LENGTH), F.lit(max(tile_size // 4, 1)))
-    buckets = _counted(members, weight)
-    sized = buckets.attach_to(members)
-    ordinary = _gathered(sized.where(F.col("group_size") <= tile_size), "bucket").select("forms")
-    if buckets.largest <= tile_size:
-        return least_reachable(links(ordinary))
-
-    crowded = sized.where(F.col("group_size") > tile_size)
-    members = _by_rarest_shingles(texts_of(crowded.select("form")), similarity)
-    buckets = _counted(members, weight, leader=F.min_by("form", F.struct("rarer", "form")))
-    dealt = buckets.attach_to(members).withColumn("tiles", F.ceil(F.col("group_size") / tile_size))
-    tiles = _gathered(dealt, "bucket", "tiles", "leader", F.pmod("form", "tiles").alias("tile"))
-    tiles = stored(tiles.withColumn("forms", F.array_append("forms", F.col("leader"))))
-    components = least_reachable(links(ordinary.union(tiles.select("forms"))))
+    bands = _counted(members, weight)
+    sized, is_crowded = bands.attach_to(members), F.col("group_size") > tile_size
+    ordinary = _gathered(sized.where(~is_crowded), "bucket").select("forms")
+    if bands.largest <= tile_size:
+        return least_reachable(_links(ordinary, texts, similarity))
+
+    by_shingle = _by_rarest_shingles(_texts_of(sized.where(is_crowded), texts), similarity)
+    buckets = _counted(by_shingle, weight, leader=F.min_by("form", F.struct("rarer", "form")))
+    tiles = stored(_led_tiles(buckets.attach_to(by_shingle), tile_size))
+    components = least_reachable(_links(ordinary.union(tiles.select("forms")), texts, similarity))
     if buckets.largest <= tile_size:
         return components
 
-    tiles = tiles.where("tiles > 1")
-    strays, measured = stored_measured(_strays(tiles, components, tile_size))
+    cut = tiles.where("tiles > 1")
+    strays, measured = stored_measured(_strays(cut, components, tile_size))
     if not measured["rows"]:
         return components
-    visits = tiles.join(strays, "bucket").select(F.concat("forms", "strays").alias("forms"))
-    visited = texts_of(tiles.select(F.explode("forms")))
-    return least_reachable(components.union(links(visits, visited)))
+    visits = cut.join(strays, "bucket").select(F.concat("forms", "strays").alias("forms"))
+    visited = _texts_of(cut.select(F.explode("forms").alias("form")), texts)
+    return least_reachable(components.union(_links(visits, visited, similarity)))
+
+
+def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    # Similar paragraphs collide in most bands, so the same tile comes many times.
+    distinct = tiles.select(F.sort_array(F.array_distinct("forms")).alias("forms")).distinct()
+    filled = (
+        distinct.withColumn("tile", F.unhex(F.md5(F.col("forms").cast("string"))))
+        .select("tile", F.explode("forms").alias("form"))
+        .join(texts, "form")
+        .transform(spread, "tile")
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("form", "text")).alias("paragraphs"))
+    )
+    return map_batches(filled.select("paragraphs"), partial(_verify, similarity), LINKS)
+
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(smaller_side(rows.select("form").distinct()), "form", "left_semi")
+
+
+def _led_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each bucket out to as many ``tiles`` as it needs, and add its leader to each."""
+    dealt = members.withColumn("tiles", F.ceil(F.col("group_size") / tile_size))
+    tiles = _gathered(dealt, "bucket", "tiles", "leader", F.pmod("form", "tiles").alias("tile"))
+    return tiles.withColumn("forms", F.array_append("forms", F.col("leader")))
 
 
 def _counted(members: DataFrame, weight: Column | int = 1, **figures: Column) -> Groups:

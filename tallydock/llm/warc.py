@@ -65,7 +65,9 @@ def write_archives(
     time. Rows with a null id are left out, other columns are ignored, and no rows give no files.
     """
     pages = pages.where(F.col("page_id").isNotNull()).select(
-        F.col("page_id").cast("long"), "url", text_or_empty("html").alias("text")
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8("url").alias("url"),
+        F.make_valid_utf8(text_or_empty("html")).alias("text"),
     )
     pages = pages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests, measured = stored_measured(

@@ -4,18 +4,28 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallydock.llm import queries
 from tallydock.llm.corpus import SCHEMAS
 from tests.building import arrow_table
-from tests.comparison import assert_matches_sql
-from tests.llm.samples import ODD_TEXTS
+from tests.comparison import assert_matches_sql, rows_of
+from tests.llm.samples import ODD_TEXTS, documents, prose
 
 STATEMENTS = {
     queries.exact_copies: queries.EXACT_COPIES_SQL,
     queries.best_matches: queries.BEST_MATCHES_SQL,
     queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
 }
+TEXT_QUERIES = [
+    queries.packed_pieces,
+    queries.secret_findings,
+    queries.quality_scores,
+    queries.exact_copies,
+    queries.near_copies,
+    queries.encoded_pieces,
+    queries.without_repeated_passages,
+]
 VECTORS = [[0.5, -0.25], None, [0.5, -0.25], [0.0, 0.0], [math.nan, 1.0], [None, 1.0], [-3.0, 0.01]]
 ODD_TABLES = {
     "documents": [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS * 2, start=-5)],
@@ -31,3 +41,13 @@ def test_query_matches_its_statement(spark, sample_dir, tmp_path, query, tables)
         pq.write_table(arrow_table(ddl, (tables or {}).get(name, [])), tmp_path / f"{name}.parquet")
     folder = sample_dir if tables is None else str(tmp_path)
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+
+@pytest.mark.parametrize("query", TEXT_QUERIES, ids=lambda query: query.__name__)
+def test_no_query_minds_bytes_that_are_not_utf8(spark, tmp_path, query):
+    # The text is corrupted on purpose, and its password made up.
+    text = F.lit(b"caf\xe9 password=hunter22 " + prose(70, seed=1).encode()).cast("string")
+    documents([(1, ""), (2, "")]).withColumn("text", text).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    assert {row[0] for row in rows_of(query(spark, str(tmp_path)))} == {1, 2}
