@@ -1,4 +1,4 @@
 """Preparing a text corpus for language-model training: filter, deduplicate, tokenize and pack.
 
-Documents are rows with a ``doc_id`` and a ``text``. Nothing else in the library uses this package.
+Documents have an integer ``doc_id`` and a ``text``. Nothing else in the library uses this package.
 """

@@ -19,7 +19,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name), F.lit(""))
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ _CODE_POINTS = 0x110000
 _NO_PIECE = -1
 _FALLBACK_PENALTY = 10.0
 _REMEMBERED_STEPS = 300_000
+_SHARED_DEPTH = 64
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -41,7 +42,7 @@ class Transducer:
     def __init__(self, model: PieceModel):
         self._model = model
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.type == NORMAL}
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._merging_keeps_apart)
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._allows_step)
         self._memo = SegmentMemo(self._shortest_paths)
         self._rests_between_words = not any(" " in text.lstrip(" ") for text in self._scores)
         self._compile_normalizer()
@@ -153,7 +154,7 @@ class Transducer:
         """The ends and pieces of the arcs on the lattice's shortest path.
 
         Every path passes the places that no arc spans, so the stretches between are relaxed side by
-        side, in order of ``depth`` into the stretch.
+        side, in order of ``depth`` into the stretch. The few that go deep end arc by arc.
         """
         places = np.arange(size + 1)
         reach = np.zeros(size + 1, np.int64)
@@ -163,8 +164,9 @@ class Transducer:
         last_piece, last_start = np.full(size + 1, _NO_PIECE), np.zeros(size + 1, np.int64)
 
         order = np.argsort(depth[starts], kind="stable")
-        levels = np.split(order, np.flatnonzero(np.diff(depth[starts[order]])) + 1)
-        for level, arcs in enumerate(levels):
+        level_ends = np.searchsorted(depth[starts[order]], range(_SHARED_DEPTH), "right")
+        *levels, deep = np.split(order, level_ends)
+        for level, arcs in enumerate(filter(len, levels)):
             weights = self._weights[pieces[arcs]]
             if level:
                 weights += distance[starts[arcs]]
@@ -173,6 +175,10 @@ class Transducer:
             arcs = arcs[shorter]
             distance[ends[arcs]] = weights[shorter]
             last_piece[ends[arcs]], last_start[ends[arcs]] = pieces[arcs], starts[arcs]
+        for start, end, piece in zip(*(map(int, part[deep]) for part in (starts, ends, pieces))):
+            weight = distance[start] + self._weights[piece]
+            if weight < distance[end] and self._may_follow(_step(int(last_piece[start]), piece)):
+                distance[end], last_piece[end], last_start[end] = weight, piece, start
 
         on_path, place = np.zeros(size + 1, bool), np.flatnonzero(depth == 0)[1:]
         while len(place):
@@ -180,18 +186,16 @@ class Transducer:
             place = last_start[place][depth[last_start[place]] > 0]
         return np.flatnonzero(on_path), last_piece[on_path]
 
-    def _step_weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray | float:
-        if not self._model.is_bpe:
-            return 0.0
-        codes, steps = pd.factorize((before + 1) * _CODE_POINTS + after + 1)
+    def _step_weights(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        codes, steps = pd.factorize(_step(before, after))
         allowed = np.fromiter(map(self._may_follow, steps.tolist()), bool)
         return np.where(allowed, 0.0, math.inf)[codes]
 
-    def _merging_keeps_apart(self, step: int) -> bool:
+    def _allows_step(self, step: int) -> bool:
         """Steps are compiled as inputs ask for them, since there are as many as pairs of pieces."""
         ids = [number - 1 for number in divmod(step, _CODE_POINTS)]
         texts = [self._model.pieces[piece_id].text for piece_id in ids]
-        return _NO_PIECE in ids or self._merged("".join(texts)) == texts
+        return not self._model.is_bpe or _NO_PIECE in ids or self._merged("".join(texts)) == texts
 
     def _merged(self, text: str) -> list[str]:
         parts = list(text)
@@ -203,6 +207,10 @@ class Transducer:
             parts[place] += parts.pop(place + 1)
 
 
+def _step(before: int | np.ndarray, after: int | np.ndarray) -> int | np.ndarray:
+    return (before + 1) * _CODE_POINTS + after + 1
+
+
 def _decoded(text: bytes) -> str:
     """Each byte that is not part of a character becomes U+FFFD."""
     try:

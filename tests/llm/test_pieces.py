@@ -5,7 +5,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -67,6 +67,7 @@ def test_any_text_gets_the_ids_of_the_library(model_file, options):
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
+    @example(["a" * 501, "ab" * 300 + "aab" * 99, " " * 333 + "the" * 200])
     def check(texts):
         ids = ours.encode(pa.array(texts, pa.string()))
         assert ids.to_pylist() == [theirs.encode(text) for text in texts]
