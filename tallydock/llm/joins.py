@@ -16,6 +16,7 @@ from tallydock.session import preferring
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 
+_SIGHTINGS = 32
 # Once a result lies in the shared folder, nothing will ask for the shuffles behind it again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -43,6 +44,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def hot_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Up to :data:`MAX_HOT_KEYS` keys that seem, by a sample, to have one in that many rows.
+
+    They are for choosing the way that rows take, on which no result may depend.
+    """
+    sample = rows.sample(min(MAX_HOT_KEYS * _SIGHTINGS / max(row_count, 1), 1.0), seed=0)
+    seen = sample.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
+    return stored(seen.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key))
+
+
 @dataclass(frozen=True)
 class Groups:
     """A stored table with one narrow row per key, among them the ``group_size`` of that key."""

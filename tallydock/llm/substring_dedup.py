@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import identified, texts_of
 from tallydock.llm.jaccard import similar_components
-from tallydock.llm.joins import Groups, smaller_side, stored
+from tallydock.llm.joins import Groups, hot_keys, smaller_side, stored, stored_measured
 from tallydock.llm.paragraphs import Similarity, split_paragraphs
 from tallydock.llm.spans import cut_stretches, keep_stretches, uncovered
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start", "end"]
-_FEW_COPIES = 100
 
 
 def repeated_paragraphs(
@@ -29,23 +28,12 @@ def repeated_paragraphs(
     points, and the same of the cluster's ``first`` paragraph by id and place.
     """
     docs = _hashed(docs)
-    paragraphs = stored(split_paragraphs(docs, similarity))
+    paragraphs, measured = stored_measured(split_paragraphs(docs, similarity))
     lines = paragraphs.where(F.col("bands").isNotNull())
     members = _colliding_forms(lines)
     components = similar_components(members, _texts(docs, lines, members), similarity, tile_size)
-
-    linked = components.select(F.explode(F.array("node", "component")).alias("form"), "component")
-    forms = (
-        paragraphs.select("form")
-        .unionByName(linked, allowMissingColumns=True)
-        .groupBy("form")
-        .agg(F.min("component").alias("component"), F.count("*").alias("group_size"))
-    )
-    placed = _with_first(Groups.of(forms.where("group_size > 1"), ["form"]).attach_to(paragraphs))
-    beyond_first = F.struct(*_DOCUMENT, "start") >= F.struct(
-        "first.doc_id", "first.text_hash", F.col("first.end").alias("start")
-    )
-    return placed.where(beyond_first).select(*_PLACE, "first")
+    hot = hot_keys(paragraphs, "form", measured["rows"])
+    return _later_copies(paragraphs.drop("bands"), components, hot)
 
 
 def remove_repeated_passages(
@@ -77,25 +65,34 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return identified(texts_of(docs)).withColumn("text_hash", F.xxhash64("text"))
 
 
-def _with_first(paragraphs: DataFrame) -> DataFrame:
-    """Add the place of each cluster's ``first`` paragraph.
+def _later_copies(paragraphs: DataFrame, components: DataFrame, hot: DataFrame) -> DataFrame:
+    """The places of the paragraphs that lie beyond their cluster's ``first``.
 
-    The few copies of a form that is linked to no other simply meet. Other clusters may be of any
-    size, so they are reduced to their first, which is then joined back.
+    The copies of a usual form simply meet, in one shuffle. The clusters of hot forms and of linked
+    ones may be of any size, so they are reduced to their first, which is then joined back.
     """
-    unlinked, cluster = F.col("component").isNull(), ["form", "check"]
-    clustered = stored(
-        paragraphs.select(
-            (unlinked & (F.col("group_size") <= _FEW_COPIES)).alias("few"),
-            F.coalesce("component", "form").alias("form"),
-            F.when(unlinked, F.col("check")).otherwise(0).alias("check"),
-            *_PLACE,
-        )
+    cluster, is_linked = ["form", "check"], F.col("component").isNotNull()
+    first = F.min(F.struct(*_PLACE))
+    is_later = F.struct(*_DOCUMENT, "start") >= F.struct(
+        "first.doc_id", "first.text_hash", F.col("first.end").alias("start")
+    )
+    forms = F.explode(F.array("node", "component")).alias("form")
+    linked = smaller_side(components.select(forms, "component").distinct())
+    met = stored(
+        paragraphs.join(F.broadcast(hot), "form", "left_anti")
+        .join(linked, "form", "left")
+        .withColumn("first", first.over(Window.partitionBy(*cluster)))
+        .where(is_later | is_linked)
+    )
+    others = stored(
+        paragraphs.join(F.broadcast(hot.join(linked, "form", "left")), "form")
+        .unionByName(met.where(is_linked).drop("first"))
+        .withColumn("check", F.when(is_linked, 0).otherwise(F.col("check")))
+        .withColumn("form", F.coalesce("component", "form"))
     )
-    first, others = F.min(F.struct(*_PLACE)), clustered.where("NOT few")
     firsts = others.groupBy(*cluster).agg(first.alias("first"), F.count("*").alias("group_size"))
-    met = clustered.where("few").withColumn("first", first.over(Window.partitionBy(*cluster)))
-    return met.unionByName(Groups.of(firsts, cluster).attach_to(others).drop("group_size"))
+    placed = Groups.of(firsts, cluster).attach_to(others).where(is_later)
+    return met.where(~is_linked).select(*_PLACE, "first").union(placed.select(*_PLACE, "first"))
 
 
 def _colliding_forms(lines: DataFrame) -> DataFrame:
