@@ -108,6 +108,26 @@ def test_long_records_are_read_alike_whatever_the_split_size(spark, source, spli
     assert_rows(whole_texts(checked.bad, "reason"), bad)
 
 
+def test_abridging_a_long_record_never_changes_what_becomes_of_it(source):
+    random = Random(3)
+
+    def field():
+        inner = ["", " ", '" "', "7", '""', "A,X,2024,1,2", '","']
+        kinds = random.choices(inner, [30, 9, 4, 3, 1, 1, 0.3], k=random.randrange(3))
+        lines = [kind for kind in kinds for _ in range(random.choice([1, 1, 1, 45, 99, 260]))]
+        lines.insert(random.randint(0, len(lines)), "7")
+        return '"' + "\n".join(lines) + '"'
+
+    content = csv_text(*(",".join(field() for _ in range(5)) for _ in range(200)))
+    records = list(enumerate(strict_records(content), start=1))
+    checked = check_files(source({1: content}).blocks(), UNITS)
+    good = [(1, number, *stored_values(r)) for number, r in records if not refusal(r)]
+    assert 10 < len(good) < 190
+    assert_rows(checked.good, good)
+    reasons = checked.bad.select("record_no", "reason").distinct()
+    assert_rows(reasons, [(number, refusal(r)) for number, r in records if refusal(r)])
+
+
 def test_a_verdict_takes_few_lines_and_a_text_too_large_raises(landing, monkeypatch):
     swallowed = "\nA,X,2024,1,2" * 5000
     files = landing({7: csv_text(f'A,"X{swallowed}",2024,1,2')})
