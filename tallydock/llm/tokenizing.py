@@ -20,6 +20,7 @@ TOKENIZER_SLICE_BYTES = 4 * 1024 * 1024
 MEMO_BYTES = 16 * 1024 * 1024
 
 _ENCODE_BYTES = 64 * 1024
+_LOT = 200
 _OTHER, _LINE_FEED, _SPACE, _SIGN, _MARK, _LETTER = range(6)
 
 
@@ -80,8 +81,14 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = SegmentMemo(self._encode_whole)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._memo = SegmentMemo(self._encode_segments)
+        tokens = self._tokenizer.get_added_tokens_decoder()
+        added = [token.content for token in tokens.values()]
+        self._separators = [
+            (token_id, token.content)
+            for token_id, token in tokens.items()
+            if not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        ]
         self._classes = _byte_classes(unbreakable="'" + "".join(added))
         parts = ["a", "The", "é", "7", ".", ",", "'s", " ", "  ", "\n", "\u00a0"]
         trials = pa.array(["x".join(map("".join, product(parts, repeat=3))), *added])
@@ -101,6 +108,20 @@ class TextEncoder:
         cuts |= (here == _SPACE) & precedes_visible[1:-1]
         return self._memo.encode(data, offsets, cuts)
 
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """The texts between added tokens are encoded apart, and faster than each on its own."""
+        if not self._separators:
+            return self._encode_whole(segments)
+        separator_id, separator = self._separators[0]
+        ended = [segment + separator for segment in segments.to_pylist()]
+        lots = ["".join(ended[at : at + _LOT]) for at in range(0, len(ended), _LOT)]
+        ids = self._encode_whole(pa.array(lots)).flatten().to_numpy()
+        ends = np.flatnonzero(ids == separator_id)
+        if len(ends) != len(segments):
+            return self._encode_whole(segments)
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, ends))
+
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
