@@ -6,8 +6,9 @@ the singular vectors, where the first parts weigh most, and a pair is given up a
 partial sum plus the Cauchy-Schwarz bound on the rest falls short. This follows Li et al., "FEXIPRO:
 Fast and Exact Inner Product Retrieval in Recommender Systems" (2017).
 
-On Spark, all queries first search the block of the longest vectors. The scores found there decide
-which further blocks each query is sent to, and prune inside them.
+On Spark, blocks of vectors are searched in waves, each several times as wide as the one before. The
+scores found so far decide which blocks of the next wave a query is sent to, and prune inside them.
+As the bar rises with the width, a wave yields few hits for each query however many blocks it has.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.functions.literals import array_literal
-from tallydock.llm.joins import smaller_side, spread, stored, stored_measured
+from tallydock.llm.joins import spread, stored, stored_measured
 from tallydock.llm.workers import map_batches
 from tallydock.operators.numbering import with_surrogate_key
 
@@ -34,8 +35,11 @@ _VECTORS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
 _PARTS = 8
 _SPARSE_SHARE = 0.02
+_TRIAL_QUERIES = 16
 _ROUNDING = 1e-9
-_QUERY_BLOCKS_PER_TASK = 32
+_WAVE_GROWTH = 8
+_QUERY_BLOCKS_PER_LANE = 32
+_KEYS_PER_CORE = 3
 _LENGTH_PROFILE = 1024
 _GRAM_TASKS = 4
 
@@ -73,23 +77,20 @@ def top_inner_products(
     search = partial(_search_tiles, _rotation(vectors, width), k, exclude_own)
     blocks = _blocks_by_length(vectors, block_size)
     block_count = -(-of_vectors["rows"] // block_size)
-    query_block = F.pmod(F.xxhash64("id"), F.lit(of_queries["rows"] // query_block_size + 1))
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        members = F.collect_list(F.struct(*rows.columns)).alias("queries")
-        return rows.groupBy(query_block.alias("query_block")).agg(members)
-
-    longest = smaller_side(blocks.where("block = 0"))
-    unbounded = queries.withColumns({"floor": F.lit(_NO_SCORE), "floor_id": F.lit(_NO_ID)})
-    first_tiles = in_blocks(unbounded).withColumn("block", F.explode(F.array(F.lit(0))))
-    hits = stored(map_batches(first_tiles.join(longest, "block"), search, HITS))
-    if block_count > 1:
-        last_hits = _ranked(hits).where(F.col("rank") == k).select("query_id", "score", "vec_id")
-        bounded = queries.join(last_hits.toDF("id", "floor", "floor_id"), "id", "left")
-        bounded = bounded.fillna({"floor": _NO_SCORE, "floor_id": _NO_ID})
-        bounded = bounded.withColumn("reach", _reach(blocks, block_count)).where("reach > 1")
-        hits = hits.union(map_batches(_further_tiles(in_blocks(bounded), blocks), search, HITS))
-    return _ranked(hits).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    query_block_count = of_queries["rows"] // query_block_size + 1
+    reach = _reach(blocks, block_count)
+    best = _best(vectors.sparkSession.createDataFrame([], HITS).limit(0), k)
+    for start, stop in _waves(block_count):
+        asking = _with_floors(queries, best, k).withColumn("reach", F.least(reach, F.lit(stop)))
+        query_blocks, measured = stored_measured(
+            _in_blocks(asking.where(F.col("reach") > start), query_block_count),
+            reach=F.max(F.array_max("queries.reach")),
+        )
+        if not measured["rows"]:
+            break
+        tiles = _tiles(query_blocks, measured["rows"], blocks, range(start, measured["reach"]))
+        best = stored(_best(best.drop("rank").union(map_batches(tiles, search, HITS)), k))
+    return best
 
 
 def _measured(rows: DataFrame, id_column: str) -> tuple[DataFrame, dict]:
@@ -143,23 +144,55 @@ def _reach(blocks: DataFrame, block_count: int) -> Column:
     return F.least(F.size(enough) * stride, F.lit(block_count))
 
 
-def _further_tiles(query_blocks: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair each block after the first with the queries that reach it, a bounded number per key."""
-    query_blocks, measured = stored_measured(
-        query_blocks.withColumn("lane", F.floor(F.col("query_block") / _QUERY_BLOCKS_PER_TASK)),
-        last_lane=F.max("lane"),
+def _waves(block_count: int) -> list[tuple[int, int]]:
+    """The first block of each wave, and the one after its last."""
+    edges = [0]
+    while edges[-1] < block_count:
+        edges.append(min(max(edges[-1] * _WAVE_GROWTH, 1), block_count))
+    return list(pairwise(edges))
+
+
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the hit to beat: the score ``floor`` and the ``floor_id`` of each query's k-th best."""
+    last_hits = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+    bounded = queries.join(last_hits.toDF("id", "floor", "floor_id"), "id", "left")
+    return bounded.fillna({"floor": _NO_SCORE, "floor_id": _NO_ID})
+
+
+def _in_blocks(queries: DataFrame, block_count: int) -> DataFrame:
+    query_block = F.pmod(F.xxhash64("id"), F.lit(block_count)).alias("query_block")
+    members = F.collect_list(F.struct(*queries.columns)).alias("queries")
+    return queries.groupBy(query_block).agg(members)
+
+
+def _tiles(
+    query_blocks: DataFrame, query_block_count: int, blocks: DataFrame, wave: range
+) -> DataFrame:
+    """Pair each block of a wave with the queries that reach it.
+
+    The queries come in lanes, each with its own copy of the block: enough to bound the work under
+    one key, and to keep all cores busy in a narrow wave.
+    """
+    keys = _KEYS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
+    wanted = max(query_block_count // _QUERY_BLOCKS_PER_LANE, keys // len(wave)) + 1
+    lanes, block = F.lit(min(wanted, query_block_count)).cast("long"), F.col("block")
+    reached = F.sequence(F.lit(wave.start).cast("long"), F.array_max("queries.reach") - 1)
+    visits = (
+        query_blocks.withColumn("lane", F.pmod("query_block", lanes))
+        .withColumn("block", F.explode(reached))
+        .withColumn("queries", F.filter("queries", lambda query: query["reach"] > block))
     )
-    visits = query_blocks.withColumn(
-        "block", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("queries.reach") - 1))
-    ).withColumn("queries", F.filter("queries", lambda query: query["reach"] > F.col("block")))
-    lanes = F.sequence(F.lit(0).cast("long"), F.lit(measured["last_lane"]))
-    copies, tile = blocks.where("block > 0").withColumn("lane", F.explode(lanes)), ["block", "lane"]
+    copies = blocks.where(block.between(wave[0], wave[-1])).withColumn(
+        "lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))
+    )
+    tile = ["block", "lane"]
     return spread(visits, *tile).join(spread(copies, *tile), tile)
 
 
-def _ranked(hits: DataFrame) -> DataFrame:
+def _best(hits: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(best_first))
+    rank = F.row_number().over(best_first).alias("rank")
+    return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -181,6 +214,11 @@ class _Side:
     def __getitem__(self, rows: slice | np.ndarray) -> _Side:
         return _Side(self.ids[rows], self.exact[rows], self.rotated[rows], self.rests[rows])
 
+    def abridged(self, parts: int) -> np.ndarray:
+        """The first parts, then the length of the rest. Products of these bound the scores."""
+        stop = _part_bounds(self.rotated)[parts]
+        return np.column_stack([self.rotated[:, :stop], self.rests[:, parts]])
+
 
 def _search_tiles(
     rotation: np.ndarray, k: int, exclude_own: bool, batches: Iterator[pa.RecordBatch]
@@ -214,15 +252,26 @@ def _search_tiles(
 def _survivors(
     queries: _Side, vectors: _Side, needed: np.ndarray, last_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that no bound rules out, summing only as many parts as it takes to leave few."""
+    """The pairs that no bound rules out, summing only as many parts as it takes to leave few.
+
+    A few queries try each number of parts first, which spares the others a pass that prunes little.
+    """
+    few, all_parts = slice(_TRIAL_QUERIES), vectors.rests.shape[1] - 1
+    for parts in range(1, all_parts + 1):
+        offered = vectors.abridged(parts).T
+        tried = queries[few].abridged(parts) @ offered >= needed[few, None]
+        if parts == all_parts or _is_sparse(tried):
+            bounds = queries.abridged(parts) @ offered
+            if _is_sparse(possible := bounds >= needed[:, None]):
+                break
+    rows, columns = np.divmod(np.flatnonzero(possible), len(vectors.ids))
     # Scores are integers, so a vector that would lose a tie needs one more.
-    margin = -needed[:, None] - (vectors.ids > last_ids[:, None])
-    for part, (start, stop) in enumerate(pairwise(_part_bounds(vectors.rotated)), 1):
-        margin += queries.rotated[:, start:stop] @ vectors.rotated[:, start:stop].T
-        possible = margin >= np.outer(-queries.rests[:, part], vectors.rests[:, part])
-        if np.count_nonzero(possible) <= _SPARSE_SHARE * possible.size:
-            break
-    return np.nonzero(possible)
+    enough = bounds[rows, columns] >= needed[rows] + (vectors.ids[columns] > last_ids[rows])
+    return rows[enough], columns[enough]
+
+
+def _is_sparse(possible: np.ndarray) -> bool:
+    return np.count_nonzero(possible) <= _SPARSE_SHARE * possible.size
 
 
 def _exact_scores(queries: np.ndarray, vectors: np.ndarray, bound: float) -> np.ndarray:
@@ -249,8 +298,8 @@ def _keep_best(
     scores[touched], ids[touched] = all_scores[best], all_ids[best]
 
 
-def _part_bounds(rotated: np.ndarray) -> np.ndarray:
-    return np.unique(np.linspace(0, rotated.shape[1], _PARTS + 1).astype(int))
+def _part_bounds(rotated: np.ndarray) -> list[int]:
+    return sorted({rotated.shape[1] * part // _PARTS for part in range(_PARTS + 1)})
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -43,6 +43,23 @@ def test_the_search_is_exact_with_copies_ties_and_any_lengths(spark, monkeypatch
     assert_rows(found, brute_force(queries, vectors, k))
 
 
+def test_the_hits_to_rank_grow_with_the_waves_and_not_with_the_blocks(spark, monkeypatch):
+    counts, best = [], top_k._best
+
+    def counting(hits, k):
+        counts.append(hits.count())
+        return best(hits, k)
+
+    monkeypatch.setattr(top_k, "_best", counting)
+    # All of these have one length, so no query can skip any of the 200 blocks.
+    vectors = dict(enumerate(np.random.default_rng(0).choice([-1, 1], (2000, 64)).tolist()))
+    queries = {vec_id: vectors[vec_id] for vec_id in range(0, 2000, 100)}
+    asked, offered = table("query_id", queries.items()), table("vec_id", vectors.items())
+    found = top_inner_products(asked, offered, 5, exclude_own=True, block_size=10)
+    assert_rows(found, brute_force(queries, vectors, 5))
+    assert sum(counts) < 30 * 5 * len(queries)
+
+
 def test_odd_vectors(spark):
     usable = {1: [2**30, 5], 2: [2**30, 6], 3: [], 4: [-1, -2, -3], 5: [7], 8: [0, 2**50]}
     rows = [*usable.items(), (5, [7]), (5, [6]), (6, None), (7, [1, None]), (None, [9])]
