@@ -1,19 +1,24 @@
 """Web archives as ``.warc.zst`` files: a dictionary, then one Zstandard frame for each record.
 
 Spark's own reader and writer move the bytes, so any file system will do, and a task that runs twice
-leaves one set of files.
+leaves one set of files. Only an archive too large to hold is opened by the task that streams it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +48,8 @@ _HTTP_HEAD = (
 )
 _DICTIONARY_BYTES = 64 * 1024
 _SAMPLED_CHARACTERS = 4096
+_READ_AHEAD_BYTES = 8 * 1024 * 1024
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -59,7 +66,8 @@ def write_archives(
     A page has a ``page_id``, a ``url`` and ``html``, the payload. Of equal payloads with at least
     ``min_revisit_bytes``, that of the least id is a response and the others revisit it. The
     dictionary is trained on the beginnings of at most ``dictionary_pages``, and left out if there
-    is too little to learn from. ``crawled_at`` is in UTC.
+    is too little to learn from. ``crawled_at`` is in UTC. The archives appear together, as a new
+    subfolder, so a run that stops leaves no revisit without its response.
 
     A null payload is empty, and a null URL becomes a URN of the id. A repeated row is written each
     time. Rows with a null id are left out, other columns are ignored, and no rows give no files.
@@ -86,30 +94,38 @@ def write_archives(
     _write_files(map_batches(marked, archive, "content binary"), location)
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The :data:`RECORDS` of every archive under a folder. A task holds one archive at a time.
+def read_archives(
+    spark: SparkSession, location: str, *, max_held_bytes: int = 64 * 1024 * 1024
+) -> DataFrame:
+    """The :data:`RECORDS` of every archive under a folder.
 
     Each frame must be exactly one record, with the mandatory fields, the declared length and, if it
     declares any, the right digests. Otherwise its row has only its place and a ``fault``:
     ``bad_dictionary``, ``bad_frame``, ``bad_header``, ``bad_field``, ``bad_length`` or
     ``bad_digest``. The other records of a damaged archive are still read.
+
+    An archive of over ``max_held_bytes`` is streamed frame by frame, whatever its size, from a file
+    system that Arrow can open. On any other, raise that limit; Spark's own reader takes up to 2 GB.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         rows, size = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, length, record in read_frames(content.as_py()):
-                    rows.append((path, offset, length, *_record_columns(record)))
-                    size += len(record) if isinstance(record, bytes) else length
-                    if size >= SLICE_BYTES:
-                        yield zip(*rows)
-                        rows, size = [], 0
+                with _opened(path, content.as_py()) as archive:
+                    for offset, length, record in read_frames(archive):
+                        rows.append((path, offset, length, *_record_columns(record)))
+                        size += len(record) if isinstance(record, bytes) else length
+                        if size >= SLICE_BYTES:
+                            yield zip(*rows)
+                            rows, size = [], 0
         yield zip(*rows)
 
     reader = spark.read.options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-    files = reader.load(literal_path(location), "binaryFile").select("path", "content")
-    records = map_batches(files, read, RECORDS)
+    files = reader.load(literal_path(location), "binaryFile")
+    held = files.where(F.col("length") <= max_held_bytes).select("path", "content")
+    streamed = files.where(F.col("length") > max_held_bytes).select("path")
+    records = map_batches(held.unionByName(streamed, allowMissingColumns=True), read, RECORDS)
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -202,19 +218,38 @@ def _archives(records: Iterable[bytes], dictionary: bytes, archive_bytes: int) -
 
 
 def _write_files(archives: DataFrame, location: str) -> None:
-    """Write each row as a file, out of sight, and then give the files their proper names."""
+    """Write each row as a file and name it, all out of sight. One rename then shows them."""
     folder, run = Folder(archives.sparkSession, location), uuid.uuid4().hex
     draft = f"_draft-{run}"
+
+    def move(source: str, target: str) -> None:
+        if not folder.rename(source, target):
+            raise OSError(f"could not move {folder.uri(source)} into place")
+
+    def name(number: int, part: str) -> None:
+        if folder.size(part):
+            move(part, f"{draft}/named/{run}-{number:06}.warc.zst")
+
     writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     try:
-        writer.text(folder.uri(draft), compression="none", lineSep="\n")
-        for number, part in enumerate(filter(folder.size, folder.find(f"{draft}/part-*"))):
-            if not folder.rename(part, f"{run}-{number:06}.warc.zst"):
-                raise OSError(f"could not move {folder.uri(part)} into place")
+        folder.make(f"{draft}/named")
+        writer.text(folder.uri(f"{draft}/parts"), compression="none", lineSep="\n")
+        parts = folder.find(f"{draft}/parts/part-*")
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(name, range(len(parts)), parts))
+        move(f"{draft}/named", run)
     finally:
         folder.discard(draft)
 
 
+def _opened(path: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    # Hadoop's scheme s3a is Arrow's s3.
+    system, name = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, safe=":/@")))
+    return io.BufferedReader(system.open_input_file(name), _READ_AHEAD_BYTES)
+
+
 def _record_columns(record: bytes | RecordFault) -> tuple:
     try:
         if isinstance(record, RecordFault):

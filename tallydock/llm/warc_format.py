@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import zstandard
 
@@ -19,6 +21,8 @@ BLANK_LINE = b"\r\n\r\n"
 
 _DATA_MAGIC = struct.pack("<I", DATA_FRAME)
 _REPEATED_BYTE_BLOCK = 1
+_MAX_FRAME_HEADER = 18
+_SEARCH_BYTES = 64 * 1024
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = {
     "warc-type": re.compile(r"\S+"),
@@ -64,53 +68,66 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, payload
 
 
-def read_frames(archive: bytes) -> Iterator[tuple[int, int, bytes | RecordFault]]:
-    """The offset, length and content of each data frame. Reading resumes after a damaged one."""
+def read_frames(archive: BinaryIO) -> Iterator[tuple[int, int, bytes | RecordFault]]:
+    """The offset, length and content of each data frame of a file that can seek.
+
+    One frame is held at a time, and reading resumes after a damaged one.
+    """
+    size = archive.seek(0, io.SEEK_END)
     try:
-        decompressor, start = _with_dictionary(archive)
+        decompressor, start = _with_dictionary(archive, size)
     except zstandard.ZstdError:
-        yield 0, len(archive), RecordFault("bad_dictionary")
+        yield 0, size, RecordFault("bad_dictionary")
         return
-    while start < len(archive):
+    while start < size:
         try:
-            end = _frame_end(archive, start)
-            if archive.startswith(_DATA_MAGIC, start):
-                yield start, end - start, _decompressed(decompressor, archive[start:end])
+            end = _frame_end(archive, start, size)
+            if _number(archive, start, 4) == DATA_FRAME:
+                frame = _bytes_at(archive, start, end - start)
+                yield start, end - start, _decompressed(decompressor, frame)
         except zstandard.ZstdError:
-            following = archive.find(_DATA_MAGIC, start + 1)
-            end = following if following > 0 else len(archive)
+            end = _next_data_frame(archive, start + 1, size)
             yield start, end - start, RecordFault("bad_frame")
         start = end
 
 
-def _with_dictionary(archive: bytes) -> tuple[zstandard.ZstdDecompressor, int]:
+def _with_dictionary(archive: BinaryIO, size: int) -> tuple[zstandard.ZstdDecompressor, int]:
     if _number(archive, 0, 4) != DICTIONARY_FRAME:
         return zstandard.ZstdDecompressor(), 0
-    end = _frame_end(archive, 0)
-    content = archive[8:end]
+    end = _frame_end(archive, 0, size)
+    content = _bytes_at(archive, 8, end - 8)
     if content.startswith(_DATA_MAGIC):
         content = _decompressed(zstandard.ZstdDecompressor(), content)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_FULLDICT)
     return zstandard.ZstdDecompressor(dictionary), end
 
 
-def _frame_end(archive: bytes, start: int) -> int:
+def _frame_end(archive: BinaryIO, start: int, size: int) -> int:
     if _number(archive, start, 4) in SKIPPABLE_FRAMES:
         end = start + 8 + _number(archive, start + 4, 4)
     else:
-        header = archive[start : start + 18]
+        header = _bytes_at(archive, start, _MAX_FRAME_HEADER)
         checksum_bytes = 4 * zstandard.get_frame_parameters(header).has_checksum
         end, is_last = start + zstandard.frame_header_size(header), False
-        while not is_last and end <= len(archive):
-            size, flags = divmod(_number(archive, end, 3), 8)
+        while not is_last and end <= size:
+            block_size, flags = divmod(_number(archive, end, 3), 8)
             block_type, is_last = divmod(flags, 2)
-            end += 3 + (1 if block_type == _REPEATED_BYTE_BLOCK else size)
+            end += 3 + (1 if block_type == _REPEATED_BYTE_BLOCK else block_size)
         end += checksum_bytes
-    if end > len(archive):
+    if end > size:
         raise zstandard.ZstdError("the frame is cut off")
     return end
 
 
+def _next_data_frame(archive: BinaryIO, start: int, size: int) -> int:
+    """Where a data frame's magic number next occurs, or else where the archive ends."""
+    for at in range(start, size, _SEARCH_BYTES):
+        found = _bytes_at(archive, at, _SEARCH_BYTES + len(_DATA_MAGIC) - 1).find(_DATA_MAGIC)
+        if found >= 0:
+            return at + found
+    return size
+
+
 def _decompressed(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
     stream = decompressor.decompressobj()
     content = stream.decompress(frame)
@@ -119,8 +136,13 @@ def _decompressed(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> byt
     return content
 
 
-def _number(archive: bytes, start: int, size: int) -> int:
-    return int.from_bytes(archive[start : start + size], "little")
+def _bytes_at(archive: BinaryIO, start: int, length: int) -> bytes:
+    archive.seek(start)
+    return archive.read(length)
+
+
+def _number(archive: BinaryIO, start: int, length: int) -> int:
+    return int.from_bytes(_bytes_at(archive, start, length), "little")
 
 
 def _check_digest(declared: str | None, content: bytes) -> None:

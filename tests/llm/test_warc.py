@@ -7,8 +7,9 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
+from tallydock.filesystem import Folder
 from tallydock.llm.warc import read_archives, resolve_revisits, write_archives
-from tallydock.llm.warc_format import DICTIONARY_FRAME, record_bytes, skippable_header
+from tallydock.llm.warc_format import DICTIONARY_FRAME, read_frames, record_bytes, skippable_header
 from tests.building import MONDAY
 from tests.comparison import assert_rows, rows_of
 from tests.failures import losing_first_attempts
@@ -40,11 +41,12 @@ def test_pages_come_back_from_many_archives(spark, tmp_path):
         if page is not None
     ]
     assert_rows(records.select("page_id", "record_type", "payload", "fault"), expected)
+    assert_rows(read_archives(spark, str(folder), max_held_bytes=0), rows_of(records))
     resolved = resolve_revisits(records.drop("payload"), "page_id")
     holders = resolved.selectExpr("page_id", "original.page_id AS holder")
     assert_rows(holders.where("page_id != holder"), [(401, 400), (404, 400)])
 
-    archives, record_count = [path.read_bytes() for path in folder.glob("[!.]*")], 0
+    archives, record_count = [path.read_bytes() for path in folder.glob("*/[!.]*")], 0
     for archive in archives:
         magic, size = struct.unpack_from("<II", archive)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
@@ -60,10 +62,34 @@ def test_few_pages_or_none(spark, tmp_path, rows):
     write_archives(pages(rows), str(tmp_path / "crawl"), MONDAY)
     records = read_archives(spark, str(tmp_path / "crawl"))
     assert_rows(records.select("page_id", F.col("payload").cast("string")), rows)
-    assert len(list(tmp_path.glob("crawl/*.warc.zst"))) == len(rows)
+    assert len(list(tmp_path.glob("crawl/*/*.warc.zst"))) == len(rows)
 
 
-def test_each_kind_of_damage_is_named_and_the_rest_is_read(spark, tmp_path):
+def test_a_run_that_stops_among_its_files_shows_none_of_them(spark, tmp_path, monkeypatch):
+    write_archives(pages([(1, "an earlier crawl")]), str(tmp_path), MONDAY)
+    rename = Folder.rename
+
+    def all_but_the_third(folder, source, target):
+        return not target.endswith("2.warc.zst") and rename(folder, source, target)
+
+    monkeypatch.setattr(Folder, "rename", all_but_the_third)
+    later = pages([(page, prose(50, page)) for page in range(2, 7)])
+    with pytest.raises(OSError, match="into place"):
+        write_archives(later, str(tmp_path), MONDAY, archive_bytes=1)
+    assert_rows(read_archives(spark, str(tmp_path)).select("page_id"), [(1,)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+@pytest.mark.parametrize("garbage", range(2**16 - 3, 2**16 + 3))
+def test_reading_resumes_after_garbage_of_any_length(garbage):
+    # The zero bytes stand for a damaged stretch.
+    archive = io.BytesIO(bytes(garbage) + zstandard.compress(b"record"))
+    (_, skipped, fault), (offset, _, content) = read_frames(archive)
+    assert (skipped, str(fault), offset, content) == (garbage, "bad_frame", garbage, b"record")
+
+
+@pytest.mark.parametrize("held", [0, 200, 2**20])
+def test_each_kind_of_damage_is_named_and_the_rest_is_read(spark, tmp_path, held):
     # These records are corrupted on purpose.
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
     sha1 = {"WARC-Block-Digest": "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"}
@@ -81,5 +107,6 @@ def test_each_kind_of_damage_is_named_and_the_rest_is_read(spark, tmp_path):
     ]
     (tmp_path / "a.warc.zst").write_bytes(b"".join(frame for frame, _ in frames))
     (tmp_path / "b.warc.zst").write_bytes(skippable_header(DICTIONARY_FRAME, 99) + bytes(99))
-    found = sorted(rows_of(read_archives(spark, str(tmp_path)), "archive", "offset", "fault"))
+    records = read_archives(spark, str(tmp_path), max_held_bytes=held)
+    found = sorted(rows_of(records, "archive", "offset", "fault"))
     assert [row[2] for row in found] == [*(fault for _, fault in frames), "bad_dictionary"]
