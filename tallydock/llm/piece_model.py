@@ -10,7 +10,7 @@ from dataclasses import dataclass
 # Piece types, model types and field numbers of the model file, a protocol buffer.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _TYPE = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -29,10 +29,12 @@ class ModelPiece:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE model with byte fallback. A piece's id is its place in ``pieces``."""
+    """A unigram or BPE model. A piece's id is its place in ``pieces``."""
 
     pieces: tuple[ModelPiece, ...]
     is_bpe: bool
+    has_byte_fallback: bool
+    character_map: bytes
     adds_prefix: bool
     removes_extra_spaces: bool
 
@@ -41,22 +43,25 @@ class PieceModel:
         """Raises ``ValueError`` for a model whose ids the transducer would not reproduce."""
         fields = list(_fields(content))
         pieces = tuple(_piece(dict(_fields(value))) for tag, value in fields if tag == _PIECES)
-        trainer, normalizer = (
-            dict(_fields(dict(fields).get(tag, b""))) for tag in (_TRAINER, _NORMALIZER)
+        trainer, normalizer, denormalizer = (
+            dict(_fields(dict(fields).get(tag, b"")))
+            for tag in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
+        fallback, types = bool(trainer.get(_BYTE_FALLBACK)), {piece.type for piece in pieces}
         unsupported = {
             "a word or character model": model_type not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
+            "byte pieces but no byte fallback": BYTE in types and not fallback,
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, True),
-            "a character map": normalizer.get(_CHARACTER_MAP),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & {it.type for it in pieces},
+            "rules for decoding": denormalizer.get(_CHARACTER_MAP),
+            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & types,
         }
         if reasons := [reason for reason, holds in unsupported.items() if holds]:
             raise ValueError(f"unsupported SentencePiece model: {', '.join(reasons)}")
         flags = (bool(normalizer.get(tag, True)) for tag in (_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES))
-        return cls(pieces, model_type == _BPE, *flags)
+        character_map = normalizer.get(_CHARACTER_MAP, b"")
+        return cls(pieces, model_type == _BPE, fallback, character_map, *flags)
 
 
 def _piece(fields: dict) -> ModelPiece:

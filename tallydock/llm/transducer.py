@@ -1,8 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from text to piece ids.
 
-The normalizer is a cascade of rewrites. The lexicon is a trie whose accepting states emit a piece
-and return to the root, with byte arcs for any character that is no piece. Composed with an input it
-gives a lattice, whose shortest path in the tropical semiring (min, +) is the encoding.
+The normalizer is the model's character map, then a cascade of rewrites of spaces. The lexicon is a
+trie whose accepting states emit a piece and return to the root, with byte arcs for any character
+that is no piece. Composed with an input it gives a lattice, whose shortest path in the tropical
+semiring (min, +) is the encoding.
 
 A unigram model weighs a piece by its negative log probability. The scores of a BPE model are merge
 priorities, which no sum reproduces. But a sequence of pieces is what merging gives if and only if
@@ -22,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallydock.llm.character_map import CharacterMap
 from tallydock.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tallydock.llm.tokenizing import SegmentMemo
 from tallydock.llm.workers import offsets_of, utf8_bytes
@@ -44,15 +46,15 @@ class Transducer:
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.type == NORMAL}
         self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._allows_step)
         self._memo = SegmentMemo(self._shortest_paths)
-        self._rests_between_words = not any(" " in text.lstrip(" ") for text in self._scores)
+        spans_words = any(" " in text.lstrip(" ") for text in self._scores)
+        spells_space = model.has_byte_fallback or " " in self._scores
+        self._rests_between_words = spells_space and not spans_words
         self._compile_normalizer()
         self._compile_lexicon()
         self._compile_outputs()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data, offsets = utf8_bytes(texts)
+        data, offsets = utf8_bytes(self._normalized(texts))
         # If no piece goes on from a word into a space, every path is at the root there.
         cuts = (data[1:] == 0x20) & (data[:-1] != 0x20) & self._rests_between_words
         return self._memo.encode(data, offsets, cuts)
@@ -72,13 +74,22 @@ class Transducer:
         skips = places[opening] - places[first[:-1]] + prefix
         return pa.array((_decoded(text[skip:]) for text, skip in zip(joined, skips)), pa.string())
 
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        mapped = self._character_map.rewrite(texts) if self._character_map else texts
+        if self._model.adds_prefix:
+            prefix = pc.if_else(pc.equal(texts, ""), "", " ")
+            mapped = pc.binary_join_element_wise(prefix, mapped.cast(pa.string()), "")
+        for pattern, replacement in self._rewrites:
+            mapped = pc.replace_substring_regex(mapped, pattern, replacement)
+        return mapped
+
     def _compile_normalizer(self) -> None:
-        tidy = self._model.removes_extra_spaces
+        model, tidy = self._model, self._model.removes_extra_spaces
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         rules = [
-            ("^ +", "", tidy),
+            ("^ +", "", tidy and not model.adds_prefix),
             ("  +", " ", tidy),
             (SPACE_MARK, " ", True),
-            ("(?s)^(.)", r" \1", self._model.adds_prefix),
             (" +$", "", tidy),
         ]
         self._rewrites = [(pattern, output) for pattern, output, applies in rules if applies]
@@ -139,12 +150,18 @@ class Transducer:
         starts, ends, pieces = self._compose(symbols, np.repeat(bounds[1:], lengths))
         path_ends, path = self._shortest_path(starts, ends, pieces, len(symbols))
 
-        unknown = symbols[path_ends[path == _NO_PIECE] - 1]
-        widths = np.ones(len(path), np.int64)
-        widths[path == _NO_PIECE] = np.searchsorted([0, 0x80, 0x800, 0x10000], unknown, "right")
+        is_unknown, widths = path == _NO_PIECE, np.ones(len(path), np.int64)
+        if self._model.has_byte_fallback:
+            unknown = symbols[path_ends[is_unknown] - 1]
+            widths[is_unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], unknown, "right")
+            spelled = unknown.tobytes().decode("utf-32-le").encode()
+            fallback = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        else:
+            # A run of unknown characters is one piece.
+            widths[is_unknown & np.roll(is_unknown, 1) & ~np.isin(path_ends - 1, bounds)] = 0
+            fallback = self._unknown_id
         ids = np.repeat(path, widths).astype(np.int32)
-        spelled = unknown.tobytes().decode("utf-32-le").encode()
-        ids[ids == _NO_PIECE] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        ids[ids == _NO_PIECE] = fallback
         first = offsets_of(widths)[np.searchsorted(path_ends, bounds, "right")]
         return pa.ListArray.from_arrays(first, ids)
 

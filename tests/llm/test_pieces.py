@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from tallydock.llm.character_map import CharacterMap
 from tallydock.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from tallydock.llm.pieces import decode_pieces, encode_pieces
 from tallydock.llm.queries import PIECE_MODEL, encoded_pieces
@@ -19,6 +20,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import documents, odd_rows, plan_of
 
 TEXTS = st.lists(st.text("abthe  \n▁é.-0\U00020bb7") | st.text(), max_size=6)
+# Characters that normalization composes, splits, folds, removes or turns into spaces.
+REWRITTEN = "aeAT ▁\t\x01\u00a0\u00a8\u0301\u0302\u0323\u1100\u1161\u11a8\u200b\ufb01\uff41"
 
 
 @pytest.fixture(scope="module")
@@ -43,19 +46,26 @@ def field(tag: int, value: int | float | bytes) -> bytes:
     return varint(tag * 8) + varint(value)
 
 
-def handmade_model(model_type: int, prefix: bool, tidy: bool, fallback: bool = True) -> bytes:
+def handmade_model(
+    model_type: int,
+    prefix: bool,
+    tidy: bool,
+    fallback: bool = True,
+    byte_pieces: bool = True,
+    rules: bytes = b"",
+) -> bytes:
     """A few pieces with made-up scores, one of which spans two words."""
     texts = "▁ a b t h e ab ba aa th he the ▁a ▁t ▁the ▁▁ aab e▁ e▁a".split()
     scores = random.Random(model_type).sample(range(64, 512), len(texts))
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
-    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_pieces]
     pieces += [(text, -score / 64, NORMAL) for text, score in zip(texts, scores)]
     entries = (
         field(1, text.encode()) + field(2, float(score)) + field(3, kind)
         for text, score, kind in pieces
     )
     trainer = field(3, model_type) + field(35, fallback)
-    normalizer = field(3, prefix) + field(4, tidy)
+    normalizer = field(2, rules) + field(3, prefix) + field(4, tidy)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normalizer)
 
 
@@ -76,9 +86,47 @@ def test_any_text_gets_the_ids_of_the_library(model_file, options):
     check()
 
 
+def character_map(rule_name: str) -> bytes:
+    normalizer = SentencePieceNormalizer(rule_name=rule_name)
+    return PieceModel.parse(normalizer.serialized_model_proto()).character_map
+
+
+@pytest.mark.parametrize("rule_name", ["nmt_nfkc", "nfkc_cf"])
+def test_every_character_is_normalized_as_in_the_library(rule_name):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    texts = [characters[at : at + 999] for at in range(0, len(characters), 999)]
+    found = CharacterMap(character_map(rule_name)).rewrite(pa.array(texts))
+    space_rules = ("add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces")
+    theirs = SentencePieceNormalizer(rule_name=rule_name, **dict.fromkeys(space_rules, False))
+    assert found.to_pylist() == theirs.normalize(texts)
+
+
+@pytest.mark.parametrize("model_type", [1, 2])
+@pytest.mark.parametrize("prefix", [True, False])
+@pytest.mark.parametrize("tidy", [True, False])
+@pytest.mark.parametrize("fallback", [True, False])
+def test_models_with_a_character_map(model_type, prefix, tidy, fallback):
+    rules = character_map("nmt_nfkc_cf")
+    content = handmade_model(model_type, prefix, tidy, fallback, fallback, rules)
+    ours = Transducer(PieceModel.parse(content))
+    theirs = SentencePieceProcessor(model_proto=content)
+
+    @settings(max_examples=100, deadline=None, database=None)
+    @given(st.lists(st.text(REWRITTEN), max_size=6) | TEXTS)
+    @example(["\x01", "", "a", "\u0301", "xy", "z", "e\u0323\u0302\u0301 \u00a8"])
+    def check(texts):
+        ids = ours.encode(pa.array(texts, pa.string()))
+        assert ids.to_pylist() == [theirs.encode(text) for text in texts]
+        assert ours.decode(ids).to_pylist() == [theirs.decode(it) for it in ids.to_pylist()]
+
+    check()
+
+
 def test_a_model_that_would_give_other_ids_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         PieceModel.parse(handmade_model(1, True, True, fallback=False))
+    with pytest.raises(ValueError, match="rules for decoding"):
+        PieceModel.parse(handmade_model(1, True, True) + field(5, field(2, character_map("nfkc"))))
 
 
 def test_odd_documents_make_the_round_trip(spark, model_file, library):
