@@ -5,9 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallydock.functions.literals import array_literal
 
 
 class Folder:
@@ -91,8 +88,8 @@ def input_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
 
 
-def hidden_files(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
-    """The ``path`` of each file like ``_late.csv`` that a reader of ``locations`` passes over.
+def hidden_files(spark: SparkSession, locations: Iterable[str]) -> list[str]:
+    """The path of each file like ``_late.csv`` that a reader of ``locations`` passes over.
 
     Markers without an extension, such as ``_SUCCESS``, and work in progress under a name that
     starts with a dot or in a hidden folder are meant to be passed over, and are not listed.
@@ -105,7 +102,7 @@ def hidden_files(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
             hidden = system.globStatus(path_class(f"{level}/_*.*")) or []
             found += [status.getPath().toString() for status in hidden if status.isFile()]
             level += "/[^_.]*"
-    return spark.range(1).select(F.explode(array_literal(found, "string")).alias("path"))
+    return found
 
 
 def sees_all_local_names(spark: SparkSession) -> bool:

@@ -195,6 +195,7 @@ def _begin(
         raise ValueError("a job name is required")
     source, load_time = as_source(store.spark, source), resolve_load_time(load_time)
     store.create(table, STAGING)
+    source.warn_of_hidden_files()
     parsed = read_by_header(source) if by_header else source.read_permissive()
     sample = describe_preview(project(to_staging(parsed, load_time), STAGING))
     log.info("%s: loading into %s at %s\n%s", job_name, table, load_time, sample)

@@ -5,6 +5,7 @@ Every job takes either. Both read one large file with many tasks.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 
@@ -19,6 +20,7 @@ from tallydock.functions.csv_text import (
     split_loosely,
     without_carriage_return,
 )
+from tallydock.functions.literals import array_literal
 from tallydock.functions.positions import position_in_task, with_fixed_tasks
 from tallydock.functions.values import bare_integer
 from tallydock.operators.numbering import with_total_before
@@ -26,6 +28,8 @@ from tallydock.schemas import CSV_LAYOUT, TableSpec
 from tallydock.scratch import lookup_table, materialize_measured, materialize_split
 from tallydock.session import listing_by_core
 
+log = logging.getLogger(__name__)
+
 PathFunction = Callable[[Column], Column]
 _Reader = DataFrameReader | DataStreamReader
 
@@ -81,6 +85,14 @@ class CsvSource(ABC):
         """Each ``file_id``, if there may be files that yield no line, and if it ``is_hidden``."""
         return None
 
+    def hidden_paths(self) -> list[str]:
+        """The files that Spark's readers cannot open, as their names start with an underscore."""
+        return []
+
+    def warn_of_hidden_files(self) -> None:
+        for path in self.hidden_paths():
+            log.warning("%s cannot be read while its name starts with an underscore", path)
+
     @abstractmethod
     def only(self, files: DataFrame) -> CsvSource:
         """This source, narrowed to the ``file_id`` values in ``files``."""
@@ -178,12 +190,16 @@ class LandingFolder(CsvSource):
 
     def offered_files(self) -> DataFrame:
         """Spark's scans pass over files of no bytes, and its readers cannot open hidden ones."""
-        locations = [self.location] if isinstance(self.location, str) else self.location
-        hidden = hidden_files(self.spark, locations).withColumn("is_hidden", F.lit(True))
+        hidden_path = F.explode(array_literal(self.hidden_paths(), "string"))
+        hidden = self.spark.range(1).select(hidden_path, F.lit(True))
         paths = self._paths().withColumn("is_hidden", F.lit(False)).union(hidden)
         files = paths.groupBy(self._identify(F.col("path")).alias("file_id"))
         return files.agg(F.bool_or("is_hidden").alias("is_hidden"))
 
+    def hidden_paths(self) -> list[str]:
+        locations = [self.location] if isinstance(self.location, str) else self.location
+        return hidden_files(self.spark, locations)
+
     def listing(self) -> DataFrame:
         """``file_id``, ``object_key`` and ``arrived_at`` of each file. None is opened.
 

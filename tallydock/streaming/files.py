@@ -6,17 +6,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.values import resolve_load_time
-from tallydock.loads.raw import RawLoader, report_failures
+from tallydock.loads.raw import RawLoader, ledger_of, report_failures, with_unread_files
 from tallydock.loads.staging import storable_rows, store_rows
 from tallydock.operators.validation import check_files
 from tallydock.reports.totals import count_totals
 from tallydock.schemas import AREA_YEAR, RAW, STAGING, UNITS, TableSpec
-from tallydock.sinks.store import Store
+from tallydock.scratch import materialize_measured, scratch_scope
+from tallydock.sinks.store import Store, Transaction
 from tallydock.sources.deliveries import LandingFolder
 from tallydock.streaming.runner import MAX_BYTES_PER_BATCH, add_changes, run_available
 
@@ -37,6 +40,7 @@ def load_new_files(
     """Run the staging load over the files that earlier runs have not taken."""
     load_time = resolve_load_time(load_time)
     store.create(table, STAGING)
+    landing.warn_of_hidden_files()
     run_available(
         landing.stream_permissive(max_bytes_per_batch),
         checkpoint,
@@ -56,7 +60,8 @@ def load_new_files_raw(
     """Run the raw load over the files that earlier runs have not taken.
 
     Rows also carry their ``file_id`` and ``record_no``. A failed file is logged and entered in the
-    ledger with its cause, and the stream goes on.
+    ledger with its cause, and the stream goes on. Empty and hidden files, which Spark puts in no
+    batch, are entered at the end of the run.
     """
     spec = RAW.traced(landing.id_type)
     loader = RawLoader(store, table, spec, UNITS, resolve_load_time(load_time))
@@ -65,8 +70,17 @@ def load_new_files_raw(
     def load(transaction: Transaction, blocks: DataFrame) -> None:
         report_failures(loader.store_files(check_files(blocks, UNITS), ["file_id"], transaction))
 
+    # Listed first, a file that lands meanwhile cannot pass for an empty one.
+    offered = _offered_so_far(landing)
     stream = landing.stream_blocks(max_bytes_per_batch)
     run_available(stream, checkpoint, store, load, commit=loader.commit)
+    with scratch_scope():
+        unsettled = offered.join(store.read(ledger_of(table)), "file_id", "left_anti")
+        unread, measured = materialize_measured(unsettled, files=F.count("*"))
+        if measured["files"]:
+            no_lines = check_files(store.spark.createDataFrame([], stream.schema), UNITS)
+            settle = partial(loader.store_files, with_unread_files(no_lines, unread), ["file_id"])
+            report_failures(loader.commit(settle))
 
 
 def keep_load_totals(
@@ -81,6 +95,7 @@ def keep_load_totals(
     No year is ever closed, so there is no watermark. Read the result with :func:`read_load_totals`.
     """
     store.create(table, _LOAD_TOTALS)
+    landing.warn_of_hidden_files()
     rows = storable_rows(landing.stream_permissive(max_bytes_per_batch))
     run_available(
         rows.groupBy(AREA_YEAR).agg(F.count("*").alias("row_count"), *count_totals()),
@@ -96,6 +111,16 @@ def read_load_totals(store: Store, table: str) -> DataFrame:
     return _newest_totals(store.read(table))
 
 
+def _offered_so_far(landing: LandingFolder) -> DataFrame:
+    """A stream may watch a pattern that nothing matches yet, which a listing takes for an error."""
+    try:
+        return landing.offered_files()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return landing.spark.createDataFrame([], f"file_id {landing.id_type}, is_hidden boolean")
+
+
 def _newest_totals(totals: DataFrame) -> DataFrame:
     # A key's row count grows with every change, so it also tells which totals are the newest.
     newest = [F.max_by(name, "row_count").alias(name) for name in _SUMS]

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from tallydock import loads
+from tallydock import DatabaseStore, loads
 from tallydock.loads.merging import set_aside_of
 from tallydock.loads.staging import preview_staging
 from tallydock.schemas import STAGING
@@ -42,6 +42,13 @@ def test_every_run_appends_and_only_overlong_rows_are_refused(landing, store, ca
     assert "area_year_combined: string" in caplog.text and overlong in caplog.text
 
 
+def test_a_hidden_file_draws_a_warning(landing, folder_store, tmp_path, caplog):
+    files = landing({1: csv_text(LINE)})
+    (tmp_path / "landing" / "_late.csv").write_text(csv_text(LINE))
+    assert loads.load_staging("nightly", files, folder_store, "staging", MONDAY).rows_stored == 1
+    assert "_late.csv cannot be read" in caplog.text
+
+
 def test_a_load_by_header_puts_swapped_columns_right(landing, folder_store):
     files = landing({1: "Area,anzsic06,year,ec_count,geo_count\nX,A,2024,2,1\n"})
     loads.load_staging("nightly", files, folder_store, "staging", MONDAY, by_header=True)
@@ -109,6 +116,25 @@ def test_a_direct_insert_makes_no_table_and_waits_for_no_writer(landing, databas
     assert_rows(store.read("staging"), [("other", *[None] * 6), *own_rows])
 
 
+def test_a_direct_insert_needs_no_right_but_to_read_and_insert(spark, landing, database_store):
+    owner, setting = database_store, "derby.database.sqlAuthorization"
+    owner.create("staging", STAGING)
+    with owner.connect() as database:
+        database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY(?, 'true')", setting)
+    # Derby checks rights from its next start on, and reports a clean stop as an error.
+    with pytest.raises(Exception, match="shutdown"):
+        with DatabaseStore(spark, owner.url.replace("create", "shutdown")).connect():
+            pass
+    with owner.connect() as database:
+        database.execute('GRANT SELECT, INSERT ON "staging" TO loader')
+
+    account, files = DatabaseStore(spark, owner.url, {"user": "loader"}), {1: csv_text(LINE)}
+    loads.insert_staging("nightly", landing(files), account, "APP.staging", MONDAY)
+    with pytest.raises(Exception, match="DELETE permission"), account.connect() as database:
+        database.execute('DELETE FROM APP."staging"')
+    assert_rows(account.read("APP.staging"), [staged(MONDAY)])
+
+
 def test_appending_new_rows_twice_adds_nothing(landing, store):
     files = landing({1: csv_text(LINE, LINE, "A,,,1,"), 2: csv_text(LINE, "A,X,2024,1,3")})
     assert loads.append_new_rows(files, store, "staging", MONDAY) == 3

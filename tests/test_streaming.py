@@ -10,6 +10,7 @@ import pytest
 from tallydock import streaming
 from tallydock.loads.raw import ledger_of
 from tallydock.schemas import UPDATES
+from tallydock.sources.deliveries import LandingFolder
 from tallydock.streaming.corrections import held_of
 from tests.building import MONDAY, TUESDAY, WEDNESDAY, arrow_table, csv_text, table
 from tests.comparison import assert_rows, rows_of
@@ -65,6 +66,31 @@ def test_a_file_with_an_old_date_is_still_taken(landing, folder_store, checkpoin
     assert_rows(folder_store.read("staging").select("anzsic_code"), [("A",), ("B",)])
 
 
+def test_empty_and_hidden_files_enter_the_ledger_once(landing, store, checkpoint, tmp_path, caplog):
+    files = landing({1: csv_text("A,X,2024,1,2"), 2: ""})
+    (tmp_path / "landing" / "_late 3.csv").write_text(csv_text("B,X,2024,1,2"))
+    for _ in range(2):
+        streaming.load_new_files_raw(files, store, "raw", checkpoint)
+    ledger = store.read(ledger_of("raw")).select("file_id", "status", "cause", "rows_stored")
+    loaded = [(1, "loaded", None, 1), (2, "loaded", None, 0)]
+    assert_rows(ledger, [*loaded, (3, "failed", "hidden_name", 0)])
+    assert caplog.text.count("3: hidden_name") == 1
+
+
+def test_a_stream_may_watch_a_pattern_without_files(spark, folder_store, checkpoint, tmp_path):
+    nothing_yet = LandingFolder(spark, f"{tmp_path}/*.csv")
+    streaming.load_new_files_raw(nothing_yet, folder_store, "raw", checkpoint)
+    assert folder_store.read(ledger_of("raw")).isEmpty()
+
+
+@pytest.mark.parametrize("job", [streaming.load_new_files, streaming.keep_load_totals])
+def test_a_hidden_file_draws_a_warning(landing, folder_store, checkpoint, tmp_path, caplog, job):
+    files = landing({})
+    (tmp_path / "landing" / "_late.csv").write_text(csv_text("A,X,2024,1,2"))
+    job(files, folder_store, "target", checkpoint)
+    assert "_late.csv cannot be read" in caplog.text
+
+
 def test_raw_keys_carry_on_across_a_replay_and_a_restart(landing, folder_store, checkpoint):
     files = odd_files(seed=10)
     first = landing({file_id: text for file_id, text in files.items() if file_id < 20})
