@@ -22,13 +22,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone, so that no other column can clash with an operator's own.
+def valid_text(name: str = "text") -> Column:
+    """:func:`text_or_empty`, with U+FFFD for bytes that are not UTF-8, which a string may hold."""
+    return F.make_valid_utf8(text_or_empty(name))
+
 
-    Bytes that are not UTF-8, which Spark lets a string hold, become U+FFFD.
-    """
-    text = F.make_valid_utf8(text_or_empty())
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+def texts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the :func:`valid_text` alone, so that no other column can clash."""
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.llm.corpus import identified, text_or_empty
+from tallydock.llm.corpus import identified, valid_text
 from tallydock.llm.joins import smaller_side, stored
 from tallydock.llm.tokenizing import TOKENIZER_SLICE_BYTES, text_encoder
 from tallydock.llm.workers import text_function
@@ -37,7 +37,11 @@ def tokenizer_version(tokenizer_file: str | Path) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """The :data:`COUNTS` of each row's whole text, without special tokens. A null text has none."""
+    """The :data:`COUNTS` of each row's whole text, without special tokens.
+
+    A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD. Every row is
+    counted, also a repeated one. Other columns are ignored, and no rows give none.
+    """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def lengths(texts: pa.Array) -> pa.Array:
@@ -45,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     tokens = text_function(docs.sparkSession, lengths, "bigint", TOKENIZER_SLICE_BYTES)
     version = F.lit(tokenizer_version(tokenizer_file)).alias("tokenizer_version")
-    return docs.select("doc_id", "source", "lang", version, tokens(text_or_empty()).alias("tokens"))
+    return docs.select("doc_id", "source", "lang", version, tokens(valid_text()).alias("tokens"))
 
 
 class TokenRollup:

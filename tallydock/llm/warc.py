@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.filesystem import Folder, literal_path
-from tallydock.llm.corpus import text_or_empty
+from tallydock.llm.corpus import valid_text
 from tallydock.llm.joins import Groups, smaller_side, stored, stored_measured
 from tallydock.llm.warc_format import (
     DICTIONARY_FRAME,
@@ -75,7 +75,7 @@ def write_archives(
     pages = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
-        F.make_valid_utf8(text_or_empty("html")).alias("text"),
+        valid_text("html").alias("text"),
     )
     pages = pages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests, measured = stored_measured(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallydock.llm import queries
 from tallydock.llm.corpus import SCHEMAS
+from tallydock.llm.token_counts import count_tokens
+from tallydock.llm.tokenizing import tokenizer_path
 from tests.building import arrow_table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
@@ -51,3 +53,11 @@ def test_no_query_minds_bytes_that_are_not_utf8(spark, tmp_path, query):
         str(tmp_path / "documents.parquet")
     )
     assert {row[0] for row in rows_of(query(spark, str(tmp_path)))} == {1, 2}
+
+
+def test_a_byte_that_is_not_utf8_counts_as_the_replacement_character(spark):
+    # The second text is corrupted on purpose.
+    sound = documents([(1, "caf\ufffd noir")]).selectExpr("*", "'web' AS source", "'fr' AS lang")
+    docs = sound.union(sound.withColumn("text", F.lit(b"caf\xe9 noir").cast("string")))
+    first, second = rows_of(count_tokens(docs, tokenizer_path(queries.WORD_TOKENIZER)), "tokens")
+    assert first == second > (0,)
