@@ -3,7 +3,8 @@
 A paragraph is a line. But a copied passage often starts and ends in the middle of lines, so texts
 are also covered by *floating* paragraphs of a fixed number of words. Where those start depends only
 on the words around (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024), and so is the same in
-every copy of a passage.
+every copy of a passage. *Seeds* are placed in the same way, but are short enough to fit between the
+edits of a near copy. They only show where to compare texts.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from tallydock.llm.words import Words, mixed
 from tallydock.llm.workers import map_batches, text_slices
 
 # ``form`` and ``check`` are the two halves of a 128-bit hash of all of a paragraph's shingles.
+# A seed has no ``check``. ``left`` and ``right`` bound the surroundings, for comparing them.
 PARAGRAPHS = (
-    "doc_id bigint, text_hash bigint, start int, end int, form bigint, check bigint, "
-    "bands array<bigint>"
+    "doc_id bigint, text_hash bigint, start int, end int, left int, right int, form bigint, "
+    "check bigint, bands array<bigint>"
 )
 
 _PLACE_BITS = np.uint64(32)
@@ -70,12 +72,23 @@ class Similarity:
         """The copies of a passage of this many words always share a floating paragraph."""
         return self.min_words + self.spacing - 1
 
+    @property
+    def shared_words(self) -> int:
+        """An edited passage that is still similar keeps so many words in a row, and in them a seed.
+
+        An edit spoils ``shingle_words - 1`` shingles or more in either copy, which the runs on its
+        two sides must make up for.
+        """
+        spoiled = self.shingle_words - 1
+        needed = math.floor(spoiled * self.threshold / (1 - self.threshold))
+        return min(max(needed, 1) + spoiled, self.min_words)
+
 
 def split_paragraphs(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The :data:`PARAGRAPHS` of rows with ``doc_id``, ``text_hash`` and ``text``.
 
-    Places are code points. Floating paragraphs have no bands: being so short, they could hardly
-    differ in a word and stay similar, so they meet by their form alone.
+    Places are code points. Floating paragraphs and seeds have no bands: being so short, they could
+    hardly differ in a word and stay similar, so they meet by their form alone.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -84,18 +97,23 @@ def split_paragraphs(docs: DataFrame, similarity: Similarity) -> DataFrame:
             shingles = words.shingles(similarity.shingle_words)
             line_starts, line_stops = _lines(words, similarity.min_words)
             floating = _floating_starts(words, shingles, similarity)
-            starts = np.concatenate([line_starts, floating])
-            stops = np.concatenate([line_stops, floating + similarity.min_words])
+            seed_starts, seed_stops = _seeds(words, similarity)
+            starts = np.concatenate([line_starts, floating, seed_starts])
+            stops = np.concatenate([line_stops, floating + similarity.min_words, seed_stops])
+            is_seed = np.arange(len(starts)) >= len(line_starts) + len(floating)
             ranges = np.column_stack([starts, stops - similarity.shingle_words + 1])
             bands = _bands(shingles, ranges[: len(line_starts)], *similarity.banding)
             owner = words.owner[starts]
+            left = np.maximum(starts - similarity.certain_words, words.first[owner])
+            right = np.minimum(stops + similarity.certain_words, words.first[owner + 1])
+            places = words.starts[starts], words.ends[stops - 1]
             yield (
                 batch["doc_id"].take(owner),
                 batch["text_hash"].take(owner),
-                *_code_points(words, owner, words.starts[starts], words.ends[stops - 1]),
+                *_code_points(words, owner, *places, words.starts[left], words.ends[right - 1]),
                 _range_sums(shingles, ranges),
-                _range_sums(mixed(shingles), ranges),
-                pa.concat_arrays([bands, pa.nulls(len(floating), bands.type)]),
+                pa.array(_range_sums(mixed(shingles), ranges), mask=is_seed),
+                pa.concat_arrays([bands, pa.nulls(len(starts) - len(bands), bands.type)]),
             )
 
     return map_batches(docs, split, PARAGRAPHS)
@@ -109,22 +127,38 @@ def _lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _floating_starts(words: Words, shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+    width, length = similarity.shingle_words, similarity.min_words
+    return _window_starts(words, shingles, width, length, similarity.spacing)
+
+
+def _seeds(words: Words, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    run = similarity.shared_words
+    length = min(max(run // 2 + 2, similarity.shingle_words), run)
+    spacing = run - length + 1
+    width = max(length - spacing, 1)
+    starts = _window_starts(words, words.shingles(width), width, length, spacing)
+    return starts, starts + length
+
+
+def _window_starts(
+    words: Words, shingles: np.ndarray, width: int, length: int, spacing: int
+) -> np.ndarray:
     """In each run of the certain length: the place of its least shingle, modulo the spacing."""
+    certain = length + spacing - 1
     least = shingles << _PLACE_BITS | np.arange(len(shingles), dtype=np.uint64)
-    covered, run_shingles = 1, similarity.certain_words - similarity.shingle_words + 1
+    covered, run_shingles = 1, certain - width + 1
     while step := min(covered, run_shingles - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     runs = np.arange(len(shingles))
-    runs = runs[runs + similarity.certain_words <= words.first[1:][words.owner]]
+    runs = runs[runs + certain <= words.first[1:][words.owner]]
     anchors = least[runs].astype(np.uint32).astype(np.int64)
     chosen = np.zeros(len(shingles), bool)
-    chosen[runs + (anchors - runs) % similarity.spacing] = True
+    chosen[runs + (anchors - runs) % spacing] = True
     starts = np.flatnonzero(chosen)
 
     # Where a few words repeat on and on, one of the equal paragraphs in each spacing is enough.
-    length = similarity.min_words - similarity.shingle_words + 1
-    forms = _range_sums(shingles, np.column_stack([starts, starts + length]))
-    new_spacing = np.diff(starts // similarity.spacing, prepend=-1) > 0
+    forms = _range_sums(shingles, np.column_stack([starts, starts + length - width + 1]))
+    new_spacing = np.diff(starts // spacing, prepend=-1) > 0
     return starts[new_spacing | (forms != np.roll(forms, 1))]
 
 

@@ -1,22 +1,30 @@
 """Removing repeated passages: paragraphs collide by MinHash bands, are verified, and form clusters.
 
 Equal paragraphs count as one *form* throughout, so a passage in a third of all documents costs no
-more comparisons than any other. Texts are compared only for forms that collide with different ones.
+more comparisons than any other. Lines are compared only for forms that collide with different ones.
+Passages that ignore lines are found by aligning the surroundings of a match with its first copy's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import identified, texts_of
 from tallydock.llm.jaccard import similar_components
-from tallydock.llm.joins import Groups, hot_keys, smaller_side, stored, stored_measured
+from tallydock.llm.joins import Groups, hot_keys, smaller_side, spread, stored, stored_measured
 from tallydock.llm.paragraphs import Similarity, split_paragraphs
+from tallydock.llm.passages import Excerpt, copied_spans
 from tallydock.llm.spans import cut_stretches, keep_stretches, uncovered
+from tallydock.llm.workers import map_batches, text_slices
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_PLACE = [*_DOCUMENT, "start", "end"]
+_PLACE = [*_DOCUMENT, "start", "end", "left", "right"]
+_SURROUNDINGS = [*_DOCUMENT, "left", "right"]
 
 
 def repeated_paragraphs(
@@ -25,34 +33,34 @@ def repeated_paragraphs(
     """Every paragraph that is in the cluster of an earlier one, which it does not overlap.
 
     A row has ``doc_id``, a ``text_hash`` of the document, ``start`` and excluded ``end`` in code
-    points, and the same of the cluster's ``first`` paragraph by id and place.
+    points, the ``left`` and ``right`` of its surroundings, and the same of the cluster's ``first``
+    paragraph by id and place.
     """
-    docs = _hashed(docs)
-    paragraphs, measured = stored_measured(split_paragraphs(docs, similarity))
-    lines = paragraphs.where(F.col("bands").isNotNull())
-    members = _colliding_forms(lines)
-    components = similar_components(members, _texts(docs, lines, members), similarity, tile_size)
-    hot = hot_keys(paragraphs, "form", measured["rows"])
-    return _later_copies(paragraphs.drop("bands"), components, hot)
+    return _matches(_hashed(docs), similarity, tile_size)[0]
 
 
 def remove_repeated_passages(
     docs: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = 128
 ) -> DataFrame:
-    """``doc_id``, the ``text`` without its :func:`repeated_paragraphs`, and the ``removed_chars``.
+    """``doc_id``, the ``text`` without its repeated paragraphs and passages, and ``removed_chars``.
 
     The first copy of a passage stays. A later one is always caught if it has the similarity's
-    ``certain_words``, wherever it lies in its lines, though fewer than ``spacing`` words may be
-    left at either end. Nothing shorter than ``min_words`` is touched.
+    ``certain_words``, wherever it lies in its lines. A near copy of that length goes too, however
+    short its lines. It is compared with the first text to hold each of its seeds, so it can escape
+    if all of those came earlier still in other passages. Nothing shorter than ``min_words`` is
+    touched.
 
     A null text is empty. A repeated row is one document, returned each time. Rows with a null id
     are left out, other columns are ignored, and no rows give none.
     """
-    repeats = repeated_paragraphs(docs, similarity, tile_size=tile_size)
+    docs = _hashed(docs)
+    repeats, seeds = _matches(docs, similarity, tile_size)
+    passages = _passages(docs, repeats, seeds, similarity)
+    spans = passages.union(repeats.select(*passages.columns))
     # A passage is many overlapping paragraphs, so what they leave is far less to carry to the text.
     left = uncovered(F.collect_list("start"), F.collect_list("end"))
-    gaps = repeats.groupBy(*_DOCUMENT).agg(left.alias("gaps"))
-    marked = _hashed(docs).join(smaller_side(gaps), _DOCUMENT, "left")
+    gaps = spans.groupBy(*_DOCUMENT).agg(left.alias("gaps"))
+    marked = docs.join(smaller_side(gaps), _DOCUMENT, "left")
     return marked.withColumn("kept", keep_stretches(F.col("text"), F.col("gaps"), "")).select(
         "doc_id",
         F.col("kept").alias("text"),
@@ -65,6 +73,81 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return identified(texts_of(docs)).withColumn("text_hash", F.xxhash64("text"))
 
 
+def _matches(
+    docs: DataFrame, similarity: Similarity, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The paragraphs, and the seeds, that repeat an earlier one."""
+    pieces, measured = stored_measured(split_paragraphs(docs, similarity))
+    lines = pieces.where(F.col("bands").isNotNull())
+    members = _colliding_forms(lines)
+    components = similar_components(members, _texts(docs, lines, members), similarity, tile_size)
+    hot, is_seed = hot_keys(pieces, "form", measured["rows"]), F.col("check").isNull()
+    repeats = _later_copies(pieces.where(~is_seed).drop("bands"), components, hot)
+    return repeats, _later_seeds(pieces.where(is_seed), hot)
+
+
+def _later_seeds(seeds: DataFrame, hot: DataFrame) -> DataFrame:
+    """The surroundings of each repeated seed, and those of its first copy, the ``source``."""
+    own = F.struct(*_SURROUNDINGS)
+    usual = seeds.join(F.broadcast(hot), "form", "left_anti")
+    common = seeds.join(F.broadcast(hot), "form", "left_semi")
+    firsts = common.groupBy("form").agg(F.min(own).alias("source"))
+    in_order = Window.partitionBy("form").orderBy(*_SURROUNDINGS)
+    return (
+        usual.withColumn("source", F.first(own).over(in_order))
+        .unionByName(common.join(F.broadcast(firsts), "form"))
+        .where(own != F.col("source"))
+        .select(*_SURROUNDINGS, "source")
+    )
+
+
+def _passages(
+    docs: DataFrame, repeats: DataFrame, seeds: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``start`` and ``end`` of the passages around matches. Two texts are aligned only once."""
+    source = F.struct(*(f"first.{name}" for name in _SURROUNDINGS)).alias("source")
+    bounds = F.min("source.left").alias("start"), F.max("source.right").alias("end")
+    holder = F.struct("source.doc_id", "source.text_hash").alias("holder")
+    pairs = stored(
+        seeds.unionByName(repeats.select(*_SURROUNDINGS, source))
+        .groupBy(*_DOCUMENT, holder)
+        .agg(
+            F.min("left").alias("left"),
+            F.max("right").alias("right"),
+            F.struct(*bounds).alias("stretch"),
+        )
+    )
+    wanted = pairs.groupBy("holder").agg(F.collect_set("stretch").alias("stretch"))
+    cut = F.arrays_zip("stretch", cut_stretches(F.col("text"), F.col("stretch")).alias("excerpt"))
+    holders = docs.join(smaller_side(wanted.select("holder.*", "holder", "stretch")), _DOCUMENT)
+    excerpts = stored(holders.select("holder", F.inline(cut)).distinct())
+    is_own = (F.col("holder") == F.struct(*_DOCUMENT)).alias("is_own")
+    comparison = F.struct("left", "right", "stretch", "excerpt", is_own)
+    sources = (
+        pairs.join(excerpts, ["holder", "stretch"])
+        .transform(spread, *_DOCUMENT)
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list(comparison).alias("sources"))
+    )
+    later = docs.join(smaller_side(pairs.select(*_DOCUMENT).distinct()), _DOCUMENT, "left_semi")
+    spans = "doc_id bigint, text_hash bigint, start int, end int"
+    met = spread(later, *_DOCUMENT).join(sources, _DOCUMENT)
+    return map_batches(met, partial(_align, similarity), spans)
+
+
+def _align(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator]:
+    def spans(row: dict) -> Iterator[tuple]:
+        for it in row["sources"]:
+            left = min(it["left"], it["stretch"]["start"]) if it["is_own"] else it["left"]
+            later = Excerpt(row["text"][left : it["right"]], left, similarity.shingle_words)
+            source = later if it["is_own"] else Excerpt(it["excerpt"], 0, later.width)
+            for span in copied_spans(later, source, similarity):
+                yield row["doc_id"], row["text_hash"], *span
+
+    for batch in text_slices(batches):
+        yield zip(*(span for row in batch.to_pylist() for span in spans(row)))
+
+
 def _later_copies(paragraphs: DataFrame, components: DataFrame, hot: DataFrame) -> DataFrame:
     """The places of the paragraphs that lie beyond their cluster's ``first``.
 

@@ -52,6 +52,31 @@ def test_near_copies_of_a_line_go_whole_even_through_a_chain(spark, many_tasks):
     assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def wrapped(text: str, width: int) -> str:
+    some = text.split()
+    return "\n".join(" ".join(some[at : at + width]) for at in range(0, len(some), width))
+
+
+def test_near_copies_go_whole_in_short_lines_and_inside_different_lines(spark):
+    rows, expected = [], []
+    for n in range(24):
+        some = words(51 + n, 2000 + n)
+        half, edit = len(some) // 2, [["new"], [], ["new", "words"]][n % 3]
+        copy = " ".join([*some[:half], *edit, *some[half + (n % 3 < 2) :]])
+        width = (7, 12, 30, 200)[n % 4]
+        first = f"{line(60, n)} a {wrapped(' '.join(some), width)} b {line(60, 100 + n)}"
+        around = f"{line(60, 200 + n)} \U0001f600\n", f"\nd {line(60, 300 + n)}"
+        if width == 200:
+            around = [part.replace("\n", " ") for part in around]
+        unlike = wrapped(line(len(some), 2000 + n, *range(20, len(some), 14)), width)
+        rows += [(n, first), (100 + n, wrapped(copy, width).join(around)), (200 + n, unlike)]
+        expected += [(n, first), (100 + n, "".join(around)), (200 + n, unlike)]
+    twice = f"{wrapped(line(60, 3000), 10)}\nbetween\n"
+    rows.append((300, twice + wrapped(line(60, 3000, 30), 10)))
+    cleaned = remove_repeated_passages(documents(rows))
+    assert_rows(cleaned.select("doc_id", "text"), [*expected, (300, twice)])
+
+
 def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     rows = [(n, f"{line(n % 40, n)} {line(80, seed=999)} end{n}") for n in range(400)]
     cleaned = remove_repeated_passages(documents(rows), tile_size=16)
