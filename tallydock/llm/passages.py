@@ -7,7 +7,7 @@ that follow each other closely are a passage, which must be long enough and pass
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import accumulate
@@ -66,13 +66,16 @@ class Excerpt:
 
 
 def copied_spans(
-    later: Excerpt, source: Excerpt, similarity: Similarity
+    later: Excerpt, source: Excerpt, matched: list[tuple[int, int]], similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    """The spans of ``later`` that repeat a passage of ``source``, which may be the same excerpt."""
+    """The spans of ``later`` that repeat a passage of ``source``, which may be the same excerpt.
+
+    The spans of paragraphs that ``matched`` already are extended until the words differ.
+    """
     runs = list(_runs(later, source, similarity))
     chains = _chains(runs, similarity)
     passages = [it for chain in chains for it in _similar(chain, later, source, similarity)]
-    for start, stop in passages:
+    for start, stop in {*passages, *_extended(runs, later, matched)}:
         # Different lines often begin or end with the same word, which is then no part of a copy.
         start += later.breaks_before(start + 1) and not later.breaks_before(start)
         stop -= later.breaks_before(stop - 1) and not later.breaks_before(stop)
@@ -111,6 +114,19 @@ def _runs(later: Excerpt, source: Excerpt, similarity: Similarity) -> Iterator[_
             shared.add(shingle)
 
 
+def _extended(
+    runs: list[_Run], later: Excerpt, matched: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The runs that have a whole shingle in one of the ``matched`` spans."""
+    if not matched:
+        return
+    starts, ends = map(sorted, zip(*matched))
+    for start, stop, _ in runs:
+        last_begins, first_ends = later.span(stop - later.width, start + later.width)
+        if bisect_right(starts, last_begins) > bisect_left(ends, first_ends):
+            yield start, stop
+
+
 def _chains(runs: list[_Run], similarity: Similarity) -> Iterator[list[_Run]]:
     """Runs are parted by a stretch so long that it is new text rather than an edit."""
     chain: list[_Run] = []

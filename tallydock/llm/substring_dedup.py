@@ -47,8 +47,9 @@ def remove_repeated_passages(
     The first copy of a passage stays. A later one is always caught if it has the similarity's
     ``certain_words``, wherever it lies in its lines. A near copy of that length goes too, however
     short its lines. It is compared with the first text to hold each of its seeds, so it can escape
-    if all of those came earlier still in other passages. Nothing shorter than ``min_words`` is
-    touched.
+    if all of those came earlier still in other passages. Each match is extended until the words
+    differ, short of a lone word in a line that is otherwise different. Nothing shorter than
+    ``min_words`` is touched.
 
     A null text is empty. A repeated row is one document, returned each time. Rows with a null id
     are left out, other columns are ignored, and no rows give none.
@@ -108,13 +109,15 @@ def _passages(
     source = F.struct(*(f"first.{name}" for name in _SURROUNDINGS)).alias("source")
     bounds = F.min("source.left").alias("start"), F.max("source.right").alias("end")
     holder = F.struct("source.doc_id", "source.text_hash").alias("holder")
+    matches = repeats.select(*_SURROUNDINGS, source, F.struct("start", "end").alias("span"))
     pairs = stored(
-        seeds.unionByName(repeats.select(*_SURROUNDINGS, source))
+        matches.unionByName(seeds, allowMissingColumns=True)
         .groupBy(*_DOCUMENT, holder)
         .agg(
             F.min("left").alias("left"),
             F.max("right").alias("right"),
             F.struct(*bounds).alias("stretch"),
+            F.collect_list("span").alias("matched"),
         )
     )
     wanted = pairs.groupBy("holder").agg(F.collect_set("stretch").alias("stretch"))
@@ -122,7 +125,7 @@ def _passages(
     holders = docs.join(smaller_side(wanted.select("holder.*", "holder", "stretch")), _DOCUMENT)
     excerpts = stored(holders.select("holder", F.inline(cut)).distinct())
     is_own = (F.col("holder") == F.struct(*_DOCUMENT)).alias("is_own")
-    comparison = F.struct("left", "right", "stretch", "excerpt", is_own)
+    comparison = F.struct("left", "right", "stretch", "excerpt", "matched", is_own)
     sources = (
         pairs.join(excerpts, ["holder", "stretch"])
         .transform(spread, *_DOCUMENT)
@@ -141,7 +144,8 @@ def _align(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             left = min(it["left"], it["stretch"]["start"]) if it["is_own"] else it["left"]
             later = Excerpt(row["text"][left : it["right"]], left, similarity.shingle_words)
             source = later if it["is_own"] else Excerpt(it["excerpt"], 0, later.width)
-            for span in copied_spans(later, source, similarity):
+            matched = [(span["start"], span["end"]) for span in it["matched"]]
+            for span in copied_spans(later, source, matched, similarity):
                 yield row["doc_id"], row["text_hash"], *span
 
     for batch in text_slices(batches):

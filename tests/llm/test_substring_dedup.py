@@ -77,6 +77,20 @@ def test_near_copies_go_whole_in_short_lines_and_inside_different_lines(spark):
     assert_rows(cleaned.select("doc_id", "text"), [*expected, (300, twice)])
 
 
+def test_a_match_is_extended_until_the_words_differ(spark):
+    rows, rest = [], {}
+    for n in range(60):
+        passage = line(40 + n % 15, 4000 + n)
+        around = f"{line(n, 100 + n)} c ", f" d {line(30, 200 + n)}"
+        rows += [(n, f"{line(30, n)} a {passage} b {line(30, 300 + n)}")]
+        rows += [(100 + n, passage.join(around))]
+        rest[100 + n] = "".join(around)
+    changed = remove_repeated_passages(documents(rows)).where("removed_chars > 0")
+    found = dict(rows_of(changed.select("doc_id", "text")))
+    certain = {100 + n for n in range(60) if 40 + n % 15 >= Similarity().certain_words}
+    assert found.keys() > certain and found.items() <= rest.items()
+
+
 def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     rows = [(n, f"{line(n % 40, n)} {line(80, seed=999)} end{n}") for n in range(400)]
     cleaned = remove_repeated_passages(documents(rows), tile_size=16)
