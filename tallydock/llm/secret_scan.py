@@ -23,6 +23,7 @@ MIN_TOKEN_LENGTH = 20
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 _TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
+_ENCODED_RUNS = [f"[A-Za-z0-9{symbols}]{{{MIN_TOKEN_LENGTH},}}" for symbols in ("+/", "_-")]
 _STEPS_PER_DECADE = 20
 _LEAST_P_VALUE = 1e-20
 _MAX_LENGTH = 2**31 - 1
@@ -53,7 +54,8 @@ def secret_spans(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
     A span has a ``kind``, a ``start`` and an excluded ``end`` in code points from 0. It covers the
     secret itself, without a lead such as ``password=``. Spans are in order of start, and then of
     :data:`PATTERNS`. Each pattern gives its leftmost matches that do not overlap; a ``random`` span
-    is a token that was not cleared and does not lie within those.
+    is a token that was not cleared and does not lie within those. Where characters of base64 and of
+    base64url mix, as around a key in a URL path, each longest run of either is a token.
 
     A null or empty text has no spans. Every row is scanned, also a repeated one and one with a null
     id. Other columns are ignored, and no rows give none.
@@ -86,7 +88,9 @@ def clearing_cut_offs(docs: DataFrame, false_discovery_rate: float) -> dict[str,
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie between 0 and 1")
-    tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("token"))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("found"))
+    runs = found.select(_encoded_runs(F.col("found")).alias("runs"))
+    tokens = runs.select(F.explode("runs.found").alias("token"))
     stratum = Window.partitionBy("stratum")
     rank = F.sum("count").over(stratum.orderBy(F.desc("evidence")))
     p_value = F.pow(10, -F.col("evidence") / _STEPS_PER_DECADE)
@@ -103,6 +107,26 @@ def clearing_cut_offs(docs: DataFrame, false_discovery_rate: float) -> dict[str,
     return dict(cut_offs.collect())
 
 
+def _encoded_runs(found: Column) -> Column:
+    """The :func:`matches` of base64 and base64url in a token, or itself if one holds it whole."""
+    runs = F.array_union(*(matches(found, regex) for regex in _ENCODED_RUNS))
+    whole = F.struct(F.lit(0).alias("start"), F.length(found).alias("end"), found.alias("found"))
+    return F.when(found.rlike("[+/]") & found.rlike("[_-]"), runs).otherwise(F.array(whole))
+
+
+def _tokens(text: Column) -> Column:
+    """The ``start``, ``end`` and ``found`` text of each token, all of which have an encoding."""
+
+    def placed(token: Column) -> Column:
+        def in_text(run: Column) -> Column:
+            places = ((token["start"] + run[name]).alias(name) for name in ("start", "end"))
+            return F.struct(*places, run["found"].alias("found"))
+
+        return F.transform(_encoded_runs(token["found"]), in_text)
+
+    return F.flatten(F.transform(matches(text, _TOKEN), placed))
+
+
 def _tested(token: Column) -> Column:
     """A token's ``stratum`` and ``evidence``, or null if no encoding holds it."""
 
@@ -124,24 +148,28 @@ def _spans(text: Column, cut_offs: dict[str, int]) -> Column:
         cleared = test["evidence"] >= cut_off[test["stratum"]]
         return test.isNotNull() & ~F.coalesce(cleared, F.lit(False))
 
-    def unexplained_tokens(gaps: Column) -> Column:
+    def unexplained(tokens: Column, gaps: Column) -> Column:
         def is_secret(token: Column) -> Column:
             until = F.struct((token["end"] - 1).alias("start"), F.lit(_MAX_LENGTH).alias("end"))
             last_gap = F.element_at(gaps, count_up_to(gaps, until, _MAX_LENGTH))
             is_new = F.coalesce(last_gap["end"] > token["start"], F.lit(True))
             return is_new & using(_tested(token["found"]), looks_random)
 
-        return F.filter(matches(text, _TOKEN), is_secret)
+        return F.filter(tokens, is_secret)
 
-    def with_random(known: Column) -> Column:
-        tokens = using(uncovered(known["start"], known["end"]), unexplained_tokens)
+    def with_random(found: Column) -> Column:
+        known = found["known"]
+        gaps = uncovered(known["start"], known["end"])
+        tokens = using(gaps, lambda bound: unexplained(found["tokens"], bound))
         added = F.transform(
             tokens, lambda token: _span(token["start"], token["end"], len(PATTERNS), RANDOM_KIND)
         )
         return F.sort_array(F.concat(known, added))
 
     by_pattern = F.concat(*(_pattern_spans(text, *numbered) for numbered in enumerate(PATTERNS)))
-    return F.transform(using(by_pattern, with_random), lambda span: span.dropFields("order"))
+    # Side by side rather than nested, as Spark resolves only so many levels of lambdas.
+    found = F.struct(by_pattern.alias("known"), _tokens(text).alias("tokens"))
+    return F.transform(using(found, with_random), lambda span: span.dropFields("order"))
 
 
 def _pattern_spans(text: Column, order: int, pattern: Pattern) -> Column:

@@ -80,6 +80,22 @@ def test_random_tokens_are_found_and_long_words_are_not(spark):
     assert not any(spans[number] for number in range(len(secrets), len(rows)))
 
 
+def test_keys_are_found_among_characters_of_another_encoding(spark):
+    # Both keys are made up for the test.
+    url_key, plain_key = f"{KEY[:16]}_{KEY[16:]}", f"{KEY[:16]}+{KEY[16:]}"
+    path = "docs/internationalization_and_localization/how-to"
+    # A lead goes too where it and the key's first half make a random run of the other encoding.
+    cases = {
+        f"é https://example.com/v1/{url_key}/items": "é https://example.#/items",
+        f"\U0001f600 sk_live_{plain_key}.": "\U0001f600 #.",
+        f"a-b/c_/{url_key}/_{plain_key}": "a-b/c_/#/_#",
+        path: path,
+    }
+    docs = documents(enumerate(cases))
+    assert_rows(redact_secrets(docs, mask="#").select("doc_id", "text"), enumerate(cases.values()))
+    assert clearing_cut_offs(docs, 0.01).keys() == {"base64/4", "base64url/5"}
+
+
 def test_p_values_match_their_formulas_and_are_uniform_for_random_tokens(spark):
     tokens = frame("token string", [(token,) for token in random_tokens("base64", 200, 400)])
     tested = tokens.select("token", F.inline(F.array(battery(F.col("token"), F.lit("base64")))))
