@@ -52,10 +52,11 @@ def secret_spans(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
     """``doc_id`` and the ``spans`` of the secrets in each row's whole text.
 
     A span has a ``kind``, a ``start`` and an excluded ``end`` in code points from 0. It covers the
-    secret itself, without a lead such as ``password=``. Spans are in order of start, and then of
-    :data:`PATTERNS`. Each pattern gives its leftmost matches that do not overlap; a ``random`` span
-    is a token that was not cleared and does not lie within those. Where characters of base64 and of
-    base64url mix, as around a key in a URL path, each longest run of either is a token.
+    whole match, in which the secret follows a lead such as ``password=`` at ``secret_start``. Spans
+    are in order of start, and then of :data:`PATTERNS`. Each pattern gives its leftmost matches
+    that do not overlap; a ``random`` span is a token that was not cleared and does not lie within
+    their secrets. Where characters of base64 and of base64url mix, as around a key in a URL path,
+    each longest run of either is a token.
 
     A null or empty text has no spans. Every row is scanned, also a repeated one and one with a null
     id. Other columns are ignored, and no rows give none.
@@ -68,13 +69,13 @@ def secret_spans(docs: DataFrame, *, false_discovery_rate: float = 0.01) -> Data
 def redact_secrets(
     docs: DataFrame, *, mask: str = "[SECRET]", false_discovery_rate: float = 0.01
 ) -> DataFrame:
-    """The same rows and columns, with ``mask`` in place of each stretch of :func:`secret_spans`.
+    """The same rows and columns, with ``mask`` in place of each secret of :func:`secret_spans`.
 
-    A null text stays null.
+    Leads are kept, and a null text stays null.
     """
 
     def masked(spans: Column) -> Column:
-        return keep_stretches(F.col("text"), uncovered(spans["start"], spans["end"]), mask)
+        return keep_stretches(F.col("text"), uncovered(spans["secret_start"], spans["end"]), mask)
 
     cut_offs = clearing_cut_offs(docs, false_discovery_rate)
     return docs.withColumn("text", using(_spans(text_or_empty(), cut_offs), masked))
@@ -159,10 +160,10 @@ def _spans(text: Column, cut_offs: dict[str, int]) -> Column:
 
     def with_random(found: Column) -> Column:
         known = found["known"]
-        gaps = uncovered(known["start"], known["end"])
+        gaps = uncovered(known["secret_start"], known["end"])
         tokens = using(gaps, lambda bound: unexplained(found["tokens"], bound))
         added = F.transform(
-            tokens, lambda token: _span(token["start"], token["end"], len(PATTERNS), RANDOM_KIND)
+            tokens, lambda token: _span(token, token["start"], len(PATTERNS), RANDOM_KIND)
         )
         return F.sort_array(F.concat(known, added))
 
@@ -177,16 +178,17 @@ def _pattern_spans(text: Column, order: int, pattern: Pattern) -> Column:
 
     def span(match: Column) -> Column:
         length = F.length(F.regexp_extract(match["found"], regex, 1))
-        return _span(match["end"] - length, match["end"], order, pattern.kind)
+        return _span(match, match["end"] - length, order, pattern.kind)
 
     spans = F.transform(matches(text, regex), span)
-    return F.filter(spans, lambda it: it["end"] - it["start"] >= pattern.min_length)
+    return F.filter(spans, lambda it: it["end"] - it["secret_start"] >= pattern.min_length)
 
 
-def _span(start: Column, end: Column, order: int, kind: str) -> Column:
+def _span(match: Column, secret_start: Column, order: int, kind: str) -> Column:
     return F.struct(
-        start.alias("start"),
+        match["start"].alias("start"),
         F.lit(order).alias("order"),
-        end.alias("end"),
+        match["end"].alias("end"),
         F.lit(kind).alias("kind"),
+        secret_start.alias("secret_start"),
     )

@@ -27,7 +27,7 @@ PARTS += ["AKIA", "ABCD1234", HEX[:13]]
 
 def by_pattern(text: str | None) -> list[tuple]:
     found = [
-        (match.start(1), order, kind, match.end())
+        (match.start(), order, kind, match.end())
         for order, (kind, regex, least) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= least
@@ -58,6 +58,17 @@ def test_findings_are_the_leftmost_matches_of_each_pattern(spark, tmp_path):
     assert not re.search("Python|Arrow|Exchange", plan_of(findings))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # Both credentials are made up for the test.
+    rows = [(1, f'\U0001f600 Token = "{HEX}"'), (2, "password=short passwd:hunter22")]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: "assign:2:43,hex:11:43", 2: "assign:15:30"}
+    assert_rows(
+        secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256"),
+        [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in expected.items()],
+    )
+
+
 def test_random_tokens_are_found_and_long_words_are_not(spark):
     secrets = [
         token
