@@ -155,6 +155,7 @@ class LandingFolder(CsvSource):
         self._identify = identify
         self._part_number = part_number
         self._later_parts = self.location if later_parts is None else later_parts
+        self._streams: dict[tuple[str, int], DataFrame] = {}
 
     @property
     def id_type(self) -> str:
@@ -162,7 +163,7 @@ class LandingFolder(CsvSource):
 
     def stream_permissive(self, max_bytes_per_batch: int) -> DataFrame:
         """:meth:`read_permissive` as a stream that takes each file once, whole."""
-        return _parsed(self._data_lines(self._stream_reader(max_bytes_per_batch)), CSV_LAYOUT)
+        return _parsed(self._stream("data", self._data_lines, max_bytes_per_batch), CSV_LAYOUT)
 
     def lines(self) -> DataFrame:
         """As for any source, with the ``part`` and its size. A leading byte-order mark is lost."""
@@ -191,7 +192,8 @@ class LandingFolder(CsvSource):
 
     def stream_blocks(self, max_bytes_per_batch: int) -> DataFrame:
         """:meth:`blocks` as a stream that takes each file once, whole."""
-        return self._text(self._stream_reader(max_bytes_per_batch)()).drop("part", "part_size")
+        text = self._stream("text", lambda reader: self._text(reader()), max_bytes_per_batch)
+        return text.drop("part", "part_size")
 
     def offered_files(self) -> DataFrame:
         """Spark's scans pass over files of no bytes, and its readers cannot open hidden ones."""
@@ -255,6 +257,14 @@ class LandingFolder(CsvSource):
         with listing_by_core(self.spark):
             return reader.load(self.location, file_format, recursiveFileLookup=True, **options)
 
+    def _stream(
+        self, name: str, define: Callable[[Callable[[], _Reader]], DataFrame], max_bytes: int
+    ) -> DataFrame:
+        """Spark lists every file just to define a stream, so one definition serves all runs."""
+        if (name, max_bytes) not in self._streams:
+            self._streams[name, max_bytes] = define(self._stream_reader(max_bytes))
+        return self._streams[name, max_bytes]
+
     def _stream_reader(self, max_bytes_per_batch: int) -> Callable[[], _Reader]:
         # A limit could put the parts of one delivery into different batches.
         return lambda: stream_reader(self.spark, None if self._part_number else max_bytes_per_batch)

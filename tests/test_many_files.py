@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock import LandingFolder, streaming
+from tallydock.streaming.runner import MAX_BYTES_PER_BATCH
 from tests.building import csv_text, frame
 from tests.comparison import assert_rows
 
@@ -43,3 +44,16 @@ def test_later_parts_are_read_without_listing_every_file_twice(
     for file_id, codes in [(0, [("A",)]), (20, [("A",), ("B",)])]:
         one = files.only(frame("file_id bigint", [(file_id,)]))
         assert_rows(one.read_permissive().select("anzsic06"), codes)
+
+
+def test_a_further_run_defines_its_stream_without_a_listing(
+    landing, tmp_path, folder_store, files_listed
+):
+    files = landing(dict.fromkeys(range(20), csv_text(RECORD)))
+    run = (files, folder_store, "totals", str(tmp_path / "checkpoint"))
+    streaming.keep_load_totals(*run)
+    before = files_listed()
+    assert files.stream_permissive(MAX_BYTES_PER_BATCH).isStreaming and files_listed() == before
+    landing({20: csv_text(RECORD)})
+    streaming.keep_load_totals(*run)
+    assert_rows(streaming.read_load_totals(folder_store, "totals"), [("X_2024", 21, 21, 42)])
