@@ -54,6 +54,12 @@ def hot_keys(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     return stored(seen.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(key))
 
 
+def is_among(hot: DataFrame) -> Column:
+    """Whether a row's ``bigint`` key is one of these :func:`hot_keys`, which are few."""
+    keys = ", ".join(f"{key}L" for (key,) in hot.dropna().collect())
+    return F.expr(f"`{hot.columns[0]}` IN ({keys})") if keys else F.lit(False)
+
+
 @dataclass(frozen=True)
 class Groups:
     """A stored table with one narrow row per key, among them the ``group_size`` of that key."""

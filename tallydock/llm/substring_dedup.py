@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.corpus import identified, texts_of
 from tallydock.llm.jaccard import similar_components
-from tallydock.llm.joins import Groups, hot_keys, smaller_side, spread, stored, stored_measured
+from tallydock.llm.joins import (
+    Groups,
+    hot_keys,
+    is_among,
+    smaller_side,
+    spread,
+    stored,
+    stored_measured,
+)
 from tallydock.llm.paragraphs import Similarity, split_paragraphs
 from tallydock.llm.passages import Excerpt, copied_spans
 from tallydock.llm.spans import cut_stretches, keep_stretches, uncovered
@@ -88,15 +96,18 @@ def _matches(
 
 
 def _later_seeds(seeds: DataFrame, hot: DataFrame) -> DataFrame:
-    """The surroundings of each repeated seed, and those of its first copy, the ``source``."""
+    """The surroundings of each repeated seed, and those of its first copy, the ``source``.
+
+    The copies of a usual seed meet in one shuffle. Those of a hot one are told their first before
+    it, and are then dealt out by document.
+    """
     own = F.struct(*_SURROUNDINGS)
-    usual = seeds.join(F.broadcast(hot), "form", "left_anti")
-    common = seeds.join(F.broadcast(hot), "form", "left_semi")
-    firsts = common.groupBy("form").agg(F.min(own).alias("source"))
-    in_order = Window.partitionBy("form").orderBy(*_SURROUNDINGS)
+    firsts = seeds.where(is_among(hot)).groupBy("form").agg(F.min(own).alias("source"))
+    share = F.when(F.col("source").isNotNull(), F.col("doc_id"))
+    in_order = Window.partitionBy("form", share).orderBy(*_SURROUNDINGS)
     return (
-        usual.withColumn("source", F.first(own).over(in_order))
-        .unionByName(common.join(F.broadcast(firsts), "form"))
+        seeds.join(F.broadcast(firsts), "form", "left")
+        .withColumn("source", F.coalesce("source", F.first(own).over(in_order)))
         .where(own != F.col("source"))
         .select(*_SURROUNDINGS, "source")
     )

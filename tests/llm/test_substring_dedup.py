@@ -5,12 +5,13 @@ from itertools import combinations
 
 import pytest
 
+from tallydock.llm import substring_dedup
 from tallydock.llm.jaccard import shingle_set, similar_components
 from tallydock.llm.paragraphs import Similarity
 from tallydock.llm.substring_dedup import remove_repeated_passages
 from tests.building import frame
 from tests.comparison import assert_rows, rows_of
-from tests.llm.samples import LONG_TEXT, documents, least_connected, odd_rows, prose, words
+from tests.llm.samples import LONG_TEXT, documents, least_connected, odd_rows, plan_of, prose, words
 
 
 def line(count: int, seed: int, *changed: int) -> str:
@@ -97,6 +98,17 @@ def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     assert_rows(cleaned.where("removed_chars = 0").drop("removed_chars"), rows[:1])
 
 
+@pytest.mark.parametrize("hot", [[], [-(2**63)], [-(2**63), 1, 7]])
+def test_seeds_find_their_first_copy_in_one_join_whichever_are_hot(spark, many_tasks, hot):
+    forms = [-(2**63)] * 200 + [1, 1, 2, 2, 3]
+    rows = [(form, n // 2, 0, n, n + 9) for n, form in enumerate(forms)]
+    seeds = frame("form bigint, doc_id bigint, text_hash bigint, left int, right int", rows[::-1])
+    later = substring_dedup._later_seeds(seeds, frame("form bigint", [(form,) for form in hot]))
+    assert plan_of(later).count("Join") <= 1
+    expected = [(n, forms.index(form)) for n, form in enumerate(forms) if forms.index(form) < n]
+    assert_rows(later.selectExpr("`left`", "source.left AS source"), expected)
+
+
 def test_odd_rows_are_left_alone_and_endless_repeats_keep_one_copy(spark):
     rows = [*odd_rows(), (50, LONG_TEXT), (51, "la " * 500), (50, "another text under a used id")]
     found = rows_of(remove_repeated_passages(documents(rows)))
