@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock import LandingFolder, streaming
+from tallydock.loads import load_staging_in_steps
+from tallydock.sinks.folder import FolderStore
 from tallydock.streaming.runner import MAX_BYTES_PER_BATCH
 from tests.building import csv_text, frame
 from tests.comparison import assert_rows
@@ -57,3 +59,28 @@ def test_a_further_run_defines_its_stream_without_a_listing(
     landing({20: csv_text(RECORD)})
     streaming.keep_load_totals(*run)
     assert_rows(streaming.read_load_totals(folder_store, "totals"), [("X_2024", 21, 21, 42)])
+
+
+def test_a_load_in_steps_packs_small_files_into_few_tasks(spark, landing, tmp_path):
+    untuned = spark.newSession()
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    files = LandingFolder(untuned, landing(dict.fromkeys(range(40), csv_text(RECORD))).location)
+    store = FolderStore(untuned, str(tmp_path / "tables"))
+    run = ("nightly", files, files.offered_files(), store, "staging")
+    assert [it.rows_stored for it in load_staging_in_steps(*run, files_per_step=40)] == [40]
+    assert len(store.read("staging").inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_hidden_files_are_found_at_every_depth(spark, tmp_path):
+    hidden = [f"{'deeper/' * depth}_late.csv" for depth in range(6)]
+    for name in [*hidden, "_work/_late.csv", "deeper/_SUCCESS", "deeper/_old.d/units.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(csv_text(RECORD))
+    found = LandingFolder(spark, str(tmp_path)).hidden_paths()
+    assert found == [f"file:{tmp_path}/{name}" for name in hidden]
+
+
+def test_a_line_may_be_longer_than_the_buffer_of_its_file(landing):
+    codes = ["é" * length for length in (*range(32_750, 32_770), 100_000)]
+    files = landing({1: csv_text(*(f"{code},X,2024,1,2" for code in codes))})
+    assert_rows(files.read_permissive().select("anzsic06", "ec_count"), [(it, 2) for it in codes])
