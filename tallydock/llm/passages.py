@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+
 from tallydock.llm.paragraphs import Similarity
+from tallydock.llm.workers import offsets_of
 
 _WORD = re.compile(r"\S+", re.ASCII)
 
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 class _Run(NamedTuple):
     """The words from ``start`` up to ``stop`` equal those of the source from ``origin`` on."""
@@ -73,8 +78,8 @@ def copied_spans(
     The spans of paragraphs that ``matched`` already are extended until the words differ.
     """
     runs = list(_runs(later, source, similarity))
-    chains = _chains(runs, similarity)
-    passages = [it for chain in chains for it in _similar(chain, later, source, similarity)]
+    chains, lone = _chains(runs, similarity), cache(lambda: _lone_shingles(later, source))
+    passages = [it for chain in chains for it in _similar(chain, later, source, lone, similarity)]
     for start, stop in {*passages, *_extended(runs, later, matched)}:
         # Different lines often begin or end with the same word, which is then no part of a copy.
         start += later.breaks_before(start + 1) and not later.breaks_before(start)
@@ -139,29 +144,73 @@ def _chains(runs: list[_Run], similarity: Similarity) -> Iterator[list[_Run]]:
         yield chain
 
 
+def _lone_shingles(later: Excerpt, source: Excerpt) -> _Counts:
+    """For each excerpt, how many shingles before each place occur just once in the two.
+
+    A clash of hashes only lowers a count, on which no result depends.
+    """
+    shingles = later.shingles if later is source else later.shingles + source.shingles
+    hashes = np.fromiter(map(hash, shingles), np.int64, len(shingles))
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    before = offsets_of(counts[kinds] == 1)
+    return before, before[len(shingles) - len(source.shingles) :]
+
+
+def _candidates(
+    chain: list[_Run], lone: Callable[[], _Counts], similarity: Similarity
+) -> Iterator[list[_Run]]:
+    """From each run on, the runs up to the last one with which a passage could be similar.
+
+    A ``lone`` shingle is in the union of two passages but is never shared, which bounds Jaccard.
+    """
+    starts, stops, origins = np.array(chain).T
+    stops = stops - similarity.shingle_words + 1
+    untils = origins + stops - starts
+    for number, start in enumerate(starts[:-1]):
+        (ours, theirs), ends = lone(), stops[number:]
+        low, high = np.minimum.accumulate(origins[number:]), np.maximum.accumulate(untils[number:])
+        shared = ends - start - (ours[ends] - ours[start])
+        at_most = shared / (ends - start + theirs[high] - theirs[low])
+        yield chain[number : number + np.flatnonzero(at_most >= similarity.threshold)[-1] + 1]
+    yield chain[-1:]
+
+
 def _similar(
-    chain: list[_Run], later: Excerpt, source: Excerpt, similarity: Similarity
+    chain: list[_Run],
+    later: Excerpt,
+    source: Excerpt,
+    lone: Callable[[], _Counts],
+    similarity: Similarity,
 ) -> Iterator[tuple[int, int]]:
     """From each run on, the longest passage that is similar to its counterpart in the source."""
-    covered, overhang = 0, similarity.shingle_words - 1
-    for number, (start, _, low) in enumerate(chain):
+    covered = 0
+    for runs in _candidates(chain, lone, similarity):
+        needed = max(covered + 1, runs[0].start + similarity.certain_words)
+        if runs[-1].stop >= needed and (stop := _reach(runs, later, source, similarity)) >= needed:
+            covered = stop
+            yield runs[0].start, stop
         if covered == chain[-1].stop:
             return
-        ours, theirs, both = set(), set(), set()
-        stop, high, longest = start + overhang, low + overhang, 0
-        for run in chain[number:]:
-            until = run.origin + run.stop - run.start
-            if later is source and until > start and run is not chain[number]:
-                break
-            added = later.shingle_set(stop - overhang, run.stop)
-            around = source.shingle_set(run.origin, low + overhang)
-            around |= source.shingle_set(high - overhang, until)
-            ours |= added
-            theirs |= around
-            both.update(added, around)
-            stop, low, high = run.stop, min(low, run.origin), max(high, until)
-            if (len(ours) + len(theirs) - len(both)) / len(both) >= similarity.threshold:
-                longest = stop
-        if longest > covered and longest - start >= similarity.certain_words:
-            covered = longest
-            yield start, longest
+
+
+def _reach(runs: list[_Run], later: Excerpt, source: Excerpt, similarity: Similarity) -> int:
+    """Where the longest passage stops that begins with the first run and passes exact Jaccard."""
+    (start, longest, low), overhang = runs[0], similarity.shingle_words - 1
+    if len(runs) == 1:
+        return longest
+    ours, theirs, both = set(), set(), set()
+    stop, high = start + overhang, low + overhang
+    for run in runs:
+        until = run.origin + run.stop - run.start
+        if later is source and until > start and run is not runs[0]:
+            break
+        added = later.shingle_set(stop - overhang, run.stop)
+        around = source.shingle_set(run.origin, low + overhang)
+        around |= source.shingle_set(high - overhang, until)
+        ours |= added
+        theirs |= around
+        both.update(added, around)
+        stop, low, high = run.stop, min(low, run.origin), max(high, until)
+        if (len(ours) + len(theirs) - len(both)) / len(both) >= similarity.threshold:
+            longest = stop
+    return longest

@@ -63,9 +63,8 @@ def remove_repeated_passages(
     are left out, other columns are ignored, and no rows give none.
     """
     docs = _hashed(docs)
-    repeats, seeds = _matches(docs, similarity, tile_size)
-    passages = _passages(docs, repeats, seeds, similarity)
-    spans = passages.union(repeats.select(*passages.columns))
+    pairs = _text_pairs(*_matches(docs, similarity, tile_size))
+    spans = _passages(docs, pairs, similarity).union(pairs.select(*_DOCUMENT, F.inline("matched")))
     # A passage is many overlapping paragraphs, so what they leave is far less to carry to the text.
     left = uncovered(F.collect_list("start"), F.collect_list("end"))
     gaps = spans.groupBy(*_DOCUMENT).agg(left.alias("gaps"))
@@ -113,15 +112,16 @@ def _later_seeds(seeds: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
-def _passages(
-    docs: DataFrame, repeats: DataFrame, seeds: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The ``start`` and ``end`` of the passages around matches. Two texts are aligned only once."""
+def _text_pairs(repeats: DataFrame, seeds: DataFrame) -> DataFrame:
+    """One stored row for each text and ``holder`` of first copies that the text repeats.
+
+    It lists the ``matched`` paragraphs, so that they are joined to their first copies only once.
+    """
     source = F.struct(*(f"first.{name}" for name in _SURROUNDINGS)).alias("source")
     bounds = F.min("source.left").alias("start"), F.max("source.right").alias("end")
     holder = F.struct("source.doc_id", "source.text_hash").alias("holder")
     matches = repeats.select(*_SURROUNDINGS, source, F.struct("start", "end").alias("span"))
-    pairs = stored(
+    return stored(
         matches.unionByName(seeds, allowMissingColumns=True)
         .groupBy(*_DOCUMENT, holder)
         .agg(
@@ -131,6 +131,10 @@ def _passages(
             F.collect_list("span").alias("matched"),
         )
     )
+
+
+def _passages(docs: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``start`` and ``end`` of the passages around matches. Two texts are aligned only once."""
     wanted = pairs.groupBy("holder").agg(F.collect_set("stretch").alias("stretch"))
     cut = F.arrays_zip("stretch", cut_stretches(F.col("text"), F.col("stretch")).alias("excerpt"))
     holders = docs.join(smaller_side(wanted.select("holder.*", "holder", "stretch")), _DOCUMENT)

@@ -8,7 +8,8 @@ import pytest
 from tallydock.llm import substring_dedup
 from tallydock.llm.jaccard import shingle_set, similar_components
 from tallydock.llm.paragraphs import Similarity
-from tallydock.llm.substring_dedup import remove_repeated_passages
+from tallydock.llm.passages import Excerpt, copied_spans
+from tallydock.llm.substring_dedup import remove_repeated_passages, repeated_paragraphs
 from tests.building import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.samples import LONG_TEXT, documents, least_connected, odd_rows, plan_of, prose, words
@@ -98,6 +99,42 @@ def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     assert_rows(cleaned.where("removed_chars = 0").drop("removed_chars"), rows[:1])
 
 
+def test_each_copy_in_a_large_group_is_joined_to_its_first_once(spark, monkeypatch):
+    rows = [(n, line(80, seed=999)) for n in range(200)]
+    in_one_copy = repeated_paragraphs(documents(rows[:2])).count()
+    joined, later_copies = spark.sparkContext.accumulator(0), substring_dedup._later_copies
+
+    def count(batches):
+        for batch in batches:
+            joined.add(len(batch))
+            yield batch
+
+    def counted(*tables):
+        copies = later_copies(*tables)
+        return copies.mapInArrow(count, copies.schema)
+
+    monkeypatch.setattr(substring_dedup, "_later_copies", counted)
+    cleaned = remove_repeated_passages(documents(rows)).select("doc_id", "text")
+    assert_rows(cleaned, [rows[0], *((n, "") for n, _ in rows[1:])])
+    assert joined.value == in_one_copy * (len(rows) - 1) > 0
+
+
+def test_a_heavily_edited_copy_is_not_compared_anew_from_every_edit(monkeypatch):
+    edits = [*range(0, 1500, 20), 1530, *range(1580, 3000, 20)]
+    later, source = (Excerpt(line(3000, 7, *changed), 0, 5) for changed in (edits, []))
+    compared, shingles_of = [], Excerpt.shingle_set
+
+    def counted(*stretch):
+        compared.extend(shingles := shingles_of(*stretch))
+        return shingles
+
+    monkeypatch.setattr(Excerpt, "shingle_set", counted)
+    # The two long runs and two short ones share 120 of 150 shingles, which is just enough.
+    expected = [later.span(start, start + 139) for start in (1441, 1461, 1481)]
+    assert sorted(copied_spans(later, source, [], Similarity())) == expected
+    assert len(compared) < len(later.words)
+
+
 @pytest.mark.parametrize("hot", [[], [-(2**63)], [-(2**63), 1, 7]])
 def test_seeds_find_their_first_copy_in_one_join_whichever_are_hot(spark, many_tasks, hot):
     forms = [-(2**63)] * 200 + [1, 1, 2, 2, 3]
